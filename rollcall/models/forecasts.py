@@ -1,0 +1,159 @@
+"""Forecasts of counts: the turnout of events and the volume of the stream.
+
+Both predict the median of a Poisson count, which is the guess with the least absolute error.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollcall.functions.utc import HOUR_MS, floor_div, period_number, period_start
+from rollcall.functions.values import epoch_millis, said
+from rollcall.models.holdout import (
+    DAY_MICROS,
+    Evaluation,
+    archive_span,
+    archived_micros,
+    holdout_start,
+)
+from rollcall.operators.archive import DOCUMENT_ORDER
+from rollcall.operators.joins import spread_join
+from rollcall.sources.tables import read_table
+from rollcall.stores.scratch import materialize
+
+_DAY_HOURS = 24
+_WEEK_HOURS = 7 * _DAY_HOURS
+
+# Daily and weekly rhythms are blended with this many documents per hour or day spread evenly.
+_FLAT_PRIOR = 2
+
+
+def _poisson_median(mean: Column) -> Column:
+    return F.floor(mean + 1 / 3).cast("double")
+
+
+def event_turnout_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon_days: int = 21
+) -> DataFrame:
+    """Predict the final yes count of the events that start soon after the held-out weeks begin.
+
+    An event keeps the yeses that it has. It can expect its group's usual turnout, times the share
+    of yeses that normally come this late, adjusted by how it has done so far. The baseline is the
+    median turnout of past events.
+    """
+    archive = read_table(spark, data_dir, "rsvp_archive")
+    cutoff = holdout_start(archive)
+    documents = archive.where("event_id IS NOT NULL")
+    yeses = materialize(
+        documents.where(said("yes") & F.col("member_id").isNotNull())
+        .groupBy("event_id", "member_id")
+        .agg(F.min(archived_micros()).alias("said_at"))
+    )
+    events = materialize(_events(documents, yeses, cutoff))
+    past = events.where(F.col("start") < cutoff)
+    groups = materialize(
+        past.groupBy("group_id").agg(
+            F.count("*").alias("events"),
+            F.avg("yes_so_far").alias("mean"),
+            F.variance("yes_so_far").alias("variance"),
+        )
+    )
+    typical, dispersion = _typical_turnout_and_dispersion(groups)
+    still_to_come = _late_shares(yeses.where(F.col("said_at") < cutoff), past, horizon_days)
+
+    upcoming = events.withColumn("days_ahead", floor_div(F.col("start") - cutoff, DAY_MICROS))
+    upcoming = upcoming.where(F.col("days_ahead").between(0, horizon_days - 1))
+    usual = F.coalesce((F.col("mean") * F.col("events") + typical) / (F.col("events") + 1), F.lit(typical))
+    late_share, so_far = F.get(F.lit(still_to_come), F.col("days_ahead").cast("int")), F.col("yes_so_far")
+    pull = (1 + dispersion * so_far) / (1 + dispersion * usual * (1 - late_share))
+    predictions = spread_join(upcoming, groups, ["group_id"], "left").select(
+        "event_id",
+        F.timestamp_micros("start").alias("event_start"),
+        "actual_yes",
+        (so_far + _poisson_median(usual * late_share * pull)).alias("predicted_yes"),
+        past.agg(F.percentile_approx("actual_yes", 0.5)).scalar().alias("baseline"),
+    )
+    return Evaluation("event_turnout", predictions, out_dir).report_error("actual_yes", "predicted_yes", "baseline")
+
+
+def _events(documents: DataFrame, yeses: DataFrame, cutoff: int) -> DataFrame:
+    first_named = F.when(F.col("group_id").isNotNull(), F.struct(*DOCUMENT_ORDER))
+    schedule = documents.groupBy("event_id").agg(
+        (F.min(epoch_millis("time")) * 1_000).alias("start"),
+        F.min_by("group_id", first_named).alias("group_id"),
+    )
+    turnout = yeses.groupBy("event_id").agg(
+        F.count("*").alias("actual_yes"), F.count_if(F.col("said_at") < cutoff).alias("yes_so_far")
+    )
+    return schedule.join(turnout, "event_id", "left").fillna({"actual_yes": 0, "yes_so_far": 0})
+
+
+def _typical_turnout_and_dispersion(groups: DataFrame) -> tuple[float, float]:
+    """The mean turnout of a group, and how much more than by chance a group's events differ."""
+    freedom, mean = F.col("events") - 1, F.col("mean")
+    excess = F.try_divide(F.col("variance") - mean, mean * mean)
+    dispersion = F.try_divide(F.sum(excess * freedom), F.sum(freedom))
+    return tuple(groups.agg(F.zeroifnull(F.avg(mean)), F.greatest(dispersion, F.lit(0.0))).first())
+
+
+def _late_shares(yeses: DataFrame, events: DataFrame, horizon_days: int) -> list[float]:
+    """For each number of whole days before an event, the share of its yeses that is yet to come."""
+    notice = floor_div(F.col("start") - F.col("said_at"), DAY_MICROS)
+    timed = spread_join(yeses, events, ["event_id"]).select(notice.alias("notice"))
+    shares = (f"coalesce(avg((sign({days} - notice) + 1) / 2), 1)" for days in range(horizon_days))
+    return list(timed.selectExpr(*shares).first())
+
+
+def hourly_volume_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, half_life_weeks: float = 6
+) -> DataFrame:
+    """Forecast each country's documents for every hour of the archive's last seven days.
+
+    A forecast is the country's weekly volume, times its share on that weekday, times its share in
+    that hour of the day. Older weeks count for less. The baseline is the same hour a week before.
+    """
+    archive = read_table(spark, data_dir, "rsvp_archive")
+    first, last = archive_span(archive)
+    first_test_day = last // DAY_MICROS - 6
+    first_test_hour = first_test_day * _DAY_HOURS
+    decay = 0.5 ** (1 / half_life_weeks)
+    whole_weeks, part_week = divmod(max(first_test_day - first // DAY_MICROS, 1) / 7, 1)
+    weighted_weeks = (1 - decay**whole_weeks) / (1 - decay) + part_week * decay**whole_weeks
+
+    hours = archive.where("group_country IS NOT NULL").groupBy(
+        "group_country", (period_number("archived_at", HOUR_MS) - first_test_hour).alias("hour")
+    ).count()
+    every_hour = (
+        hours.where("hour < 0")
+        .select("group_country")
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
+    )
+    week, count = floor_div(F.col("hour"), _WEEK_HOURS), F.zeroifnull("count")
+    slots = (
+        hours.unionByName(every_hour, allowMissingColumns=True)
+        .groupBy("group_country", F.pmod("hour", F.lit(_WEEK_HOURS)).alias("slot"))
+        .agg(
+            F.sum(F.when(week == 0, count).otherwise(0)).alias("actual_documents"),
+            F.sum(F.when(week == -1, count).otherwise(0)).alias("baseline"),
+            F.sum(F.when(week < 0, count * F.pow(decay, -1 - week)).otherwise(0)).alias("history"),
+            F.bool_or(F.col("count").isNull()).alias("has_past"),
+        )
+    )
+
+    def history_of(*same: Column) -> Column:
+        return F.sum("history").over(Window.partitionBy("group_country", *same))
+
+    def share(same: Column, parts: int) -> Column:
+        return (history_of(same) + _FLAT_PRIOR) / (history_of() + _FLAT_PRIOR * parts)
+
+    slot = F.col("slot")
+    rhythm = share(floor_div(slot, _DAY_HOURS), 7) * share(slot % _DAY_HOURS, _DAY_HOURS)
+    predictions = slots.where("has_past").select(
+        "group_country",
+        period_start(slot + first_test_hour, HOUR_MS).alias("hour_start"),
+        "actual_documents",
+        _poisson_median(history_of() / weighted_weeks * rhythm).alias("predicted_documents"),
+        "baseline",
+    )
+    evaluation = Evaluation("hourly_volume", predictions, out_dir)
+    return evaluation.report_error("actual_documents", "predicted_documents", "baseline")
