@@ -1,15 +1,21 @@
-"""Joins that cope with null keys and with keys that hold a large share of the rows."""
+"""Joins that cope with null keys and with keys that hold a large share of the rows.
 
+Salts come from a hash of the row, never from chance, so a retried task reproduces them.
+"""
+
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.005
+from rollcall.stores.scratch import materialize
+
+HOT_SHARE = 0.001
 
-_SALT = "_salt"
-_SALTS_PER_PARTITION = 2
+# A salt takes about this fraction of an average shuffle partition, so uneven hashing evens out.
+_PARTITION_SHARE_PER_SALT = 1 / 16
 
 
 def join_null_safe(
@@ -21,21 +27,27 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> list[int]:
-    """Hashes of at most ``1 / share`` keys, among them every key above that share of the rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> dict[int, float]:
+    """The hash and the share of each key above ``share`` of the rows: at most ``1 / share`` keys.
 
-    Takes one pass over the key columns and no shuffle of rows.
+    A bounded summary names the candidates, and a second pass over the key columns counts them.
     """
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    return hashes.freqItems(["key_hash"], share).first()[0]
+    candidates = hashes.freqItems(["key_hash"], share).first()[0]
+    listed = ", ".join(f"{key_hash}L" for key_hash in candidates) or "NULL"
+    candidate = F.expr(f"CASE WHEN key_hash IN ({listed}) THEN key_hash END")
+    counts = dict(hashes.groupBy(candidate.alias("key_hash")).count().collect())
+    total = sum(counts.values())
+    counts.pop(None, None)
+    return {key_hash: count / total for key_hash, count in counts.items() if count > share * total}
 
 
 class SpreadJoiner:
-    """Joins one large table to others on the same keys, spreading its hot keys over many tasks.
+    """Joins one large table to lookup tables, spreading its hot keys over many tasks.
 
-    Rows of a hot key get a salt from a hash of their content, which a retried task reproduces,
-    and their partners are repeated once per salt. All other keys join as usual. Hot keys are
-    looked for once, and not at all while a side is small enough for Spark to broadcast.
+    Rows of a hot key get one of several salts, and its lookup rows are repeated once per salt.
+    All other keys join as usual. Hot keys are looked for once, and not at all while a side is
+    small enough for Spark to broadcast.
 
     Where ``rows`` are costly to compute, pass the stored table that they extend as ``base``. Size
     and hot keys are then taken from that.
@@ -55,41 +67,30 @@ class SpreadJoiner:
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a table of few rows per key: inner, left, left_semi or left_anti."""
-        if _fits_broadcast(lookup) or _fits_broadcast(self.base):
+        if _fits_broadcast(self.base) or _fits_broadcast(lookup) or not self._salt_counts:
             return self._join(self.rows, lookup, self.keys, how)
-        return self._salted_join(lookup, how)
-
-    def pair(self, partners: DataFrame) -> DataFrame:
-        """Inner join with many rows per key, which needs many tasks even if both sides are small."""
-        if _fits_broadcast(partners):
-            spread = self.rows.repartition(self._partitions, *self.rows.columns)
-            return self._join(spread, F.broadcast(partners), self.keys, "inner")
-        return self._salted_join(partners, "inner")
-
-    def _salted_join(self, other: DataFrame, how: str) -> DataFrame:
-        salt = F.pmod(F.hash(*self.rows.columns), F.col(_SALT))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
-        salted = self._with_salt_count(self.rows).withColumn(_SALT, salt)
-        repeated = self._with_salt_count(other).withColumn(_SALT, every_salt)
-        return self._join(salted, repeated, [*self.keys, _SALT], how).drop(_SALT)
-
-    def _with_salt_count(self, side: DataFrame) -> DataFrame:
-        """Add the number of salts of each row's key. Both sides hash the same key types."""
-        typed_keys = [F.col(key).cast(self.rows.schema[key].dataType.simpleString()) for key in self.keys]
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self._hot_keys) or "NULL"
-        count = F.when(F.expr(f"{_SALT} IN ({hashes})"), _SALTS_PER_PARTITION * self._partitions)
-        return side.withColumn(_SALT, F.xxhash64(*typed_keys)).withColumn(_SALT, count.otherwise(1))
-
-    def _join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-        return join_null_safe(left, right, keys, how) if self.null_safe else left.join(right, keys, how)
+        salts = self._salts_of_key()
+        salted = self.rows.withColumn("_salt", _own_salt(self.rows, salts))
+        repeated = lookup.withColumn("_salt", _every_salt(salts))
+        return self._join(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
 
     @cached_property
-    def _hot_keys(self) -> list[int]:
-        return hot_keys(self.base, self.keys)
+    def _salt_counts(self) -> dict[int, int]:
+        share_per_salt = _PARTITION_SHARE_PER_SALT / _shuffle_partitions(self.rows)
+        shares = hot_keys(self.base, self.keys, max(HOT_SHARE, share_per_salt))
+        return {key_hash: math.ceil(share / share_per_salt) for key_hash, share in shares.items()}
+
+    def _salts_of_key(self) -> Column:
+        """The number of salts of a row's key. Both sides hash the keys as the same types."""
+        types = dict(self.base.dtypes)
+        key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in self.keys))
+        entries = ", ".join(f"{hashed}L, {count}" for hashed, count in self._salt_counts.items())
+        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
 
-    @cached_property
-    def _partitions(self) -> int:
-        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def _join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self.null_safe:
+            return join_null_safe(left, right, keys, how)
+        return left.join(right, keys, how)
 
 
 def spread_join(
@@ -104,9 +105,43 @@ def spread_join(
     return SpreadJoiner(rows, keys, null_safe, base).join(lookup, how)
 
 
-def pair_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join ``rows`` with a table of many rows per key, sharing out each key's pairs."""
-    return SpreadJoiner(rows, keys).pair(partners)
+def pair_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], block_rows: int = 2_000
+) -> DataFrame:
+    """Inner join in which both sides can have many rows per key, sharing out each key's pairs.
+
+    Small ``partners`` are broadcast to evenly spread rows. Otherwise both sides of a large key are
+    cut into blocks of about ``block_rows``, and each pair of blocks is joined by itself.
+    """
+    if _fits_broadcast(partners):
+        spread = rows.repartition(_shuffle_partitions(rows), *rows.columns)
+        return spread.join(F.broadcast(partners), list(keys))
+
+    left_blocks, right_blocks = (
+        side.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+        for side, name in [(rows, "_left"), (partners, "_right")]
+    )
+    large = materialize(left_blocks.join(right_blocks, list(keys)).where("_left + _right > 2"))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        counted = spread_join(side, large, keys, "left").fillna(1, [own, other])
+        placed = counted.withColumn(own, _own_salt(side, F.col(own)))
+        return placed.withColumn(other, _every_salt(F.col(other)))
+
+    left, right = in_blocks(rows, "_left", "_right"), in_blocks(partners, "_right", "_left")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
+def _own_salt(rows: DataFrame, salts: Column) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), salts).cast("int")
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -16,19 +16,29 @@ _SKETCH_BITS = 14
 def geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the answers by city, state, country and world in one table, for drilling down."""
     archive = read_table(spark, data_dir, "rsvp_archive")
-    groups = archive.groupBy(*CITY, "group_id").agg(F.count("*").alias("documents"), *yes_no_counts())
-    tidied = groups.withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in CITY})
+    counts = ("documents", "yes_count", "no_count")
+    groups = archive.groupBy(*CITY, "group_id").agg(
+        F.count("*").alias("documents"), *yes_no_counts()
+    )
+    # A row of zeros makes sure that there is a world, even if the archive is empty.
+    zeros = spark.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts))
     level = (
         F.when(F.grouping("group_country") == 1, "world")
         .when(F.grouping("group_state") == 1, "country")
         .when(F.grouping("group_city") == 1, "state")
         .otherwise("city")
     )
-    counts = ("documents", "yes_count", "no_count")
-    totals = tidied.withColumn("group_country", F.lower("group_country")).rollup(*CITY).agg(
-        level.alias("geo_level"),
-        *(F.sum(name).alias(name) for name in counts),
-        F.count_distinct("group_id").alias("group_count"),
+    totals = (
+        groups.unionByName(zeros, allowMissingColumns=True)
+        .withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in CITY})
+        .withColumn("group_country", F.lower("group_country"))
+        .rollup(*CITY)
+        .agg(
+            level.alias("geo_level"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_distinct("group_id").alias("group_count"),
+        )
+        .where("documents > 0 OR geo_level = 'world'")
     )
     yes_share = F.try_divide("yes_count", F.col("yes_count") + F.col("no_count"))
     return totals.select("geo_level", *CITY, *counts, "group_count", yes_share.alias("yes_share"))

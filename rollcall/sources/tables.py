@@ -29,7 +29,8 @@ def _table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
+    columns = TABLES[name]
+    return spark.read.schema(columns).parquet(_table_path(data_dir, name)).select(*columns.names)
 
 
 def intake_limit(spark: SparkSession, max_files: int | None) -> dict[str, int]:
@@ -45,7 +46,8 @@ def stream_files(
     """Stream a Parquet file or a folder of them, oldest first."""
     # A file stream accepts a single file only when a pattern names it.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.load(pattern, "parquet", row_schema, **intake_limit(spark, max_files))
+    options = {"recursiveFileLookup": True, **intake_limit(spark, max_files)}
+    return spark.readStream.load(pattern, "parquet", row_schema, **options)
 
 
 def stream_table(
