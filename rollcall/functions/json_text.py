@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 STRICT_OPTIONS = {"allowSingleQuotes": "false"}
 
 # Possessive quantifiers keep the match iterative, so long strings cannot overflow the stack.
-STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_ANY_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SOUND_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.0-9eE])"
 
 _WHITE_SPACE = r"[ \t\r\n]"
 _FOREIGN_INFINITY = r"INF|\+Infinity"
@@ -49,7 +51,7 @@ def is_json_value(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     complete = F.slice(F.from_json(sealed, "array<string>", STRICT_OPTIONS), 2, 2) == F.array(seal)
-    outside_strings = F.regexp_replace(text, STRING_LITERAL, "")
+    outside_strings = F.regexp_replace(text, _ANY_STRING, "")
     foreign = text.rlike(_FOREIGN_INFINITY) & outside_strings.rlike(_FOREIGN_INFINITY)
     return F.coalesce(complete & ~foreign, F.lit(False))
 
@@ -68,22 +70,26 @@ def json_type(text: Column) -> Column:
 
 
 def json_shape(text: Column) -> Column:
-    """A valid JSON value with every string emptied and every number zeroed. Names stay."""
-    names_and_syntax = rf'\G(?<kept>(?:[^"]++|{STRING_LITERAL}{_WHITE_SPACE}*+:)*+)'
-    no_strings = F.regexp_replace(text, names_and_syntax + STRING_LITERAL, '${kept}""')
-    all_but_numbers = rf'\G(?<kept>(?:[^"0-9-]++|-I|{STRING_LITERAL})*+)'
-    return F.regexp_replace(no_strings, all_but_numbers + "[-+.0-9eE]++", "${kept}0")
+    """The text with every string value emptied and every number zeroed. Names stay.
+
+    Only sound strings and numbers are replaced, so a shape is valid JSON exactly if its text is.
+    """
+    names_and_syntax = rf'\G(?<kept>(?:[^"]++|{_ANY_STRING}{_WHITE_SPACE}*+:)*+)'
+    no_strings = F.regexp_replace(text, names_and_syntax + _SOUND_STRING, '${kept}""')
+    all_but_numbers = rf'\G(?<kept>(?:[^"0-9.+-]++|-I|{_ANY_STRING})*+)'
+    return F.regexp_replace(no_strings, all_but_numbers + _SOUND_NUMBER, "${kept}0")
 
 
 def marked_fields(text: Column, *names: str) -> Column:
     """Read top-level fields of an object so that their JSON types can still be told apart.
 
     Spark reads ``7`` and ``"7"`` as the same text, so every string is marked before parsing.
-    Pass the fields of the returned struct to ``string_value``, ``integer_text`` or ``is_object``.
+    Pass the fields of the returned struct to ``string_value`` or ``is_object``.
     """
-    marked = F.regexp_replace(text, STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    fields = F.from_json(marked, ", ".join(f"{_STRING_MARK}{n} string" for n in names), STRICT_OPTIONS)
-    return fields.cast(f"struct<{', '.join(f'`{name}`: string' for name in names)}>")
+    marked = F.regexp_replace(text, _ANY_STRING, f'"{_STRING_MARK}$1"')
+    marked_names = ", ".join(f"`{_STRING_MARK}{name}` string" for name in names)
+    plain_names = ", ".join(f"`{name}`: string" for name in names)
+    return F.from_json(marked, marked_names, STRICT_OPTIONS).cast(f"struct<{plain_names}>")
 
 
 def string_value(field: Column) -> Column:
@@ -91,11 +97,6 @@ def string_value(field: Column) -> Column:
     return F.when(field.startswith(_STRING_MARK), F.substr(field, F.lit(2)))
 
 
-def integer_text(field: Column) -> Column:
-    """The digits of a marked field if it is a JSON integer, else null."""
-    return F.when(field.rlike(r"\A-?[0-9]+\z"), field)
-
-
 def is_object(field: Column) -> Column:
     """Whether a marked field is present and a JSON object. Never null."""
     return F.coalesce(field.startswith("{"), F.lit(False))

@@ -12,61 +12,89 @@ from rollcall.sources.tables import read_table
 from rollcall.stores.scratch import materialize
 
 # Each signal is a count that a script tends to push far beyond what people reach.
-SIGNALS = ("messages", "group_count", "city_count", "hours_of_day", "quick_answers", "steady_answers")
+SIGNALS = (
+    "messages",
+    "group_count",
+    "city_count",
+    "hours_of_day",
+    "quick_answers",
+    "steady_answers",
+)
 
 _STEADY_WITHIN = 0.05
 _LEVELS_PER_DOUBLING = 8
 
 
-def member_anomaly_scores(spark: SparkSession, data_dir: str, suspect_one_in: int = 200) -> DataFrame:
+def member_anomaly_scores(
+    spark: SparkSession, data_dir: str, suspect_one_in: int = 200
+) -> DataFrame:
     """Score every member by how rare their behaviour is, to find scripts that fixed rules miss.
 
     What is normal is learned from the members themselves (Li et al., "ECOD", 2022). A signal adds
     the log10 of one over the share of members who reach at least the same level: 3 for one member
     in a thousand. A member is a suspect if two signals are each as rare as ``suspect_one_in``.
 
-    ``quick_answers`` follow within a minute of the one before. ``steady_answers`` come after nearly
-    the same pause as the one before did, which gives away a slow script on a timer.
+    ``quick_answers`` follow within a minute of the one before. ``steady_answers`` come after the
+    same pause as the one before did, which gives away a slow script on a timer.
     """
-    members = materialize(_signals(read_table(spark, data_dir, "rsvp_messages")))
+    answers = _answers(read_table(spark, data_dir, "rsvp_messages"))
+    members = materialize(_breadth(answers).join(_rhythm(answers), "member_id"))
     level = F.floor(F.log2(1 + F.col("value")) * _LEVELS_PER_DOUBLING)
     levels = members.unpivot("member_id", SIGNALS, "signal", "value").withColumn("level", level)
 
     # On a logarithmic scale a signal has a few hundred levels at most.
     by_signal = Window.partitionBy("signal")
-    one_in = F.sum("count").over(by_signal) / F.sum("count").over(by_signal.orderBy(F.desc("level")))
-    rarities = levels.groupBy("signal", "level").count().select("signal", "level", one_in.alias("one_in"))
+    at_least = F.sum("count").over(by_signal.orderBy(F.desc("level")))
+    one_in = F.sum("count").over(by_signal) / at_least
+    rarities = levels.groupBy("signal", "level").count().withColumn("one_in", one_in)
 
-    scores = spread_join(levels, materialize(rarities), ["signal", "level"]).groupBy("member_id").agg(
-        F.sum(F.log10("one_in")).alias("anomaly_score"),
-        F.max(F.when(F.col("one_in") > 1, F.struct("one_in", "signal")))["signal"].alias("main_signal"),
-        (F.count_if(F.col("one_in") >= suspect_one_in) >= 2).alias("is_suspect"),
+    rarest = F.max(F.when(F.col("one_in") > 1, F.struct("one_in", "signal")))
+    return (
+        spread_join(levels, materialize(rarities), ["signal", "level"])
+        .groupBy("member_id")
+        .agg(
+            F.sum(F.log10("one_in")).alias("anomaly_score"),
+            rarest["signal"].alias("main_signal"),
+            (F.count_if(F.col("one_in") >= suspect_one_in) >= 2).alias("is_suspect"),
+        )
+        .join(members, "member_id")
     )
-    return scores.join(members, "member_id")
 
 
-def _signals(messages: DataFrame) -> DataFrame:
-    leaves = ["member_id", "group_id", "group_city", "mtime"]
-    flat = flatten_messages(messages, leaves, keep=["message_id", "timestamp"])
-    timed = flat.withColumn("at_ms", F.coalesce(epoch_millis("mtime"), F.unix_millis("timestamp")))
-    answers = materialize(distinct_deliveries(timed.where("member_id IS NOT NULL").drop("mtime", "timestamp")))
+def _answers(messages: DataFrame) -> DataFrame:
+    """The members' messages. One that does not say when it was answered goes by its arrival."""
+    leaves = ["member_id", "group_id", "group_city"]
+    flat = flatten_messages(messages, [*leaves, "mtime"], keep=["message_id", "timestamp"])
+    at_ms = F.coalesce(epoch_millis("mtime"), F.unix_millis("timestamp"))
+    timed = flat.where("member_id IS NOT NULL").select("message_id", *leaves, at_ms.alias("at_ms"))
+    return materialize(distinct_deliveries(timed))
 
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(floor_div(F.col("at_ms"), HOUR_MS), F.lit(24)).cast("int"))
-    breadth = answers.groupBy("member_id").agg(
+
+def _breadth(answers: DataFrame) -> DataFrame:
+    hour_of_day = F.pmod(floor_div(F.col("at_ms"), HOUR_MS), F.lit(24)).cast("int")
+    hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day)
+    return answers.groupBy("member_id").agg(
         F.count("*").alias("messages"),
         F.count_distinct("group_id").alias("group_count"),
         F.count_distinct("group_city").alias("city_count"),
         F.bit_count(F.bit_or(hour_bit)).cast("long").alias("hours_of_day"),
     )
 
-    def by_time(rows: DataFrame) -> OrderedRows:
-        return OrderedRows.by_number(rows, ["member_id"], "at_ms", block_bits=22)
 
-    instants = by_time(answers.select("member_id", "at_ms").distinct()).with_previous().rows
-    pauses = materialize(instants.selectExpr("member_id", "at_ms", "at_ms - previous.at_ms AS pause"))
+def _rhythm(answers: DataFrame) -> DataFrame:
+    def with_previous(rows: DataFrame, *columns: str) -> DataFrame:
+        by_time = OrderedRows.by_number(rows, ["member_id"], "at_ms", block_bits=22)
+        return by_time.with_previous(*columns).rows
+
+    instants = with_previous(answers.select("member_id", "at_ms").distinct())
+    pauses = instants.selectExpr("member_id", "at_ms", "at_ms - previous.at_ms AS pause")
     pause = F.col("pause")
-    rhythm = by_time(pauses).with_previous("pause").rows.groupBy("member_id").agg(
-        F.count_if(pause < MINUTE_MS).alias("quick_answers"),
-        F.count_if(F.abs(pause - F.col("previous.pause")) <= pause * _STEADY_WITHIN).alias("steady_answers"),
+    is_steady = F.abs(pause - F.col("previous.pause")) <= pause * _STEADY_WITHIN
+    return (
+        with_previous(materialize(pauses), "pause")
+        .groupBy("member_id")
+        .agg(
+            F.count_if(pause < MINUTE_MS).alias("quick_answers"),
+            F.count_if(is_steady).alias("steady_answers"),
+        )
     )
-    return breadth.join(rhythm, "member_id")

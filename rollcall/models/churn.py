@@ -15,7 +15,14 @@ from rollcall.models.holdout import (
 )
 from rollcall.sources.tables import read_table
 
-_FEATURES = ("days_quiet", "log_days_quiet", "log_days_known", "log_answers", "log_recent_answers", "yes_share")
+_FEATURES = (
+    "days_quiet",
+    "log_days_quiet",
+    "log_days_known",
+    "log_answers",
+    "log_recent_answers",
+    "yes_share",
+)
 
 
 def member_churn_prediction(
@@ -27,16 +34,18 @@ def member_churn_prediction(
     """
     archive = read_table(spark, data_dir, "rsvp_archive")
     cutoff = holdout_start(archive)
-    rehearsal = _members_at(archive.where(archived_before(cutoff)), cutoff - HOLDOUT_DAYS * DAY_MICROS)
+    past = archive.where(archived_before(cutoff))
+    rehearsal = _members_at(past, cutoff - HOLDOUT_DAYS * DAY_MICROS)
     weights = logistic.fit_weights(rehearsal, _FEATURES, F.col("churned"))
-    predictions = _members_at(archive, cutoff).select(
-        "member_id", "last_seen", "churned", logistic.probability(weights).alias("churn_probability")
-    )
-    return Evaluation("member_churn", predictions, out_dir).report_ranking("churned", "churn_probability")
+
+    chance = logistic.probability(weights).alias("churn_probability")
+    predictions = _members_at(archive, cutoff).select("member_id", "last_seen", "churned", chance)
+    evaluation = Evaluation("member_churn", predictions, out_dir)
+    return evaluation.report_ranking("churned", "churn_probability")
 
 
 def _members_at(documents: DataFrame, moment: int) -> DataFrame:
-    """The members known at a moment: their features then, and whether no later document follows."""
+    """The members known at a moment: their features then, and whether they stayed silent after."""
     known = archived_before(moment)
     age_days = F.when(known, (moment - archived_micros()) / DAY_MICROS)
     members = documents.where("member_id IS NOT NULL").groupBy("member_id").agg(

@@ -12,6 +12,7 @@ from rollcall.models.holdout import (
     DAY_MICROS,
     Evaluation,
     archive_span,
+    archived_before,
     archived_micros,
     holdout_start,
 )
@@ -49,7 +50,9 @@ def event_turnout_forecast(
         .agg(F.min(archived_micros()).alias("said_at"))
     )
     events = materialize(_events(documents, yeses, cutoff))
-    past = events.where(F.col("start") < cutoff)
+    past = events.where(F.col("known_start") < cutoff).selectExpr(
+        "event_id", "known_start AS start", "known_group_id AS group_id", "yes_so_far"
+    )
     groups = materialize(
         past.groupBy("group_id").agg(
             F.count("*").alias("events"),
@@ -62,24 +65,31 @@ def event_turnout_forecast(
 
     upcoming = events.withColumn("days_ahead", floor_div(F.col("start") - cutoff, DAY_MICROS))
     upcoming = upcoming.where(F.col("days_ahead").between(0, horizon_days - 1))
-    usual = F.coalesce((F.col("mean") * F.col("events") + typical) / (F.col("events") + 1), F.lit(typical))
-    late_share, so_far = F.get(F.lit(still_to_come), F.col("days_ahead").cast("int")), F.col("yes_so_far")
+    blended = (F.col("mean") * F.col("events") + typical) / (F.col("events") + 1)
+    usual, so_far = F.coalesce(blended, F.lit(typical)), F.col("yes_so_far")
+    late_share = F.get(F.lit(still_to_come), F.col("days_ahead").cast("int"))
     pull = (1 + dispersion * so_far) / (1 + dispersion * usual * (1 - late_share))
+    median = events.where(F.col("start") < cutoff).agg(F.percentile_approx("actual_yes", 0.5))
     predictions = spread_join(upcoming, groups, ["group_id"], "left").select(
         "event_id",
         F.timestamp_micros("start").alias("event_start"),
         "actual_yes",
         (so_far + _poisson_median(usual * late_share * pull)).alias("predicted_yes"),
-        past.agg(F.percentile_approx("actual_yes", 0.5)).scalar().alias("baseline"),
+        median.scalar().alias("baseline"),
     )
-    return Evaluation("event_turnout", predictions, out_dir).report_error("actual_yes", "predicted_yes", "baseline")
+    evaluation = Evaluation("event_turnout", predictions, out_dir)
+    return evaluation.report_error("actual_yes", "predicted_yes", "baseline")
 
 
 def _events(documents: DataFrame, yeses: DataFrame, cutoff: int) -> DataFrame:
-    first_named = F.when(F.col("group_id").isNotNull(), F.struct(*DOCUMENT_ORDER))
+    """Each event's start, group and turnout: in the end, and as known before the cutoff."""
+    start = epoch_millis("time") * 1_000
+    naming = F.when(F.col("group_id").isNotNull(), F.struct(*DOCUMENT_ORDER))
     schedule = documents.groupBy("event_id").agg(
-        (F.min(epoch_millis("time")) * 1_000).alias("start"),
-        F.min_by("group_id", first_named).alias("group_id"),
+        F.min(start).alias("start"),
+        F.min_by("group_id", naming).alias("group_id"),
+        F.min(F.when(archived_before(cutoff), start)).alias("known_start"),
+        F.min_by("group_id", F.when(archived_before(cutoff), naming)).alias("known_group_id"),
     )
     turnout = yeses.groupBy("event_id").agg(
         F.count("*").alias("actual_yes"), F.count_if(F.col("said_at") < cutoff).alias("yes_so_far")
@@ -119,9 +129,8 @@ def hourly_volume_forecast(
     whole_weeks, part_week = divmod(max(first_test_day - first // DAY_MICROS, 1) / 7, 1)
     weighted_weeks = (1 - decay**whole_weeks) / (1 - decay) + part_week * decay**whole_weeks
 
-    hours = archive.where("group_country IS NOT NULL").groupBy(
-        "group_country", (period_number("archived_at", HOUR_MS) - first_test_hour).alias("hour")
-    ).count()
+    hour = (period_number("archived_at", HOUR_MS) - first_test_hour).alias("hour")
+    hours = archive.where("group_country IS NOT NULL").groupBy("group_country", hour).count()
     every_hour = (
         hours.where("hour < 0")
         .select("group_country")

@@ -58,11 +58,15 @@ class Evaluation:
 
     def report_error(self, actual: str, predicted: str, baseline: str) -> DataFrame:
         """Report the mean absolute error beside that of the simple rule in column ``baseline``."""
-        error, baseline_error = (F.avg(F.abs(F.col(name) - F.col(actual))) for name in (predicted, baseline))
-        return self._report(self.predictions, error=error, baseline_error=baseline_error).drop(baseline)
+        error, baseline_error = (
+            F.avg(F.abs(F.col(guess) - F.col(actual))) for guess in (predicted, baseline)
+        )
+        reported = self._report(self.predictions, error=error, baseline_error=baseline_error)
+        return reported.drop(baseline)
 
     def _report(self, rows: DataFrame, **measures: Column) -> DataFrame:
         columns = (measure.alias(name) for name, measure in measures.items())
-        quality = write_table(rows.agg(F.count("*").alias("rows"), *columns), f"{self.folder}/quality")
+        summary = rows.agg(F.count("*").alias("rows"), *columns)
+        quality = write_table(summary, f"{self.folder}/quality")
         log.info("%s on held-out data: %s", self.name, quality.first().asDict())
         return self.predictions

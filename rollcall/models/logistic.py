@@ -19,7 +19,8 @@ def fit_weights(examples: DataFrame, features: Sequence[str], outcome: Column) -
     observed = examples.select(outcome.cast("double").alias("label"), *features)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     vector = array_to_vector(F.array(*(F.zeroifnull(name).cast("double") for name in features)))
-    training = observed.unionByName(prior, allowMissingColumns=True).select("label", vector.alias("features"))
+    rows = observed.unionByName(prior, allowMissingColumns=True)
+    training = rows.select("label", vector.alias("features"))
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
     return {INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.values import said, topic_keys
 from rollcall.models.holdout import DAY_MICROS, archived_before, archived_micros, holdout_start
 from rollcall.operators.archive import latest_documents
-from rollcall.operators.joins import pair_join, spread_join
+from rollcall.operators.joins import spread_join
 from rollcall.operators.ordered import OrderedRows
 from rollcall.operators.ranking import highest_first, top_per_key
 from rollcall.sources.tables import read_table
@@ -42,8 +42,10 @@ def recommend_groups(archive: DataFrame, as_of: int, k: int = 10) -> DataFrame:
     half_lives = (as_of - F.col("joined_at")) / (_HALF_LIFE_DAYS * DAY_MICROS)
     # Whole numbers add up to the same ranks in whatever order tasks finish.
     draw = F.sum(F.ceil(1_000 * F.pow(0.5, F.least(half_lives, F.lit(64.0)))))
-    details = latest_documents(past, ["group_id"], "group_country", "group_city", topic_keys().alias("topics"))
-    groups = materialize(joins.groupBy("group_id").agg(draw.alias("draw")).join(details, "group_id"))
+    draws = joins.groupBy("group_id").agg(draw.alias("draw"))
+    described_by = ("group_country", "group_city", topic_keys().alias("topics"))
+    details = latest_documents(past, ["group_id"], *described_by)
+    groups = materialize(draws.join(details, "group_id"))
 
     scores = (
         _backed_by_scenes(joins, groups, k)
@@ -64,15 +66,19 @@ def _backed_by_scenes(joins: DataFrame, groups: DataFrame, k: int) -> DataFrame:
 
     # A group's city weighs as much as all of its topics together.
     topical = F.transform("topics", lambda topic: scene(1 / F.size("topics"), topic))
-    scenes = groups.select("group_id", "draw", F.inline(F.array_append(topical, scene(F.lit(1.0)))))
+    all_scenes = F.array_append(topical, scene(F.lit(1.0)))
+    scenes = materialize(groups.select("group_id", "draw", F.inline(all_scenes)))
     totals = scenes.groupBy("scene").agg(F.sum("draw").alias("total"))
-    leaders = top_per_key(scenes, ["scene"], highest_first("draw", ["group_id"]), k).join(totals, "scene")
-    backing = materialize(leaders.selectExpr("scene", "group_id", "draw / total AS share"))
+    leaders = top_per_key(scenes, ["scene"], highest_first("draw", ["group_id"]), k)
+    backing = leaders.join(totals, "scene").selectExpr("scene", "group_id", "draw / total AS share")
 
-    tastes = spread_join(joins, scenes, ["group_id"]).groupBy("member_id", "scene").agg(
-        F.sum("weight").alias("weight")
+    tastes = (
+        spread_join(joins, scenes, ["group_id"])
+        .groupBy("member_id", "scene")
+        .agg(F.sum("weight").alias("weight"))
     )
-    return pair_join(tastes, backing, ["scene"]).selectExpr("member_id", "group_id", "weight * share AS score")
+    backed = spread_join(tastes, materialize(backing), ["scene"])
+    return backed.selectExpr("member_id", "group_id", "weight * share AS score")
 
 
 def _best_overall(joins: DataFrame, groups: DataFrame, k: int) -> DataFrame:

@@ -31,7 +31,9 @@ class ResponseModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._histories = {
-            feature: BatchTable(spark, f"{folder}/{feature}", f"{key} string, yeses double, answers bigint")
+            feature: BatchTable(
+                spark, f"{folder}/{feature}", f"{key} string, yeses bigint, answers bigint"
+            )
             for feature, key in _HISTORIES.items()
         }
         self._weights = BatchTable(
@@ -42,27 +44,29 @@ class ResponseModel:
         """Whether the folder holds a complete model. The weights are stored last."""
         return self._weights.has(0)
 
-    def train(self, archive: DataFrame) -> None:
-        """Learn from each member's first yes or no to each event, and store the model."""
-        examples = materialize(first_answers(archive).withColumn("own_yes", said("yes").cast("double")))
+    def train(self, examples: DataFrame) -> None:
+        """Learn from rows of ``first_answers`` and store the model."""
+        yeses, answers = F.count_if(said("yes")), F.count("*")
         for feature, key in _HISTORIES.items():
-            history = examples.dropna(subset=key).groupBy(key).agg(
-                F.sum("own_yes").alias("yeses"), F.count("*").alias("answers")
-            )
+            by_key = examples.dropna(subset=key).groupBy(key)
+            history = by_key.agg(yeses.alias("yeses"), answers.alias("answers"))
             self._histories[feature].append(history, 0)
 
-        yes_share = examples.agg((F.zeroifnull(F.sum("own_yes")) + 1) / (F.count("*") + 2)).first()[0]
-        features = self._with_features(examples, F.col("archived_at"), yes_share, F.col("own_yes"))
+        yes_share = examples.agg((yeses + 1) / (answers + 2)).first()[0]
+        own_yes = said("yes").cast("int")
+        features = self._with_features(examples, F.col("archived_at"), yes_share, own_yes)
         weights = logistic.fit_weights(features, _FEATURES, said("yes"))
         entries = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-        one_row = archive.sparkSession.range(1, numPartitions=1)
-        self._weights.append(one_row.withColumns({"yes_share": F.lit(yes_share), "weights": entries}), 0)
+        one_row = examples.sparkSession.range(1, numPartitions=1).withColumns(
+            {"yes_share": F.lit(yes_share), "weights": entries}
+        )
+        self._weights.append(one_row, 0)
 
     def score(self, rows: DataFrame, asked_at: Column) -> DataFrame:
         """Add ``yes_probability`` to rows that have the ``INPUT_LEAVES``, any of them null."""
         stored = self._weights.read([0]).first()
-        features = self._with_features(rows, asked_at, stored.yes_share)
-        return features.select(*rows.columns, logistic.probability(stored.weights).alias("yes_probability"))
+        chance = logistic.probability(stored.weights).alias("yes_probability")
+        return self._with_features(rows, asked_at, stored.yes_share).select(*rows.columns, chance)
 
     def _with_features(
         self, rows: DataFrame, asked_at: Column, yes_share: float, own_yes: Column | None = None
@@ -93,7 +97,8 @@ def first_answers(archive: DataFrame) -> DataFrame:
     """Each member's first yes or no to each event."""
     pair = ["member_id", "event_id"]
     details = [leaf for leaf in INPUT_LEAVES if leaf not in pair]
-    return earliest_documents(archive.where(said_yes_or_no()), pair, "response", *details)
+    decided = archive.where(said_yes_or_no())
+    return materialize(earliest_documents(decided, pair, "response", *details))
 
 
 def response_prediction(
@@ -104,8 +109,11 @@ def response_prediction(
     archive = read_table(spark, data_dir, "rsvp_archive")
     is_past = archived_before(holdout_start(archive))
     model = ResponseModel(spark, f"{folder}/model")
-    model.train(archive.where(is_past))
-
-    scored = model.score(first_answers(archive).where(~is_past), F.col("archived_at"))
-    predictions = scored.select("member_id", "event_id", said("yes").alias("said_yes"), "yes_probability")
-    return Evaluation("response_prediction", predictions, folder).report_ranking("said_yes", "yes_probability")
+    examples = first_answers(archive)
+    model.train(examples.where(is_past))
+
+    predictions = model.score(examples.where(~is_past), F.col("archived_at")).select(
+        "member_id", "event_id", said("yes").alias("said_yes"), "yes_probability"
+    )
+    evaluation = Evaluation("response_prediction", predictions, folder)
+    return evaluation.report_ranking("said_yes", "yes_probability")

@@ -23,7 +23,9 @@ _ANY_NAME = ""
 _DOUBT = 2
 
 
-def group_segments(spark: SparkSession, data_dir: str, segments: int = 16, seed: int = 1) -> DataFrame:
+def group_segments(
+    spark: SparkSession, data_dir: str, segments: int = 16, seed: int = 1
+) -> DataFrame:
     """Sort the groups into interest segments, by k-means on the unit vectors of their topics.
 
     ``squared_distance`` to the segment's mean tells how typical a group is. It is computed on the
@@ -31,20 +33,21 @@ def group_segments(spark: SparkSession, data_dir: str, segments: int = 16, seed:
     """
     groups = materialize(group_topic_sets(read_table(spark, data_dir, "rsvp_archive")))
     assigned = materialize(_assign_segments(groups, segments, seed))
-    entries = assigned.select(
-        "group_id", "segment", F.size("topics").alias("topic_count"), F.explode("topics").alias("topic")
+    entries = assigned.selectExpr(
+        "group_id", "segment", "size(topics) AS topic_count", "explode(topics) AS topic"
     ).withColumn("value", 1 / F.sqrt("topic_count"))
 
     sums = materialize(entries.groupBy("segment", "topic").agg(F.sum("value").alias("total")))
-    sizes = assigned.groupBy("segment").count()
-    means = sums.groupBy("segment").agg(F.sum(F.col("total") ** 2).alias("square")).join(sizes, "segment")
-    products = spread_join(entries, sums, ["segment", "topic"]).groupBy("group_id", "topic_count", "segment").agg(
-        F.sum(F.col("value") * F.col("total")).alias("product")
-    )
+    squares = sums.groupBy("segment").agg(F.sum(F.col("total") ** 2).alias("square"))
+    one_per_segment = F.broadcast(squares.join(assigned.groupBy("segment").count(), "segment"))
     distance = 1 - 2 * F.col("product") / F.col("count") + F.col("square") / F.col("count") ** 2
-    # ``means`` has one row per segment.
-    return products.join(F.broadcast(means), "segment").select(
-        "group_id", "topic_count", "segment", F.greatest(distance, F.lit(0.0)).alias("squared_distance")
+    return (
+        spread_join(entries, sums, ["segment", "topic"])
+        .groupBy("group_id", "topic_count", "segment")
+        .agg(F.sum(F.col("value") * F.col("total")).alias("product"))
+        .join(one_per_segment, "segment")
+        .withColumn("squared_distance", F.greatest(distance, F.lit(0.0)))
+        .select("group_id", "topic_count", "segment", "squared_distance")
     )
 
 
@@ -53,11 +56,16 @@ def _assign_segments(groups: DataFrame, segments: int, seed: int) -> DataFrame:
         return groups.withColumn("segment", F.lit(0))
     hashing = HashingTF(inputCol="topics", outputCol="held", numFeatures=_DIMENSIONS, binary=True)
     vectors = Normalizer(inputCol="held", outputCol="features").transform(hashing.transform(groups))
-    model = KMeans(k=segments, seed=seed, maxIter=10, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select(*groups.columns, "segment")
+    # The default solver fails if there are fewer distinct vectors than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, initMode="random", maxIter=10, solver="row", predictionCol="segment"
+    )
+    return k_means.fit(vectors).transform(vectors).select(*groups.columns, "segment")
 
 
-def topic_suggestions(spark: SparkSession, data_dir: str, k: int = 3, old_days: int = 28) -> DataFrame:
+def topic_suggestions(
+    spark: SparkSession, data_dir: str, k: int = 3, old_days: int = 28
+) -> DataFrame:
     """Suggest ``k`` topics for each new group from its name, and mark those that it really chose.
 
     The groups of the archive's first ``old_days`` days show which topics go with which words. A
@@ -65,25 +73,27 @@ def topic_suggestions(spark: SparkSession, data_dir: str, k: int = 3, old_days:
     """
     archive = read_table(spark, data_dir, "rsvp_archive")
     is_old = archived_before(archive_span(archive)[0] + old_days * DAY_MICROS)
-    groups = materialize(earliest_documents(archive, ["group_id"], "group_name", topic_keys().alias("topics")))
-    words = groups.withColumn("word", F.explode(_words("group_name")))
-
-    best = highest_first("score", ["urlkey"])
-    uses = words.where(is_old).groupBy("word").agg(F.count("*").alias("uses"))
-    together = words.where(is_old).select("word", F.explode("topics").alias("urlkey")).groupBy("word", "urlkey").count()
-    leading = top_per_key(together, ["word"], highest_first("count", ["urlkey"]), k).join(uses, "word")
-    hints = leading.select("word", "urlkey", (F.col("count") / (F.col("uses") + _DOUBT)).alias("score"))
-
+    groups = earliest_documents(archive, ["group_id"], "group_name", topic_keys().alias("topics"))
+    words = materialize(groups).withColumn("word", F.explode(_words("group_name")))
     scores = (
-        spread_join(words.where(~is_old), materialize(hints), ["word"])
+        spread_join(words.where(~is_old), _best_topics_per_word(words.where(is_old), k), ["word"])
         .groupBy("group_id", "urlkey", F.array_contains("topics", F.col("urlkey")).alias("is_hit"))
         .agg(F.max("score").alias("score"))
     )
-    return top_per_key(scores, ["group_id"], best, k).select("group_id", "rank_no", "urlkey", "is_hit")
+    best = top_per_key(scores, ["group_id"], highest_first("score", ["urlkey"]), k)
+    return best.select("group_id", "rank_no", "urlkey", "is_hit")
+
+
+def _best_topics_per_word(words: DataFrame, k: int) -> DataFrame:
+    uses = words.groupBy("word").agg(F.count("*").alias("uses"))
+    together = words.withColumn("urlkey", F.explode("topics")).groupBy("word", "urlkey").count()
+    leading = top_per_key(together, ["word"], highest_first("count", ["urlkey"]), k)
+    score = F.col("count") / (F.col("uses") + _DOUBT)
+    return materialize(leading.join(uses, "word").select("word", "urlkey", score.alias("score")))
 
 
 def _words(name: str) -> Column:
-    # Upper case first, because some letters have two lower-case forms but one capital.
-    folded = F.lower(F.upper(F.coalesce(name, F.lit(""))))
+    # Both conversions are needed, because some letters have two small or two capital forms.
+    folded = F.upper(F.lower(F.coalesce(name, F.lit(""))))
     words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_union(words, F.array(F.lit(_ANY_NAME)))

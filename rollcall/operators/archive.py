@@ -16,7 +16,9 @@ def latest_documents(archive: DataFrame, keys: Sequence[str], *columns: Column |
     return last_per_key(_identified(archive, keys, columns), keys, DOCUMENT_ORDER)
 
 
-def earliest_documents(archive: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
+def earliest_documents(
+    archive: DataFrame, keys: Sequence[str], *columns: Column | str
+) -> DataFrame:
     """The ``columns`` of the earliest document of each combination of non-null ``keys``."""
     return first_per_key(_identified(archive, keys, columns), keys, DOCUMENT_ORDER)
 
@@ -39,6 +41,8 @@ def located_venues(archive: DataFrame, *columns: str) -> DataFrame:
     return venues.select("venue_id", *degrees, *columns)
 
 
-def _identified(archive: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
+def _identified(
+    archive: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]
+) -> DataFrame:
     known = archive.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     return known.select(*keys, *DOCUMENT_ORDER, *columns)

@@ -49,7 +49,11 @@ def page_rank(
         compared = gather(sent).join(state.select(ranked, "base", "guess", "move"), ranked)
         state = materialize(
             compared.withColumns(
-                {"error": F.abs(residual) / F.col("base"), "guess": F.col("guess") + move, "move": move}
+                {
+                    "error": F.abs(residual) / F.col("base"),
+                    "guess": F.col("guess") + move,
+                    "move": move,
+                }
             )
         )
         if state.where(F.col("error") > tolerance).isEmpty():

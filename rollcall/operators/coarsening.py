@@ -26,7 +26,9 @@ def chain_moves(steps: Sequence[DataFrame]) -> DataFrame:
     return final
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def _follow(
+    rows: DataFrame, column: str, moves: DataFrame, base: DataFrame | None = None
+) -> DataFrame:
     lookup = moves.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
     moved = spread_join(rows, lookup, [column], "left", base=base)
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)

@@ -54,7 +54,8 @@ def _node_weights(edges: DataFrame) -> DataFrame:
 
 def _total_and_modularity(nodes: DataFrame) -> tuple[float, float]:
     """The sum of all degrees, and the modularity with every node as a community of its own."""
-    total, inside, squares = nodes.selectExpr("sum(degree)", "sum(inside)", "sum(degree * degree)").first()
+    sums = nodes.selectExpr("sum(degree)", "sum(inside)", "sum(degree * degree)")
+    total, inside, squares = sums.first()
     return (total, inside / total - squares / total**2) if total else (0.0, 0.0)
 
 

@@ -1,9 +1,10 @@
 """Connected components by merging neighbours at random.
 
-In each step every node joins the first of its neighbours in a fresh random order, and the graph
-is rewritten between the nodes so chosen. It shrinks by a constant factor whatever its shape, so
-even a chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database
-connected component analysis", 2020). No step gathers a node's neighbours in one place.
+In each step every node joins the first node within two hops, in a fresh random order, and the
+graph is rewritten between the nodes so chosen. It shrinks by a constant factor whatever its shape,
+so even a chain takes a logarithmic number of steps (Boegeholz, Brand and Todor, "In-database
+connected component analysis", 2020), and the second hop collapses a hub's neighbourhood at once.
+No step gathers a node's neighbours in one place.
 """
 
 import itertools
@@ -52,7 +53,12 @@ def components_by_sharing(links: DataFrame, node: str, tie: str) -> SharedCompon
 
 
 def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in this step's order."""
-    a, b = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+    """For each node, the first node within two hops in this step's order."""
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    own, neighbours = (
+        F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("target"))
+        for end in ("node", "other")
+    )
+    one_hop = arcs.groupBy("other").agg(F.min(F.least(own, neighbours)).alias("first"))
+    two_hops = spread_join(arcs, one_hop, ["other"]).groupBy("node")
+    return two_hops.agg(F.min("first")["target"].alias("target"))

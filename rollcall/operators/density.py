@@ -12,7 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.geo import AXES, chord_m, cube, cubes_within, great_circle_m, space_coordinates
+from rollcall.functions.geo import (
+    AXES,
+    chord_m,
+    cube,
+    cubes_within,
+    great_circle_m,
+    space_coordinates,
+)
 from rollcall.operators.components import connected_components
 from rollcall.operators.joins import pair_join, spread_join
 from rollcall.stores.scratch import materialize
@@ -48,7 +55,9 @@ def density_clusters(
     is_core = F.col("neighbours") >= min_neighbours
     cores = points.where(is_core).select("point", "cell")
     core_cells_in_range = materialize(
-        spread_join(contacts, cores.toDF("other", "node"), ["other"]).select("point", "node").distinct()
+        spread_join(contacts, cores.toDF("other", "node"), ["other"])
+        .select("point", "node")
+        .distinct()
     )
     edges = core_cells_in_range.join(cores, "point").selectExpr("cell AS a", "node AS b")
     names = _cluster_names(cores, materialize(edges.distinct()))
@@ -115,7 +124,7 @@ def _boxes(points: DataFrame, side_m: float) -> DataFrame:
 
 def _distances_to_box() -> tuple[Column, Column]:
     """The straight-line distances from a point to the nearest and farthest part of a box."""
-    beyond = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
+    beyond = [(F.expr(f"low_{axis} - {axis}"), F.expr(f"{axis} - high_{axis}")) for axis in AXES]
     nearest = sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in beyond)
     farthest = sum(F.least(below, above) ** 2 for below, above in beyond)
     return F.sqrt(nearest), F.sqrt(farthest)

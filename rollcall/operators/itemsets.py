@@ -19,7 +19,9 @@ def frequent_pairs_and_triples(baskets: DataFrame, min_baskets: int) -> DataFram
     """
     held = baskets.select("basket", "items", F.explode("items").alias("item_1"))
     overlaps = overlapping_sets(held, "item_1", "basket", min_baskets)
-    pairs = materialize(overlaps.selectExpr("set_a AS item_1", "set_b AS item_2", "shared AS baskets"))
+    pairs = materialize(
+        overlaps.selectExpr("set_a AS item_1", "set_b AS item_2", "shared AS baskets")
+    )
     higher_partners = pairs.groupBy("item_1").agg(F.collect_list("item_2").alias("partners"))
 
     def extend(rows: DataFrame, last: str, following: str) -> DataFrame:

@@ -129,7 +129,8 @@ def pair_join(
         return placed.withColumn(other, _every_salt(F.col(other)))
 
     left, right = in_blocks(rows, "_left", "_right"), in_blocks(partners, "_right", "_left")
-    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
+    # Spark underestimates the size of repeated rows, and must not broadcast them on that basis.
+    return left.join(right.hint("merge"), [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
 def _own_salt(rows: DataFrame, salts: Column) -> Column:

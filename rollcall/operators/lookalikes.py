@@ -37,7 +37,8 @@ def lookalike_pairs(places: DataFrame, radius_m: float, crowded_from: int = 256)
     cubes = places.groupBy("cube").agg((F.count("*") >= crowded_from).alias("crowded"))
 
     def keyed(rows: DataFrame, changes: list[tuple[int, int]], suffix: str) -> DataFrame:
-        signatures = F.when(F.col("crowded"), _name_signatures(changes)).otherwise(F.array(F.lit(0)))
+        any_name = F.array(F.lit(0))
+        signatures = F.when(F.col("crowded"), _name_signatures(changes)).otherwise(any_name)
         return spread_join(rows, cubes, ["cube"]).select(
             "cube",
             F.explode(signatures).alias("signature"),
@@ -77,10 +78,11 @@ def _name_signatures(changes: list[tuple[int, int]]) -> Column:
         length = F.length("name") - growth
 
         def segments(start: Column | int, end: Column | int, moved: Column | int) -> Column:
-            begins, ends = (F.floor(length * number / _SEGMENTS).cast("int") for number in (start, end))
+            begins, ends = (F.floor(length * cut / _SEGMENTS).cast("int") for cut in (start, end))
             return F.substr("name", begins + moved + 1, ends - begins)
 
         head, middle = segments(0, first, 0), segments(first + 1, second, shift)
-        return F.xxhash64(length, first, second, head, middle, segments(second + 1, _SEGMENTS, growth))
+        tail = segments(second + 1, _SEGMENTS, growth)
+        return F.xxhash64(length, first, second, head, middle, tail)
 
     return F.array_distinct(F.transform(F.expr(f"array({variants})"), signature))

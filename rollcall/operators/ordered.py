@@ -43,7 +43,7 @@ class OrderedRows:
 
     @classmethod
     def by_number(
-        cls, rows: DataFrame, keys: Sequence[str], number: str, block_bits: int = 16
+        cls, rows: DataFrame, keys: Sequence[str], number: str, block_bits: int = 12
     ) -> "OrderedRows":
         """Order by a whole number that is unique within a key.
 

@@ -90,5 +90,6 @@ def _shared_common_items(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """One row for each item that side a put aside and side b holds."""
     aside = links.where("reach >= cut").select(F.col("set").alias("set_a"), "item")
     held = links.select(F.col("set").alias("set_b"), "item")
-    shared = spread_join(pair_join(candidates, aside, ["set_a"]), held, ["set_b", "item"], "left_semi")
+    wanted = pair_join(candidates, aside, ["set_a"])
+    shared = spread_join(wanted, held, ["set_b", "item"], "left_semi")
     return shared.select(*_PAIR, F.lit(1).alias("shared"))

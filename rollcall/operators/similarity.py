@@ -54,7 +54,7 @@ def _side_by_side(sets: DataFrame, reach: int, sortings: int) -> DataFrame:
     """Pair each set with the ``reach`` sets on either side of it in each sorting."""
     signature = F.transform(
         F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)),
-        lambda place: F.array_min(F.transform("items", lambda item: F.hash(item, "sorting", place))),
+        lambda row: F.array_min(F.transform("items", lambda item: F.hash(item, "sorting", row))),
     )
     order = ["sorting", "signature", "items", "id"]
     stretches = (
@@ -75,10 +75,11 @@ def _sharing_a_rare_item(searching: DataFrame, sets: DataFrame, min_similarity:
 
     def leading_items(rows: DataFrame) -> DataFrame:
         placed = rows.select("id", "items", F.posexplode("items").alias("place", "item"))
-        rest = placed.select("item", "id", "items", (F.size("items") - F.col("place")).alias("rest"))
+        rest = placed.selectExpr("item", "id", "items", "size(items) - place AS rest")
         return rest.where(F.col("rest") / F.size("items") >= min_similarity)
 
-    partners = materialize(leading_items(sets).toDF("item", "other_id", "other_items", "other_rest"))
+    others = leading_items(sets).toDF("item", "other_id", "other_items", "other_rest")
+    partners = materialize(others)
     most_shared = F.least("rest", "other_rest")
     at_best = most_shared / (F.size("items") + F.size("other_items") - most_shared)
     pairs = pair_join(leading_items(searching), partners, ["item"])

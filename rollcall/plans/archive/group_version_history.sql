@@ -6,7 +6,8 @@ WITH marked AS (
   WINDOW in_order AS (PARTITION BY group_id ORDER BY answered_ms, message_id)
 ),
 numbered AS (
-  SELECT *, sum(changed::INT) OVER (PARTITION BY group_id ORDER BY answered_ms, message_id) AS number
+  SELECT *,
+         sum(changed::INT) OVER (PARTITION BY group_id ORDER BY answered_ms, message_id) AS number
   FROM marked
 ),
 versions AS (

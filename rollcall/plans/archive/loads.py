@@ -54,7 +54,8 @@ def archive_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The latest date is then loaded once more, since messages may have been added to it meanwhile.
     """
     flat = flatten_by_arrival(read_table(spark, data_dir, "rsvp_messages"))
-    table = DatedTable(spark, out_dir or work_folder(spark, "backfill"), flat.schema, "arrival_date")
+    path = out_dir or work_folder(spark, "backfill")
+    table = DatedTable(spark, path, flat.schema, "arrival_date")
     table.load(flat)
     for latest in table.dates()[-1:]:
         reread = flatten_by_arrival(read_table(spark, data_dir, "rsvp_messages"))

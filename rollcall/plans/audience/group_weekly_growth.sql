@@ -1,5 +1,6 @@
 WITH dated AS (
-  SELECT *, date_trunc('week', make_timestamp(epoch_us(archived_at)))::DATE AS archived_in FROM rsvp_archive
+  SELECT *, date_trunc('week', make_timestamp(epoch_us(archived_at)))::DATE AS archived_in
+  FROM rsvp_archive
 ),
 calendar AS (
   SELECT group_id,
@@ -13,7 +14,8 @@ weekly AS (
   SELECT calendar.group_id, week_start, count(*) FILTER (archived_in = week_start) AS yes_count,
          count(DISTINCT member_id) AS total_members
   FROM calendar
-  LEFT JOIN dated ON dated.group_id = calendar.group_id AND archived_in <= week_start AND response = 'yes'
+  LEFT JOIN dated
+    ON dated.group_id = calendar.group_id AND archived_in <= week_start AND response = 'yes'
   GROUP BY ALL
 )
 SELECT group_id, week_start, yes_count, yes_count - lag(yes_count) OVER by_week AS yes_change,

@@ -14,10 +14,11 @@ from rollcall.sources.tables import read_table
 
 
 def top_groups_per_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank the groups now based in each city by how many different members ever said yes to them."""
+    """Rank the groups now based in each city by how many members ever said yes to them."""
     archive = read_table(spark, data_dir, "rsvp_archive")
     groups = latest_documents(archive, ["group_id"], "group_name", *CITY)
-    audiences = yes_links(archive, "group_id").groupBy("group_id").agg(F.count("*").alias("yes_members"))
+    members = yes_links(archive, "group_id")
+    audiences = members.groupBy("group_id").agg(F.count("*").alias("yes_members"))
     sized = groups.join(audiences, "group_id", "left").fillna({"yes_members": 0})
     ranked = top_per_key(sized, CITY, highest_first("yes_members", ["group_id"]), k)
     return ranked.select(*CITY, "rank_no", "group_id", "group_name", "yes_members")
@@ -25,16 +26,18 @@ def top_groups_per_city(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def group_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each group's yes answers and new members week by week, with quiet weeks filled in."""
-    archive = read_table(spark, data_dir, "rsvp_archive").withColumn("week_start", utc_week("archived_at"))
+    archive = read_table(spark, data_dir, "rsvp_archive")
+    archive = archive.withColumn("week_start", utc_week("archived_at"))
     documents = archive.where("group_id IS NOT NULL")
     yeses = documents.where(said("yes"))
     first_week = F.min("week_start").alias("week_start")
+    mondays = F.sequence(F.unix_date("week_start"), F.unix_date("last_week"), F.lit(7))
 
     every_week = (
         documents.groupBy("group_id")
         .agg(first_week)
         .withColumn("last_week", archive.agg(F.max("week_start")).scalar())
-        .selectExpr("group_id", "explode(sequence(unix_date(week_start), unix_date(last_week), 7)) AS day")
+        .withColumn("day", F.explode(mondays))
         .select("group_id", F.date_from_unix_date("day").alias("week_start"))
     )
     first_yeses = yeses.groupBy("group_id", "member_id").agg(first_week)

@@ -1,6 +1,7 @@
 WITH leads AS (
   SELECT group_country, response,
-         list_sort(list(floor(("time"::BIGINT * 1000 - epoch_us(archived_at)) / 1e6)::BIGINT)) AS sorted
+         list_sort(list(floor(("time"::BIGINT * 1000 - epoch_us(archived_at)) / 1e6)::BIGINT))
+           AS sorted
   FROM rsvp_archive
   WHERE response IN ('yes', 'no') AND regexp_full_match("time", '[0-9]{1,13}')
   GROUP BY ALL

@@ -1,4 +1,4 @@
-"""How members answer: how early, how steadily, how loyally, and whether they can keep their word."""
+"""How members answer: how early, how steadily, how loyally, and whether their plans clash."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,24 +79,25 @@ def response_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the members who first said yes in a week, count those who do so again in each later one."""
+    """Of the members who first said yes in a week, count those who do so in each later week."""
     yeses = read_table(spark, data_dir, "rsvp_archive").where(said("yes"))
     # A member's set has at most one entry per week.
     members = yeses.where("member_id IS NOT NULL").groupBy("member_id").agg(
         F.collect_set(utc_week("archived_at")).alias("weeks")
     )
-    active = members.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = members.selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    in_first_week = F.max("active_members").over(Window.partitionBy("cohort_week"))
     return (
         active.groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_members"))
-        .withColumn("cohort_members", F.max("active_members").over(Window.partitionBy("cohort_week")))
+        .withColumn("cohort_members", in_first_week)
         .withColumn("retention", F.col("active_members") / F.col("cohort_members"))
     )
 
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each member by their final answers: activity, favourite group and favourite topics."""
+    """Describe each member by their final answers: activity, favourite group and topics."""
     archive = read_table(spark, data_dir, "rsvp_archive")
     liked_topics = F.when(said("yes"), topic_keys()).alias("liked_topics")
     answers = materialize(
@@ -142,10 +143,11 @@ def member_double_bookings(spark: SparkSession, data_dir: str, gap_minutes: int
     gap_ms = gap_minutes * MINUTE_MS
     archive = read_table(spark, data_dir, "rsvp_archive")
     answers = latest_documents(archive, ["member_id", "event_id"], "response", "time", "group_id")
-    booking = F.struct("event_id", epoch_millis("time").alias("start_ms"), "group_id")
+    start_ms = epoch_millis("time")
+    booking = F.struct("event_id", start_ms.alias("start_ms"), "group_id")
     bookings = materialize(
-        answers.where(said("yes") & epoch_millis("time").isNotNull()).select(
-            "member_id", floor_div(epoch_millis("time"), gap_ms).alias("period"), booking.alias("later")
+        answers.where(said("yes") & start_ms.isNotNull()).select(
+            "member_id", floor_div(start_ms, gap_ms).alias("period"), booking.alias("later")
         )
     )
     reaching_ahead = bookings.withColumnRenamed("later", "earlier").withColumn(

@@ -52,9 +52,10 @@ def group_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_communities(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
-    """Find communities of groups that share many more members with each other than with the rest."""
+    """Find communities of groups that share far more members with each other than with others."""
     overlaps = overlapping_sets(_memberships(spark, data_dir), "group_id", "member_id", min_shared)
-    groups = modularity_communities(overlaps.selectExpr("set_a AS a", "set_b AS b", "shared AS weight"))
+    edges = overlaps.selectExpr("set_a AS a", "set_b AS b", "shared AS weight")
+    groups = modularity_communities(edges)
     communities = groups.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )

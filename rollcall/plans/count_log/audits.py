@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.counts import batch_totals, count_responses, current_totals, highest_batch_id
+from rollcall.operators.counts import (
+    batch_totals,
+    count_responses,
+    current_totals,
+    highest_batch_id,
+)
 from rollcall.operators.ordered import OrderedRows
 from rollcall.schema import COUNT_KEYS
 from rollcall.sources.tables import read_table

@@ -1,6 +1,7 @@
 WITH keyed AS (
   SELECT batch_id, response_count,
-         (group_name, group_country, group_state, group_city, group_lat, group_lon, response) AS key,
+         (group_name, group_country, group_state, group_city,
+          group_lat, group_lon, response) AS key,
          count(DISTINCT response_count) OVER (PARTITION BY batch_id, key) AS totals
   FROM count_log
 )

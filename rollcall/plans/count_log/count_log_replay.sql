@@ -4,7 +4,8 @@ WITH batched AS (
 )
 SELECT DISTINCT group_name, group_country, group_state, group_city, group_lat, group_lon, response,
        count(response) OVER (
-         PARTITION BY group_name, group_country, group_state, group_city, group_lat, group_lon, response
+         PARTITION BY group_name, group_country, group_state, group_city,
+                      group_lat, group_lon, response
          ORDER BY batch_id) AS response_count,
        batch_id
 FROM batched

@@ -4,13 +4,16 @@ WITH batches AS (
 ),
 standings AS (
   SELECT batches.*,
-         struct_pack(group_name, group_country, group_state, group_city, group_lat, group_lon, response) AS key,
-         first(response_count ORDER BY count_log.batch_id DESC, response_count DESC) AS response_count
+         struct_pack(group_name, group_country, group_state, group_city,
+                     group_lat, group_lon, response) AS key,
+         first(response_count ORDER BY count_log.batch_id DESC, response_count DESC)
+           AS response_count
   FROM batches JOIN count_log ON count_log.batch_id <= batches.batch_id
   GROUP BY ALL
 ),
 leaders AS (
-  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY response_count DESC, key)::INT AS rank_no
+  SELECT *,
+         row_number() OVER (PARTITION BY batch_id ORDER BY response_count DESC, key)::INT AS rank_no
   FROM standings
   QUALIFY rank_no <= 10
 )

@@ -1,6 +1,7 @@
 WITH RECURSIVE links AS (
   SELECT DISTINCT group_id,
-         to_json([group_name, group_country, group_state, group_city, group_lat, group_lon])::VARCHAR AS label
+         to_json([group_name, group_country, group_state, group_city,
+                  group_lat, group_lon])::VARCHAR AS label
   FROM rsvp_archive
   WHERE group_id IS NOT NULL AND group_name IS NOT NULL
 ),
@@ -11,7 +12,8 @@ reach(group_id, reached) AS (
   FROM reach JOIN links AS a ON a.group_id = reached JOIN links AS b USING (label)
 ),
 families AS (
-  SELECT group_id, label, min(reached) AS family_id FROM links JOIN reach USING (group_id) GROUP BY ALL
+  SELECT group_id, label, min(reached) AS family_id
+  FROM links JOIN reach USING (group_id) GROUP BY ALL
 ),
 totals AS (
   SELECT family_id,
@@ -19,7 +21,8 @@ totals AS (
          sum(response_count) FILTER (response = 'no') AS no_count
   FROM (SELECT DISTINCT family_id, label FROM families)
   JOIN $current_totals
-    ON label = to_json([group_name, group_country, group_state, group_city, group_lat, group_lon])::VARCHAR
+    ON label = to_json([group_name, group_country, group_state, group_city,
+                        group_lat, group_lon])::VARCHAR
   GROUP BY ALL
 )
 SELECT family_id, count(DISTINCT group_id) AS id_count, count(DISTINCT label) AS label_count,

@@ -1,11 +1,11 @@
 """How messages flow: the health of the topic's partitions, outages and delays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.utc import MINUTE_MS, SLOT_MS, floor_div, period_number, utc_date
 from rollcall.operators.joins import spread_join
-from rollcall.operators.messages import distinct_deliveries, timed_answers
+from rollcall.operators.messages import distinct_deliveries, flatten_messages, timed_answers
 from rollcall.operators.ordered import OrderedRows
 from rollcall.sources.tables import read_table
 from rollcall.stores.scratch import materialize
@@ -17,10 +17,13 @@ _DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for skew, missing offsets, empty payloads and times that run backwards."""
+    """Check each partition for skew, missing offsets, empty payloads and backward times."""
     records = read_table(spark, data_dir, "topic_records")
     sized = records.select(
-        "partition_id", "record_offset", "timestamp", F.zeroifnull(F.octet_length("value")).alias("size")
+        "partition_id",
+        "record_offset",
+        "timestamp",
+        F.zeroifnull(F.octet_length("value")).alias("size"),
     )
     in_order = OrderedRows.by_number(materialize(sized), ["partition_id"], "record_offset")
     count, first, last = F.count("*"), F.min("record_offset"), F.max("record_offset")
@@ -54,9 +57,10 @@ def feed_outages(spark: SparkSession, data_dir: str, min_silence_minutes: int =
 
     resumed_in = period_number("silent_until", SLOT_MS)
     rush_slots = outages.withColumn("slot", F.explode(F.array(resumed_in, resumed_in + 1)))
+    slotted = arrivals.withColumn("slot", period_number("timestamp", SLOT_MS))
     since_resuming = F.unix_micros("timestamp") - F.unix_micros("silent_until")
     return (
-        spread_join(arrivals.withColumn("slot", period_number("timestamp", SLOT_MS)), rush_slots, ["slot"])
+        spread_join(slotted, rush_slots, ["slot"])
         .where((since_resuming >= 0) & (since_resuming < SLOT_MS * _MICROS_PER_MS))
         .groupBy(
             "silent_from",
@@ -84,3 +88,35 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2
     )
     quantiles = (F.col("found")[index].alias(name) for index, name in enumerate(_DELAY_QUANTILES))
     return days.select("arrival_date", "messages", *quantiles)
+
+
+def redelivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long after a message its redeliveries come, to choose how long to remember it.
+
+    Messages are the same if they agree in ``rsvp_id``, ``mtime`` and ``response``. Each row counts
+    the redeliveries up to a gap that is a power of two, and gives the share of all redeliveries
+    that a memory of that length would catch.
+    """
+    identity = ["rsvp_id", "mtime", "response"]
+    messages = read_table(spark, data_dir, "rsvp_messages")
+    flat = flatten_messages(messages, identity, keep=["message_id", "timestamp"])
+    deliveries = materialize(distinct_deliveries(flat.dropna(subset=["rsvp_id", "mtime"])))
+    repeated = deliveries.groupBy(*identity).agg(
+        F.min(F.struct("timestamp", "message_id")).alias("original"), F.count("*").alias("copies")
+    )
+    later = spread_join(deliveries, repeated.where("copies > 1"), identity, null_safe=True)
+
+    gap_micros = F.unix_micros("timestamp") - F.unix_micros("original.timestamp")
+    seconds_exceeded = floor_div(gap_micros - 1, _MICROS_PER_SECOND)
+    doublings = F.when(seconds_exceeded > 0, F.length(F.bin(seconds_exceeded))).otherwise(0)
+    gaps = (
+        later.where("message_id != original.message_id")
+        .groupBy(F.pow(2, doublings).cast("long").alias("within_seconds"))
+        .agg(F.count("*").alias("redeliveries"))
+    )
+    # There are fewer than 64 powers of two.
+    caught, total = (
+        F.sum("redeliveries").over(window)
+        for window in (Window.orderBy("within_seconds"), Window.partitionBy())
+    )
+    return gaps.withColumn("share_caught", caught / total)

@@ -56,7 +56,8 @@ def flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the whole topic per group and response, in a single batch."""
-    return count_responses(flatten_records(read_table(spark, data_dir, "topic_records"), COUNT_KEYS))
+    records = read_table(spark, data_dir, "topic_records")
+    return count_responses(flatten_records(records, COUNT_KEYS))
 
 
 def stamped_counts(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:

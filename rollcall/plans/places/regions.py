@@ -60,7 +60,8 @@ def approx_members_by_place(
         .when(F.grouping("week_start") == 1, "country")
         .otherwise("week")
     )
-    merged = sketches.rollup("group_country", "week_start").agg(grain.alias("grain"), _merged_estimate())
+    places = sketches.rollup("group_country", "week_start")
+    merged = places.agg(grain.alias("grain"), _merged_estimate())
     return merged.select("grain", "group_country", "week_start", "member_estimate")
 
 

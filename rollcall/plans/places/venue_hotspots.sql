@@ -13,7 +13,8 @@ reach(core, reached) AS (
 ),
 hotspots AS (SELECT core, min(reached) AS hotspot FROM reach GROUP BY ALL)
 SELECT venue_id, neighbours,
-       CASE WHEN neighbours >= 4 THEN 'core' WHEN count(hotspot) > 0 THEN 'edge' ELSE 'lone' END AS kind,
+       CASE WHEN neighbours >= 4 THEN 'core' WHEN count(hotspot) > 0 THEN 'edge' ELSE 'lone' END
+         AS kind,
        min(hotspot) AS hotspot_id
 FROM nearby LEFT JOIN hotspots ON other = core
 GROUP BY venue_id, neighbours

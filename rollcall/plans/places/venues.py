@@ -15,7 +15,8 @@ def venue_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     yeses = read_table(spark, data_dir, "rsvp_archive").where(said("yes") & has_position())
     events = yeses.groupBy("lat", "lon", "venue_id", "event_id").count()
     axes = ("lat", "lon")
-    means = (F.sum(F.col(axis).try_cast("double") * F.col("count")) / F.sum("count") for axis in axes)
+    count = F.col("count")
+    means = (F.sum(F.col(axis).try_cast("double") * count) / F.sum(count) for axis in axes)
     return events.groupBy(*(floor_tenths(axis).alias(f"cell_{axis}") for axis in axes)).agg(
         F.sum("count").alias("yes_count"),
         F.count_distinct("venue_id").alias("venue_count"),
@@ -38,5 +39,6 @@ def venue_hotspots(
 ) -> DataFrame:
     """Find the districts, of any shape, in which venues lie densely together."""
     venues = located_venues(read_table(spark, data_dir, "rsvp_archive"))
-    clustered = density_clusters(venues.withColumnRenamed("venue_id", "id"), radius_m, min_neighbours)
+    places = venues.withColumnRenamed("venue_id", "id")
+    clustered = density_clusters(places, radius_m, min_neighbours)
     return clustered.withColumnsRenamed({"id": "venue_id", "cluster": "hotspot_id"})

@@ -23,7 +23,9 @@ def topic_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "rsvp_archive")
     urlkey = F.explode(topic_keys()).alias("urlkey")
     lists = materialize(
-        archive.groupBy("group_id", "group_topics").agg(F.count("*").alias("documents"), *yes_no_counts())
+        archive.groupBy("group_id", "group_topics").agg(
+            F.count("*").alias("documents"), *yes_no_counts()
+        )
     )
     counts = ("documents", "yes_count", "no_count")
     topics = lists.select("*", urlkey).groupBy("urlkey").agg(
@@ -63,7 +65,8 @@ def topic_bundles(
     frequent = materialize(topics.where(F.col("count") >= support))
     bundles = counted.withColumn("lift", F.try_divide("group_count", F.lit(total)))
     for place in places:
-        with_share = spread_join(bundles, frequent.toDF(place, "count"), [place], "left", base=counted)
+        holders = frequent.toDF(place, "count")
+        with_share = spread_join(bundles, holders, [place], "left", base=counted)
         rarity = F.coalesce(total / F.col("count"), F.lit(1.0))
         bundles = with_share.withColumn("lift", F.col("lift") * rarity).drop("count")
     return bundles.select(*places, "group_count", "lift")

@@ -8,7 +8,8 @@ names AS (
   FROM mentions
   WHERE topic_name IS NOT NULL
   GROUP BY urlkey, topic_name
-  QUALIFY row_number() OVER (PARTITION BY urlkey ORDER BY count(DISTINCT doc_id) DESC, topic_name) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY urlkey ORDER BY count(DISTINCT doc_id) DESC, topic_name) = 1
 )
 SELECT urlkey, names.topic_name, count(DISTINCT doc_id) AS documents,
        count(DISTINCT doc_id) FILTER (response = 'yes') AS yes_count,

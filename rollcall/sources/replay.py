@@ -2,7 +2,6 @@
 
 import math
 import re
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,15 +25,30 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], max_rows: int) -> Dat
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
-    spark = rows.sparkSession
     segment_rows = min(max(1, max_rows // _MIN_SEGMENTS_PER_BATCH), _MAX_SEGMENT_ROWS)
     tasks = max(1, math.ceil(rows.count() / (segment_rows * _SEGMENTS_PER_TASK)))
+    path = _write_segments(rows, order, tasks, maxRecordsPerFile=segment_rows)
+    return stream_files(rows.sparkSession, path, rows.schema, max_rows // segment_rows)
 
-    folder = Folder(spark, work_folder(spark, "replay"))
+
+def replay_in_portions(rows: DataFrame, order: Sequence[str], portions: int) -> DataFrame:
+    """Stream ``rows`` in ascending ``order``, in ``portions`` batches of about equal size.
+
+    There are more batches if one would otherwise give each core more than a full segment.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    segments = max(portions * cores, math.ceil(rows.count() / _MAX_SEGMENT_ROWS))
+    path = _write_segments(rows, order, segments)
+    return stream_files(rows.sparkSession, path, rows.schema, cores)
+
+
+def _write_segments(rows: DataFrame, order: Sequence[str], tasks: int, **options: int) -> str:
+    """Sort the rows into files that a stream will read in the same order, and return the folder."""
+    folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "replay"))
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    in_order.write.option("maxRecordsPerFile", segment_rows).parquet(folder.path)
+    in_order.write.options(**options).parquet(folder.path)
 
     segments = [match for match in map(_SEGMENT_NAME.fullmatch, folder.names()) if match]
     segments.sort(key=lambda match: (int(match["task"]), int(match["file"])))
-    folder.date_in_order((match.string for match in segments), first_ms=int(time.time() * 1000))
-    return stream_files(spark, folder.path, rows.schema, max_rows // segment_rows)
+    folder.date_in_order([match.string for match in segments])
+    return folder.path

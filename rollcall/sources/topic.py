@@ -86,7 +86,11 @@ class KafkaTopic:
 
 def as_topic_records(kafka_rows: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to those of the stored topic records."""
-    names = {"offset": "record_offset", "partition": "partition_id", "timestampType": "timestamp_type"}
+    names = {
+        "offset": "record_offset",
+        "partition": "partition_id",
+        "timestampType": "timestamp_type",
+    }
     return kafka_rows.withColumnsRenamed(names).to(TOPIC_RECORD)
 
 

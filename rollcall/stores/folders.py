@@ -1,6 +1,7 @@
 """Folder bookkeeping on whichever file system Spark itself reads and writes."""
 
-from collections.abc import Iterable
+import time
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,7 +34,10 @@ class Folder:
         if not self.file_system.rename(self.locate(source), self.locate(target)):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
 
-    def date_in_order(self, names: Iterable[str], first_ms: int) -> None:
+    def date_in_order(self, names: Sequence[str]) -> None:
         """Give files rising modification times, the order in which a file stream reads them."""
-        for modified_ms, name in enumerate(names, first_ms):
-            self.file_system.setTimes(self.locate(name), modified_ms, -1)
+        for second, name in enumerate(names, int(time.time()) - len(names)):
+            path, modified_ms = self.locate(name), second * 1_000
+            self.file_system.setTimes(path, modified_ms, -1)
+            if self.file_system.getFileStatus(path).getModificationTime() != modified_ms:
+                raise OSError(f"{self.path} is on a file system that cannot order files by time")

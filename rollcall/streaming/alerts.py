@@ -23,7 +23,11 @@ class BurstAlerts(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, min_messages: int = 10, factor: int = 5
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        min_messages: int = 10,
+        factor: int = 5,
     ):
         super().__init__(spark, folder)
         self.min_messages = min_messages
@@ -128,10 +132,11 @@ class FloodAlerts(StreamJob):
         counted_in = instants.withColumn("target", F.explode(F.array("cell", F.col("cell") + 1)))
         by_time = Window.partitionBy("member_id", "target").orderBy("answered_ms")
         so_far, expired = (
-            F.zeroifnull(F.sum("messages").over(by_time.rangeBetween(Window.unboundedPreceding, end)))
+            F.sum("messages").over(by_time.rangeBetween(Window.unboundedPreceding, end))
             for end in (0, -self.window_ms - 1)
         )
-        return counted_in.withColumn("load", so_far - expired).where("target = cell")
+        load = so_far - F.zeroifnull(expired)
+        return counted_in.withColumn("load", load).where("target = cell")
 
     def _add_up(self, instants: DataFrame) -> DataFrame:
         return instants.groupBy(*self._INSTANT).agg(F.sum("messages").alias("messages"))

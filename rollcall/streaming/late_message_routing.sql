@@ -1,7 +1,8 @@
 WITH timed AS (
   SELECT message_id, floor(epoch_us("timestamp") / 20e6) AS slot,
          CASE WHEN answered_ms IS NOT NULL
-              THEN make_timestamp(least(answered_ms * 1000, epoch_us("timestamp"))) END AS event_time
+              THEN make_timestamp(least(answered_ms * 1000, epoch_us("timestamp"))) END
+                AS event_time
   FROM $flat_messages
 )
 SELECT message_id, event_time,

@@ -1,7 +1,5 @@
 """Routing late messages aside, where a watermark would drop them without a trace."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from rollcall.operators.joins import spread_join
 from rollcall.operators.messages import distinct_deliveries
 from rollcall.operators.ordered import OrderedRows, Running
 from rollcall.schema import STORED_MESSAGE
-from rollcall.sources.replay import replay_in_order
+from rollcall.sources.replay import replay_in_portions
 from rollcall.sources.tables import read_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.streaming.runner import StreamJob, cached
@@ -83,7 +81,5 @@ class LateRouter(StreamJob):
 def late_message_routing(spark: SparkSession, data_dir: str, portions: int = 2) -> DataFrame:
     """Replay the stored messages in order of arrival and route each of them."""
     messages = read_table(spark, data_dir, "rsvp_messages")
-    batch_rows = max(1, math.ceil(messages.count() / portions))
-    return LateRouter(spark).catch_up(
-        replay_in_order(messages, ["timestamp", "message_id"], batch_rows)
-    )
+    in_order = replay_in_portions(messages, ["timestamp", "message_id"], portions)
+    return LateRouter(spark).catch_up(in_order)

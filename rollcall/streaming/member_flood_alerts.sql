@@ -1,6 +1,7 @@
 WITH loads AS (
   SELECT member_id, answered_ms,
-         count(*) OVER (PARTITION BY member_id ORDER BY answered_ms RANGE 600000 PRECEDING) AS recent
+         count(*) OVER (PARTITION BY member_id ORDER BY answered_ms RANGE 600000 PRECEDING)
+           AS recent
   FROM $flat_messages
   WHERE member_id IS NOT NULL AND answered_ms IS NOT NULL
 )

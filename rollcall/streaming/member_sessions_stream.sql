@@ -1,10 +1,13 @@
 WITH marked AS (
-  SELECT *, answered_ms - lag(answered_ms) OVER (PARTITION BY member_id ORDER BY answered_ms) AS quiet
+  SELECT *,
+         answered_ms - lag(answered_ms) OVER (PARTITION BY member_id ORDER BY answered_ms) AS quiet
   FROM $flat_messages
   WHERE member_id IS NOT NULL AND answered_ms IS NOT NULL
 ),
 numbered AS (
-  SELECT *, count(*) FILTER (quiet > 1800000) OVER (PARTITION BY member_id ORDER BY answered_ms) AS sitting
+  SELECT *,
+         count(*) FILTER (quiet > 1800000) OVER (PARTITION BY member_id ORDER BY answered_ms)
+           AS sitting
   FROM marked
 )
 SELECT member_id, epoch_ms(min(answered_ms)) AS session_start,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.models.response import INPUT_LEAVES, ResponseModel
+from rollcall.functions.values import epoch_millis
+from rollcall.models.response import INPUT_LEAVES, ResponseModel, first_answers
 from rollcall.operators.messages import distinct_deliveries, flatten_messages
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.stores.batch_table import BatchTable
@@ -20,18 +21,21 @@ class ResponseScorer(StreamJob):
         super().__init__(archive.sparkSession, folder)
         self.model = ResponseModel(self.spark, f"{self.folder}/model")
         self._scores = BatchTable(
-            self.spark, f"{self.folder}/scores", "message_id bigint, response string, yes_probability double"
+            self.spark,
+            f"{self.folder}/scores",
+            "message_id bigint, response string, yes_probability double",
         )
         if not self.model.is_trained():
-            self.model.train(archive)
+            self.model.train(first_answers(archive))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        leaves = [*INPUT_LEAVES, "response"]
-        return distinct_deliveries(flatten_messages(stream, leaves, keep=["message_id", "timestamp"]))
+        leaves = [*INPUT_LEAVES, "mtime", "response"]
+        return distinct_deliveries(flatten_messages(stream, leaves, keep=["message_id"]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        asked_at = F.timestamp_millis(epoch_millis("mtime"))
         with cached(batch):
-            self._scores.append(self.model.score(batch, F.col("timestamp")), batch_id)
+            self._scores.append(self.model.score(batch, asked_at), batch_id)
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -30,7 +30,9 @@ class LatestSubscriber(StreamJob):
     def __init__(self, already_there: DataFrame, folder: str | None = None):
         super().__init__(already_there.sparkSession, folder)
         self._start = BatchTable(
-            self.spark, f"{self.folder}/starting_offsets", "partition_id bigint, skip_through bigint"
+            self.spark,
+            f"{self.folder}/starting_offsets",
+            "partition_id bigint, skip_through bigint",
         )
         self._consumed = MergeTable(
             self.spark,
@@ -69,7 +71,7 @@ class LatestSubscriber(StreamJob):
 def topic_subscribe_latest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, joins_after_minutes: int = 60
 ) -> DataFrame:
-    """Show what a subscriber consumes if it joins the stored topic an hour after its first record."""
+    """Show what a subscriber consumes if it joins the stored topic an hour after its start."""
     records = read_table(spark, data_dir, "topic_records")
     delay = F.make_dt_interval(mins=F.lit(joins_after_minutes))
     joined_at = records.agg(F.min("timestamp") + delay).scalar()

@@ -1,4 +1,4 @@
-"""Running tallies beside the main counts: without copies, by hour, by topic and in bounded space."""
+"""Running tallies beside the main counts: without copies, by hour, by topic and in fixed space."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ class DistinctCounts(StreamJob):
         return (
             every_record.unionByName(first_copies)
             .groupBy(*self._KEYS)
-            .agg(F.count_if("is_record").alias("records"), F.count_if("is_message").alias("messages"))
+            .agg(
+                F.count_if("is_record").alias("records"),
+                F.count_if("is_message").alias("messages"),
+            )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +141,7 @@ class TrendingTopics(StreamJob):
         answers = timed_answers(stream, ["response", "group_topics"]).where(said("yes"))
         mentions = distinct_deliveries(
             answers.select("message_id", "answered_ms", topic_keys().alias("urlkeys"))
-        ).select(F.timestamp_millis("answered_ms").alias("at"), F.explode("urlkeys").alias("urlkey"))
+        ).selectExpr("timestamp_millis(answered_ms) AS at", "explode(urlkeys) AS urlkey")
         counts = mentions.groupBy(F.window("at", self.window, self.slide), "urlkey").count()
         return counts.selectExpr("window.start AS window_start", "urlkey", "count AS yes_count")
 
@@ -196,7 +199,8 @@ class HeavyGroups(StreamJob):
                 .agg(F.sum("count_estimate").alias("count_estimate"))
             )
             evicted = F.when(F.col("rank_no") > self.counters, F.col("count_estimate"))
-            lowered = F.col("count_estimate") - F.zeroifnull(F.max(evicted).over(Window.partitionBy()))
+            decrement = F.zeroifnull(F.max(evicted).over(Window.partitionBy()))
+            lowered = F.col("count_estimate") - decrement
             total = F.zeroifnull(summary.agg(F.max("total_records")).scalar()) + F.zeroifnull(
                 counts.agg(F.sum("count_estimate")).scalar()
             )

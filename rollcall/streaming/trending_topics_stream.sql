@@ -10,7 +10,8 @@ counts AS (
   GROUP BY ALL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY yes_count DESC, urlkey)::INT AS rank_no,
+       row_number() OVER (PARTITION BY window_start ORDER BY yes_count DESC, urlkey)::INT
+         AS rank_no,
        urlkey, yes_count
 FROM counts
 QUALIFY rank_no <= 10

@@ -32,11 +32,15 @@ _POSITIONS = [
     *[("40.7", "-74.0004"), ("40.7", "-74.0"), ("40.704", "-74.001"), ("040.7005", "-74")],
     *[("-0.05", "179.9998"), ("-0.05", "-179.9998"), ("-0.0501", "180"), ("-0.05", "-180.000")],
     *[("90", "10"), ("90.0", "-170"), ("89.9996", "0"), ("0", "0.1"), ("-0.1", "-0.0")],
-    *[("0", "0"), ("-0.0", "0.00"), ("90.1", "5"), ("5", "181"), ("1e1", "5"), (".5", "5"), (None, "5")],
+    *[("0", "0"), ("-0.0", "0.00"), ("90.1", "5"), ("5", "181")],
+    *[("1e1", "5"), (".5", "5"), (None, "5")],
 ]
-_VENUE_NAMES = ["Town Hall", "town hall", "TownHal", "Town Halls!", "Town H\U0001f3b2ll", "ab", "x", " "]
+_VENUE_NAMES = ["Town Hall", "town hall", "TownHal", "Town Halls!", "Town H🎲ll", "ab", "x", " "]
 _ARRIVAL_MINUTES = [0, 1, 6.5, 12, 17.5, 20, 40, 41, 60, 90, 95, 120, 125.5, 3_000]
-_BROKEN_LINES = ["", " \t", "null", "42", '"hi"', "true", "[1]", "{", "{'a': 1}", '{"a": 1,}', "<p>"]
+_BROKEN_LINES = [
+    *["null", "42", '"hi"', "true", "[1]"],
+    *["", " \t", "{", "{'a': 1}", '{"a": 1,}', "<p>"],
+]
 
 
 class _Maker:
@@ -186,7 +190,8 @@ def _archive(make: _Maker) -> list[dict]:
 
 
 def _count_log(make: _Maker) -> list[dict]:
-    keys = [{name: flat[name] for name in COUNT_KEYS} for flat in (_flat(make.message()) for _ in range(60))]
+    rsvps = [_flat(make.message()) for _ in range(60)]
+    keys = [{name: rsvp[name] for name in COUNT_KEYS} for rsvp in rsvps]
     batch_ids = [0, 1, 2, 3, 5, 8, 9, 10, 11, 70_000, 70_001, 2**40]
     rows = [
         {**key, "response_count": make.random.randrange(8), "batch_id": make.pick(batch_ids)}

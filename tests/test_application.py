@@ -87,7 +87,9 @@ def test_one_failure_stops_all_and_a_restart_repeats_nothing(spark, topic):
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
 @given(
     batches=st.lists(
-        st.lists(st.tuples(st.sampled_from("ab"), st.sampled_from(["yes", "no", None])), min_size=2),
+        st.lists(
+            st.tuples(st.sampled_from("ab"), st.sampled_from(["yes", "no", None])), min_size=2
+        ),
         min_size=2,
         max_size=3,
     )
@@ -116,7 +118,8 @@ def test_counts_resume_above_the_earlier_log(spark, topic, tmp_path):
     restarted.catch_up(topic)
 
     hikers = restarted.count_log.read().where(f"group_name = '{B}' AND response = 'yes'")
-    assert tuples(hikers.select("batch_id", "response_count")) == [(41, 10), (42, 11), (44, 13), (45, 14)]
+    totals = tuples(hikers.select("batch_id", "response_count"))
+    assert totals == [(41, 10), (42, 11), (44, 13), (45, 14)]
 
 
 def test_producer_quarantines_bad_lines_and_resumes(spark, tmp_path):
@@ -132,7 +135,8 @@ def test_producer_quarantines_bad_lines_and_resumes(spark, tmp_path):
     assert publish().count() == 1
     land((3, '{"response": "yes"}'), (4, ""))
     land((5, json.dumps("\u00e9")))
-    assert tuples(publish().drop("payload")) == [(1, "object", "yes"), (3, "object", "yes"), (5, "string", None)]
+    published = tuples(publish().drop("payload"))
+    assert published == [(1, "object", "yes"), (3, "object", "yes"), (5, "string", None)]
 
     stored = spark.read.parquet(str(tmp_path / "out" / "topic"))
     assert tuples(stored.select("batch", "key")) == [(0, None), (1, None), (2, None)]
@@ -156,7 +160,8 @@ def test_reports_follow_log_rows_in_any_order(spark, tmp_path):
         return tuples(reports.select("rank_no", "group_name", "yes_response_count"))
 
     assert shown(refresh((5, "a", 1), (4, "b", 9))) == [(1, "a", 1)]
-    assert shown(refresh((3, "c", 99), (5, "d", 2), (5, "a", 1))) == [(1, "d", 2), (2, "a", 1), (3, "a", 1)]
+    reports = refresh((3, "c", 99), (5, "d", 2), (5, "a", 1))
+    assert shown(reports) == [(1, "d", 2), (2, "a", 1), (3, "a", 1)]
     reports = refresh((6, "e", 0))
     assert shown(reports) == [(1, "e", 0)]
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", reports.first().refreshed_at)

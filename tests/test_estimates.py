@@ -33,7 +33,8 @@ def test_members_by_place(spark, data):
     for country, _, _, day, member in tuples(run_sql(VISITS, data)):
         if member is not None:
             monday = day - dt.timedelta(days=day.weekday())
-            for key in [("week", country, monday), ("country", country, None), ("world", None, None)]:
+            grains = [("week", country, monday), ("country", country, None), ("world", None, None)]
+            for key in grains:
                 members[key].add(member)
     assert_close_counts(tuples(approx_members_by_place(spark, data)), members)
 

@@ -54,21 +54,26 @@ def test_validation_agrees_with_the_standard_parser(spark):
 
 def test_marked_fields_keep_json_types_apart(spark):
     cases = {
-        '{"f": "7"}': ("7", None, False),
-        '{"f": -7}': (None, "-7", False),
-        '{"f": 7.0}': (None, None, False),
-        '{"f": ""}': ("", None, False),
-        '{"f": "{}"}': ("{}", None, False),
-        '{"f": {"f": "x"}}': (None, None, True),
-        '{"f": NaN}': (None, None, False),
-        '{"f": 1, "f": "last"}': ("last", None, False),
-        r'{"g": "\"", "\u0066": "a\"$1\\"}': ('a"$1\\', None, False),
-        '{"F": "x"}': (None, None, False),
-        '[{"f": "x"}]': (None, None, False),
+        '{"f": "7"}': ("7", False),
+        '{"f": 7}': (None, False),
+        '{"f": ""}': ("", False),
+        '{"f": "{}"}': ("{}", False),
+        '{"f": {"f": "x"}}': (None, True),
+        '{"f": NaN}': (None, False),
+        '{"f": 1, "f": "last"}': ("last", False),
+        r'{"g": "\"", "\u0066": "a\"$1\\"}': ('a"$1\\', False),
+        '{"F": "x"}': (None, False),
+        '[{"f": "x"}]': (None, False),
     }
     field = json_text.marked_fields(F.col("text"), "f")["f"]
-    readings = (json_text.string_value, json_text.integer_text, json_text.is_object)
-    assert evaluate(spark, cases, *(read(field) for read in readings)) == list(cases.values())
+    readings = (json_text.string_value(field), json_text.is_object(field))
+    assert evaluate(spark, cases, *readings) == list(cases.values())
+
+
+def test_a_shape_is_valid_exactly_if_its_text_is(spark):
+    texts = [*EDGE_TEXTS, "1.5.5", "1e5e5", "1-1", "--1", "1e", *damaged_texts(3_000)]
+    shapes = evaluate(spark, texts, json_text.json_shape(F.col("text")))
+    assert list(map(python_type, shapes)) == list(map(python_type, texts))
 
 
 def test_shape_keeps_names_and_types_only(spark):
@@ -83,7 +88,8 @@ def test_times_need_one_to_thirteen_ascii_digits(spark):
 
 
 def test_tenths_are_exact_beyond_double_precision(spark):
-    texts = ["40.7", "-0.05", "-0.1", "-0.10", "-0", "007", "0.29" + "9" * 50, "-0.3" + "0" * 50 + "1"]
+    texts = ["40.7", "-0.05", "-0.1", "-0.10", "-0", "007"]
+    texts += ["0.29" + "9" * 50, "-0.3" + "0" * 50 + "1"]
     with localcontext(prec=100):
         expected = [math.floor(Decimal(text) * 10) for text in texts]
     assert evaluate(spark, texts, values.floor_tenths("text")) == expected
@@ -101,7 +107,8 @@ def test_positions_are_checked_on_their_digits(spark):
         ("NaN", "5"): False,
     }
     rows = spark.createDataFrame(list(cases), "lat string, lon string")
-    assert {(lat, lon): ok for lat, lon, ok in rows.select("*", values.has_position()).collect()} == cases
+    judged = rows.select("*", values.has_position()).collect()
+    assert {(lat, lon): placed for lat, lon, placed in judged} == cases
 
 
 def test_calendar_is_utc_in_any_session_time_zone(spark):
@@ -119,5 +126,5 @@ def test_periods_before_the_epoch_start_earlier(spark):
 
 
 def test_distance_crosses_the_date_line(spark):
-    pair = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5)], "a double, b double, c double, d double")
+    pair = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5)], list("abcd"))
     assert pair.select(great_circle_m(*"abcd")).first()[0] == pytest.approx(111_194.93, abs=0.01)

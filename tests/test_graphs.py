@@ -36,13 +36,15 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 
 
 def exact_page_rank(links):
-    nodes = {node: n for n, node in enumerate({end for m, g in links for end in [("m", m), ("g", g)]})}
+    ends = {end for member, group in links for end in [("m", member), ("g", group)]}
+    nodes = {node: number for number, node in enumerate(ends)}
     adjacent = np.zeros((len(nodes), len(nodes)))
     for member, group in links:
         adjacent[nodes["m", member], nodes["g", group]] = 1
     adjacent += adjacent.T
     walk = adjacent / adjacent.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, np.full(len(nodes), 0.15 / len(nodes)))
+    free_share = np.full(len(nodes), 0.15 / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk, free_share)
     return {name: scores[n] for (kind, name), n in nodes.items() if kind == "g"}
 
 
@@ -52,7 +54,8 @@ def test_page_rank_is_within_tolerance_on_a_lopsided_graph(spark):
     busy = [(0, group) for group in range(100, 200)]
     links = sorted({*hub, *tail, *busy, (9_000, 9_000)})
     ranks = page_rank(spark.createDataFrame(links, "m int, g int"), "g", "m", tolerance=0.002)
-    assert dict(ranks.select("g", "score").collect()) == pytest.approx(exact_page_rank(links), rel=0.002)
+    scores = dict(ranks.select("g", "score").collect())
+    assert scores == pytest.approx(exact_page_rank(links), rel=0.002)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -60,7 +63,8 @@ def test_influence_keeps_members_and_groups_with_one_id_apart(spark, awkward_dat
     links = tuples(run_sql(statement("memberships"), awkward_data))
     ranks = tuples(group_influence_rank(spark, awkward_data))
     assert {group: count for group, count, _ in ranks} == Counter(group for _, group in links)
-    assert {group: score for group, _, score in ranks} == pytest.approx(exact_page_rank(links), rel=0.01)
+    scores = {group: score for group, _, score in ranks}
+    assert scores == pytest.approx(exact_page_rank(links), rel=0.01)
 
 
 def test_peeling_cascades_until_only_the_core_is_left(spark):
@@ -74,14 +78,16 @@ def test_peeling_cascades_until_only_the_core_is_left(spark):
 def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_jaccard):
     draw = random.Random(5)
     sets = {
-        name: {-1, -2} | {int(draw.expovariate(1 / 60)) for _ in range(draw.choice([1, 4, 20, 150]))}
+        name: {-1, -2}
+        | {int(draw.expovariate(1 / 60)) for _ in range(draw.choice([1, 4, 20, 150]))}
         for name in range(80)
     }
     links = spark.createDataFrame([(s, item) for s in sets for item in sets[s]], "s int, item int")
     expected = [
         (a, b, len(sets[a]), len(sets[b]), shared)
         for a, b in itertools.combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= max(min_shared, min_jaccard * len(sets[a] | sets[b]))
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        and shared >= min_jaccard * len(sets[a] | sets[b])
     ]
     assert tuples(overlapping_sets(links, "s", "item", min_shared, min_jaccard)) == expected
 
@@ -120,5 +126,6 @@ def test_communities_of_groups_are_better_than_their_cities(spark, large_data):
     found = tuples(group_communities(spark, large_data))
     labels = {group: community for group, community, _ in found}
     assert set(labels) == {end for a, b, _ in edges for end in (a, b)}
-    assert found == sorted((g, part[0], len(part)) for part in partition_of(labels.items()) for g in part)
+    parts = partition_of(labels.items())
+    assert found == sorted((group, part[0], len(part)) for part in parts for group in part)
     assert modularity(edges, labels) > modularity(edges, cities)

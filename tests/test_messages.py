@@ -61,7 +61,8 @@ def test_parsed_records_have_the_message_schema(spark, awkward_data):
 @pytest.mark.parametrize("job", [message_republish, encoded_messages])
 def test_published_messages_parse_back_exactly(spark, awkward_data, job):
     payloads = job(spark, awkward_data).select("message_id", F.col("payload").alias("value"))
-    stored = read_table(spark, awkward_data, "rsvp_messages").withColumnRenamed("rsvp_group", "group")
+    stored = read_table(spark, awkward_data, "rsvp_messages")
+    stored = stored.withColumnRenamed("rsvp_group", "group")
     assert_same_rows(
         expand_messages(parse_payloads(payloads)),
         stored.select(*MESSAGE.names, "message_id").distinct(),

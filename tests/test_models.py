@@ -25,7 +25,8 @@ from tests.support import add_file, assert_same_rows, at, records, run_sql, tupl
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def reported_quality(folder: Path) -> dict:
@@ -64,7 +65,8 @@ def test_predictions_cover_the_held_out_cases_without_seeing_them(
 ):
     result = job(spark, awkward_data).toArrow()
     observed = result.drop_columns(predicted)
-    assert_same_rows(observed, run_sql(statement(outcomes), awkward_data).select(observed.column_names))
+    expected = run_sql(statement(outcomes), awkward_data)
+    assert_same_rows(observed, expected.select(observed.column_names))
     assert result.num_rows and all(0 <= value <= highest for value in result[predicted].to_pylist())
     assert_same_rows(job(spark, other_future).drop(actual), result.drop_columns(actual))
 
@@ -149,7 +151,8 @@ def checked_recommendations(rows: list[tuple], joined: dict) -> dict:
     for member, own in joined.items():
         ranks, groups, scores = ([entry[part] for entry in lists[member]] for part in range(3))
         assert ranks == list(range(1, min(10, len(known) - len(own)) + 1))
-        assert len(set(groups)) == len(groups) and known.issuperset(groups) and own.isdisjoint(groups)
+        assert len(set(groups)) == len(groups)
+        assert known.issuperset(groups) and own.isdisjoint(groups)
         assert scores == sorted(scores, reverse=True)
     return {member: {group for _, group, _ in entries} for member, entries in lists.items()}
 
@@ -197,7 +200,7 @@ def test_topic_suggestions_beat_the_most_common_topics(spark, large_data):
     old = Counter(topic for group in groups if not group["is_new"] for topic in group["topics"])
 
     rows = tuples(topic_suggestions(spark, large_data))
-    assert [row[:2] for row in rows] == [(group, rank) for group in sorted(new) for rank in (1, 2, 3)]
+    assert [row[:2] for row in rows] == [(g, rank) for g in sorted(new) for rank in (1, 2, 3)]
     assert all(topic in old and is_hit == (topic in new[g]) for g, _, topic, is_hit in rows)
     common_hits = sum(len(own.intersection(most_common(old)[:3])) for own in new.values())
     assert sum(is_hit for *_, is_hit in rows) >= 1.5 * common_hits

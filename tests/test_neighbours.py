@@ -72,11 +72,13 @@ def test_name_signatures_lose_no_lookalike(spark, crowded_from):
     def misspell(name):
         for _ in range(draw.randrange(3)):
             spot = draw.randrange(len(name) + 1)
-            name = name[:spot] + draw.choice(["", "a", "\u00e9", "\U0001f3b2"]) + name[spot + draw.randrange(2) :]
+            typed = draw.choice(["", "a", "é", "\U0001f3b2"])
+            name = name[:spot] + typed + name[spot + draw.randrange(2) :]
         return name or "x"
 
     positions = scatter(draw, 300, 10.0, 180.0, 0.0007)
-    names = [misspell(draw.choice(["ab", "library", "theoldboathouse\u00e9" * 2])) for _ in positions]
+    spellings = ["ab", "library", "theoldboathouseé" * 2]
+    names = [misspell(draw.choice(spellings)) for _ in positions]
     apart = distances(positions)
     expected = [
         (a, b, pytest.approx(apart[a, b]), edits)
@@ -91,7 +93,8 @@ def test_name_signatures_lose_no_lookalike(spark, crowded_from):
 def test_very_long_baskets_are_not_expanded(spark):
     """The two long baskets hold 20 billion triples each, of which only one is frequent."""
     baskets = [(0, list(range(5_000))), (1, list(range(5_000))), (2, [7, 8, 4_999]), (3, [1, 2])]
-    found = frequent_pairs_and_triples(spark.createDataFrame(baskets, "basket int, items array<int>"), 3)
+    table = spark.createDataFrame(baskets, "basket int, items array<int>")
+    found = frequent_pairs_and_triples(table, 3)
     assert tuples(found) == [
         (1, 2, None, 3),
         (7, 8, 4_999, 3),
@@ -120,7 +123,8 @@ def test_similar_sets_in_crowds_of_equal_and_near_equal_sets(spark):
     draw = random.Random(6)
     listed = [{"a", "b", "c"}] * 300 + [{*"defghijk", f"own{n}"} for n in range(200)]
     for vocabulary in (14, 40):
-        listed += [set(map(str, draw.sample(range(vocabulary), draw.randint(1, 7)))) for _ in range(400)]
+        words = [str(word) for word in range(vocabulary)]
+        listed += [set(draw.sample(words, draw.randint(1, 7))) for _ in range(400)]
     rows = [(n, sorted(items)) for n, items in enumerate(listed)]
     found = similar_sets(spark.createDataFrame(rows, "id int, items array<string>"), 5, 0.5)
     assert_nearly_ideal(tuples(found), dict(enumerate(listed)))

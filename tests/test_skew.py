@@ -1,4 +1,4 @@
-"""The operators that keep a hot key out of a single task, and the plans that rely on Spark for it."""
+"""The operators that keep a hot key out of a single task, and plans that rely on Spark for it."""
 
 from functools import partial
 
@@ -47,7 +47,8 @@ def test_a_hot_key_is_joined_in_every_task(skewed, join, configure):
 @pytest.mark.usefixtures("as_if_large")
 def test_blocks_produce_every_pair_once(skewed):
     partners = skewed.where("id BETWEEN 0 AND 99").selectExpr("key", "id AS other")
-    assert_same_rows(pair_join(skewed, partners, ["key"], block_rows=7), skewed.join(partners, "key"))
+    pairs = pair_join(skewed, partners, ["key"], block_rows=7)
+    assert_same_rows(pairs, skewed.join(partners, "key"))
 
 
 def test_only_keys_above_the_share_are_hot(spark, skewed):

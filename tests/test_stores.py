@@ -67,7 +67,8 @@ def test_merges_hold_through_compactions_and_replays(spark, tmp_path, pairs):
     assert tuples(table.read()) == [("a", 6), ("c", 5), (None, 4)]
     wanted = pairs(("b", 0), (None, 0)).select("key")
     assert tuples(table.read(before=6, matching=wanted)) == [("b", 2), (None, 4)]
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=3", "batch=5"]
+    snapshots = sorted(path.name for path in (tmp_path / "snapshots").iterdir())
+    assert snapshots == ["batch=3", "batch=5"]
 
 
 def test_loading_a_date_again_replaces_no_other(spark, tmp_path):
@@ -125,7 +126,10 @@ def test_connectors_get_their_settings_and_never_show_secrets(spark, tmp_path):
     connections = Connections.from_file(spark, str(tmp_path / "connections.toml"))
     topic, archive = connections.topic("kafka:rsvps"), connections.archive("mongodb:details")
 
-    shared = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.sasl.jaas.config": "made-up-secret"}
+    shared = {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.sasl.jaas.config": "made-up-secret",
+    }
     reading = {"subscribe": "rsvps", "startingOffsets": "latest", "maxOffsetsPerTrigger": "500"}
     assert topic.write_options() == {**shared, "topic": "rsvps"}
     assert topic.read_options(500).items() >= {**shared, **reading}.items()
@@ -148,7 +152,8 @@ def test_kafka_rows_take_the_shape_of_stored_records(spark):
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    configured = SimpleNamespace(sparkContext=context, conf=settings)
     assert work_folder(configured, "job").startswith("hdfs:///shared/rollcall-app/job-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")

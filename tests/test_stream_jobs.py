@@ -148,7 +148,8 @@ def assert_paced(batch_ids, limit):
 
 def test_catch_up_obeys_its_limit_and_the_offset_order(spark, awkward_data):
     stored = rate_limited_catchup(spark, awkward_data)
-    assert_same_rows(stored.drop("batch_id"), run_sql(statement("subscribed_records"), awkward_data))
+    expected = run_sql(statement("subscribed_records"), awkward_data)
+    assert_same_rows(stored.drop("batch_id"), expected)
     assert_paced([row[-1] for row in tuples(stored)], limit=100)
 
 
