@@ -14,15 +14,19 @@ from rollcall.session import DISK_STATE, build_session
 from rollcall.sources.feed import stream_feed
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.console import Console
+from rollcall.stores.folders import Folder
 from rollcall.stores.sql_table import SqlTable
 from rollcall.streaming.application import TRIGGER_INTERVAL, start_application
 from rollcall.streaming.dashboard import REFRESH_INTERVAL, Dashboard
 from rollcall.streaming.end_to_end import Deployment
 from rollcall.streaming.producer import PUBLISH_INTERVAL, start_producer
+from rollcall.streaming.recovery import ContinuedLog
 from rollcall.streaming.runner import supervise
 
 Arguments = argparse.Namespace
 
+_STARTING_TOTALS = "starting_totals"
+
 _LOCATIONS = {
     "feed": "folder in which the feed's text files land",
     "topic": "a folder, or kafka:TOPIC",
@@ -56,11 +60,13 @@ def produce(arguments: Arguments) -> None:
 def count(arguments: Arguments) -> None:
     """Archive the topic's records and log their running counts."""
     connections = _connect(arguments)
+    spark = connections.spark
     records = connections.topic(arguments.topic).subscribe(arguments.max_records)
     archive = connections.archive(arguments.archive)
-    outputs = [connections.count_log(arguments.count_log)]
-    if not arguments.quiet:
-        outputs.append(Console())
+    log = connections.count_log(arguments.count_log)
+    if arguments.continue_log or Folder(spark, arguments.checkpoint).has(_STARTING_TOTALS):
+        log = ContinuedLog(spark, log, f"{arguments.checkpoint}/{_STARTING_TOTALS}")
+    outputs = [log] if arguments.quiet else [log, Console()]
     supervise(start_application(records, archive, outputs, arguments.checkpoint, _pace(arguments)))
 
 
@@ -153,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
         service.add_argument("--max-files", type=int, help="most feed files per trigger")
     counter.add_argument("--max-records", type=int, help="most topic records per trigger")
     counter.add_argument("--quiet", action="store_true", help="do not print the updated counts")
+    counter.add_argument(
+        "--continue-log", action="store_true", help="add to the totals of a log without checkpoint"
+    )
     single.add_argument("job", help="name of the job")
     single.add_argument("--out", help="folder for the tables that the job itself keeps")
     single.add_argument("--save", help="new folder for the result, instead of a printed preview")

@@ -83,7 +83,7 @@ def _breadth(answers: DataFrame) -> DataFrame:
 
 def _rhythm(answers: DataFrame) -> DataFrame:
     def with_previous(rows: DataFrame, *columns: str) -> DataFrame:
-        by_time = OrderedRows.by_number(rows, ["member_id"], "at_ms", block_bits=22)
+        by_time = OrderedRows.by_number(rows, ["member_id"], "at_ms", block_bits=18)
         return by_time.with_previous(*columns).rows
 
     instants = with_previous(answers.select("member_id", "at_ms").distinct())

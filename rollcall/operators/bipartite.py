@@ -16,51 +16,50 @@ def page_rank(
 
     Returns that column, ``degree`` and ``score``. The scores of both sides sum to 1, and every
     score is proven to be within ``tolerance`` of its exact value, relative to that value.
+    """
+    links = materialize(links.select(ranked, other))
+    with (
+        SpreadJoiner(links, [ranked]).pinned() as outward,
+        SpreadJoiner(links, [other]).pinned() as back,
+    ):
+        settled = _settle(outward, back, damping, tolerance)
+    nodes = links.agg(F.count_distinct(ranked) + F.count_distinct(other)).scalar()
+    score = F.col("passed") * (1 - damping) / nodes
+    return settled.select(ranked, "degree", score.alias("score"))
+
+
+def _settle(
+    outward: SpreadJoiner, back: SpreadJoiner, damping: float, tolerance: float
+) -> DataFrame:
+    """Iterate until ``passed`` is the score, in units of the share that every node gets for free.
 
     One pass goes to the other side and back: x -> base + A x, with A non-negative. If a pass moves
     no score by more than ``tolerance * base``, no score is off by more than that share. A's
     eigenvalues lie between 0 and damping squared, so Polyak's momentum applies and needs about a
     third of the passes that plain iteration does.
     """
-    links = materialize(links.select(ranked, other))
-    outward, back = SpreadJoiner(links, [ranked]), SpreadJoiner(links, [other])
+    ranked, other = outward.keys, back.keys
 
-    def gather(inflow: DataFrame) -> DataFrame:
-        """Finish a pass. Scores are in units of the share that every node gets for free."""
-        outflow = (1 + damping * F.sum("flow")) / F.count("*")
-        returned = back.join(inflow.groupBy(other).agg(outflow.alias("flow")))
-        return returned.groupBy(ranked).agg(
-            F.count("*").alias("degree"), (1 + damping * F.sum("flow")).alias("passed")
-        )
+    def finish_pass(sent: DataFrame) -> DataFrame:
+        score = 1 + damping * F.sum("flow")
+        returned = back.join(sent.groupBy(other).agg((score / F.count("*")).alias("flow")))
+        return returned.groupBy(ranked).agg(F.count("*").alias("degree"), score.alias("passed"))
 
     root = math.sqrt(1 - damping**2)
     pace, momentum = (2 / (1 + root)) ** 2, ((1 - root) / (1 + root)) ** 2
     residual = F.col("passed") - F.col("guess")
     move = pace * residual + momentum * F.col("move")
-
     # This first guess gives every component exactly its final total.
-    state = materialize(
-        gather(links.withColumn("flow", F.lit(0.0))).withColumns(
-            {"base": F.col("passed"), "guess": F.col("passed") / root**2, "move": F.lit(0.0)}
-        )
-    )
+    start = {"base": F.col("passed"), "guess": F.col("passed") / root**2, "move": F.lit(0.0)}
+    step = {"error": F.abs(residual) / F.col("base"), "guess": F.col("guess") + move, "move": move}
+
+    state = materialize(finish_pass(outward.rows.withColumn("flow", F.lit(0.0))).withColumns(start))
     while True:
-        sent = outward.join(state.select(ranked, (F.col("guess") / F.col("degree")).alias("flow")))
-        compared = gather(sent).join(state.select(ranked, "base", "guess", "move"), ranked)
-        state = materialize(
-            compared.withColumns(
-                {
-                    "error": F.abs(residual) / F.col("base"),
-                    "guess": F.col("guess") + move,
-                    "move": move,
-                }
-            )
-        )
+        passed = finish_pass(outward.join(state.selectExpr(*ranked, "guess / degree AS flow")))
+        earlier = state.select(*ranked, "base", "guess", "move")
+        state = materialize(passed.join(earlier, ranked).withColumns(step))
         if state.where(F.col("error") > tolerance).isEmpty():
-            break
-
-    nodes = links.agg(F.count_distinct(ranked) + F.count_distinct(other)).scalar()
-    return state.select(ranked, "degree", (F.col("passed") * (1 - damping) / nodes).alias("score"))
+            return state
 
 
 def core_links(links: DataFrame, min_degree: int) -> DataFrame:

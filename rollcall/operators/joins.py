@@ -4,19 +4,22 @@ Salts come from a hash of the row, never from chance, so a retried task reproduc
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.stores.scratch import materialize
+from rollcall.stores.scratch import cached, materialize
 
 HOT_SHARE = 0.001
 
 # A salt takes about this fraction of an average shuffle partition, so uneven hashing evens out.
 _PARTITION_SHARE_PER_SALT = 1 / 16
 
+_SALT = "_salt"
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -67,12 +70,32 @@ class SpreadJoiner:
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join with a table of few rows per key: inner, left, left_semi or left_anti."""
-        if _fits_broadcast(self.base) or _fits_broadcast(lookup) or not self._salt_counts:
+        if _fits_broadcast(self.base) or _fits_broadcast(lookup):
             return self._join(self.rows, lookup, self.keys, how)
-        salts = self._salts_of_key()
-        salted = self.rows.withColumn("_salt", _own_salt(self.rows, salts))
-        repeated = lookup.withColumn("_salt", _every_salt(salts))
-        return self._join(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
+        if self._salt_counts:
+            lookup = lookup.withColumn(_SALT, _every_salt(self._salts_of_key()))
+        return self._join(self._salted_rows, lookup, self._salted_keys, how).drop(_SALT)
+
+    @contextmanager
+    def pinned(self) -> Iterator["SpreadJoiner"]:
+        """Keep large rows partitioned and sorted, so repeated joins shuffle only the lookups."""
+        if _fits_broadcast(self.base):
+            yield self
+            return
+        placed = self._salted_rows.repartition(_shuffle_partitions(self.rows), *self._salted_keys)
+        self._salted_rows = placed.sortWithinPartitions(self._salted_keys)
+        with cached(self._salted_rows):
+            yield self
+
+    @cached_property
+    def _salted_rows(self) -> DataFrame:
+        if not self._salt_counts:
+            return self.rows
+        return self.rows.withColumn(_SALT, _own_salt(self.rows, self._salts_of_key()))
+
+    @property
+    def _salted_keys(self) -> list[str]:
+        return [*self.keys, _SALT] if self._salt_counts else self.keys
 
     @cached_property
     def _salt_counts(self) -> dict[int, int]:

@@ -14,6 +14,7 @@ from rollcall.functions.json_text import (
     utf8_text,
 )
 from rollcall.functions.values import epoch_millis
+from rollcall.operators.copies import first_copies
 from rollcall.schema import FLAT_COLUMNS, MESSAGE, leaf_path, message_schema
 
 _SUSPECT = StructField("_suspect_payload", StringType())
@@ -80,10 +81,9 @@ def encode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Keep one of the identical rows that storage holds for a ``message_id``.
 
-    Select the needed columns first. A stream remembers only the ids, and never forgets one,
-    because a copy can arrive at any time.
+    Select the needed columns first, since all of them are shuffled.
     """
-    return messages.dropDuplicates(["message_id"]) if messages.isStreaming else messages.distinct()
+    return first_copies(messages, ["message_id"]) if messages.isStreaming else messages.distinct()
 
 
 def timed_answers(

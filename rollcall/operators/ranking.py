@@ -11,9 +11,15 @@ def highest_first(measure: str, ties: Sequence[str]) -> list[Column]:
     return [F.desc(measure), *(F.asc_nulls_last(name) for name in ties)]
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in ``rank_no``. Only ``k`` rows leave each task."""
-    rank_no = F.row_number().over(Window.orderBy(*order))
+def top_rows(
+    rows: DataFrame, order: Sequence[Column], k: int, alike_in: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``k`` rows, numbered from 1 in ``rank_no``. Only ``k`` rows leave each task.
+
+    Name columns that all rows share in ``alike_in``. They do not change the result, but spare a
+    service that ranks every few seconds Spark's warning about windows without a key.
+    """
+    rank_no = F.row_number().over(Window.partitionBy(*alike_in).orderBy(*order))
     return rows.orderBy(*order).limit(k).select(rank_no.alias("rank_no"), *rows.columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall import schema
+from rollcall.stores.folders import Folder
 from rollcall.stores.scratch import work_folder
 
 TABLES = {
@@ -44,6 +45,8 @@ def stream_files(
     spark: SparkSession, path: str, row_schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file or a folder of them, oldest first."""
+    if not Folder(spark, path).has(""):
+        raise FileNotFoundError(path)
     # A file stream accepts a single file only when a pattern names it.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
     options = {"recursiveFileLookup": True, **intake_limit(spark, max_files)}

@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.stores.folders import Folder
+from rollcall.stores.scratch import consume
 
 _PREFIX = "batch="
 
@@ -20,6 +21,20 @@ class BatchSink(Protocol):
         """Store a batch. Storing the same batch again must change nothing."""
 
 
+@runtime_checkable
+class BatchStore(BatchSink, Protocol):
+    """A sink that can be read, and that recognises a replayed batch by its number."""
+
+    def is_empty(self) -> bool:
+        """Whether no batch is stored."""
+
+    def next_batch_id(self) -> int:
+        """The number after the highest stored one."""
+
+    def read(self) -> DataFrame:
+        """Read all stored batches."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -47,8 +62,7 @@ class BatchTable:
     ) -> None:
         """Store the table's columns of ``rows`` as one batch, unless it is stored already."""
         if self.has(batch_id):
-            # A stateful stream saves its state only when the whole batch is consumed.
-            rows.write.format("noop").mode("append").save()
+            consume(rows)
             return
         pending = f"_pending-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.save(
@@ -66,6 +80,10 @@ class BatchTable:
         """Whether the batch is stored."""
         return self.folder.has(self.batch_name(batch_id))
 
+    def is_empty(self) -> bool:
+        """Whether no batch is stored."""
+        return not self.batch_ids()
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending."""
         names = (name for name in self.folder.names() if name.startswith(_PREFIX))

@@ -3,16 +3,23 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
     return context.getCheckpointDir()
@@ -37,3 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     by column. Iterative jobs rely on both.
     """
     return write_table(rows, work_folder(rows.sparkSession, "table"))
+
+
+def consume(rows: DataFrame) -> None:
+    """Compute all rows and keep none. A stream saves its state only if its batch is consumed."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several uses, without leaving files behind.
+
+    They are computed in full at once, which also tells the optimizer their true size. Their
+    lineage stays, so partitions that are lost with an executor are computed again.
+    """
+    rows.persist()
+    try:
+        consume(rows)
+        yield rows
+    finally:
+        rows.unpersist()

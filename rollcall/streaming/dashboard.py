@@ -1,14 +1,19 @@
 """Keeping the dashboard's two reports current as the count log grows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.ranking import highest_first, top_rows
-from rollcall.operators.reports import REPORT_ROWS, split_yes_no, stamp_refresh
-from rollcall.schema import COUNT_KEYS, COUNT_LOG
+from rollcall.operators.reports import (
+    REPORT_ROWS,
+    report_candidates,
+    split_yes_no,
+    stamp_refresh,
+    table_report,
+)
+from rollcall.schema import COUNT_LOG
 from rollcall.sources.tables import stream_table
 from rollcall.stores.batch_table import BatchTable
+from rollcall.stores.scratch import cached
 from rollcall.stores.sql_table import SqlTable
 from rollcall.streaming.runner import StreamJob, start_batches
 
@@ -59,10 +64,8 @@ class Dashboard(StreamJob):
 
     def publish(self, log: DataFrame, version: int) -> None:
         """Store both reports of ``log`` as a new version, in a single pass over it."""
-        order = [F.desc("batch_id"), *highest_first("response_count", COUNT_KEYS)]
-        newest = F.first("batch_id").over(Window.orderBy("rank_no"))
-        best = top_rows(log, order, self.k).withColumn("newest", newest)
-        self._tables.append(stamp_refresh(best.where("batch_id = newest")), version)
+        with cached(report_candidates(log, self.k)) as best:
+            self._tables.append(stamp_refresh(table_report(best, self.k)), version)
         self._charts.append(split_yes_no(self._tables.read([version])), version)
         for reports in (self._charts, self._tables):
             reports.discard_own_batches(before=version + 1 - _VERSIONS_KEPT)

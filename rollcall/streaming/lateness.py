@@ -12,7 +12,8 @@ from rollcall.schema import STORED_MESSAGE
 from rollcall.sources.replay import replay_in_portions
 from rollcall.sources.tables import read_table
 from rollcall.stores.batch_table import BatchTable
-from rollcall.streaming.runner import StreamJob, cached
+from rollcall.stores.scratch import cached
+from rollcall.streaming.runner import StreamJob
 
 
 class LateRouter(StreamJob):

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.utc import HOUR_MS, MINUTE_MS, floor_div
 from rollcall.functions.values import said
+from rollcall.operators.copies import first_copies
 from rollcall.operators.joins import spread_join
 from rollcall.operators.messages import distinct_deliveries, flatten_records, timed_answers
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.merge_table import MergeTable
-from rollcall.streaming.runner import StreamJob, cached
+from rollcall.stores.scratch import cached
+from rollcall.streaming.runner import StreamJob
 
 
 class MemberSessions(StreamJob):
@@ -116,10 +118,10 @@ class Cancellations(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = timed_answers(stream, ["rsvp_id", "response"], keep=()).dropna()
         period = floor_div(F.col("answered_ms"), self.within_ms)
-        accepted = answers.where(said("yes")).dropDuplicates(["rsvp_id", "answered_ms"]).select(
+        accepted = first_copies(answers.where(said("yes")), ["rsvp_id", "answered_ms"]).select(
             "rsvp_id", period.alias("period"), F.col("answered_ms").alias("accepted_ms")
         )
-        cancelled = answers.where(said("no")).dropDuplicates(["rsvp_id", "answered_ms"]).select(
+        cancelled = first_copies(answers.where(said("no")), ["rsvp_id", "answered_ms"]).select(
             "rsvp_id",
             F.explode(F.array(period - 1, period)).alias("period"),
             F.col("answered_ms").alias("cancelled_ms"),

@@ -10,8 +10,8 @@ from rollcall.schema import FEED_LINE
 from rollcall.sources.tables import stream_table
 from rollcall.sources.topic import FolderTopic, origin_headers, origin_id
 from rollcall.stores.batch_table import BatchSink, BatchTable
-from rollcall.stores.scratch import work_folder
-from rollcall.streaming.runner import cached, start_batches, supervise
+from rollcall.stores.scratch import cached, work_folder
+from rollcall.streaming.runner import require_own_stores, start_batches, supervise
 
 PUBLISH_INTERVAL = "1 second"
 
@@ -33,6 +33,7 @@ def start_producer(
     every: str | None = PUBLISH_INTERVAL,
 ) -> StreamingQuery:
     """Publish the well-formed lines and keep the others, unchanged, in the quarantine."""
+    require_own_stores(lines.sparkSession, checkpoint, [topic, quarantine])
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

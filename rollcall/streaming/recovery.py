@@ -6,19 +6,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators.counts import (
-    count_responses,
-    current_totals,
-    highest_batch_id,
-    stamp_batch,
-)
+from rollcall.operators.counts import current_totals, highest_batch_id, stamp_batch
 from rollcall.operators.joins import join_null_safe
-from rollcall.operators.messages import flatten_records
 from rollcall.schema import COUNT_KEYS, COUNT_LOG
 from rollcall.sources.tables import read_table, stream_in_portions, stream_table
-from rollcall.stores.batch_table import BatchSink, BatchTable
-from rollcall.streaming.application import FolderOutputs, start_application
-from rollcall.streaming.runner import StreamJob, supervise
+from rollcall.stores.batch_table import BatchSink, BatchStore, BatchTable
+from rollcall.streaming.application import FolderOutputs, start_application, start_counts
+from rollcall.streaming.runner import supervise
 
 
 class PlannedStop(Exception):
@@ -64,47 +58,40 @@ def stream_restart_recovery(
     return stores.summary()
 
 
-class ResumedCounts(StreamJob):
-    """Running counts that continue from an earlier log whose checkpoint was lost.
+class ContinuedLog:
+    """A sink that carries on an existing count log after its query's checkpoint was lost.
 
-    The stream counts only the new messages. Each key's starting total is added as a batch is
-    logged, so the old keys never have to be loaded into the stream's state.
+    The new query counts from zero. Its batches are numbered on from the log's highest, and each
+    key's last logged total is added, so the old keys never have to be loaded into its state. These
+    starting totals are taken once and kept in ``folder``, which belongs with the new checkpoint.
     """
 
-    output_mode = "update"
-
-    def __init__(self, earlier_log: DataFrame, folder: str | None = None):
-        super().__init__(earlier_log.sparkSession, folder)
-        self.count_log = BatchTable(self.spark, f"{self.folder}/count_log", COUNT_LOG)
-        self._starting = BatchTable(self.spark, f"{self.folder}/starting_totals", COUNT_LOG)
-        if not self._starting.batch_ids():
-            highest = highest_batch_id(earlier_log).fillna(-1).first()[0]
-            self.count_log.append(earlier_log, highest)
-            self._starting.append(current_totals(earlier_log), highest)
+    def __init__(self, spark: SparkSession, log: BatchStore, folder: str):
+        self.log = log
+        self._starting = BatchTable(spark, folder, COUNT_LOG)
+        if self._starting.is_empty():
+            self._starting.append(current_totals(log.read()), log.next_batch_id() - 1)
         self.first_batch_id = self._starting.next_batch_id()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return count_responses(flatten_records(stream, COUNT_KEYS))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        starting = self._starting.read().select(*COUNT_KEYS, F.col("response_count").alias("start"))
-        continued = join_null_safe(batch, starting, COUNT_KEYS, "left").withColumn(
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Log the continued totals of one batch."""
+        starting = self._starting.read().selectExpr(*COUNT_KEYS, "response_count AS start")
+        continued = join_null_safe(rows, starting, COUNT_KEYS, "left").withColumn(
             "response_count", F.col("response_count") + F.zeroifnull("start")
         )
         logged_as = self.first_batch_id + batch_id
-        self.count_log.append(stamp_batch(continued, logged_as), logged_as)
+        self.log.append(stamp_batch(continued, logged_as), logged_as)
 
-    def result(self) -> DataFrame:
-        """Per key of the continued log: where it started, what was added and where it stands."""
+    def summary(self) -> DataFrame:
+        """Per key of the log: where it started, what was added and where it stands."""
         entry = F.struct("batch_id", "response_count")
         earlier_entry = F.when(F.col("batch_id") < self.first_batch_id, entry)
-        totals = self.count_log.read().groupBy(*COUNT_KEYS).agg(
-            F.zeroifnull(F.max(earlier_entry)["response_count"]).alias("starting_count"),
-            F.max(entry)["response_count"].alias("response_count"),
-        )
-        added = F.col("response_count") - F.col("starting_count")
-        return totals.select(
-            *COUNT_KEYS, "starting_count", added.alias("new_count"), "response_count"
+        start = F.zeroifnull(F.max(earlier_entry)["response_count"])
+        total = F.max(entry)["response_count"]
+        return self.log.read().groupBy(*COUNT_KEYS).agg(
+            start.alias("starting_count"),
+            (total - start).alias("new_count"),
+            total.alias("response_count"),
         )
 
 
@@ -112,5 +99,11 @@ def counts_resume_from_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Continue a copy of the stored count log with the stored topic's records."""
-    job = ResumedCounts(read_table(spark, data_dir, "count_log"), out_dir)
-    return job.catch_up(stream_table(spark, data_dir, "topic_records"))
+    stores = FolderOutputs(spark, out_dir)
+    if stores.count_log.is_empty():
+        earlier = read_table(spark, data_dir, "count_log")
+        stores.count_log.append(earlier, highest_batch_id(earlier).fillna(-1).first()[0])
+    continued = ContinuedLog(spark, stores.count_log, f"{stores.folder}/starting_totals")
+    records = stream_table(spark, data_dir, "topic_records")
+    supervise([start_counts(records, [continued], stores.checkpoint, every=None)])
+    return continued.summary()

@@ -1,12 +1,14 @@
 """Starting, pacing and supervising streaming queries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollcall.stores.batch_table import BatchSink, BatchStore
+from rollcall.stores.folders import Folder
 from rollcall.stores.scratch import work_folder
 
 _POLL_SECONDS = 0.2
@@ -29,6 +31,17 @@ def start_batches(
     return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
+def require_own_stores(spark: SparkSession, checkpoint: str, sinks: Iterable[BatchSink]) -> None:
+    """Refuse to start a new query on stores that another one filled.
+
+    A new query numbers its batches from 0, so such a store would take them for replays.
+    """
+    if Folder(spark, checkpoint).names("offsets"):
+        return
+    if any(isinstance(sink, BatchStore) and not sink.is_empty() for sink in sinks):
+        raise ValueError(f"an output already holds batches that {checkpoint} does not know of")
+
+
 def supervise(queries: Iterable[StreamingQuery]) -> None:
     """Wait for all queries to end. If one fails, or fails to start, stop the others and raise."""
     with ExitStack() as stops:
@@ -40,21 +53,6 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several uses.
-
-    It is computed in full at once. That saves every partition of a stream's state, even if the
-    uses read only a few rows, and tells the optimizer the batch's true size.
-    """
-    batch.persist()
-    try:
-        batch.write.format("noop").mode("append").save()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains.
 

@@ -8,7 +8,8 @@ from rollcall.models.response import INPUT_LEAVES, ResponseModel, first_answers
 from rollcall.operators.messages import distinct_deliveries, flatten_messages
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.stores.batch_table import BatchTable
-from rollcall.streaming.runner import StreamJob, cached
+from rollcall.stores.scratch import cached
+from rollcall.streaming.runner import StreamJob
 
 
 class ResponseScorer(StreamJob):

@@ -1,16 +1,18 @@
 """Running tallies beside the main counts: without copies, by hour, by topic and in fixed space."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.utc import HOUR_MS, floor_div, period_number, period_start
 from rollcall.functions.values import said, topic_keys, yes_no_counts
+from rollcall.operators.copies import collapse_nearby_copies
 from rollcall.operators.messages import distinct_deliveries, flatten_records, timed_answers
 from rollcall.operators.ranking import highest_first, top_per_key, top_rows
 from rollcall.sources.tables import stream_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.merge_table import MergeTable
-from rollcall.streaming.runner import StreamJob, cached
+from rollcall.stores.scratch import cached
+from rollcall.streaming.runner import StreamJob
 
 
 class DistinctCounts(StreamJob):
@@ -34,22 +36,16 @@ class DistinctCounts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = flatten_records(stream, self._IDENTITY)
-        anonymous = F.col("rsvp_id").isNull() | F.col("mtime").isNull()
-        every_record = records.withColumns({"is_record": F.lit(True), "is_message": anonymous})
-        first_copies = (
-            records.where(~anonymous)
-            .dropDuplicates()
-            .withColumns({"is_record": F.lit(False), "is_message": F.lit(True)})
-        )
-        return (
-            every_record.unionByName(first_copies)
-            .groupBy(*self._KEYS)
-            .agg(
-                F.count_if("is_record").alias("records"),
-                F.count_if("is_message").alias("messages"),
-            )
+        sets = collapse_nearby_copies(flatten_records(stream, self._IDENTITY), self._IDENTITY)
+        # Both tallies use all rows and columns of this shuffle, so Spark parses the records once.
+        sets = sets.repartition(*self._IDENTITY)
+        copies, anonymous = F.col("copies"), F.col("rsvp_id").isNull() | F.col("mtime").isNull()
+        all_sets = sets.withColumns({"records": copies, "messages": F.when(anonymous, copies)})
+        new_sets = sets.dropDuplicates(list(self._IDENTITY)).withColumns(
+            {"records": F.lit(0), "messages": F.when(~anonymous, F.least(copies, F.lit(1)))}
         )
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "messages")]
+        return all_sets.unionByName(new_sets).groupBy(*self._KEYS).agg(*sums)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.merge(batch, batch_id)
@@ -192,24 +188,21 @@ class HeavyGroups(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         summary = self._summaries.read_newest(before=batch_id)
-        with cached(batch.groupBy("group_id").agg(F.count("*").alias("count_estimate"))) as counts:
-            sums = (
-                counts.unionByName(summary.drop("total_records"))
-                .groupBy("group_id")
-                .agg(F.sum("count_estimate").alias("count_estimate"))
-            )
-            evicted = F.when(F.col("rank_no") > self.counters, F.col("count_estimate"))
-            decrement = F.zeroifnull(F.max(evicted).over(Window.partitionBy()))
-            lowered = F.col("count_estimate") - decrement
-            total = F.zeroifnull(summary.agg(F.max("total_records")).scalar()) + F.zeroifnull(
-                counts.agg(F.sum("count_estimate")).scalar()
-            )
-            kept = (
-                top_rows(sums, self._order, self.counters + 1)
-                .withColumns({"count_estimate": lowered, "total_records": total})
-                .where(F.col("rank_no") <= self.counters)
+        arrived = F.count_if(F.col("count_estimate").isNull())
+        sums = batch.unionByName(summary, allowMissingColumns=True).groupBy("group_id").agg(
+            (F.zeroifnull(F.sum("count_estimate")) + arrived).alias("count_estimate"),
+            arrived.alias("arrived"),
+            F.max("total_records").alias("total_records"),
+        )
+        with cached(sums):
+            ranked = sums.orderBy(*self._order)
+            first_evicted = ranked.offset(self.counters).limit(1).select("count_estimate").scalar()
+            total = sums.agg(F.zeroifnull(F.max("total_records")) + F.sum("arrived")).scalar()
+            lowered = F.col("count_estimate") - F.zeroifnull(first_evicted)
+            kept = ranked.limit(self.counters)
+            self._summaries.append(
+                kept.withColumns({"count_estimate": lowered, "total_records": total}), batch_id
             )
-            self._summaries.append(kept, batch_id)
         self._summaries.discard_own_batches(before=batch_id - 1)
 
     def summary(self) -> DataFrame:
@@ -217,7 +210,7 @@ class HeavyGroups(StreamJob):
         return self._summaries.read_newest()
 
     def result(self) -> DataFrame:
-        return top_rows(self.summary(), self._order, self.k)
+        return top_rows(self.summary(), self._order, self.k, alike_in=["total_records"])
 
 
 def approx_heavy_groups_stream(

@@ -16,6 +16,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # An offset of 5:45 exposes any job that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -19,7 +19,7 @@ from rollcall.stores.sql_table import SqlTable, in_process_database
 from rollcall.streaming.application import FolderOutputs, start_application, start_counts
 from rollcall.streaming.dashboard import Dashboard, report_refresh
 from rollcall.streaming.producer import feed_to_topic
-from rollcall.streaming.recovery import ResumedCounts, StopAfter
+from rollcall.streaming.recovery import ContinuedLog, StopAfter
 from rollcall.streaming.runner import supervise
 from tests.support import add_file, add_records, at, records, tuples
 
@@ -109,19 +109,30 @@ def test_totals_do_not_depend_on_batch_boundaries(spark, tmp_path_factory, batch
     }
 
 
-def test_counts_resume_above_the_earlier_log(spark, topic, tmp_path):
+def test_a_lost_checkpoint_is_noticed_and_the_log_can_be_continued(spark, topic, tmp_path):
+    stores = FolderOutputs(spark)
     earlier = {"group_name": B, "group_lat": "51.52", "response": "yes", "response_count": 10}
-    log = spark.createDataFrame([{**earlier, "batch_id": 41}], COUNT_LOG)
-    ResumedCounts(log, str(tmp_path / "job")).catch_up(topic)
-    add_records(tmp_path, [answer(HIKERS, "yes")], first_offset=30)
-    restarted = ResumedCounts(log.limit(0), str(tmp_path / "job"))
-    restarted.catch_up(topic)
+    stores.count_log.append(spark.createDataFrame([{**earlier, "batch_id": 41}], COUNT_LOG), 41)
+    with pytest.raises(ValueError, match="already holds batches"):
+        start_counts(topic, [stores.count_log], stores.checkpoint)
+
+    def resume():
+        log = ContinuedLog(spark, stores.count_log, str(tmp_path / "starting_totals"))
+        supervise([start_counts(topic, [log], stores.checkpoint, every=None)])
 
-    hikers = restarted.count_log.read().where(f"group_name = '{B}' AND response = 'yes'")
+    resume()
+    add_records(tmp_path, [answer(HIKERS, "yes")], first_offset=30)
+    resume()
+    hikers = stores.count_log.read().where(f"group_name = '{B}' AND response = 'yes'")
     totals = tuples(hikers.select("batch_id", "response_count"))
     assert totals == [(41, 10), (42, 11), (44, 13), (45, 14)]
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "topic_records")
+
+
 def test_producer_quarantines_bad_lines_and_resumes(spark, tmp_path):
     def land(*lines):
         rows = [{"line_id": number, "received_at": at(0), "value": text} for number, text in lines]
@@ -171,7 +182,7 @@ def test_reports_follow_a_log_in_a_database(spark):
     log, dashboard = SqlTable(spark, in_process_database(spark), "count_log"), Dashboard(spark)
     query = dashboard.poll(log, every="500 milliseconds")
     try:
-        log.append(spark.createDataFrame(log_rows((0, "old", 9), (1, "new", 1)), COUNT_LOG))
+        log.append_batches(spark.createDataFrame(log_rows((0, "old", 9), (1, "new", 1)), COUNT_LOG))
         deadline = time.monotonic() + 60
         while dashboard.result().isEmpty() and time.monotonic() < deadline:
             query.awaitTermination(0.2)

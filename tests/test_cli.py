@@ -5,9 +5,10 @@ import json
 import pytest
 
 from rollcall.cli import main
-from rollcall.sources.feed import read_feed
+from rollcall.sources.feed import read_feed, stream_feed
 from rollcall.stores.sql_table import in_process_database
 from rollcall.streaming.dashboard import Dashboard
+from rollcall.streaming.end_to_end import Deployment
 from tests.support import tuples
 
 
@@ -40,6 +41,11 @@ def test_the_three_services_hand_over_through_a_topic_and_a_database(spark, tmp_
     command("dashboard", "--once", reports=reports, **log)
     assert chart(spark, reports) == [(1, "Chess", 2, 0), (2, "Chess", 0, 1)]
 
+    stores = {"archive": tmp_path / "new_archive", "checkpoint": tmp_path / "new_counter"}
+    command("count", "--once", "--continue-log", topic=topic, **stores, **log)
+    command("dashboard", "--once", reports=reports, **log)
+    assert chart(spark, reports) == [(1, "Chess", 4, 0), (2, "Chess", 0, 2)]
+
 
 def test_a_deployment_continues_where_it_stopped(spark, tmp_path):
     for name, responses in [("first.json", ["yes", "no"]), ("second.json", ["no"])]:
@@ -49,6 +55,19 @@ def test_a_deployment_continues_where_it_stopped(spark, tmp_path):
     assert read_feed(spark, str(tmp_path / "feed")).count() == 5
 
 
+def test_a_live_deployment_runs_its_four_queries_on_timers(spark, tmp_path):
+    land(tmp_path / "feed", "first.json", "yes")
+    deployment = Deployment(spark, str(tmp_path / "live"))
+    queries = list(deployment.start(stream_feed(spark, str(tmp_path / "feed"))))
+    try:
+        queries[0].processAllAvailable()
+        assert [query.isActive for query in queries] == [True] * 4
+    finally:
+        for query in queries:
+            query.stop()
+    assert deployment.topic.read().count() == deployment.quarantine.read().count() == 1
+
+
 def test_jobs_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     command("jobs")
     assert "top_yes_no" in capsys.readouterr().out

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import hot_keys, pair_join, spread_join
+from rollcall.operators.copies import collapse_nearby_copies
+from rollcall.operators.joins import SpreadJoiner, hot_keys, pair_join, spread_join
 from rollcall.operators.ordered import OrderedRows, Running
 from rollcall.plans.audience.groups import top_groups_per_city
 from rollcall.plans.count_log.rankings import top_responses
 from rollcall.plans.feed.flow import approx_delay_quantiles
 from rollcall.plans.feed.stage_views import topic_counts
+from rollcall.sources.tables import read_table, stream_table
+from rollcall.streaming.tallies import DistinctCounts
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -51,11 +54,35 @@ def test_blocks_produce_every_pair_once(skewed):
     assert_same_rows(pairs, skewed.join(partners, "key"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pinned_rows_are_not_shuffled_again(spark, skewed):
+    lookup = spark.createDataFrame([("hot", 1)], "key string, found int")
+    with SpreadJoiner(skewed, ["key"]).pinned() as joiner:
+        joined = joiner.join(lookup)
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert joined.count() == 1_000
+
+
 def test_only_keys_above_the_share_are_hot(spark, skewed):
     hashed = spark.range(1).select(F.xxhash64(F.lit("hot"))).first()[0]
     assert hot_keys(skewed, ["key"], share=0.2) == {hashed: 1 / 3}
 
 
+def test_copies_are_collapsed_before_any_shuffle(skewed):
+    collapsed = collapse_nearby_copies(skewed, ["key"])
+    assert "Exchange" not in physical_plan(collapsed)
+    assert collapsed.where("key = 'hot'").count() <= skewed.rdd.getNumPartitions()
+    totals = collapsed.groupBy("key").agg(F.sum("copies").alias("count"))
+    assert_same_rows(totals, skewed.groupBy("key").count())
+
+
+def test_counting_records_and_messages_reads_the_topic_once(spark, small_data):
+    query = DistinctCounts(spark).start(stream_table(spark, small_data, "topic_records"))
+    query.awaitTermination()
+    read = sum(progress["numInputRows"] for progress in query.recentProgress)
+    assert read == read_table(spark, small_data, "topic_records").count()
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("blocks", ["by number", "by columns"])
 def test_blocked_scans_equal_plain_windows(skewed, keys, blocks):
