@@ -54,7 +54,7 @@ def floor_tenths(name: str) -> Column:
     return F.when(text.startswith("-"), -magnitude - has_remainder).otherwise(magnitude)
 
 
-def topic_keys(name: str = "group_topics") -> Column:
+def topic_keys(urlkeys: str = "group_topics.urlkey") -> Column:
     """The distinct non-null urlkeys of a topic list, sorted. Never null."""
-    keys = F.array_except(F.col(f"{name}.urlkey"), F.array(F.lit(None).cast("string")))
+    keys = F.array_except(urlkeys, F.array(F.lit(None).cast("string")))
     return F.coalesce(F.sort_array(keys), F.array().cast("array<string>"))

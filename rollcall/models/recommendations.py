@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.values import said, topic_keys
+from rollcall.functions.values import said
 from rollcall.models.holdout import DAY_MICROS, archived_before, archived_micros, holdout_start
 from rollcall.operators.archive import latest_documents
 from rollcall.operators.joins import spread_join
@@ -43,8 +43,7 @@ def recommend_groups(archive: DataFrame, as_of: int, k: int = 10) -> DataFrame:
     # Whole numbers add up to the same ranks in whatever order tasks finish.
     draw = F.sum(F.ceil(1_000 * F.pow(0.5, F.least(half_lives, F.lit(64.0)))))
     draws = joins.groupBy("group_id").agg(draw.alias("draw"))
-    described_by = ("group_country", "group_city", topic_keys().alias("topics"))
-    details = latest_documents(past, ["group_id"], *described_by)
+    details = latest_documents(past, ["group_id"], "group_country", "group_city", "topics")
     groups = materialize(draws.join(details, "group_id"))
 
     scores = (
@@ -72,7 +71,7 @@ def _backed_by_scenes(joins: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     leaders = top_per_key(scenes, ["scene"], highest_first("draw", ["group_id"]), k)
     backing = leaders.join(totals, "scene").selectExpr("scene", "group_id", "draw / total AS share")
 
-    tastes = (
+    tastes = materialize(
         spread_join(joins, scenes, ["group_id"])
         .groupBy("member_id", "scene")
         .agg(F.sum("weight").alias("weight"))

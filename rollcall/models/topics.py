@@ -5,7 +5,6 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.values import topic_keys
 from rollcall.models.holdout import DAY_MICROS, archive_span, archived_before
 from rollcall.operators.archive import earliest_documents, group_topic_sets
 from rollcall.operators.joins import spread_join
@@ -73,7 +72,7 @@ def topic_suggestions(
     """
     archive = read_table(spark, data_dir, "rsvp_archive")
     is_old = archived_before(archive_span(archive)[0] + old_days * DAY_MICROS)
-    groups = earliest_documents(archive, ["group_id"], "group_name", topic_keys().alias("topics"))
+    groups = earliest_documents(archive, ["group_id"], "group_name", "topics")
     words = materialize(groups).withColumn("word", F.explode(_words("group_name")))
     scores = (
         spread_join(words.where(~is_old), _best_topics_per_word(words.where(is_old), k), ["word"])

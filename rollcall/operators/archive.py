@@ -1,8 +1,8 @@
 """Views of the detail archive that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.values import has_position, said, topic_keys
@@ -11,16 +11,17 @@ from rollcall.operators.ranking import first_per_key, last_per_key
 DOCUMENT_ORDER = ("archived_at", "doc_id")
 
 
-def latest_documents(archive: DataFrame, keys: Sequence[str], *columns: Column | str) -> DataFrame:
-    """The ``columns`` of the latest document of each combination of non-null ``keys``."""
-    return last_per_key(_identified(archive, keys, columns), keys, DOCUMENT_ORDER)
+def latest_documents(archive: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """The ``columns`` of the latest document of each combination of non-null ``keys``.
 
+    Besides the archive's own columns there is ``topics``, the sorted set of a document's urlkeys.
+    """
+    return _one_document(archive, keys, columns, last_per_key)
 
-def earliest_documents(
-    archive: DataFrame, keys: Sequence[str], *columns: Column | str
-) -> DataFrame:
-    """The ``columns`` of the earliest document of each combination of non-null ``keys``."""
-    return first_per_key(_identified(archive, keys, columns), keys, DOCUMENT_ORDER)
+
+def earliest_documents(archive: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Like ``latest_documents``, for the earliest."""
+    return _one_document(archive, keys, columns, first_per_key)
 
 
 def yes_links(archive: DataFrame, target: str) -> DataFrame:
@@ -29,8 +30,8 @@ def yes_links(archive: DataFrame, target: str) -> DataFrame:
 
 
 def group_topic_sets(archive: DataFrame) -> DataFrame:
-    """Each group's current ``topics`` as sorted urlkeys. Groups without any are left out."""
-    groups = latest_documents(archive, ["group_id"], topic_keys().alias("topics"))
+    """Each group's current ``topics``. Groups without any are left out."""
+    groups = latest_documents(archive, ["group_id"], "topics")
     return groups.where(F.size("topics") > 0).select("group_id", "topics")
 
 
@@ -41,8 +42,10 @@ def located_venues(archive: DataFrame, *columns: str) -> DataFrame:
     return venues.select("venue_id", *degrees, *columns)
 
 
-def _identified(
-    archive: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]
+def _one_document(
+    archive: DataFrame, keys: Sequence[str], columns: Sequence[str], pick: Callable[..., DataFrame]
 ) -> DataFrame:
     known = archive.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return known.select(*keys, *DOCUMENT_ORDER, *columns)
+    listed = known.withColumn("topics", F.col("group_topics.urlkey"))
+    picked = pick(listed.select(*keys, *DOCUMENT_ORDER, *columns), keys, DOCUMENT_ORDER)
+    return picked.withColumn("topics", topic_keys("topics")) if "topics" in columns else picked

@@ -70,7 +70,8 @@ def core_links(links: DataFrame, min_degree: int) -> DataFrame:
     while True:
         peeled = links
         for side in links.columns:
-            peeled = spread_join(peeled, _weak_ends(peeled, side, min_degree), [side], "left_anti")
+            weak = _weak_ends(peeled, side, min_degree)
+            peeled = spread_join(peeled, weak, [side], "left_anti", base=links)
         links = materialize(peeled.select(*links.columns))
         # The side peeled last is sound by construction.
         if _weak_ends(links, links.columns[0], min_degree).isEmpty():

@@ -28,5 +28,5 @@ def collapse_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on each key's first row. No key is forgotten, since a copy can come at any time."""
+    """Pass on each key's first row. Keys are kept for ever, unless one has a watermark."""
     return collapse_nearby_copies(stream, keys).drop("copies").dropDuplicates(list(keys))

@@ -22,15 +22,19 @@ def frequent_pairs_and_triples(baskets: DataFrame, min_baskets: int) -> DataFram
     pairs = materialize(
         overlaps.selectExpr("set_a AS item_1", "set_b AS item_2", "shared AS baskets")
     )
-    higher_partners = pairs.groupBy("item_1").agg(F.collect_list("item_2").alias("partners"))
+    higher_partners = materialize(
+        pairs.groupBy("item_1").agg(F.collect_list("item_2").alias("partners"))
+    )
 
     def extend(rows: DataFrame, last: str, following: str) -> DataFrame:
         """Narrow ``items`` to the partners of ``last`` and try each of them as the next item."""
-        partners = higher_partners.withColumnRenamed("item_1", last)
-        narrowed = spread_join(rows, partners, [last]).withColumn(
-            "items", F.array_intersect("partners", "items")
+        partners, singles = (t.withColumnRenamed("item_1", last) for t in (higher_partners, held))
+        return (
+            spread_join(rows, partners, [last], base=singles)
+            .withColumn("items", F.array_intersect("partners", "items"))
+            .drop("partners")
+            .withColumn(following, F.explode("items"))
         )
-        return narrowed.drop("partners").withColumn(following, F.explode("items"))
 
     triples = (
         extend(extend(held, "item_1", "item_2"), "item_2", "item_3")

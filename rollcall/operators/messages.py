@@ -17,6 +17,8 @@ from rollcall.functions.values import epoch_millis
 from rollcall.operators.copies import first_copies
 from rollcall.schema import FLAT_COLUMNS, MESSAGE, leaf_path, message_schema
 
+DELIVERY = ("message_id", "timestamp")
+
 _SUSPECT = StructField("_suspect_payload", StringType())
 _PARSE_OPTIONS = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": _SUSPECT.name}
 
@@ -81,13 +83,16 @@ def encode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """Keep one of the identical rows that storage holds for a ``message_id``.
 
-    Select the needed columns first, since all of them are shuffled.
+    Select the needed columns first, since all of them are shuffled. A stream must keep its
+    ``timestamp``: if it has a watermark on that, ids are forgotten once the watermark passes them.
     """
-    return first_copies(messages, ["message_id"]) if messages.isStreaming else messages.distinct()
+    if messages.isStreaming:
+        return first_copies(messages, DELIVERY)
+    return messages.distinct()
 
 
 def timed_answers(
-    messages: DataFrame, leaves: Sequence[str], keep: Sequence[str] = ("message_id",)
+    messages: DataFrame, leaves: Sequence[str], keep: Sequence[str] = DELIVERY
 ) -> DataFrame:
     """Flatten the messages that say when they were answered, with that time in ``answered_ms``."""
     flat = flatten_messages(messages, [*leaves, "mtime"], keep)

@@ -19,11 +19,18 @@ _NO_CUT = 2**63 - 1
 
 
 def overlapping_sets(
-    links: DataFrame, set_id: str, item: str, min_shared: int, min_jaccard: Fraction = Fraction(0)
+    links: DataFrame,
+    set_id: str,
+    item: str,
+    min_shared: int,
+    min_jaccard: Fraction = Fraction(0),
+    widespread_from: int = 16,
 ) -> DataFrame:
     """Find all pairs of sets that reach both thresholds, from distinct ``links`` of set and item.
 
     Returns ``set_a`` below ``set_b``, their sizes ``size_a`` and ``size_b``, and ``shared``.
+    An item in fewer than ``widespread_from`` sets is never put aside: its pairs cost less than the
+    lookups would.
     """
 
     def enough(shared: Column, size_a: Column, size_b: Column) -> Column:
@@ -36,19 +43,9 @@ def overlapping_sets(
     reach = links.groupBy("item").agg(F.count("*").alias("reach"))
     links = materialize(spread_join(links, reach, ["item"]))
 
-    # A set has far fewer distinct reaches than items, so this window stays small.
-    by_set = Window.partitionBy("set")
-    levels = links.groupBy("set", "reach").count().withColumns(
-        {
-            "size": F.sum("count").over(by_set),
-            "aside": F.sum("count").over(by_set.orderBy(F.desc("reach"))),
-        }
-    )
-    dispensable = ~enough(F.col("aside"), F.col("size"), F.col("aside"))
-    sets = levels.where(F.col("size") >= min_shared).groupBy("set", "size").agg(
-        F.min(F.when(dispensable, F.col("reach")).otherwise(_NO_CUT)).alias("cut"),
-        F.max(F.when(dispensable, F.col("aside")).otherwise(0)).alias("aside"),
-    )
+    aside = F.col("aside")
+    dispensable = (F.col("reach") >= widespread_from) & ~enough(aside, F.col("size"), aside)
+    sets = _cut_sets(links, dispensable).where(F.col("size") >= min_shared)
     shareable = materialize(spread_join(links.where("reach > 1"), sets, ["set"]))
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
@@ -71,6 +68,23 @@ def overlapping_sets(
     )
 
 
+def _cut_sets(links: DataFrame, dispensable: Column) -> DataFrame:
+    """Each set's ``size``, and how many items it puts ``aside``: those that reach its ``cut``."""
+    # A set has far fewer distinct reaches than items, so this window stays small.
+    by_set = Window.partitionBy("set")
+    return (
+        links.groupBy("set", "reach")
+        .count()
+        .withColumn("size", F.sum("count").over(by_set))
+        .withColumn("aside", F.sum("count").over(by_set.orderBy(F.desc("reach"))))
+        .groupBy("set", "size")
+        .agg(
+            F.min(F.when(dispensable, F.col("reach")).otherwise(_NO_CUT)).alias("cut"),
+            F.max(F.when(dispensable, F.col("aside")).otherwise(0)).alias("aside"),
+        )
+    )
+
+
 def _meet_on_rare_items(links: DataFrame, sizes_fit: Column) -> DataFrame:
     """Count the items that neither set put aside.
 

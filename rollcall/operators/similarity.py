@@ -71,16 +71,26 @@ def _side_by_side(sets: DataFrame, reach: int, sortings: int) -> DataFrame:
 
 
 def _sharing_a_rare_item(searching: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """All pairs that can be similar enough, judged by where their first shared item stands."""
+    """All pairs that can be similar enough, judged by where their first shared item stands.
+
+    It must be among the leading items of both sets, and among the very first of the smaller one
+    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). The join key
+    holds both conditions, so small sets do not all meet on a popular item that they list last.
+    """
 
     def leading_items(rows: DataFrame) -> DataFrame:
         placed = rows.select("id", "items", F.posexplode("items").alias("place", "item"))
         rest = placed.selectExpr("item", "id", "items", "size(items) - place AS rest")
-        return rest.where(F.col("rest") / F.size("items") >= min_similarity)
+        if_equal_in_size = F.col("rest") / (2 * F.size("items") - F.col("rest"))
+        leading = rest.where(F.col("rest") / F.size("items") >= min_similarity)
+        return leading.withColumn("very_first", if_equal_in_size >= min_similarity)
+
+    as_others = {name: f"other_{name}" for name in ("id", "items", "rest")}
+    partners = materialize(leading_items(sets).withColumnsRenamed(as_others))
+    acceptable = F.array_distinct(F.array(F.lit(True), ~F.col("very_first")))
+    probes = materialize(leading_items(searching).withColumn("very_first", F.explode(acceptable)))
 
-    others = leading_items(sets).toDF("item", "other_id", "other_items", "other_rest")
-    partners = materialize(others)
     most_shared = F.least("rest", "other_rest")
     at_best = most_shared / (F.size("items") + F.size("other_items") - most_shared)
-    pairs = pair_join(leading_items(searching), partners, ["item"])
+    pairs = pair_join(probes, partners, ["item", "very_first"])
     return pairs.where((F.col("id") != F.col("other_id")) & (at_best >= min_similarity))

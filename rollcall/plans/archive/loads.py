@@ -116,8 +116,8 @@ def group_version_history(
     before it began.
     """
     messages = read_table(spark, data_dir, "rsvp_messages")
-    answers = timed_answers(messages, ["group_id", *GROUP_LABEL]).where("group_id IS NOT NULL")
-    labelled = distinct_deliveries(answers).select(
+    answers = timed_answers(messages, ["group_id", *GROUP_LABEL], keep=["message_id"])
+    labelled = distinct_deliveries(answers.where("group_id IS NOT NULL")).select(
         "group_id", "answered_ms", "message_id", F.struct(*GROUP_LABEL).alias("label")
     )
     in_order = OrderedRows.by_columns(labelled, ["group_id"], ["answered_ms", "message_id"])

@@ -22,7 +22,7 @@ def event_reschedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = read_table(spark, data_dir, "rsvp_messages")
     answers = (
-        timed_answers(messages, ["event_id", "member_id", "response", "time"])
+        timed_answers(messages, ["event_id", "member_id", "response", "time"], keep=["message_id"])
         .withColumn("start", F.timestamp_millis(epoch_millis("time")))
         .dropna(subset=["event_id", "start"])
         .drop("time")

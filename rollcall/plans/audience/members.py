@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.utc import MINUTE_MS, SECOND_MS, floor_div, utc_week
-from rollcall.functions.values import epoch_millis, said, said_yes_or_no, topic_keys
+from rollcall.functions.values import epoch_millis, said, said_yes_or_no
 from rollcall.operators.archive import latest_documents
 from rollcall.operators.joins import pair_join, spread_join
 from rollcall.operators.messages import distinct_deliveries, timed_answers
@@ -46,7 +46,7 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         for percent in _LEAD_PERCENTILES
     )
     return (
-        spread_join(ranked.rows, materialize(totals), keys, null_safe=True)
+        spread_join(ranked.rows, materialize(totals), keys, null_safe=True, base=leads)
         .groupBy(*keys, "documents", "after_start")
         .agg(*percentiles)
     )
@@ -55,7 +55,7 @@ def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and how soon, the members of each group change their answer."""
     messages = read_table(spark, data_dir, "rsvp_messages")
-    answers = timed_answers(messages, ["rsvp_id", "response", "group_id"])
+    answers = timed_answers(messages, ["rsvp_id", "response", "group_id"], keep=["message_id"])
     in_order = OrderedRows.by_columns(
         distinct_deliveries(answers.dropna(subset=["rsvp_id", "response"])),
         ["rsvp_id"],
@@ -99,9 +99,8 @@ def member_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each member by their final answers: activity, favourite group and topics."""
     archive = read_table(spark, data_dir, "rsvp_archive")
-    liked_topics = F.when(said("yes"), topic_keys()).alias("liked_topics")
     answers = materialize(
-        latest_documents(archive, ["member_id", "event_id"], "response", "group_id", liked_topics)
+        latest_documents(archive, ["member_id", "event_id"], "response", "group_id", "topics")
     )
 
     per_group = answers.groupBy("member_id", "group_id").agg(
@@ -119,7 +118,7 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(liked, preference))["group_id"].alias("top_group_id"),
     )
 
-    mentions = answers.select("member_id", F.explode("liked_topics").alias("urlkey"))
+    mentions = answers.where(said("yes")).select("member_id", F.explode("topics").alias("urlkey"))
     favourites = top_per_key(
         mentions.groupBy("member_id", "urlkey").count(),
         ["member_id"],

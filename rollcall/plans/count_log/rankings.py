@@ -45,17 +45,16 @@ def leaderboard_history(spark: SparkSession, data_dir: str, k: int = REPORT_ROWS
     batch_ids = OrderedRows.by_number(log.select("batch_id").distinct(), [], "batch_id")
     batches = materialize(batch_ids.with_position().rows)
     after_last = batches.count() + 1
-    levels = F.sequence(F.lit(0), F.lit(after_last.bit_length()))
 
-    standings = spread_join(batch_totals(log), batches, ["batch_id"]).withColumn(
+    standings = spread_join(batch_totals(log), batches, ["batch_id"], base=log).withColumn(
         "until", F.lead("position", default=after_last).over(by_key)
     )
-    pieces = standings.withColumn("level", F.explode(levels)).select(
+    pieces = standings.withColumn("level", _levels_within(F.expr("until - position"))).select(
         *COUNT_KEYS, "response_count", "level", F.explode(_stretches_at_level()).alias("stretch")
     )
     stretch_leaders = top_per_key(pieces, ["level", "stretch"], order, k).drop("rank_no")
 
-    containing = batches.withColumn("level", F.explode(levels)).withColumn(
+    containing = batches.withColumn("level", _levels_within(F.lit(after_last))).withColumn(
         "stretch", F.expr("shiftright(position, level)")
     )
     contenders = spread_join(containing, stretch_leaders, ["level", "stretch"])
@@ -69,6 +68,11 @@ def leaderboard_history(spark: SparkSession, data_dir: str, k: int = REPORT_ROWS
     )
 
 
+def _levels_within(span: Column) -> Column:
+    """One row for each exponent of a power of two that is no longer than the span."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(span)) - 1))
+
+
 def _stretches_at_level() -> Column:
     """The stretches of length ``2 ** level`` that fit from ``position`` to just before ``until``.
 

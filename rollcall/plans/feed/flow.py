@@ -77,7 +77,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2
     An estimate's rank is within ``1 / accuracy`` of the wanted one. The overall row has no date.
     """
     messages = read_table(spark, data_dir, "rsvp_messages")
-    answers = distinct_deliveries(timed_answers(messages, [], keep=["message_id", "timestamp"]))
+    answers = distinct_deliveries(timed_answers(messages, []))
     delays = answers.select(
         utc_date("timestamp").alias("arrival_date"),
         (F.unix_millis("timestamp") - F.col("answered_ms")).alias("delay_ms"),

@@ -74,7 +74,7 @@ class CurrentRsvps(StreamJob):
             combine=self._winner,
         )
         if self.table.is_new():
-            answers = timed_answers(stored_messages, self._LEAVES, keep=["message_id", "timestamp"])
+            answers = timed_answers(stored_messages, self._LEAVES)
             answers = answers.withColumn("record_offset", F.lit(None).cast("long"))
             self.table.merge(self._winner(self._tag(answers, "message_id", from_topic=False)), 0)
 
@@ -149,7 +149,7 @@ class EventHeadcounts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        answers = timed_answers(stream, [*self._PAIR, "response", "guests"])
+        answers = timed_answers(stream, [*self._PAIR, "response", "guests"], keep=["message_id"])
         return answers.dropna(subset=self._PAIR).withColumn("guests", F.zeroifnull(guest_number()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -189,6 +189,7 @@ class Newcomers(StreamJob):
                 elsewhere.distinct(),
                 ["member_id"],
                 "left",
+                base=arrivals,
             )
             kind = F.coalesce("here", "anywhere", F.lit("new"))
             self._arrivals.merge(labelled.withColumn("kind", kind), batch_id)

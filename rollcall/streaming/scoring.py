@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.values import epoch_millis
 from rollcall.models.response import INPUT_LEAVES, ResponseModel, first_answers
-from rollcall.operators.messages import distinct_deliveries, flatten_messages
+from rollcall.operators.messages import DELIVERY, distinct_deliveries, flatten_messages
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.scratch import cached
@@ -31,7 +31,7 @@ class ResponseScorer(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         leaves = [*INPUT_LEAVES, "mtime", "response"]
-        return distinct_deliveries(flatten_messages(stream, leaves, keep=["message_id"]))
+        return distinct_deliveries(flatten_messages(stream, leaves, keep=DELIVERY))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         asked_at = F.timestamp_millis(epoch_millis("mtime"))

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from rollcall.functions.utc import HOUR_MS, floor_div, period_number, period_start
 from rollcall.functions.values import said, topic_keys, yes_no_counts
 from rollcall.operators.copies import collapse_nearby_copies
-from rollcall.operators.messages import distinct_deliveries, flatten_records, timed_answers
+from rollcall.operators.messages import (
+    DELIVERY,
+    distinct_deliveries,
+    flatten_records,
+    timed_answers,
+)
 from rollcall.operators.ranking import highest_first, top_per_key, top_rows
 from rollcall.sources.tables import stream_table
 from rollcall.stores.batch_table import BatchTable
@@ -77,7 +82,7 @@ class HourlyCounts(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        answers = timed_answers(stream, ["group_country", "response"], ["message_id", "timestamp"])
+        answers = timed_answers(stream, ["group_country", "response"])
         hour = floor_div(F.col("answered_ms"), HOUR_MS)
         late = period_number("timestamp", HOUR_MS) > hour
         return (
@@ -136,7 +141,7 @@ class TrendingTopics(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = timed_answers(stream, ["response", "group_topics"]).where(said("yes"))
         mentions = distinct_deliveries(
-            answers.select("message_id", "answered_ms", topic_keys().alias("urlkeys"))
+            answers.select(*DELIVERY, "answered_ms", topic_keys().alias("urlkeys"))
         ).selectExpr("timestamp_millis(answered_ms) AS at", "explode(urlkeys) AS urlkey")
         counts = mentions.groupBy(F.window("at", self.window, self.slide), "urlkey").count()
         return counts.selectExpr("window.start AS window_start", "urlkey", "count AS yes_count")

@@ -4,6 +4,7 @@ import json
 import re
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -12,11 +13,17 @@ from pyspark.errors import StreamingQueryException
 
 from rollcall.operators.counts import current_totals
 from rollcall.operators.reports import chart_report, table_report
-from rollcall.schema import COUNT_LOG
+from rollcall.schema import COUNT_LOG, DETAIL
 from rollcall.sources.tables import stream_table
 from rollcall.stores.console import Console
+from rollcall.stores.documents import DOCUMENT_ID
 from rollcall.stores.sql_table import SqlTable, in_process_database
-from rollcall.streaming.application import FolderOutputs, start_application, start_counts
+from rollcall.streaming.application import (
+    FolderOutputs,
+    start_application,
+    start_archive,
+    start_counts,
+)
 from rollcall.streaming.dashboard import Dashboard, report_refresh
 from rollcall.streaming.producer import feed_to_topic
 from rollcall.streaming.recovery import ContinuedLog, StopAfter
@@ -70,6 +77,15 @@ def test_one_topic_feeds_archive_log_and_console(spark, topic, capsys):
     assert "Batch: 2" in printed and "batch_id" not in printed
 
 
+def test_documents_are_identified_by_their_place_in_the_topic(topic, tmp_path):
+    received = []
+    collection = SimpleNamespace(append=lambda rows, batch_id: received.extend(records(rows)))
+    supervise([start_archive(topic, collection, str(tmp_path / "checkpoint"), every=None)])
+    assert list(received[0]) == [DOCUMENT_ID, *DETAIL.names]
+    assert received[0][DOCUMENT_ID] == "rsvps:0:0"
+    assert len({document[DOCUMENT_ID] for document in received}) == 11
+
+
 def test_one_failure_stops_all_and_a_restart_repeats_nothing(spark, topic):
     stores = FolderOutputs(spark)
     log = SqlTable(spark, in_process_database(spark), "count_log")

@@ -75,7 +75,8 @@ def test_peeling_cascades_until_only_the_core_is_left(spark):
 
 
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, Fraction(1, 10)), (1, Fraction(1, 3))])
-def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_jaccard):
+@pytest.mark.parametrize("widespread", [1, 16])
+def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_jaccard, widespread):
     draw = random.Random(5)
     sets = {
         name: {-1, -2}
@@ -89,7 +90,8 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, min_shared, min_jaccard
         if (shared := len(sets[a] & sets[b])) >= min_shared
         and shared >= min_jaccard * len(sets[a] | sets[b])
     ]
-    assert tuples(overlapping_sets(links, "s", "item", min_shared, min_jaccard)) == expected
+    found = overlapping_sets(links, "s", "item", min_shared, min_jaccard, widespread)
+    assert tuples(found) == expected
 
 
 def test_items_in_every_set_do_not_pair_them_all(spark):

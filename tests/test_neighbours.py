@@ -130,6 +130,12 @@ def test_similar_sets_in_crowds_of_equal_and_near_equal_sets(spark):
     assert_nearly_ideal(tuples(found), dict(enumerate(listed)))
 
 
+def test_a_popular_item_does_not_pair_all_small_sets(spark):
+    """Comparing all 60,000 sets that hold the popular item would take 3.6 billion rows."""
+    sets = spark.range(60_000).selectExpr("id", "array('popular', string(id DIV 2)) AS items")
+    assert similar_sets(sets, 5, 0.5, sortings=1).count() == 60_000
+
+
 def test_similar_groups_are_nearly_ideal(spark, large_data):
     groups = records(run_sql(statement("latest_groups"), large_data))
     sets = {group["group_id"]: set(group["topics"]) for group in groups if group["topics"]}

@@ -125,6 +125,23 @@ def test_late_messages_withdraw_one_alert_and_raise_another(spark, tmp_path):
     assert alerts() == [("g", at(0), 48, 0)]
 
 
+def test_a_watermark_on_arrival_bounds_the_ids_but_drops_no_late_answer(spark, tmp_path):
+    for day in (1, 2, 3):
+        arrivals = [
+            {"message_id": 10 * day + n, "mtime": "0", "timestamp": at(day * 86_400)}
+            for n in (0, 0, 1)
+        ]
+        add_file(tmp_path, "rsvp_messages", arrivals)
+    stream = stream_table(spark, str(tmp_path), "rsvp_messages", max_files=1)
+    job = HourlyCounts(spark)
+    query = job.start(stream.withWatermark("timestamp", "1 hour"))
+    query.awaitTermination()
+
+    assert tuples(job.result()) == [(at(0), None, 6, 0, 0, 6)]
+    held = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert held["dedupe"] == 2
+
+
 def test_a_restarted_subscriber_keeps_its_first_offsets(spark, tmp_path):
     def consume():
         present = read_table(spark, str(tmp_path), "topic_records")
