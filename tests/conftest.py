@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from rollcall.session import build_session
 from rollcall.sources.tables import TABLES
 from tests.awkward import write_awkward_tables
-from tests.support import add_file
+from tests.support import AS_IF_LARGE, add_file
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +45,7 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, and several partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,13 @@ from rollcall.sources.tables import TABLES
 
 UTC = dt.timezone.utc
 
+# Makes small tables take the paths of large ones: no broadcasts, and several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one more Parquet file to a table's folder, to be streamed after the others."""
