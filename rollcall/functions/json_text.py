@@ -19,14 +19,6 @@ _FOREIGN_INFINITY = r"INF|\+Infinity"
 _STRING_MARK = "s"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly column from filters, which Spark would push down by repeating it.
-
-    Use it directly in a ``select``. It works because no filter can pass through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def utf8_text(payload: Column) -> Column:
     """Decode bytes as UTF-8, giving null where they are anything else."""
     return F.try_validate_utf8(payload.cast("string"))

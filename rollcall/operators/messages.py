@@ -2,20 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rollcall.functions.json_text import (
-    STRICT_OPTIONS,
-    evaluated_once,
-    is_json_value,
-    json_bytes,
-    utf8_text,
-)
+from rollcall.functions.evaluation import evaluated_once
+from rollcall.functions.json_text import STRICT_OPTIONS, is_json_value, json_bytes, utf8_text
 from rollcall.functions.values import epoch_millis
 from rollcall.operators.copies import first_copies
-from rollcall.schema import FLAT_COLUMNS, MESSAGE, leaf_path, message_schema
+from rollcall.schema import FLAT_COLUMNS, MESSAGE, TOPIC_LIST, leaf_path, message_schema
 
 DELIVERY = ("message_id", "timestamp")
 
@@ -42,11 +37,24 @@ def parse_payloads(payloads: DataFrame, schema: StructType = MESSAGE) -> DataFra
     others = [name for name in payloads.columns if name != "value"]
     attempt = F.from_json("value", StructType([*schema, _SUSPECT]), _PARSE_OPTIONS)
     parsed = payloads.select(evaluated_once(attempt).alias("parsed"), *others)
+    suspect = F.col("parsed")[_SUSPECT.name]
+    fields = F.col("parsed").dropFields(_SUSPECT.name)
+    if "group" in schema.names and "group_topics" in schema["group"].dataType.names:
+        topics = F.coalesce("parsed.group.group_topics", _topics_one_by_one(suspect))
+        fields = fields.withField("group.group_topics", topics)
     # Spark keeps the fields before a syntax error just as it keeps those beside a misshapen
     # field. A second look at the few suspect payloads, without any fields, tells the two apart.
-    recheck = F.from_json(F.col("parsed")[_SUSPECT.name], StructType([_SUSPECT]), _PARSE_OPTIONS)
-    message = F.when(recheck[_SUSPECT.name].isNull(), F.col("parsed").dropFields(_SUSPECT.name))
-    return parsed.select(message.alias("message"), *others)
+    recheck = F.from_json(suspect, StructType([_SUSPECT]), _PARSE_OPTIONS)
+    return parsed.select(F.when(recheck[_SUSPECT.name].isNull(), fields).alias("message"), *others)
+
+
+def _topics_one_by_one(payload: Column) -> Column:
+    """Read a topic list so that a misshapen topic is null, where Spark would give up the list."""
+    texts = F.from_json(payload, "`group` struct<group_topics: array<string>>", STRICT_OPTIONS)
+    return F.transform(
+        texts["group"]["group_topics"],
+        lambda text: F.when(text.startswith("{"), F.from_json(text, TOPIC_LIST.elementType)),
+    )
 
 
 def expand_messages(parsed: DataFrame) -> DataFrame:

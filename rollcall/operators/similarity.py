@@ -9,6 +9,7 @@ an exact search, so a set never has fewer neighbours than it should.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.evaluation import evaluated_once
 from rollcall.operators.joins import pair_join, spread_join
 from rollcall.operators.ranking import highest_first, top_per_key
 from rollcall.stores.scratch import materialize
@@ -23,24 +24,28 @@ def similar_sets(sets: DataFrame, k: int, min_similarity: float, sortings: int =
     """
     sets = materialize(_rarest_first(sets))
 
-    def best(candidates: DataFrame) -> DataFrame:
-        scored = candidates.select("id", "other_id", _jaccard().alias("similarity"))
-        similar = scored.where(F.col("similarity") >= min_similarity).distinct()
-        return top_per_key(similar, ["id"], highest_first("similarity", ["other_id"]), k)
+    def best(similar: DataFrame) -> DataFrame:
+        return top_per_key(similar.distinct(), ["id"], highest_first("similarity", ["other_id"]), k)
 
-    found = materialize(best(_side_by_side(sets, k, sortings)))
+    beside = _similar_enough(_side_by_side(sets, k, sortings), min_similarity)
+    both_ways = "stack(2, id, other_id, other_id, id) AS (id, other_id)"
+    found = materialize(best(beside.selectExpr(both_ways, "similarity")))
     served = found.where(F.col("rank_no") == k).select("id")
+
     # Of many equal sets, any k besides the one that is searching are as good as all of them.
-    distinct_enough = top_per_key(sets, ["items"], [F.asc("id")], k + 1).drop("rank_no")
-    searched = best(
-        _sharing_a_rare_item(sets.join(served, "id", "left_anti"), distinct_enough, min_similarity)
-    )
+    partners = top_per_key(sets, ["items"], [F.asc("id")], k + 1).drop("rank_no")
+    searching = sets.join(served, "id", "left_anti")
+    candidates = _sharing_a_rare_item(searching, partners, min_similarity)
+    searched = best(_similar_enough(candidates, min_similarity))
     return found.join(served, "id", "left_semi").unionByName(searched).drop("rank_no")
 
 
-def _jaccard() -> Column:
+def _similar_enough(pairs: DataFrame, min_similarity: float) -> DataFrame:
     shared = F.size(F.array_intersect("items", "other_items"))
-    return shared / (F.size("items") + F.size("other_items") - shared)
+    scored = pairs.withColumn("shared", evaluated_once(shared)).selectExpr(
+        "id", "other_id", "shared / (size(items) + size(other_items) - shared) AS similarity"
+    )
+    return scored.where(F.col("similarity") >= min_similarity)
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _side_by_side(sets: DataFrame, reach: int, sortings: int) -> DataFrame:
-    """Pair each set with the ``reach`` sets on either side of it in each sorting."""
+    """Pair each set with the ``reach`` sets that follow it in each sorting."""
     signature = F.transform(
         F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)),
         lambda row: F.array_min(F.transform("items", lambda item: F.hash(item, "sorting", row))),
@@ -63,11 +68,10 @@ def _side_by_side(sets: DataFrame, reach: int, sortings: int) -> DataFrame:
         .repartitionByRange(*order)
         .withColumn("stretch", F.spark_partition_id())
     )
-    around = Window.partitionBy("sorting", "stretch").orderBy(*order).rowsBetween(-reach, reach)
-    beside = F.collect_list(F.struct("id", "items")).over(around)
-    listed = stretches.select("id", "items", beside.alias("beside"))
-    pairs = listed.select("id", "items", F.inline("beside").alias("other_id", "other_items"))
-    return pairs.where("id != other_id")
+    ahead = Window.partitionBy("sorting", "stretch").orderBy(*order).rowsBetween(1, reach)
+    following = F.collect_list(F.struct("id", "items")).over(ahead)
+    listed = stretches.select("id", "items", following.alias("following"))
+    return listed.select("id", "items", F.inline("following").alias("other_id", "other_items"))
 
 
 def _sharing_a_rare_item(searching: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:

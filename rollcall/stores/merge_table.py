@@ -19,7 +19,8 @@ class MergeTable:
 
     A merge writes only the rows of the batch, so its cost does not grow with the table. Readers
     fold those changes into the last snapshot, and every ``compact_every`` batches the folded
-    table becomes the next snapshot.
+    table becomes the next snapshot. Snapshot files are sorted by the first key, so a filter on it
+    skips most of each file.
 
     By default a key's newest row replaces the older ones. Pass ``combine`` to reduce a key's rows
     in another way; it must give the same result for any order and grouping of its input, and
@@ -83,7 +84,8 @@ class MergeTable:
         snapshot, changes = self._parts(before)
         if not changes:
             return
-        self._snapshots.append(self._stamp(self.read(before), changes[-1]), changes[-1])
+        folded = self.read(before).sortWithinPartitions(self.keys[0])
+        self._snapshots.append(self._stamp(folded, changes[-1]), changes[-1])
         if snapshot:
             # The generation just replaced stays, since a reader may still be using it.
             self._snapshots.discard_own_batches(before=snapshot[0])

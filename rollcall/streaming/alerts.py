@@ -80,7 +80,7 @@ class FloodAlerts(StreamJob):
     so even a relentless account is spread over many tasks. Loads never fall, so alerts only grow.
     """
 
-    _INSTANT = ("member_id", "cell", "answered_ms")
+    _INSTANT = ("day", "member_id", "cell", "answered_ms")
 
     def __init__(
         self,
@@ -95,7 +95,7 @@ class FloodAlerts(StreamJob):
         self._instants = MergeTable(
             spark,
             f"{self.folder}/instants",
-            "member_id string, cell bigint, answered_ms bigint, messages bigint",
+            "day bigint, member_id string, cell bigint, answered_ms bigint, messages bigint",
             self._INSTANT,
             combine=self._add_up,
         )
@@ -109,15 +109,12 @@ class FloodAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = distinct_deliveries(timed_answers(stream, ["member_id"]).dropna())
-        cell = floor_div(F.col("answered_ms"), self.window_ms)
-        return answers.withColumns({"cell": cell, "messages": F.lit(1)})
+        day, cell = (floor_div(F.col("answered_ms"), length) for length in (DAY_MS, self.window_ms))
+        return answers.withColumns({"day": day, "cell": cell, "messages": F.lit(1)})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._instants.merge(self._add_up(batch), batch_id)
-        nearby_cells = self._instants.changes(batch_id).select(
-            "member_id", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell")
-        )
-        loads = self._loads(self._instants.read(before=batch_id + 1, matching=nearby_cells))
+        loads = self._loads(self._surroundings(batch_id))
         at = F.timestamp_millis("answered_ms")
         alerts = loads.where(F.col("load") >= self.min_load).withColumns(
             {"first_alert_at": at, "last_alert_at": at, "peak_load": F.col("load")}
@@ -127,6 +124,18 @@ class FloodAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def _surroundings(self, batch_id: int) -> DataFrame:
+        """The stored instants near those of a batch. Days that it does not touch are not read."""
+        touched = self._instants.changes(batch_id)
+        first, last = (
+            floor_div(F.col("answered_ms") + side * self.window_ms, DAY_MS) for side in (-1, 1)
+        )
+        # Thirteen digits of milliseconds span fewer than 120,000 days.
+        days = touched.select(F.explode(F.sequence(first, last))).distinct().collect()
+        listed = ", ".join(str(day) for (day,) in days) or "NULL"
+        cells = touched.selectExpr("member_id", "explode(sequence(cell - 1, cell + 1)) AS cell")
+        return self._instants.read(before=batch_id + 1, matching=cells).where(f"day IN ({listed})")
+
     def _loads(self, instants: DataFrame) -> DataFrame:
         """Add ``load``, as the difference of two running sums: a sliding sum is quadratic."""
         counted_in = instants.withColumn("target", F.explode(F.array("cell", F.col("cell") + 1)))

@@ -25,6 +25,12 @@ PAYLOADS = {
     b'{"group":{"group_topics":[null,{"urlkey":7}]}}': {
         "group_topics": [None, {"urlkey": "7", "topic_name": None}]
     },
+    b'{"group":{"group_topics":["a",{"urlkey":"b"},[1]],"group_id":7},"response":"no"}': {
+        "group_topics": [None, {"urlkey": "b", "topic_name": None}, None],
+        "group_id": "7",
+        "response": "no",
+    },
+    b'{"group":{"group_topics":{"urlkey":"b"},"group_id":7}}': {"group_id": "7"},
     b'{"Response":"yes"}': {},
     b'[{"response":"yes"}]': {},
     b'{"response":"yes","group":{': {},
