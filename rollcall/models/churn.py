@@ -28,20 +28,22 @@ _FEATURES = (
 def member_churn_prediction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict who answers nothing in the archive's last four weeks, from what came before them.
+    """Predict who answers nothing in the archive's last four weeks, from what came before them."""
+    archive = read_table(spark, data_dir, "rsvp_archive")
+    evaluation = Evaluation("member_churn", churn_risks(archive, holdout_start(archive)), out_dir)
+    return evaluation.report_ranking("churned", "churn_probability")
+
+
+def churn_risks(archive: DataFrame, cutoff: int) -> DataFrame:
+    """Judge the members known before ``cutoff``, in microseconds since the epoch.
 
     The model learns from the same question asked four weeks earlier, whose outcome was known.
     """
-    archive = read_table(spark, data_dir, "rsvp_archive")
-    cutoff = holdout_start(archive)
     past = archive.where(archived_before(cutoff))
     rehearsal = _members_at(past, cutoff - HOLDOUT_DAYS * DAY_MICROS)
     weights = logistic.fit_weights(rehearsal, _FEATURES, F.col("churned"))
-
     chance = logistic.probability(weights).alias("churn_probability")
-    predictions = _members_at(archive, cutoff).select("member_id", "last_seen", "churned", chance)
-    evaluation = Evaluation("member_churn", predictions, out_dir)
-    return evaluation.report_ranking("churned", "churn_probability")
+    return _members_at(archive, cutoff).select("member_id", "last_seen", "churned", chance)
 
 
 def _members_at(documents: DataFrame, moment: int) -> DataFrame:

@@ -6,7 +6,7 @@ Condie and Ganesan, "LSH Forest", 2005). Every set that this leaves short of nei
 an exact search, so a set never has fewer neighbours than it should.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.evaluation import evaluated_once

@@ -13,10 +13,11 @@ import pytest
 
 from rollcall.models.anomalies import member_anomaly_scores
 from rollcall.models.churn import member_churn_prediction
-from rollcall.models.forecasts import event_turnout_forecast, hourly_volume_forecast
 from rollcall.models.recommendations import group_recommendations
 from rollcall.models.response import response_prediction
 from rollcall.models.topics import group_segments, topic_suggestions
+from rollcall.models.turnout import event_turnout_forecast
+from rollcall.models.volume import hourly_volume_forecast
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.sql_text import statement
 from rollcall.streaming.scoring import ResponseScorer, response_scoring_stream
