@@ -27,20 +27,19 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def configure(spark) -> Iterator:
-    """Change session settings for one test."""
+    """Change session settings for one test. ``None`` removes a setting."""
     earlier = {}
 
-    def apply(settings: dict[str, str]) -> None:
+    def apply(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
             earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    apply(earlier)
 
 
 @pytest.fixture

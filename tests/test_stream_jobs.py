@@ -82,6 +82,17 @@ def test_state_on_disk_gives_the_same_result(spark, awkward_data, tmp_path, conf
     assert_same_rows(result, run_sql(statement("hourly_counts_stream"), awkward_data))
 
 
+def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(
+    spark, awkward_data, configure
+):
+    configure({"spark.sql.shuffle.partitions": None})
+    query = HourlyCounts(spark).start(stream_table(spark, awkward_data, "rsvp_messages"))
+    query.awaitTermination()
+    used = {state.numShufflePartitions for state in query.lastProgress.stateOperators}
+    assert used == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_horizon_survives_a_crash_and_slots_split_between_batches(spark, awkward_data, tmp_path):
     stored = pq.read_table(Path(awkward_data) / "rsvp_messages.parquet")
     for portion in stored.sort_by("timestamp").to_batches(max_chunksize=230):
