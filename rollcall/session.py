@@ -1,6 +1,8 @@
 """Session settings that suit the jobs. The library also runs on a session built elsewhere."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,16 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# On a local disk, the default manager starts several shell processes for each file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def build_session(
     name: str = "rollcall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +40,30 @@ def build_session(
     """Return a session with ``DEFAULTS`` and then ``settings`` applied."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, while a starting query takes its copy of them.
+
+    A query gets one shuffle partition per core, because its state is never repartitioned. A cluster
+    may still be waiting for executors, so there Spark's own default is the least that it gets.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        settings = {_PARTITIONS: cores, **_LOCAL_CHECKPOINTS}
+    else:
+        settings = {_PARTITIONS: max(cores, int(spark.conf.get(_PARTITIONS)))}
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_names:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)

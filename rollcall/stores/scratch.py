@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,10 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this session's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+from rollcall.session import is_local
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,17 +1,17 @@
 """Starting, pacing and supervising streaming queries."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollcall.session import stream_defaults
 from rollcall.stores.batch_table import BatchSink, BatchStore
 from rollcall.stores.folders import Folder
-from rollcall.stores.scratch import is_local, work_folder
+from rollcall.stores.scratch import work_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.2
 
 
@@ -29,28 +29,10 @@ def start_batches(
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    with _partitions_fitted_to_cluster(stream.sparkSession):
+    with stream_defaults(stream.sparkSession):
         return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _partitions_fitted_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Give a starting query one shuffle partition per core, unless the session names a number.
-
-    State is never repartitioned, and Spark's default of 200 suits neither small nor large clusters.
-    """
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    # A cluster may still be waiting for executors, so there the default is kept as a floor.
-    floor = 1 if is_local(spark) else int(spark.conf.get(_PARTITIONS))
-    spark.conf.set(_PARTITIONS, max(floor, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
-
-
 def require_own_stores(spark: SparkSession, checkpoint: str, sinks: Iterable[BatchSink]) -> None:
     """Refuse to start a new query on stores that another one filled.
 

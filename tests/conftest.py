@@ -47,6 +47,12 @@ def as_if_large(configure) -> None:
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def few_state_partitions(configure) -> None:
+    """Every partition of a stream's state writes files of its own in each batch."""
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

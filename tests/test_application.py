@@ -30,6 +30,8 @@ from rollcall.streaming.recovery import ContinuedLog, StopAfter
 from rollcall.streaming.runner import supervise
 from tests.support import add_file, add_records, at, records, tuples
 
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
+
 CHESS = {"group_name": "Chess Club of the Upper West Side", "group_state": "NY", "group_lat": 40.75}
 HIKERS = {"group_name": "Hikers", "group_lat": 51.52}
 A, B = CHESS["group_name"], HIKERS["group_name"]

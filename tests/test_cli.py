@@ -11,6 +11,8 @@ from rollcall.streaming.dashboard import Dashboard
 from rollcall.streaming.end_to_end import Deployment
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
+
 
 def land(folder, name, *responses):
     """Write a feed file. Its last line is a server error page, made up for the test."""

@@ -32,6 +32,8 @@ from rollcall.streaming.tallies import (
 )
 from tests.support import add_file, add_records, assert_same_rows, at, records, run_sql, tuples
 
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
+
 
 def run_with_a_crash(new_job, stream):
     """Fail after batch 1 is written but not marked as done, then finish with a new job object."""
