@@ -15,7 +15,6 @@ _SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _SOUND_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.0-9eE])"
 
 _WHITE_SPACE = r"[ \t\r\n]"
-_FOREIGN_INFINITY = r"INF|\+Infinity"
 _STRING_MARK = "s"
 
 
@@ -44,7 +43,7 @@ def is_json_value(text: Column) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     complete = F.slice(F.from_json(sealed, "array<string>", STRICT_OPTIONS), 2, 2) == F.array(seal)
     outside_strings = F.regexp_replace(text, _ANY_STRING, "")
-    foreign = text.rlike(_FOREIGN_INFINITY) & outside_strings.rlike(_FOREIGN_INFINITY)
+    foreign = _has_foreign_infinity(text) & _has_foreign_infinity(outside_strings)
     return F.coalesce(complete & ~foreign, F.lit(False))
 
 
@@ -72,23 +71,31 @@ def json_shape(text: Column) -> Column:
     return F.regexp_replace(no_strings, all_but_numbers + _SOUND_NUMBER, "${kept}0")
 
 
-def marked_fields(text: Column, *names: str) -> Column:
-    """Read top-level fields of an object so that their JSON types can still be told apart.
+def field_texts(text: Column, *names: str) -> Column:
+    """Top-level fields of an object as a struct of texts, in which ``7`` and ``"7"`` look alike."""
+    return F.from_json(text, ", ".join(f"`{name}` string" for name in names), STRICT_OPTIONS)
 
-    Spark reads ``7`` and ``"7"`` as the same text, so every string is marked before parsing.
-    Pass the fields of the returned struct to ``string_value`` or ``is_object``.
-    """
-    marked = F.regexp_replace(text, _ANY_STRING, f'"{_STRING_MARK}$1"')
-    marked_names = ", ".join(f"`{_STRING_MARK}{name}` string" for name in names)
-    plain_names = ", ".join(f"`{name}`: string" for name in names)
-    return F.from_json(marked, marked_names, STRICT_OPTIONS).cast(f"struct<{plain_names}>")
+
+def is_string_field(text: Column, fields: Column, name: str) -> Column:
+    """Whether one of a text's ``field_texts`` is a JSON string. Never null."""
+    ambiguous = fields[name].rlike(r'\A(?:[-0-9"{\[]|true\z|false\z)')
+    return F.when(ambiguous, _is_quoted(text, name)).otherwise(fields[name].isNotNull())
 
 
-def string_value(field: Column) -> Column:
-    """The content of a marked field if it is a JSON string, else null."""
-    return F.when(field.startswith(_STRING_MARK), F.substr(field, F.lit(2)))
+def is_object_field(text: Column, fields: Column, name: str) -> Column:
+    """Whether one of a text's ``field_texts`` is a JSON object. Never null."""
+    like_object = F.coalesce(fields[name].startswith("{"), F.lit(False))
+    ambiguous = like_object & (text.contains('"{') | text.contains(r'"\u007'))
+    return F.when(ambiguous, ~_is_quoted(text, name)).otherwise(like_object)
+
+
+def _is_quoted(text: Column, name: str) -> Column:
+    """Settle a doubtful case the slow way: mark every string, parse again and look for the mark."""
+    marked = F.regexp_replace(text, _ANY_STRING, f'"{_STRING_MARK}$1"')
+    marked_name = _STRING_MARK + name
+    return field_texts(marked, marked_name)[marked_name].startswith(_STRING_MARK).eqNullSafe(True)
 
 
-def is_object(field: Column) -> Column:
-    """Whether a marked field is present and a JSON object. Never null."""
-    return F.coalesce(field.startswith("{"), F.lit(False))
+def _has_foreign_infinity(text: Column) -> Column:
+    """Whether the text spells infinity in a way that Spark accepts but the feed does not."""
+    return text.contains("INF") | text.contains("+Infinity")

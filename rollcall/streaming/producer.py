@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.json_text import json_type, marked_fields, string_value
+from rollcall.functions.json_text import field_texts, is_string_field, json_type
 from rollcall.operators.messages import validate_lines
 from rollcall.schema import FEED_LINE
 from rollcall.sources.tables import stream_table
@@ -53,11 +53,12 @@ def feed_to_topic(
     lines = stream_table(spark, data_dir, "feed_lines", max_files)
     supervise([start_producer(lines, topic, quarantine, f"{folder}/checkpoint", every=None)])
 
-    payload = F.col("value").cast("string")
-    published = topic.read().select(
-        origin_id().alias("line_id"),
-        payload.alias("payload"),
-        json_type(payload).alias("json_type"),
-        marked_fields(payload, "response").alias("fields"),
+    payload, fields = F.col("payload"), F.col("fields")
+    response = F.when(is_string_field(payload, fields, "response"), fields["response"])
+    return (
+        topic.read()
+        .select(origin_id().alias("line_id"), F.col("value").cast("string").alias("payload"))
+        .withColumns({"json_type": json_type(payload), "fields": field_texts(payload, "response")})
+        .withColumn("response", response)
+        .drop("fields")
     )
-    return published.withColumn("response", string_value(F.col("fields.response"))).drop("fields")

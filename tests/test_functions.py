@@ -52,22 +52,30 @@ def test_validation_agrees_with_the_standard_parser(spark):
     assert dict(zip(texts, found)) == {text: python_type(text) for text in texts}
 
 
-def test_marked_fields_keep_json_types_apart(spark):
+def test_fields_keep_their_json_types_apart(spark):
     cases = {
         '{"f": "7"}': ("7", False),
         '{"f": 7}': (None, False),
+        '{"f": "true"}': ("true", False),
+        '{"f": true}': (None, False),
+        '{"f": "null"}': ("null", False),
         '{"f": ""}': ("", False),
         '{"f": "{}"}': ("{}", False),
+        r'{"f": "\u007b}"}': ("{}", False),
         '{"f": {"f": "x"}}': (None, True),
+        '{"f": {"f": "{"}}': (None, True),
+        '{"f": []}': (None, False),
         '{"f": NaN}': (None, False),
         '{"f": 1, "f": "last"}': ("last", False),
-        r'{"g": "\"", "\u0066": "a\"$1\\"}': ('a"$1\\', False),
+        r'{"g": "\"", "\u0066": "1\"$1\\"}': ('1"$1\\', False),
         '{"F": "x"}': (None, False),
         '[{"f": "x"}]': (None, False),
     }
-    field = json_text.marked_fields(F.col("text"), "f")["f"]
-    readings = (json_text.string_value(field), json_text.is_object(field))
-    assert evaluate(spark, cases, *readings) == list(cases.values())
+    text = F.col("text")
+    fields = json_text.field_texts(text, "f")
+    string = F.when(json_text.is_string_field(text, fields, "f"), fields["f"])
+    is_object = json_text.is_object_field(text, fields, "f")
+    assert evaluate(spark, cases, string, is_object) == list(cases.values())
 
 
 def test_a_shape_is_valid_exactly_if_its_text_is(spark):
