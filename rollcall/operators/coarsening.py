@@ -4,7 +4,7 @@ A step is a table of moves: each ``node`` goes to a ``target``, and the nodes wi
 become one node of that name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from rollcall.operators.joins import spread_join
 
 
-def coarsen(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move both ends of each edge, and put the lower one in ``a`` and the higher in ``b``."""
-    moved = _follow(_follow(edges, "a", moves), "b", moves, base=edges)
-    return moved.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+def coarsen(
+    edges: DataFrame, moves: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Move both ends of each edge, and put the lower one in ``a`` and the higher in ``b``.
+
+    ``merge`` reduces edges with the same ends to one. It also runs between the two moves: the first
+    can make all edges of a hub equal, and equal rows cannot be salted apart for the second.
+    """
+    half_moved = merge(_follow(edges, "a", moves))
+    moved = _follow(half_moved, "b", moves, base=edges)
+    return merge(moved.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")}))
 
 
 def chain_moves(steps: Sequence[DataFrame]) -> DataFrame:

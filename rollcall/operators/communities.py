@@ -12,31 +12,50 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.coarsening import chain_moves, coarsen
 from rollcall.operators.joins import spread_join
-from rollcall.stores.scratch import materialize
+from rollcall.stores.scratch import materialize, release
 
 _ONE_STAYS_IN = 8
+_ROUNDING = 1e-12
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of undirected ``edges`` (``a``, ``b``, ``weight``) a ``community``.
 
-    Levels are added until one raises the modularity by less than ``min_gain``.
+    Levels are added until no two communities would gain by merging. A level whose moves get in
+    each other's way is discarded, and only pairs that choose each other merge in its place.
     """
     edges = materialize(edges)
     nodes = materialize(_node_weights(edges))
     total, modularity = _total_and_modularity(nodes)
-    steps = [nodes.selectExpr("node", "node AS target")]
+    steps = [materialize(nodes.selectExpr("node", "node AS target"))]
     for level in itertools.count():
-        moves = materialize(_best_moves(edges, nodes, total, level))
-        merged = coarsen(edges, moves).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        edges = materialize(merged)
-        nodes = materialize(_node_weights(edges))
-        gain = _total_and_modularity(nodes)[1] - modularity
-        modularity += gain
-        if gain > 0:
-            steps.append(moves)
-        if gain <= 0 or gain < min_gain:
-            return materialize(chain_moves(steps).withColumnRenamed("target", "community"))
+        best = materialize(_best_neighbours(edges, nodes, total))
+        if best.isEmpty():
+            break
+        moves = materialize(_eager_moves(best, nodes, level))
+        merged, weights = _merged_graph(edges, moves)
+        reached = _total_and_modularity(weights)[1]
+        if reached <= modularity + _ROUNDING:
+            release(moves, merged, weights)
+            moves = materialize(_mutual_moves(best, nodes))
+            merged, weights = _merged_graph(edges, moves)
+            reached = _total_and_modularity(weights)[1]
+        release(edges, nodes, best)
+        edges, nodes, modularity = merged, weights, reached
+        steps.append(moves)
+    labels = materialize(chain_moves(steps).withColumnRenamed("target", "community"))
+    release(edges, nodes, best, *steps)
+    return labels
+
+
+def _merged_graph(edges: DataFrame, moves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges and the node weights after the moves."""
+    merged = materialize(coarsen(edges, moves, _add_weights))
+    return merged, materialize(_node_weights(merged))
+
+
+def _add_weights(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -59,11 +78,10 @@ def _total_and_modularity(nodes: DataFrame) -> tuple[float, float]:
     return (total, inside / total - squares / total**2) if total else (0.0, 0.0)
 
 
-def _best_moves(edges: DataFrame, nodes: DataFrame, total: float, level: int) -> DataFrame:
-    """Send each node to the neighbour with which it gains the most.
+def _best_neighbours(edges: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """For each node that can gain by merging, the ``other`` node with which it gains the most.
 
-    Only the lighter of two nodes moves, so that they do not swap places. A few nodes that others
-    want to join stay where they are, so that a chain of moves does not merely shift its nodes.
+    Both ends of an edge break ties alike, so the ends of the best edge always choose each other.
     """
     arcs = _both_ways(edges).where("node != other")
     weighed = spread_join(arcs, nodes.select("node", "degree"), ["node"])
@@ -71,12 +89,31 @@ def _best_moves(edges: DataFrame, nodes: DataFrame, total: float, level: int) ->
         weighed, nodes.selectExpr("node AS other", "degree AS other_degree"), ["other"], base=arcs
     )
     gain = F.col("weight") * total - F.col("degree") * F.col("other_degree")
-    best = (
+    draw = F.xxhash64(F.least("node", "other"), F.greatest("node", "other"))
+    return (
         weighed.where(gain > 0)
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, F.xxhash64("other"), "other_degree", "other")).alias("best"))
+        .agg(F.max(F.struct(gain, draw, "other_degree", "other")).alias("best"))
         .select("node", "degree", "best.other", "best.other_degree")
     )
+
+
+def _mutual_moves(best: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Merge only the pairs that choose each other. They share no node, so their gains add up."""
+    pairs = best.groupBy(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("target")
+    )
+    moves = pairs.count().where("count = 2").drop("count")
+    staying = nodes.selectExpr("node", "node AS target")
+    return moves.union(staying).groupBy("node").agg(F.min("target").alias("target"))
+
+
+def _eager_moves(best: DataFrame, nodes: DataFrame, level: int) -> DataFrame:
+    """Send each node to its best neighbour.
+
+    Only the lighter of two nodes moves, so that they do not swap places. A few nodes that others
+    want to join stay where they are, so that a chain of moves does not merely shift its nodes.
+    """
     wishes = best.where(
         "degree < other_degree OR (degree = other_degree AND xxhash64(node) < xxhash64(other))"
     )

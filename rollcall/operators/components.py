@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.coarsening import chain_moves, coarsen
 from rollcall.operators.joins import spread_join
-from rollcall.stores.scratch import materialize
+from rollcall.stores.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     choices = []
     for step in itertools.count():
         choices.append(materialize(_choose_neighbours(edges, step)))
-        edges = materialize(coarsen(edges, choices[-1]).where("a != b").distinct())
+        shrunk = materialize(coarsen(edges, choices[-1], DataFrame.distinct).where("a != b"))
+        if step:
+            release(edges)
+        edges = shrunk
         if edges.isEmpty():
             return chain_moves(choices).withColumnRenamed("target", "component")
 

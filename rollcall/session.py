@@ -1,8 +1,10 @@
 """Session settings that suit the jobs. The library also runs on a session built elsewhere."""
 
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,27 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let local Python workers import this package. A cluster gets it through ``--py-files``."""
+    if is_local(spark):
+        environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+        paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), home]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterator[None]:
+    """Apply, for the time being, those of the ``settings`` that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_names:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, while a starting query takes its copy of them.
@@ -59,11 +82,5 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
         settings = {_PARTITIONS: cores, **_LOCAL_CHECKPOINTS}
     else:
         settings = {_PARTITIONS: max(cores, int(spark.conf.get(_PARTITIONS)))}
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in open_names:
-            spark.conf.set(name, settings[name])
+    with unless_set(spark, settings):
         yield
-    finally:
-        for name in open_names:
-            spark.conf.unset(name)

@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import is_local
+from rollcall.stores.folders import Folder
+
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,19 +31,33 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/rollcall-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, **options: int | str
+) -> DataFrame:
     """Write a new Parquet table and return its content. Fails if the path already exists."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: int | str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     A written table, unlike a checkpoint, tells the optimizer its true size and can be read column
     by column. Iterative jobs rely on both.
     """
-    return write_table(rows, work_folder(rows.sparkSession, "table"))
+    path = work_folder(rows.sparkSession, "table")
+    table = write_table(rows, path, **options)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _MATERIALIZED.pop(table, None):
+            folder = Folder(table.sparkSession, path)
+            folder.file_system.delete(folder.locate(""), True)
 
 
 def consume(rows: DataFrame) -> None:
