@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after undoing their disguises.
 
-The restored text is scored by a noisy-OR model: each term that a document holds makes it toxic
-with a probability of its own, independently of the others. One abusive word is then enough, however
-long the document, and harmless words add nothing. Terms are words and their first few letters.
+The restored text is scored by a noisy-OR model: each use of a term makes a document toxic with that
+term's own probability, independently of the others. One abusive word is then enough, however long
+the document, and harmless words add nothing. Terms are words and their first few letters.
 """
 
 from collections.abc import Iterator
@@ -14,19 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import changes, in_chunks, offsets_of, runs, scramble
+from rollcall.llm.arrays import changes, eight_bytes, in_chunks, offsets_of, runs, scramble
 from rollcall.llm.buckets import BUCKET_RECORDS, CELLS, Batches, Layout, Records, cell_of
 from rollcall.llm.deobfuscation import Characters, Deobfuscator
 from rollcall.llm.frames import bucket_count, stage, valid_text, with_computed
 from rollcall.llm.words import hash_spans
 from rollcall.stores.scratch import release
 
-_STEM_LENGTHS = (4, 5)
-_TERM_COUNTS = Layout(key=np.uint64, toxic=np.uint32, seen=np.uint32)
+_STEM_LENGTHS = range(3, 9)
+_TERM_COUNTS = Layout(key=np.uint64, toxic=np.uint32, seen=np.uint32, uses=np.uint32)
 _BYTES_PER_TERM = 8
 
-# Every term counts as also seen in this many clean documents, which disarms chance findings.
-_CLEAN_PRIOR = 2
+# Every term counts as also used in this many clean documents, which disarms chance findings.
+_CLEAN_PRIOR = 5
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 2_000
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 5_000
     ) -> "ToxicityModel":
         """Learn from ``labels``, whose ``toxic`` is 0 or 1 for some values of ``doc_id``.
 
@@ -62,7 +62,7 @@ class ToxicityModel:
         terms = counts["key"]
         held = _held_terms(examples.where("toxic"), terms)
         release(examples)
-        return cls(deobfuscator, terms, *_fit_noisy_or(held, counts["seen"], seen))
+        return cls(deobfuscator, terms, *_fit_noisy_or(held, counts["uses"], seen))
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add each text's probability of being toxic, replacing any column of that name.
@@ -92,77 +92,78 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # One byte per character is enough to tell the words of a language apart.
     folded = (characters.points + 37 * (characters.points >> 8)).astype(np.uint8)
     found = [(hash_spans(folded, starts, ends), owners)]
+    heads, lengths = eight_bytes(folded)[starts], ends - starts
     for length in _STEM_LENGTHS:
-        stems = np.flatnonzero(ends - starts >= length)
-        hashes = hash_spans(folded, starts[stems], starts[stems] + length)
-        found.append((scramble(hashes), owners[stems]))
+        stems = np.flatnonzero(lengths >= length)
+        found.append((scramble(heads[stems] << 64 - 8 * length), owners[stems]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
 def _matches(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and the number of one of the ``terms`` in it."""
+    """For each use of one of the ``terms``, the row of its text and the number of the term."""
     hashes, owners = _terms(texts)
     possible = np.zeros(CELLS, bool)
     possible[cell_of(terms)] = True
     rows = np.flatnonzero(possible[cell_of(hashes)])
     numbers = np.searchsorted(terms, hashes[rows]).clip(max=len(terms) - 1)
-    pairs = np.sort((owners[rows] << 32 | numbers)[terms[numbers] == hashes[rows]])
-    return np.divmod(pairs[changes(pairs)], 2**32)
+    return np.divmod(np.sort((owners[rows] << 32 | numbers)[terms[numbers] == hashes[rows]]), 2**32)
 
 
 def _telling_terms(examples: DataFrame, size: int | None, rate: float, max_terms: int) -> Records:
     """The terms whose documents are most surely more often toxic than ``rate``."""
 
     def count(batches: Batches) -> Iterator[Records]:
-        for chunk in in_chunks(batches, max_bytes=2 << 20):
+        for chunk in in_chunks(batches, max_bytes=1 << 20):
             hashes, owners = _terms(chunk["text"])
             row_bits = len(chunk).bit_length()
             order = np.argsort(hashes >> row_bits << row_bits | owners.astype(np.uint64))
-            once = order[changes(hashes[order], owners[order])]
-            starts, seen = runs(hashes[once])
-            toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners[once]]
-            toxic = np.add.reduceat(toxic, starts, dtype=np.int64)
-            yield {"key": hashes[once[starts]], "toxic": toxic, "seen": seen}
+            hashes, owners = hashes[order], owners[order]
+            (starts, uses), first_use = runs(hashes), changes(hashes, owners)
+            in_toxic = first_use & chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
+            toxic, seen = (np.add.reduceat(use, starts, dtype=int) for use in (in_toxic, first_use))
+            yield {"key": hashes[starts], "toxic": toxic, "seen": seen, "uses": uses}
 
     def total(bucket: pa.Table) -> pa.Table:
         records = _TERM_COUNTS.unpack(bucket)
-        keys, terms = np.unique(records["key"], return_inverse=True)
-        toxic, seen = (np.bincount(terms, records[name]) for name in ("toxic", "seen"))
+        keys, terms = np.unique(records.pop("key"), return_inverse=True)
+        toxic, seen, uses = (np.bincount(terms, counts) for counts in records.values())
         share = toxic / (seen + _CLEAN_PRIOR)
         merit = toxic * (share - rate) * share**2
-        table = pa.table({"key": keys.view(np.int64), "seen": seen, "merit": merit})
+        table = pa.table({"key": keys.view(np.int64), "uses": uses, "merit": merit})
         return table.filter((toxic > 1) & (share > rate))
 
     buckets = bucket_count(examples, size, BUCKET_RECORDS * _BYTES_PER_TERM)
     totals = _TERM_COUNTS.deal(examples, count, buckets).groupBy("bucket")
-    ranked = totals.applyInArrow(total, "key long, seen double, merit double")
+    ranked = totals.applyInArrow(total, "key long, uses double, merit double")
     best = ranked.orderBy(F.desc("merit"), "key").limit(max_terms).toArrow()
     keys = best["key"].to_numpy().view(np.uint64)
-    return {"key": np.sort(keys), "seen": best["seen"].to_numpy()[np.argsort(keys)]}
+    return {"key": np.sort(keys), "uses": best["uses"].to_numpy()[np.argsort(keys)]}
 
 
 def _held_terms(toxic: DataFrame, terms: np.ndarray) -> pa.Table:
-    """Each distinct set of ``terms`` that toxic examples hold, with its ``count``."""
+    """Each distinct bag of ``terms`` that toxic examples use, with its ``count``."""
 
     def hold(chunk: pa.RecordBatch) -> list[pa.Array]:
         owners, numbers = _matches(chunk["text"], terms)
-        offsets = offsets_of(np.bincount(owners, minlength=len(chunk)))
-        return [pa.ListArray.from_arrays(offsets, numbers)]
+        starts, repeats = runs(owners, numbers)
+        offsets = offsets_of(np.bincount(owners[starts], minlength=len(chunk)))
+        return [pa.ListArray.from_arrays(offsets, values) for values in (numbers[starts], repeats)]
 
-    held = with_computed(toxic, {"text": F.col("text")}, hold, "terms array<int>")
-    return held.groupBy("terms").count().toArrow()
+    outputs = "terms array<int>, repeats array<int>"
+    held = with_computed(toxic, {"text": F.col("text")}, hold, outputs)
+    return held.groupBy("terms", "repeats").count().toArrow()
 
 
-def _fit_noisy_or(held: pa.Table, seen: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(held: pa.Table, uses: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
     """Expectation-maximisation: share out each toxic example among its terms and the leak."""
     owners = pc.list_parent_indices(held["terms"]).to_numpy()
-    terms, copies = pc.list_flatten(held["terms"]).to_numpy(), held["count"].to_numpy()
-    strengths, leak = np.full(len(seen), 0.1), 0.01
+    terms, repeats = (pc.list_flatten(held[name]).to_numpy() for name in ("terms", "repeats"))
+    strengths, leak = np.full(len(uses), 0.01), 0.01
     while True:
-        harmless = np.bincount(owners, np.log1p(-strengths)[terms], len(held))
-        blame = copies / -np.expm1(harmless + np.log1p(-leak))
-        updated = strengths * np.bincount(terms, blame[owners], len(seen)) / (seen + _CLEAN_PRIOR)
+        harmless = np.bincount(owners, repeats * np.log1p(-strengths)[terms], len(held))
+        blame = held["count"].to_numpy() / -np.expm1(harmless + np.log1p(-leak))
+        caused = strengths * np.bincount(terms, repeats * blame[owners], len(uses))
+        earlier, strengths = strengths, caused / (uses + _CLEAN_PRIOR)
         leak = float(leak * blame.sum() / (examples + _CLEAN_PRIOR))
-        if np.abs(updated - strengths).max(initial=0) < 1e-4:
-            return updated, leak
-        strengths = updated
+        if np.abs(strengths - earlier).max(initial=0) < 1e-4:
+            return strengths, leak
