@@ -19,6 +19,7 @@ SYMBOL = np.uint16
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 63 // _SYMBOL_BITS
+_PASSES_PER_WEEDING = 8
 
 
 class Merged(NamedTuple):
@@ -55,25 +56,26 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     Each pass takes the interleave that is right for ``h`` symbols and steps every row back by its
     symbol in the transform, which gives the one for ``h + 1``. No two suffixes are ever compared.
     The pass in which a border first appears between two rows tells their common prefix. A row
-    between two borders is settled, and is left out from the pass after next.
+    between two borders is settled, and settled rows are weeded out every few passes.
     """
-    symbols, step_back = np.concatenate(shards), _step_back(shards)
+    symbols, step_back = _narrowed(np.concatenate(shards)), _step_back(shards)
     ends, rows = _end_rows(shards), np.arange(len(symbols))
-    common = np.full(len(symbols), depth, np.int32)
+    common = np.full(len(symbols), depth, np.min_scalar_type(depth))
     sources = targets = np.arange(len(symbols))
     for done in range(depth):
-        if not len(sources):
-            break
-        heads = common[sources] < depth
-        settled = heads & np.append(heads[1:], True)
-        moving = rows[sources]
-        preceding = symbols[moving]
+        heads, moving = common.take(sources) < depth, rows.take(sources)
+        preceding = symbols.take(moving)
         order = np.argsort(preceding, stable=True)
-        rows[targets] = step_back[moving[order]]
-        borders = targets[changes(np.cumsum(heads, dtype=np.int32)[order], preceding[order])]
-        common[borders] = np.minimum(common[borders], done)
+        rows[targets] = step_back.take(moving.take(order))
+        blocks = np.cumsum(heads, dtype=np.int32).take(order)
+        borders = changes(blocks, preceding.take(order)) & (common.take(targets) == depth)
+        common[targets.compress(borders)] = done
         rows[: len(ends)], common[: len(ends)] = ends, 0
-        sources, targets = sources[~settled], targets[~settled[order]]
+        if done % _PASSES_PER_WEEDING == _PASSES_PER_WEEDING - 1:
+            unsettled = ~(heads & np.append(heads[1:], True))
+            sources, targets = sources.compress(unsettled), targets.compress(unsettled.take(order))
+            if not len(sources):
+                break
     return Merged(rows, common)
 
 
@@ -102,6 +104,12 @@ def _leading_symbols(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, ~going
 
 
+def _narrowed(symbols: np.ndarray) -> np.ndarray:
+    """The symbols by their rank, which nearly always fits one byte and so sorts in one sweep."""
+    ranks = np.cumsum(np.bincount(symbols) > 0) - 1
+    return ranks.astype(np.min_scalar_type(ranks[-1]))[symbols]
+
+
 def _step_back(shards: Sequence[np.ndarray]) -> np.ndarray:
     """For each row, the row of the suffix that starts one symbol earlier."""
     offsets = offsets_of([len(shard) for shard in shards])

@@ -98,7 +98,7 @@ def with_computed(
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = map(pa.RecordBatch.from_struct_array, batches)
         for chunk in in_chunks(tables, sized_by, chunk_bytes):
-            arrays = [pa.array(array, field.type) for array, field in zip(compute(chunk), fields)]
+            arrays = [_as_array(values, field.type) for values, field in zip(compute(chunk), fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Declared non-deterministic so that a filter on one output does not compute them all twice.
@@ -121,3 +121,7 @@ def lowest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     linked = spread_join(members, lowest, ["component"]).select("node", "component_id")
     labelled = nodes.join(linked, "node", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))
+
+
+def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

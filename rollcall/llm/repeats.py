@@ -54,13 +54,16 @@ _SEGMENT = Layout(
     periodic=np.bool_,
 )
 
-_SHARDS_PER_BUCKET = 4
+# A merge passes over its bucket once per byte of the window, so buckets are sized for the cache.
+_BUCKET_BYTES = 1 << 16
+_SHARDS_PER_BUCKET = 2
 
-# Marks on windows are applied in the order of their steps. Even steps set and odd steps clear.
+# Of the marks on a window, that with the highest step counts. Even steps mean that it is a repeat.
 _SHARED, _FIRST_COPY, _LATER_SUFFIX, _STEPS_PER_LEVEL = 0, 1, 2, 4
+_SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document with a lower id, or at an earlier place in the same document.
@@ -70,53 +73,58 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1
     ``removed_spans`` as byte ranges, and ``kept_sha256`` of the remaining bytes. These replace
     columns of the same name. The cleaned text omits what is left of a character that a span cuts
     through. A null text counts as empty and stays null. See ``frames`` for repeated or null ids.
+
+    ``anchor_bytes`` bounds what one anchor can send to a task, and does not affect the result.
     """
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be between 1 and {MAX_WINDOW}")
-    marks = _marks(docs, min_bytes, bucket_bytes)
-    mark = F.struct("step", "start", "windows")
-    notes, name = marks.groupBy(*DOCUMENT).agg(F.collect_set(mark).alias("note")), unused_name()
+    name = unused_name()
     cleaned = with_computed(
-        with_notes(docs, notes, name),
-        {"text": F.col("text").cast("binary"), "marks": F.col(name)},
-        partial(_cut_out, window=min_bytes),
-        "text binary, n_bytes long, n_removed long, "
-        "removed_spans array<struct<start: long, end: long>>, kept_sha256 string",
+        with_notes(docs, _repeated_spans(docs, min_bytes, anchor_bytes), name),
+        {"text": F.col("text").cast("binary"), "spans": F.coalesce(name, F.array())},
+        _cut_out,
+        f"text binary, n_bytes long, n_removed long, kept_sha256 string, removed_spans {_SPANS}",
     )
     return cleaned.withColumn("text", F.col("text").cast("string")).drop(name)
 
 
-def _marks(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """Runs of windows to set or clear, such that in the end exactly the repeats are set."""
+def _repeated_spans(docs: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The byte ranges to remove from each document that may have any, as its ``note``."""
     pieces = docs.select(*document_key(), F.lit(0).alias("start"), text_bytes())
     size = pieces.agg(F.sum(F.length("text"))).first()[0]
-    windows = (F.length("text") - window + 1).alias("windows")
     marks, tables = [], []
     for level, gram in enumerate([(window + 1) // 2, window]):
         shared = stage(_shared_segments(pieces, size, window, gram))
         segments = _segment_bytes(pieces, shared, window)
         distinct = stage(first_per_key(segments, ["anchor", "periodic", "text"], _PLACE))
         loads = stage(_contested_anchors(distinct))
-        crowded = (F.col("load") > bucket_bytes // 2) & F.lit(gram < window)
+        crowded = (F.col("load") > anchor_bytes) & F.lit(gram < window)
         sizes = dict(loads.groupBy(crowded).sum("load").collect())
         contested = spread_join(distinct, loads, ["anchor"])
-        buckets = bucket_count(docs, sizes.get(False), bucket_bytes)
+        buckets = bucket_count(docs, sizes.get(False), _BUCKET_BYTES)
+        later = stage(_later_suffixes(contested.where(~crowded), buckets, window))
         found = {
             _SHARED: shared.withColumn("start", F.col("start") + F.col("offset")),
-            _FIRST_COPY: distinct.select(*_PLACE, windows),
-            _LATER_SUFFIX: _later_suffixes(contested.where(~crowded), buckets, window),
+            _FIRST_COPY: distinct.withColumn("windows", F.length("text") - window + 1),
+            _LATER_SUFFIX: later,
         }
-        for step, rows in found.items():
-            number = F.lit(level * _STEPS_PER_LEVEL + step).alias("step")
-            marks.append(rows.select(*_PLACE, "windows", number))
-        tables += [shared, distinct, loads]
+        marks += [_as_marks(rows, level * _STEPS_PER_LEVEL + step) for step, rows in found.items()]
+        tables += [shared, distinct, loads, later]
         pieces, size = contested.where(crowded).select(*_PLACE, "text"), sizes.get(True)
         if not size:
             break
-        tables.append(pieces := stage(pieces.repartition(*_PLACE)))
-    stored = stage(reduce(DataFrame.union, marks))
+        tables.append(pieces := stage(pieces))
+
+    marked = reduce(DataFrame.union, marks).groupBy(*DOCUMENT).agg(F.collect_set("mark").alias("note"))
+    unite = partial(_unite_marks, window=window)
+    notes = stage(with_computed(marked, {"marks": F.col("note")}, unite, f"note {_SPANS}", 1 << 16))
     release(*tables)
-    return stored
+    return notes
+
+
+def _as_marks(runs_of_windows: DataFrame, step: int) -> DataFrame:
+    mark = f"shiftleft(bigint(start), 32) | shiftleft(windows, 4) | {step} AS mark"
+    return runs_of_windows.selectExpr(*DOCUMENT, mark)
 
 
 def _shared_segments(pieces: DataFrame, size: int | None, window: int, gram: int) -> DataFrame:
@@ -225,28 +233,30 @@ def _merge_shards(bucket: pa.Table, window: int) -> pa.Table:
     )
 
 
-def _cut_out(chunk: pa.RecordBatch, window: int) -> list:
-    marks = chunk["marks"]
-    fields = np.column_stack([field.to_numpy() for field in marks.flatten().flatten()])
-    ends = np.cumsum(marks.value_lengths().fill_null(0).to_numpy())
+def _unite_marks(chunk: pa.RecordBatch, window: int) -> list[pa.Array]:
+    """Sweep over each document's marks, and unite the windows that repeat into byte ranges."""
+    marks = chunk["marks"].flatten().to_numpy()
+    starts = chunk["marks"].value_parent_indices().to_numpy() << 32 | marks >> 32
+    places = np.concatenate([starts, starts + ((marks & 0xFFFFFFFF) >> 4)])
+    # Each step outweighs all lower ones together, so the sign of a sum is that of its highest.
+    weights, order = (-2) ** (marks & 0xF), np.argsort(places)
+    places, levels = places[order], np.cumsum(np.concatenate([weights, -weights])[order])
+    repeats = np.flatnonzero((levels[:-1] > 0) & (np.diff(places) > 0))
+    starts, ends = places[repeats], places[repeats + 1] + window - 1
+
+    opens = starts > np.append(-1, ends)[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    ranges = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    return [pa.ListArray.from_arrays(np.searchsorted(starts >> 32, range(len(chunk) + 1)), ranges)]
+
+
+def _cut_out(chunk: pa.RecordBatch) -> list:
     results = []
-    for text, own_marks in zip(chunk["text"].to_pylist(), np.split(fields, ends)):
+    for text, removed in zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist()):
         whole = kept = text or b""
-        removed = _removed_spans(own_marks, len(whole), window) if len(own_marks) else []
         if removed:
-            borders = [0, *(border for span in removed for border in span), len(whole)]
+            borders = [0, *(border for span in removed for border in span.values()), len(whole)]
             kept = b"".join(whole[start:end] for start, end in zip(borders[::2], borders[1::2]))
             text = kept.decode(errors="ignore").encode()
-        digest = hashlib.sha256(kept).hexdigest()
-        results.append((text, len(whole), len(whole) - len(kept), removed, digest))
-    return list(zip(*results))
-
-
-def _removed_spans(marks: np.ndarray, size: int, window: int) -> list[tuple[int, int]]:
-    """Apply a document's marks, and unite the windows that stay set into byte ranges."""
-    repeats = np.zeros(size, bool)
-    for step, start, windows in sorted(marks.tolist()):
-        repeats[start : start + windows] = step % 2 == 0
-    starts = np.flatnonzero(repeats)
-    opens = np.diff(starts, prepend=-window - 1) > window
-    return list(zip(starts[opens].tolist(), (starts[np.roll(opens, -1)] + window).tolist()))
+        results.append((text, len(whole), len(whole) - len(kept), hashlib.sha256(kept).hexdigest()))
+    return [*zip(*results), chunk["spans"]]

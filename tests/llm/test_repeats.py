@@ -78,15 +78,15 @@ def summary(found):
     )
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(100, 4_000), (7, 50_000)])
-def test_removal_equals_brute_force(spark, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "anchor_bytes"), [(100, 2_000), (7, 2_000)])
+def test_removal_equals_brute_force(spark, window, anchor_bytes):
     draw = random.Random(1)
     passage, long = prose(draw, 45), prose(draw, 12_000)
     texts = [f"{prose(draw, 20)} {passage} {prose(draw, 20)}" for _ in range(60)]
     texts += [long, edited(draw, long, 40), long[:100], long[5:104], "é" * 4_000, "abc" * 60]
     texts += [f"{passage[:60]}é{passage}", f"{passage[:60]}è{passage}" * 2] * 3
     rows = [*enumerate(texts), *ODD_ROWS]
-    found = records(remove_repeats(documents(spark, rows), window, bucket_bytes))
+    found = records(remove_repeats(documents(spark, rows), window, anchor_bytes))
     assert len(found) == len(rows) and summary(found) == brute_force(rows, window)
     assert {row["start"] for row in found} == {"mine"}
 
