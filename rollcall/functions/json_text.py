@@ -4,6 +4,8 @@ The feed's idea of JSON is: exactly one value, where repeated names, ``NaN`` and
 allowed. No built-in function draws that line, since they all ignore text after the first value.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _SOUND_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _SOUND_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?![-+.0-9eE])"
 
 _WHITE_SPACE = r"[ \t\r\n]"
+
+# How the numbers begin that Spark would write with an exponent or in quotes.
+_UNUSUAL_NUMBER = r"-?(?:[0-9]{8,}+\.|0\.000|[0-9.]++[eE]|NaN|Infinity)"
 _STRING_MARK = "s"
 
 
@@ -34,7 +39,7 @@ def is_blank(text: Column) -> Column:
 
 
 def is_json_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value. Never null.
+    """Whether the text is valid UTF-8 and exactly one JSON value. Never null.
 
     The text is parsed as the first item of a list whose second item is the text's own hash. The
     parser finds the hash in that place only if the text was one complete value.
@@ -44,7 +49,7 @@ def is_json_value(text: Column) -> Column:
     complete = F.slice(F.from_json(sealed, "array<string>", STRICT_OPTIONS), 2, 2) == F.array(seal)
     outside_strings = F.regexp_replace(text, _ANY_STRING, "")
     foreign = _has_foreign_infinity(text) & _has_foreign_infinity(outside_strings)
-    return F.coalesce(complete & ~foreign, F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & complete & ~foreign, F.lit(False))
 
 
 def json_type(text: Column) -> Column:
@@ -71,6 +76,22 @@ def json_shape(text: Column) -> Column:
     return F.regexp_replace(no_strings, all_but_numbers + _SOUND_NUMBER, "${kept}0")
 
 
+def with_plain_numbers(text: str, names: Iterable[str]) -> Column:
+    """The named column's JSON, with the unusual numbers of the named fields turned into strings.
+
+    Read as text, ``0.0005`` and ``NaN`` would otherwise become ``5.0E-4`` and ``"NaN"`` in quotes.
+    Exponents beyond 20 stay. Text without such a number is only searched, not rewritten.
+    """
+    name = rf'"(?:{"|".join(names)})"{_WHITE_SPACE}*+:{_WHITE_SPACE}*+'
+    field = rf"({name})(?={_UNUSUAL_NUMBER})({_SOUND_NUMBER}|NaN|-?Infinity)"
+    plain = _plain_number(f"double(regexp_extract(token, r'{field}', 2))")
+    quoted = f"""concat(regexp_extract(token, r'{field}', 1), '"', {plain}, '"')"""
+    tokens = f"""regexp_extract_all({text}, r'(?s){field}|{_ANY_STRING}|[^"]++|"', 0)"""
+    mended = f"transform({tokens}, token -> if(token RLIKE r'^{field}', {quoted}, token))"
+    is_affected = f"{text} RLIKE r':{_WHITE_SPACE}*+{_UNUSUAL_NUMBER}'"
+    return F.expr(f"if({is_affected}, concat_ws('', {mended}), {text})")
+
+
 def field_texts(text: Column, *names: str) -> Column:
     """Top-level fields of an object as a struct of texts, in which ``7`` and ``"7"`` look alike."""
     return F.from_json(text, ", ".join(f"`{name}` string" for name in names), STRICT_OPTIONS)
@@ -89,6 +110,18 @@ def is_object_field(text: Column, fields: Column, name: str) -> Column:
     return F.when(ambiguous, ~_is_quoted(text, name)).otherwise(like_object)
 
 
+def _plain_number(number: str) -> str:
+    """SQL for the shortest decimal of a double, without an exponent if it fits 38 digits."""
+
+    def digits(low: str, high: str, scale: int) -> str:
+        pattern = f"MI{'9' * (37 - scale)}0.{'0' * scale}"
+        text = f"to_char(cast({number} AS decimal(38, {scale})), '{pattern}')"
+        return f"WHEN abs({number}) BETWEEN {low} AND {high} THEN {text}"
+
+    padded = f"CASE {digits('1e-20', '1e-3', 37)} {digits('1e7', '1e20', 17)} END"
+    return f"nvl(regexp_replace({padded}, ' |(?<=[0-9])0+$', ''), string({number}))"
+
+
 def _is_quoted(text: Column, name: str) -> Column:
     """Settle a doubtful case the slow way: mark every string, parse again and look for the mark."""
     marked = F.regexp_replace(text, _ANY_STRING, f'"{_STRING_MARK}$1"')

@@ -4,10 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from rollcall.functions.evaluation import evaluated_once
-from rollcall.functions.json_text import STRICT_OPTIONS, is_json_value, json_bytes, utf8_text
+from rollcall.functions.json_text import (
+    STRICT_OPTIONS,
+    field_texts,
+    is_json_value,
+    json_bytes,
+    json_shape,
+    utf8_text,
+    with_plain_numbers,
+)
 from rollcall.functions.values import epoch_millis
 from rollcall.operators.copies import first_copies
 from rollcall.schema import FLAT_COLUMNS, MESSAGE, TOPIC_LIST, leaf_path, message_schema
@@ -31,23 +39,42 @@ def decode_records(records: DataFrame, keep: Sequence[str] = ("timestamp",)) ->
 def parse_payloads(payloads: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Replace the JSON text in ``value`` with the struct ``message``.
 
-    Unknown fields are ignored, and missing or misshapen ones are null. A payload that is broken
-    or not an object gives a null message.
+    Unknown fields are ignored, and missing or misshapen ones are null. The last of a repeated name
+    counts. A payload that is broken or not an object gives a null message.
     """
     others = [name for name in payloads.columns if name != "value"]
-    attempt = F.from_json("value", StructType([*schema, _SUSPECT]), _PARSE_OPTIONS)
+    text = with_plain_numbers("value", _leaf_names(schema))
+    attempt = F.from_json(text, StructType([*schema, _SUSPECT]), _PARSE_OPTIONS)
     parsed = payloads.select(evaluated_once(attempt).alias("parsed"), *others)
     suspect = F.col("parsed")[_SUSPECT.name]
     fields = F.col("parsed").dropFields(_SUSPECT.name)
-    if "group" in schema.names and "group_topics" in schema["group"].dataType.names:
-        topics = F.coalesce("parsed.group.group_topics", _topics_one_by_one(suspect))
-        fields = fields.withField("group.group_topics", topics)
+    fields = F.when(suspect.isNull(), fields).otherwise(_mend_misshapen(suspect, schema))
     # Spark keeps the fields before a syntax error just as it keeps those beside a misshapen
     # field. A second look at the few suspect payloads, without any fields, tells the two apart.
     recheck = F.from_json(suspect, StructType([_SUSPECT]), _PARSE_OPTIONS)
     return parsed.select(F.when(recheck[_SUSPECT.name].isNull(), fields).alias("message"), *others)
 
 
+def _leaf_names(kind: DataType) -> list[str]:
+    if isinstance(kind, ArrayType):
+        return _leaf_names(kind.elementType)
+    fields = kind.fields if isinstance(kind, StructType) else []
+    return [name for field in fields for name in _leaf_names(field.dataType) or [field.name]]
+
+
+def _mend_misshapen(payload: Column, schema: StructType) -> Column:
+    """The fields of ``parsed``, without any that Spark took from before a misshapen repeat."""
+    structs = [field for field in schema if isinstance(field.dataType, StructType)]
+    fields = {name: F.col("parsed")[name] for name in schema.names}
+    for field in structs:
+        shape, value = field_texts(json_shape(payload), field.name)[field.name], fields[field.name]
+        if "group_topics" in field.dataType.names:
+            is_list = field_texts(shape, "group_topics")["group_topics"].startswith("[")
+            value = value.withField("group_topics", F.when(is_list, _topics_one_by_one(payload)))
+        fields[field.name] = F.when(shape.startswith("{"), value)
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _topics_one_by_one(payload: Column) -> Column:
     """Read a topic list so that a misshapen topic is null, where Spark would give up the list."""
     texts = F.from_json(payload, "`group` struct<group_topics: array<string>>", STRICT_OPTIONS)
