@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
 
+# As a number of passes, this leaves it to the tolerance alone to end a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def fit_weights(examples: DataFrame, features: Sequence[str], outcome: Column) -> dict[str, float]:
     """Learn a weight for each feature and the ``INTERCEPT``.
@@ -21,7 +24,7 @@ def fit_weights(examples: DataFrame, features: Sequence[str], outcome: Column) -
     vector = array_to_vector(F.array(*(F.zeroifnull(name).cast("double") for name in features)))
     rows = observed.unionByName(prior, allowMissingColumns=True)
     training = rows.select("label", vector.alias("features"))
-    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-4).fit(training)
     return {INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 
 

@@ -1,19 +1,19 @@
 """Models of what groups are about."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.models.holdout import DAY_MICROS, archive_span, archived_before
+from rollcall.models.logistic import UNTIL_CONVERGED
 from rollcall.operators.archive import earliest_documents, group_topic_sets
 from rollcall.operators.joins import spread_join
 from rollcall.operators.ranking import highest_first, top_per_key
 from rollcall.sources.tables import read_table
 from rollcall.stores.scratch import materialize
 
-# Topics are hashed into a fixed space, so the centres do not grow with the vocabulary.
-_DIMENSIONS = 2**14
+_ALL_TOPICS = 2**31 - 1
 
 # Every name counts as holding this word, which therefore suggests the most common topics.
 _ANY_NAME = ""
@@ -27,8 +27,8 @@ def group_segments(
 ) -> DataFrame:
     """Sort the groups into interest segments, by k-means on the unit vectors of their topics.
 
-    ``squared_distance`` to the segment's mean tells how typical a group is. It is computed on the
-    topics themselves, not on their hashes.
+    Every topic has a dimension of its own, and the fit runs until the centres stop moving.
+    ``squared_distance`` to the segment's mean tells how typical a group is.
     """
     groups = materialize(group_topic_sets(read_table(spark, data_dir, "rsvp_archive")))
     assigned = materialize(_assign_segments(groups, segments, seed))
@@ -53,12 +53,12 @@ def group_segments(
 def _assign_segments(groups: DataFrame, segments: int, seed: int) -> DataFrame:
     if groups.isEmpty():
         return groups.withColumn("segment", F.lit(0))
-    hashing = HashingTF(inputCol="topics", outputCol="held", numFeatures=_DIMENSIONS, binary=True)
-    vectors = Normalizer(inputCol="held", outputCol="features").transform(hashing.transform(groups))
+    indexing = CountVectorizer(inputCol="topics", outputCol="held", vocabSize=_ALL_TOPICS)
+    held = indexing.fit(groups).transform(groups)
+    vectors = Normalizer(inputCol="held", outputCol="features").transform(held)
     # The default solver fails if there are fewer distinct vectors than segments.
-    k_means = KMeans(
-        k=segments, seed=seed, initMode="random", maxIter=10, solver="row", predictionCol="segment"
-    )
+    k_means = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment")
+    k_means.setParams(initMode="k-means||", maxIter=UNTIL_CONVERGED)
     return k_means.fit(vectors).transform(vectors).select(*groups.columns, "segment")
 
 

@@ -49,7 +49,7 @@ def forecast_turnout(archive: DataFrame, cutoff: int, horizon_days: int = 21) ->
     upcoming = dated.where(F.col("days_ahead").between(0, horizon_days - 1))
 
     late_shares = _late_shares(yeses.where(F.col("said_at") < cutoff), past, horizon_days)
-    median = events.where(F.col("start") < cutoff).agg(F.percentile_approx("actual_yes", 0.5))
+    median = events.where(F.col("start") < cutoff).agg(F.median("actual_yes"))
     return _predict(upcoming, past, late_shares).select(
         "event_id",
         F.timestamp_micros("start").alias("event_start"),
