@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import SpreadJoiner, spread_join
-from rollcall.stores.scratch import materialize
+from rollcall.operators.joins import SpreadJoiner, semi_join, spread_join
+from rollcall.stores.scratch import materialize, release
 
 
 def page_rank(
@@ -56,8 +56,9 @@ def _settle(
     state = materialize(finish_pass(outward.rows.withColumn("flow", F.lit(0.0))).withColumns(start))
     while True:
         passed = finish_pass(outward.join(state.selectExpr(*ranked, "guess / degree AS flow")))
-        earlier = state.select(*ranked, "base", "guess", "move")
+        earlier, superseded = state.select(*ranked, "base", "guess", "move"), state
         state = materialize(passed.join(earlier, ranked).withColumns(step))
+        release(superseded)
         if state.where(F.col("error") > tolerance).isEmpty():
             return state
 
@@ -65,18 +66,32 @@ def _settle(
 def core_links(links: DataFrame, min_degree: int) -> DataFrame:
     """The largest subset of distinct, two-column ``links`` that leaves each end this many links.
 
-    Ends with too few links are peeled off, one side after the other, until none is left.
+    Ends with too few links are peeled off until none is left. Each end's ``slack``, the number of
+    links that it can afford to lose, is counted once. A pass then looks only at the neighbours of
+    the ends that fell in the pass before, and writes only the ends that have lost a link.
     """
-    while True:
-        peeled = links
-        for side in links.columns:
-            weak = _weak_ends(peeled, side, min_degree)
-            peeled = spread_join(peeled, weak, [side], "left_anti", base=links)
-        links = materialize(peeled.select(*links.columns))
-        # The side peeled last is sound by construction.
-        if _weak_ends(links, links.columns[0], min_degree).isEmpty():
-            return links
-
-
-def _weak_ends(links: DataFrame, side: str, min_degree: int) -> DataFrame:
-    return links.groupBy(side).count().where(F.col("count") < min_degree).select(side)
+    sides = links.columns
+    links = materialize(links)
+    ends = {
+        side: F.struct(*(F.when(F.lit(name == side), F.col(name)).alias(name) for name in sides))
+        for side in sides
+    }
+    first, second = ends.values()
+    arcs = links.select(F.stack(F.lit(2), first, second, second, first).alias("end", "other"))
+    slacks = materialize(arcs.groupBy("other").agg((F.count("*") - min_degree).alias("slack")))
+    arcs = materialize(spread_join(arcs, slacks.where("slack >= 0"), ["other"]))
+
+    hurt = materialize(slacks.where("slack < 0").selectExpr("*", "0L AS lost", "true AS fell"))
+    while not (falling := hurt.where("fell").selectExpr("other AS end")).isEmpty():
+        hits = semi_join(arcs, falling).selectExpr("other", "slack", "0L AS before", "1L AS lost")
+        tallies = hits.union(hurt.selectExpr("other", "slack", "lost", "lost"))
+        fell = F.expr("sum(lost) > slack AND sum(before) <= slack").alias("fell")
+        updated = tallies.groupBy("other", "slack").agg(F.sum("lost").alias("lost"), fell)
+        superseded, hurt = hurt, materialize(updated)
+        release(superseded)
+    release(arcs, slacks)
+
+    core, fallen = links, hurt.where("lost > slack").select("other.*")
+    for side in sides:
+        core = spread_join(core, fallen.select(side).dropna(), [side], "left_anti", base=links)
+    return core.select(*sides)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.stores.scratch import cached, materialize
 
 HOT_SHARE = 0.001
+MAX_BROADCAST_HASHES = 1_000_000
 
 # A salt takes about this fraction of an average shuffle partition, so uneven hashing evens out.
 _PARTITION_SHARE_PER_SALT = 1 / 16
@@ -128,6 +129,21 @@ def spread_join(
     return SpreadJoiner(rows, keys, null_safe, base).join(lookup, how)
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of ``wanted`` in its columns, with null matching null.
+
+    While ``wanted`` has few enough rows for their 8-byte hashes to be broadcast, these narrow
+    ``rows`` during the scan, and only what matches is shuffled.
+    """
+    keys, types = wanted.columns, dict(rows.dtypes)
+    if _fits_broadcast(wanted) or wanted.count() > MAX_BROADCAST_HASHES:
+        return spread_join(rows, wanted.distinct(), keys, "left_semi", null_safe=True)
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    hashes = F.broadcast(wanted.select(key_hash.alias("_key_hash")))
+    narrowed = rows.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+    return spread_join(narrowed, wanted.distinct(), keys, "left_semi", null_safe=True)
+
+
 def pair_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], block_rows: int = 2_000
 ) -> DataFrame:

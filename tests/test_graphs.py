@@ -131,3 +131,11 @@ def test_communities_of_groups_are_better_than_their_cities(spark, large_data):
     parts = partition_of(labels.items())
     assert found == sorted((group, part[0], len(part)) for part in parts for group in part)
     assert modularity(edges, labels) > modularity(edges, cities)
+
+    total, degrees, between = 2 * sum(weight for *_, weight in edges), Counter(), Counter()
+    for a, b, weight in edges:
+        degrees[labels[a]] += weight
+        degrees[labels[b]] += weight
+        between[frozenset([labels[a], labels[b]])] += weight
+    merges = ((weight, *pair) for pair, weight in between.items() if len(pair) == 2)
+    assert all(weight * total <= degrees[a] * degrees[b] for weight, a, b in merges)
