@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.catalog import jobs
 from rollcall.connections import Connections
 from rollcall.schema import FEED_LINE
-from rollcall.session import DISK_STATE, build_session
+from rollcall.session import build_session
 from rollcall.sources.feed import stream_feed
+from rollcall.sources.topic import FolderTopic
 from rollcall.stores.batch_table import BatchTable
-from rollcall.stores.console import Console
+from rollcall.stores.console import CONSOLE_ROWS, Console
 from rollcall.stores.folders import Folder
 from rollcall.stores.sql_table import SqlTable
 from rollcall.streaming.application import TRIGGER_INTERVAL, start_application
@@ -25,6 +26,7 @@ from rollcall.streaming.runner import supervise
 
 Arguments = argparse.Namespace
 
+_STARTING_OFFSET = "starting_offset"
 _STARTING_TOTALS = "starting_totals"
 
 _LOCATIONS = {
@@ -60,13 +62,21 @@ def produce(arguments: Arguments) -> None:
 def count(arguments: Arguments) -> None:
     """Archive the topic's records and log their running counts."""
     connections = _connect(arguments)
-    spark = connections.spark
-    records = connections.topic(arguments.topic).subscribe(arguments.max_records)
+    spark, topic = connections.spark, connections.topic(arguments.topic)
+    checkpoint = Folder(spark, arguments.checkpoint)
+    from_latest = arguments.from_latest or checkpoint.has(_STARTING_OFFSET)
+    if from_latest and isinstance(topic, FolderTopic):
+        start = f"{arguments.checkpoint}/{_STARTING_OFFSET}"
+        if checkpoint.names() and not checkpoint.has(_STARTING_OFFSET):
+            raise SystemExit("--from-latest would skip the backlog of an existing checkpoint")
+        records = topic.subscribe_latest(start, arguments.max_records)
+    else:
+        records = topic.subscribe(arguments.max_records)
     archive = connections.archive(arguments.archive)
     log = connections.count_log(arguments.count_log)
-    if arguments.continue_log or Folder(spark, arguments.checkpoint).has(_STARTING_TOTALS):
+    if arguments.continue_log or checkpoint.has(_STARTING_TOTALS):
         log = ContinuedLog(spark, log, f"{arguments.checkpoint}/{_STARTING_TOTALS}")
-    outputs = [log] if arguments.quiet else [log, Console()]
+    outputs = [log] if arguments.quiet else [log, Console(arguments.show_rows)]
     supervise(start_application(records, archive, outputs, arguments.checkpoint, _pace(arguments)))
 
 
@@ -99,9 +109,13 @@ def run(arguments: Arguments) -> None:
     job = jobs().get(arguments.job)
     if job is None:
         raise SystemExit(f"there is no job {arguments.job}; 'rollcall jobs' lists them")
-    if arguments.out and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{arguments.job} keeps no tables of its own; use --save for its result")
-    options = {"out_dir": arguments.out} if arguments.out else {}
+    accepted, options = inspect.signature(job).parameters, {}
+    if arguments.out:
+        if "out_dir" not in accepted:
+            raise SystemExit(f"{arguments.job} keeps no tables; use --save for its result")
+        options["out_dir"] = arguments.out
+    if arguments.connections and "database" in accepted:
+        options["database"] = _connect(arguments).database()
     result = job(_session(), arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -116,7 +130,7 @@ def list_jobs(_arguments: Arguments) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(settings=DISK_STATE)
+    return SparkSession.getActiveSession() or build_session()
 
 
 def _connect(arguments: Arguments) -> Connections:
@@ -151,14 +165,21 @@ def _parser() -> argparse.ArgumentParser:
 
     intervals = {producer: PUBLISH_INTERVAL, counter: TRIGGER_INTERVAL, reporter: REFRESH_INTERVAL}
     for service, interval in intervals.items():
-        service.add_argument("--connections", help="TOML file with servers and credentials")
         service.add_argument("--every", default=interval, help=f"trigger interval ({interval})")
+    for service in (*intervals, single):
+        service.add_argument("--connections", help="TOML file with servers and credentials")
     for service in (*intervals, everything):
         service.add_argument("--once", action="store_true", help="work off what is there and stop")
     for service in (producer, everything):
         service.add_argument("--max-files", type=int, help="most feed files per trigger")
     counter.add_argument("--max-records", type=int, help="most topic records per trigger")
     counter.add_argument("--quiet", action="store_true", help="do not print the updated counts")
+    counter.add_argument(
+        "--show-rows", type=int, default=CONSOLE_ROWS, help="most counts printed per batch"
+    )
+    counter.add_argument(
+        "--from-latest", action="store_true", help="skip what a folder topic holds at first start"
+    )
     counter.add_argument(
         "--continue-log", action="store_true", help="add to the totals of a log without checkpoint"
     )

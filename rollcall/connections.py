@@ -44,9 +44,13 @@ class Connections:
     def count_log(self, location: str) -> BatchTable | SqlTable:
         """The count log at a location."""
         if name := _named("sql", location):
-            return SqlTable(self.spark, Database(**self._section("sql")), name)
+            return SqlTable(self.spark, self.database(), name)
         return BatchTable(self.spark, location, COUNT_LOG)
 
+    def database(self) -> Database:
+        """The SQL database."""
+        return Database(**self._section("sql"))
+
     def _section(self, kind: str) -> dict:
         if kind not in self.settings:
             raise ValueError(f"a {kind}: location needs a [{kind}] section in the connections file")

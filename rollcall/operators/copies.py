@@ -4,27 +4,31 @@ Spark's streaming ``dropDuplicates`` has no map-side step, so it sends every cop
 same task. Here each task first collapses the copies among the rows that it reads.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
 
 
 def collapse_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch, with its number of ``copies``. Does not shuffle."""
-    names = list(keys)
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("row", [np.arange(len(batch))])
-            sets = numbered.group_by(names, use_threads=False)
-            counted = sets.aggregate([("row", "min"), ("row", "count")])
-            first, copies = (counted[name].combine_chunks() for name in ("row_min", "row_count"))
-            yield batch.take(first).append_column("copies", copies)
-
-    return rows.mapInArrow(collapse, StructType([*rows.schema, StructField("copies", LongType())]))
+    """Keep one row per key in each Arrow batch, with its number of ``copies``.
+
+    Nothing is shuffled, and only the keys leave the JVM.
+    """
+
+    def copies_of_first_rows(batch: pa.Array) -> pa.Array:
+        table = pa.Table.from_struct_array(batch)
+        numbered = table.append_column("_row", [np.arange(len(table))])
+        sets = numbered.group_by(table.column_names, use_threads=False)
+        counted = sets.aggregate([("_row", "min"), ("_row", "count")])
+        copies = np.zeros(len(table), np.int64)
+        copies[counted["_row_min"]] = counted["_row_count"]
+        return pa.array(copies)
+
+    count = F.arrow_udf(copies_of_first_rows, "long").asNondeterministic()
+    return rows.withColumn("copies", count(F.struct(*keys))).where("copies > 0")
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

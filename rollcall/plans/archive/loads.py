@@ -16,7 +16,7 @@ from rollcall.operators.ordered import OrderedRows, Running
 from rollcall.schema import GROUP_LABEL, leaf_path
 from rollcall.sources.tables import read_table
 from rollcall.sources.topic import FolderTopic, origin_headers, origin_id
-from rollcall.stores.batch_table import BatchSink
+from rollcall.stores.batch_table import BatchSink, Numbered
 from rollcall.stores.dated_table import DatedTable
 from rollcall.stores.scratch import materialize, work_folder, write_table
 
@@ -24,10 +24,15 @@ _IDS = ("rsvp_id", "member_id", "event_id", "group_id")
 _KNOWN_RESPONSES = ("yes", "no", "waitlist")
 
 
-def publish_messages(messages: DataFrame, topic: BatchSink, batch_id: int = 0) -> None:
-    """Publish each stored message once, as the JSON that it was parsed from."""
+def publish_messages(messages: DataFrame, topic: BatchSink) -> None:
+    """Publish each stored message once, as the JSON that it was parsed from.
+
+    A topic that goes by batch numbers must be unused, or it would take the refill for a replay.
+    """
+    if isinstance(topic, Numbered) and topic.next_batch_id() > 0:
+        raise FileExistsError("the topic already holds records; refill a new one")
     keep = ["timestamp", origin_headers("message_id")]
-    topic.append(encode_messages(distinct_deliveries(messages), keep), batch_id)
+    topic.append(encode_messages(distinct_deliveries(messages), keep), 0)
 
 
 def message_republish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-# Lifetime totals never expire, so a large deployment keeps its streaming state off the heap.
+# Lifetime totals never expire, so streaming state is kept off the heap.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,13 +74,14 @@ def unless_set(spark: SparkSession, settings: Mapping[str, int | str]) -> Iterat
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, while a starting query takes its copy of them.
 
-    A query gets one shuffle partition per core, because its state is never repartitioned. A cluster
-    may still be waiting for executors, so there Spark's own default is the least that it gets.
+    State goes to RocksDB. A query gets one shuffle partition per core, because its state is never
+    repartitioned. A cluster may still be waiting for executors, so there Spark's own default is the
+    least that it gets.
     """
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
         settings = {_PARTITIONS: cores, **_LOCAL_CHECKPOINTS}
     else:
         settings = {_PARTITIONS: max(cores, int(spark.conf.get(_PARTITIONS)))}
-    with unless_set(spark, settings):
+    with unless_set(spark, {**DISK_STATE, **settings}):
         yield

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.sources.tables import intake_limit
+from rollcall.stores.folders import follow_files
 
 
 def stream_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Follow the landing folder, giving one row per line."""
-    reader = spark.readStream.options(**intake_limit(spark, max_files))
-    return _as_feed_lines(reader.text(folder, lineSep="\n"))
+    options = {"lineSep": "\n", **intake_limit(spark, max_files)}
+    return _as_feed_lines(follow_files(spark, folder, "text", "value string", **options))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Read all lines that have landed so far, for a backfill."""
-    return _as_feed_lines(spark.read.text(folder, lineSep="\n"))
+    return _as_feed_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def _as_feed_lines(text: DataFrame) -> DataFrame:

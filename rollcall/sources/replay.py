@@ -1,54 +1,40 @@
-"""Stored rows as a stream in a given order, at a limited rate."""
+"""Stored rows as a stream in a given order, at a limited rate.
+
+A file stream orders its files by modification time, which object stores do not let anyone set. So
+the rows are sorted into numbered segments, and each segment is offered to the query in its turn.
+"""
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollcall.sources.tables import stream_files
-from rollcall.stores.folders import Folder
+from rollcall.operators.ordered import OrderedRows
+from rollcall.stores.folders import follow_files
 from rollcall.stores.scratch import work_folder
 
-_MIN_SEGMENTS_PER_BATCH = 8
-_MAX_SEGMENT_ROWS = 1_000_000
-_SEGMENTS_PER_TASK = 4
-
-_SEGMENT_NAME = re.compile(r"part-(?P<task>\d+)-.*c(?P<file>\d+)\..*parquet")
-
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], max_rows: int) -> DataFrame:
-    """Stream ``rows`` in ascending ``order``, with at most ``max_rows`` in a batch.
+def replay_in_order(rows: DataFrame, order: Sequence[str], max_rows: int) -> Iterator[DataFrame]:
+    """One stream for each batch of ``max_rows`` rows, in ascending ``order``.
 
-    The rows are sorted in parallel into segment files of a known greatest size, and a trigger
-    takes as many segments as are sure to fit. On average batches are at least two thirds full.
+    Run a query to the end on each in turn, always with the same checkpoint. A query that is stopped
+    can go through all of them again: its checkpoint passes over the segments that it has read.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
-    segment_rows = min(max(1, max_rows // _MIN_SEGMENTS_PER_BATCH), _MAX_SEGMENT_ROWS)
-    tasks = max(1, math.ceil(rows.count() / (segment_rows * _SEGMENTS_PER_TASK)))
-    path = _write_segments(rows, order, tasks, maxRecordsPerFile=segment_rows)
-    return stream_files(rows.sparkSession, path, rows.schema, max_rows // segment_rows)
+    spark, path = rows.sparkSession, work_folder(rows.sparkSession, "replay")
+    numbered = OrderedRows.by_columns(rows, [], order).with_position().rows
+    segmented = numbered.withColumn("segment", F.expr(f"(position - 1) DIV {max_rows}"))
+    segmented.drop("position").write.parquet(path, partitionBy="segment")
+    for segment in range(math.ceil(rows.count() / max_rows)):
+        yield follow_files(spark, f"{path}/{{segment={segment}}}", "parquet", rows.schema)
 
 
-def replay_in_portions(rows: DataFrame, order: Sequence[str], portions: int) -> DataFrame:
-    """Stream ``rows`` in ascending ``order``, in ``portions`` batches of about equal size.
+def replay_in_portions(rows: DataFrame, order: Sequence[str], portions: int) -> Iterator[DataFrame]:
+    """Like ``replay_in_order``, in ``portions`` batches of about equal size.
 
-    There are more batches if one would otherwise give each core more than a full segment.
+    There are more batches if one would otherwise give each core over a million rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    segments = max(portions * cores, math.ceil(rows.count() / _MAX_SEGMENT_ROWS))
-    path = _write_segments(rows, order, segments)
-    return stream_files(rows.sparkSession, path, rows.schema, cores)
-
-
-def _write_segments(rows: DataFrame, order: Sequence[str], tasks: int, **options: int) -> str:
-    """Sort the rows into files that a stream will read in the same order, and return the folder."""
-    folder = Folder(rows.sparkSession, work_folder(rows.sparkSession, "replay"))
-    in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    in_order.write.options(**options).parquet(folder.path)
-
-    segments = [match for match in map(_SEGMENT_NAME.fullmatch, folder.names()) if match]
-    segments.sort(key=lambda match: (int(match["task"]), int(match["file"])))
-    folder.date_in_order([match.string for match in segments])
-    return folder.path
+    most = 1_000_000 * rows.sparkSession.sparkContext.defaultParallelism
+    return replay_in_order(rows, order, min(max(1, math.ceil(rows.count() / portions)), most))

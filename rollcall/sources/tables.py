@@ -7,10 +7,9 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rollcall import schema
-from rollcall.stores.folders import Folder
+from rollcall.stores.folders import Folder, follow_files
 from rollcall.stores.scratch import work_folder
 
 TABLES = {
@@ -34,42 +33,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(columns).parquet(_table_path(data_dir, name)).select(*columns.names)
 
 
+def trigger_bytes(spark: SparkSession) -> int:
+    """The most that a file stream takes in at one trigger, by the cluster's size."""
+    return TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def intake_limit(spark: SparkSession, max_files: int | None) -> dict[str, int]:
-    """File stream options that cap a trigger: by ``max_files``, or else by the cluster's size."""
+    """File stream options that cap a trigger: by ``max_files``, or else by ``trigger_bytes``."""
     if max_files is not None:
         return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-
-
-def stream_files(
-    spark: SparkSession, path: str, row_schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file or a folder of them, oldest first."""
-    if not Folder(spark, path).has(""):
-        raise FileNotFoundError(path)
-    # A file stream accepts a single file only when a pattern names it.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    options = {"recursiveFileLookup": True, **intake_limit(spark, max_files)}
-    return spark.readStream.load(pattern, "parquet", row_schema, **options)
+    return {"maxBytesPerTrigger": trigger_bytes(spark)}
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream a table straight from its files."""
-    return stream_files(spark, _table_path(data_dir, name), TABLES[name], max_files)
+    """Stream a table straight from its files, oldest first."""
+    return _stream(spark, _table_path(data_dir, name), name, **intake_limit(spark, max_files))
 
 
 def stream_in_portions(
     spark: SparkSession, data_dir: str, name: str, portions: int = 3
 ) -> DataFrame:
-    """Stream a table in at least ``portions`` batches, if it has that many rows.
+    """Stream a table with the byte cap lowered, if need be, to one of ``portions`` equal shares.
 
-    A file is the smallest unit of a batch, so a table of too few files is first split into more.
+    A batch takes at least one file, so the table is first split if some file is above the cap.
     """
-    table, path = read_table(spark, data_dir, name), _table_path(data_dir, name)
-    if len(table.inputFiles()) < portions:
-        path = work_folder(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / portions)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    return stream_files(spark, path, table.schema, max(1, len(table.inputFiles()) // portions))
+    path = _table_path(data_dir, name)
+    total, largest = _file_sizes(spark, path)
+    batches = max(portions, math.ceil(total / trigger_bytes(spark)))
+    if largest * batches > total:
+        table, path = read_table(spark, data_dir, name), work_folder(spark, name)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        total, _ = _file_sizes(spark, path)
+    cap = min(max(1, total // portions), trigger_bytes(spark))
+    return _stream(spark, path, name, maxBytesPerTrigger=cap)
+
+
+def _stream(spark: SparkSession, path: str, name: str, **limit: int) -> DataFrame:
+    if not Folder(spark, path).has(""):
+        raise FileNotFoundError(path)
+    # A file stream accepts a single file only when a pattern names it.
+    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    return follow_files(spark, pattern, "parquet", TABLES[name], **limit)
+
+
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files under a path, and of the largest. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("zeroifnull(sum(length))", "zeroifnull(max(length))").first()

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.schema import TOPIC_RECORD
-from rollcall.stores.batch_table import BatchSink, BatchTable
+from rollcall.sources.tables import intake_limit
+from rollcall.stores.batch_table import FIRST_LOAD, BatchSink, BatchTable
 
 _ORIGIN = "origin"
 
@@ -97,7 +98,7 @@ def as_topic_records(kafka_rows: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet segments of at most ``segment_records`` records.
 
-    Each batch is published exactly once, and subscribers start from the earliest record.
+    Each batch is published exactly once. A topic has one publisher, whose batch numbers it keeps.
     """
 
     def __init__(
@@ -122,15 +123,36 @@ class FolderTopic:
         )
         self._segments.append(records, batch_id, maxRecordsPerFile=self.segment_records)
 
+    def next_batch_id(self) -> int:
+        """The number after that of the last published batch."""
+        return self._segments.next_batch_id()
+
     def subscribe(self, max_records: int | None = None) -> DataFrame:
-        """Stream the topic. A limit cannot be smaller than one segment."""
-        limit = {}
-        if max_records is not None:
-            if max_records < self.segment_records:
-                raise ValueError(f"max_records must be at least {self.segment_records}")
-            limit = {"maxFilesPerTrigger": max_records // self.segment_records}
-        return self._segments.stream(**limit).select(*TOPIC_RECORD.names)
+        """Stream the topic from its first record, by default with the usual cap on bytes.
+
+        A limit on records cannot be smaller than one segment.
+        """
+        if max_records is not None and max_records < self.segment_records:
+            raise ValueError(f"max_records must be at least {self.segment_records}")
+        max_files = max_records and max_records // self.segment_records
+        return self._stream(**intake_limit(self._segments.spark, max_files))
+
+    def subscribe_whole(self) -> DataFrame:
+        """Stream the topic so that all records that are waiting come in one batch."""
+        return self._stream()
+
+    def subscribe_latest(self, folder: str, max_records: int | None = None) -> DataFrame:
+        """Stream the records published from now on. A restart finds its start in ``folder``."""
+        spark = self._segments.spark
+        start = BatchTable(spark, folder, "first_offset bigint")
+        if not start.has(FIRST_LOAD):
+            first_offset = F.lit(self.next_batch_id() << _ROW_ID_BITS).cast("long")
+            start.append(spark.range(1).withColumn("first_offset", first_offset), FIRST_LOAD)
+        return self.subscribe(max_records).where(F.col("record_offset") >= start.read().first()[0])
 
     def read(self) -> DataFrame:
         """Return all records published so far, with their headers."""
         return self._segments.read()
+
+    def _stream(self, **limit: int) -> DataFrame:
+        return self._segments.stream(**limit).select(*TOPIC_RECORD.names)

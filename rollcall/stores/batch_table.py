@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.stores.folders import Folder
+from rollcall.stores.folders import Folder, follow_files
 from rollcall.stores.scratch import consume
 
+# What a job stores before its stream starts has this number, which no stream ever uses.
+FIRST_LOAD = -1
+
 _PREFIX = "batch="
 
 
@@ -22,14 +25,15 @@ class BatchSink(Protocol):
 
 
 @runtime_checkable
-class BatchStore(BatchSink, Protocol):
-    """A sink that can be read, and that recognises a replayed batch by its number."""
-
-    def is_empty(self) -> bool:
-        """Whether no batch is stored."""
+class Numbered(Protocol):
+    """A store that recognises a replayed batch by its number."""
 
     def next_batch_id(self) -> int:
-        """The number after the highest stored one."""
+        """The number after the highest stored one, which is 0 until a stream has stored any."""
+
+
+class BatchStore(BatchSink, Numbered, Protocol):
+    """A numbered sink that can be read."""
 
     def read(self) -> DataFrame:
         """Read all stored batches."""
@@ -58,7 +62,11 @@ class BatchTable:
         self._written_here: set[int] = set()
 
     def append(
-        self, rows: DataFrame, batch_id: int, partition_by: str | None = None, **options: int | str
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        partition_by: str | Sequence[str] | None = None,
+        **options: int | str,
     ) -> None:
         """Store the table's columns of ``rows`` as one batch, unless it is stored already."""
         if self.has(batch_id):
@@ -114,9 +122,7 @@ class BatchTable:
     def stream(self, **options: int | str) -> DataFrame:
         """Follow the table as batches are appended to it."""
         self.folder.file_system.mkdirs(self.folder.locate(""))
-        return self.spark.readStream.load(
-            self.folder.path, self.file_format, self.schema, recursiveFileLookup=True, **options
-        )
+        return follow_files(self.spark, self.folder.path, self.file_format, self.schema, **options)
 
     def discard_own_batches(self, before: int) -> None:
         """Remove superseded batches that this very object wrote. All others stay."""

@@ -4,14 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+CONSOLE_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Console:
-    """Prints the first ``rows_shown`` rows of each batch, with no cell shortened."""
+    """Prints the first ``rows_shown`` rows of each batch in full, and says how many more it has."""
 
-    rows_shown: int = 20
+    rows_shown: int = CONSOLE_ROWS
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Print one batch. Its number goes in the heading rather than in a column."""
         print(f"Batch: {batch_id}")
         rows.drop("batch_id").show(self.rows_shown, truncate=False)
+        if (left_out := rows.count() - self.rows_shown) > 0:
+            print(f"{left_out} more rows are not shown")

@@ -1,9 +1,17 @@
 """Folder bookkeeping on whichever file system Spark itself reads and writes."""
 
-import time
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.sql import SparkSession
+# By default Spark passes over files that are dated a week before the newest that it has seen.
+_FOLLOW_OPTIONS = {"maxFileAge": "100000d", "recursiveFileLookup": True}
+
+
+def follow_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType | str, **options: int | str
+) -> DataFrame:
+    """Stream every file under a path exactly once, whatever its date."""
+    return spark.readStream.load(path, file_format, schema, **_FOLLOW_OPTIONS, **options)
 
 
 class Folder:
@@ -33,11 +41,3 @@ class Folder:
         """Give an entry a new name."""
         if not self.file_system.rename(self.locate(source), self.locate(target)):
             raise OSError(f"could not rename {source} to {target} in {self.path}")
-
-    def date_in_order(self, names: Sequence[str]) -> None:
-        """Give files rising modification times, the order in which a file stream reads them."""
-        for second, name in enumerate(names, int(time.time()) - len(names)):
-            path, modified_ms = self.locate(name), second * 1_000
-            self.file_system.setTimes(path, modified_ms, -1)
-            if self.file_system.getFileStatus(path).getModificationTime() != modified_ms:
-                raise OSError(f"{self.path} is on a file system that cannot order files by time")

@@ -1,17 +1,20 @@
 """Keyed tables that a stream keeps current."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollcall.operators.joins import join_null_safe, spread_join
+from rollcall.operators.joins import join_null_safe, semi_join
 from rollcall.operators.ranking import last_per_key
-from rollcall.stores.batch_table import BatchTable
+from rollcall.stores.batch_table import FIRST_LOAD, BatchTable
+from rollcall.stores.scratch import materialize, release
 
 _MERGED_IN = "merged_in_batch"
 _DELETED = "is_deleted"
+_BUCKETING = ["buckets", "bucket"]
 
 
 class MergeTable:
@@ -19,8 +22,9 @@ class MergeTable:
 
     A merge writes only the rows of the batch, so its cost does not grow with the table. Readers
     fold those changes into the last snapshot, and every ``compact_every`` batches the folded
-    table becomes the next snapshot. Snapshot files are sorted by the first key, so a filter on it
-    skips most of each file.
+    table becomes the next snapshot. A snapshot is hashed on ``bucket_by``, by default all keys,
+    into buckets of about ``bucket_rows``, and a lookup reads only those that it touches. Files are
+    sorted by the first key, so a filter on it skips most of each.
 
     By default a key's newest row replaces the older ones. Pass ``combine`` to reduce a key's rows
     in another way; it must give the same result for any order and grouping of its input, and
@@ -35,14 +39,25 @@ class MergeTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 24,
+        bucket_by: Sequence[str] | None = None,
+        bucket_rows: int = 500_000,
     ):
         stored = StructType.fromDDL(f"{schema}, {_MERGED_IN} bigint, {_DELETED} boolean")
         self.columns = stored.names[:-2]
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.bucket_by = list(bucket_by or keys)
+        self.bucket_rows = bucket_rows
         self._combine = combine or self._keep_newest
         self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
+        bucketed = f"{stored.toDDL()}, buckets int, bucket int"
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", bucketed)
+
+    def load(self, rows: DataFrame) -> None:
+        """Fill a new table before its stream starts, from ``rows`` that hold one row per key."""
+        stored = materialize(rows)
+        self._write_snapshot(stored, stored.count(), FIRST_LOAD)
+        release(stored)
 
     def merge(self, rows: DataFrame, batch_id: int, delete_if: Column | None = None) -> None:
         """Insert new keys and update known ones from ``rows``, which hold one row per key."""
@@ -59,7 +74,7 @@ class MergeTable:
 
     def changes(self, batch_id: int) -> DataFrame:
         """The stored copy of the rows merged in a batch, which is cheap to read repeatedly."""
-        return self._changes.read([batch_id]).select(*self.columns)
+        return self._changes.read([batch_id]).where(~F.col(_DELETED)).select(*self.columns)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before a batch.
@@ -68,9 +83,9 @@ class MergeTable:
         folded.
         """
         snapshot, changes = self._parts(before)
-        rows = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        rows = self._read_snapshot(snapshot, matching).unionByName(self._changes.read(changes))
         if matching is not None and (snapshot or changes):
-            rows = spread_join(rows, matching.distinct(), matching.columns, "left_semi", True)
+            rows = semi_join(rows, matching)
         one_row_per_key = len(snapshot) + len(changes) <= 1
         folded = rows.where(~F.col(_DELETED)) if one_row_per_key else self._combine(rows)
         return folded.select(*self.columns)
@@ -79,18 +94,44 @@ class MergeTable:
         """Whether nothing has been merged yet."""
         return not any(self._parts(None))
 
+    def next_batch_id(self) -> int:
+        """The number after that of the last merged batch."""
+        return max(self._snapshots.next_batch_id(), self._changes.next_batch_id())
+
     def compact(self, before: int | None = None) -> None:
         """Fold the pending changes into a snapshot with one row per key."""
         snapshot, changes = self._parts(before)
         if not changes:
             return
-        folded = self.read(before).sortWithinPartitions(self.keys[0])
-        self._snapshots.append(self._stamp(folded, changes[-1]), changes[-1])
+        unfolded = self._read_snapshot(snapshot).unionByName(self._changes.read(changes))
+        self._write_snapshot(self.read(before), unfolded.count(), changes[-1])
         if snapshot:
             # The generation just replaced stays, since a reader may still be using it.
             self._snapshots.discard_own_batches(before=snapshot[0])
             self._changes.discard_own_batches(before=snapshot[0] + 1)
 
+    def _write_snapshot(self, rows: DataFrame, most_rows: int, batch_id: int) -> None:
+        buckets = max(1, math.ceil(most_rows / self.bucket_rows))
+        placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": self._bucket(buckets)})
+        in_order = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.keys[0])
+        self._snapshots.append(self._stamp(in_order, batch_id), batch_id, _BUCKETING)
+
+    def _read_snapshot(self, snapshot: list[int], matching: DataFrame | None = None) -> DataFrame:
+        """The snapshot, or only those of its buckets in which ``matching`` can have rows."""
+        folder, names = self._snapshots.folder, [self._snapshots.batch_name(n) for n in snapshot]
+        if snapshot and matching is not None and set(self.bucket_by) <= set(matching.columns):
+            for layout in folder.names(names[0]):
+                if layout.startswith("buckets=") and layout != "buckets=1":
+                    bucket = self._bucket(int(layout.removeprefix("buckets=")))
+                    touched = matching.select(bucket).distinct().collect()
+                    wanted = (f"{names[0]}/{layout}/bucket={number}" for (number,) in touched)
+                    names = list(filter(folder.has, wanted))
+        return self._snapshots.read_subfolders(names).drop(*_BUCKETING)
+
+    def _bucket(self, buckets: int) -> Column:
+        keys = [F.col(name).cast(self._changes.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches merged after it."""
         snapshot = self._snapshots.batch_ids(before)[-1:]

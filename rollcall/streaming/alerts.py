@@ -98,6 +98,7 @@ class FloodAlerts(StreamJob):
             "day bigint, member_id string, cell bigint, answered_ms bigint, messages bigint",
             self._INSTANT,
             combine=self._add_up,
+            bucket_by=["member_id", "cell"],
         )
         self._alerts = MergeTable(
             spark,

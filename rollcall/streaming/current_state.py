@@ -76,7 +76,7 @@ class CurrentRsvps(StreamJob):
         if self.table.is_new():
             answers = timed_answers(stored_messages, self._LEAVES)
             answers = answers.withColumn("record_offset", F.lit(None).cast("long"))
-            self.table.merge(self._winner(self._tag(answers, "message_id", from_topic=False)), 0)
+            self.table.load(self._winner(self._tag(answers, "message_id", from_topic=False)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         envelope = ["timestamp", "partition_id", "record_offset"]
@@ -85,7 +85,7 @@ class CurrentRsvps(StreamJob):
         return self._tag(answers, "partition_id", from_topic=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(self._winner(batch), batch_id + 1)
+        self.table.merge(self._winner(batch), batch_id)
 
     def result(self) -> DataFrame:
         """The current answers, each with what the topic did to the loaded table."""

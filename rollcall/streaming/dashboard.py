@@ -45,18 +45,22 @@ class Dashboard(StreamJob):
         )
 
     def start(self, stream: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-        """Follow a stream of log rows, which may come in any order."""
-        return super().start(stream, every)
+        """Follow a stream of log rows, which may come in any order.
+
+        Each trigger stamps the reports anew even if no rows have arrived, so that a quiet feed can
+        be told from a dashboard that has stopped.
+        """
+        beats = self._ticks().where("value < 0").select()
+        return super().start(stream.unionByName(beats, allowMissingColumns=True), every)
 
     def poll(self, log: SqlTable, every: str = REFRESH_INTERVAL) -> StreamingQuery:
-        """Follow a log in a SQL database by asking for its newest batch at each refresh."""
-        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        """Follow a log in a SQL database by asking for its newest leaders at each refresh."""
         checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(ticks, lambda *_: self.refresh_from(log), checkpoint, every)
+        return start_batches(self._ticks(), lambda *_: self.refresh_from(log), checkpoint, every)
 
     def refresh_from(self, log: SqlTable) -> None:
         """Refresh once from a log in a SQL database."""
-        self.publish(log.read_newest(), self._tables.next_batch_id())
+        self.publish(log.read_leaders(self.k), self._tables.next_batch_id())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         shown = self._tables.read_newest(before=batch_id).select(*COUNT_LOG.names)
@@ -80,6 +84,9 @@ class Dashboard(StreamJob):
         table, chart = self.reports()
         return table.drop("refreshed_at").join(chart.drop("group_name"), "rank_no")
 
+    def _ticks(self) -> DataFrame:
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
 
 def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the reports until they cover the whole stored count log."""

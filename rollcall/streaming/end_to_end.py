@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.utc import SLOT_MS, period_number
 from rollcall.operators.messages import validate_lines
 from rollcall.schema import FEED_LINE
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import read_table, stream_table
 from rollcall.sources.topic import FolderTopic
 from rollcall.stores.batch_table import BatchTable
 from rollcall.streaming.application import FolderOutputs, start_application
@@ -31,16 +31,17 @@ class Deployment:
     def start(self, lines: DataFrame) -> Iterator[StreamingQuery]:
         """Start every stage on its own timer, for ``supervise`` to watch over."""
         yield self._start_producer(lines)
-        yield from self._start_application()
+        yield from self._start_application(self.topic.subscribe())
         yield self.dashboard.start(self.stores.count_log.stream())
 
-    def ingest(self, lines: DataFrame) -> None:
+    def ingest(self, lines: DataFrame, as_one_batch: bool = False) -> None:
         """Take the lines that are available now through to the archive and the count log.
 
-        Together they form one batch of the log.
+        Batches are capped by bytes, unless the lines are to form one batch of the log.
         """
         supervise([self._start_producer(lines, every=None)])
-        supervise(self._start_application(every=None))
+        records = self.topic.subscribe_whole() if as_one_batch else self.topic.subscribe()
+        supervise(self._start_application(records, every=None))
 
     def refresh(self) -> DataFrame:
         """Bring the reports up to date with the count log and return them."""
@@ -50,11 +51,9 @@ class Deployment:
         checkpoint = f"{self.stores.checkpoint}/producer"
         return start_producer(lines, self.topic, self.quarantine, checkpoint, **pace)
 
-    def _start_application(self, **pace: None) -> Iterator[StreamingQuery]:
-        stores = self.stores
-        return start_application(
-            self.topic.subscribe(), stores.archive, [stores.count_log], stores.checkpoint, **pace
-        )
+    def _start_application(self, records: DataFrame, **pace: None) -> Iterator[StreamingQuery]:
+        archive, count_log = self.stores.archive, self.stores.count_log
+        return start_application(records, archive, [count_log], self.stores.checkpoint, **pace)
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,13 +62,32 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     The reports rank only the keys of the newest batch. So the feed's last 20-second slot with an
     accepted line is played as a batch of its own, after everything before it.
     """
-    lines = read_table(spark, data_dir, "feed_lines")
-    slot = period_number("received_at", SLOT_MS)
-    last_slot = validate_lines(lines).where("accepted").agg(F.zeroifnull(F.max(slot))).first()[0]
-
+    stored = read_table(spark, data_dir, "feed_lines")
+    is_last = _from_slot(_last_accepted_slot(stored))
     deployment = Deployment(spark, out_dir)
-    landing = BatchTable(spark, f"{deployment.folder}/landing", FEED_LINE)
-    for number, portion in enumerate([slot < last_slot, slot >= last_slot]):
-        landing.append(lines.where(portion), number)
-        deployment.ingest(landing.stream())
+    closing = BatchTable(spark, f"{deployment.folder}/closing_lines", FEED_LINE)
+    earlier = stream_table(spark, data_dir, "feed_lines").where(~is_last.eqNullSafe(True))
+    lines = earlier.unionByName(closing.stream())
+
+    deployment.ingest(lines)
+    closing.append(stored.where(is_last), 0)
+    deployment.ingest(lines, as_one_batch=True)
     return deployment.refresh().drop("batch_id", "refreshed_at")
+
+
+def _from_slot(slot: int) -> Column:
+    return F.col("received_at") >= F.timestamp_millis(F.lit(slot * SLOT_MS))
+
+
+def _last_accepted_slot(lines: DataFrame) -> int:
+    """Search backwards in growing spans, so that usually only the last slot is validated."""
+    slot = period_number("received_at", SLOT_MS)
+    first, end = lines.agg(F.zeroifnull(F.min(slot)), F.zeroifnull(F.max(slot) + 1)).first()
+    span = 1
+    while end > first:
+        candidates = lines.where(_from_slot(max(end - span, first)) & ~_from_slot(end))
+        found = validate_lines(candidates).where("accepted").agg(F.max(slot)).first()[0]
+        if found is not None:
+            return found
+        end, span = end - span, 8 * span
+    return first

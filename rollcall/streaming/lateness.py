@@ -83,4 +83,4 @@ def late_message_routing(spark: SparkSession, data_dir: str, portions: int = 2)
     """Replay the stored messages in order of arrival and route each of them."""
     messages = read_table(spark, data_dir, "rsvp_messages")
     in_order = replay_in_portions(messages, ["timestamp", "message_id"], portions)
-    return LateRouter(spark).catch_up(in_order)
+    return LateRouter(spark).catch_up(*in_order)

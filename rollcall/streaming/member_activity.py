@@ -21,7 +21,8 @@ class MemberSessions(StreamJob):
     Spark's own session windows need a watermark and sort a member's messages in one task. Here
     messages are first added up in cells as long as the gap. No session can end inside a cell, so
     sessions are strung together from cells, of which a member has at most 48 a day. A late message
-    can join two sessions at any time.
+    can join two sessions at any time. Each cell records the span of its session, so a batch strings
+    together again only the sessions that it borders on.
     """
 
     output_mode = "update"
@@ -35,6 +36,7 @@ class MemberSessions(StreamJob):
             "member_id string, cell bigint, event_id string, first_ms bigint, last_ms bigint, "
             "messages bigint, yes_count bigint",
             keys=["member_id", "cell", "event_id"],
+            bucket_by=["member_id", "cell"],
         )
         self._sessions = MergeTable(
             spark,
@@ -43,6 +45,12 @@ class MemberSessions(StreamJob):
             "yes_count bigint, event_count bigint",
             keys=["member_id", "session_start"],
         )
+        self._spans = MergeTable(
+            spark,
+            f"{self.folder}/spans",
+            "member_id string, cell bigint, session_start timestamp, session_end timestamp",
+            keys=["member_id", "cell"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = timed_answers(stream, ["member_id", "event_id", "response"])
@@ -60,13 +68,24 @@ class MemberSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._activity.merge(batch, batch_id)
-        members = self._activity.changes(batch_id).select("member_id")
-        activity = self._activity.read(before=batch_id + 1, matching=members)
-        self._sessions.replace(self._string_together(activity), members, batch_id)
+        touched = self._activity.changes(batch_id).select("member_id", "cell")
+        beside = touched.withColumn("cell", F.explode(F.expr("sequence(cell - 1, cell + 1)")))
+        bordering = self._spans.read(before=batch_id, matching=beside).drop("cell").distinct()
+        with cached(bordering):
+            cells = touched.union(self._cells_of(bordering).select(*touched.columns))
+            activity = self._activity.read(before=batch_id + 1, matching=cells)
+            replaced = bordering.select(*self._sessions.keys)
+            self._sessions.replace(self._string_together(activity), replaced, batch_id)
+        self._spans.merge(self._cells_of(self._sessions.changes(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _cells_of(self, sessions: DataFrame) -> DataFrame:
+        ends = (F.unix_millis(name) for name in ("session_start", "session_end"))
+        cells = F.sequence(*(floor_div(end, self.gap_ms) for end in ends))
+        return sessions.withColumn("cell", F.explode(cells))
+
     def _string_together(self, activity: DataFrame) -> DataFrame:
         cells = activity.groupBy("member_id", "cell").agg(
             F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
@@ -103,12 +122,21 @@ class Cancellations(StreamJob):
 
     The two kinds of answers are joined as streams without a watermark, so a pair is found
     whichever comes first. The join key includes a period of the same length as the limit, so an
-    answer meets only those that are close in time.
+    answer meets only those that are close in time. It also includes a cell of a square grid of
+    side ``spread``, in which a yes fills a row and a no a column, so that the pairs of one flooding
+    RSVP are shared out between tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, within_hours: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        within_hours: int = 24,
+        spread: int = 4,
+    ):
         super().__init__(spark, folder)
         self.within_ms = within_hours * HOUR_MS
+        self.spread = spread
         self._pairs = BatchTable(
             spark,
             f"{self.folder}/pairs",
@@ -118,15 +146,23 @@ class Cancellations(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = timed_answers(stream, ["rsvp_id", "response"], keep=()).dropna()
         period = floor_div(F.col("answered_ms"), self.within_ms)
+        own = F.pmod(F.xxhash64("answered_ms"), F.lit(self.spread)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1)))
         accepted = first_copies(answers.where(said("yes")), ["rsvp_id", "answered_ms"]).select(
-            "rsvp_id", period.alias("period"), F.col("answered_ms").alias("accepted_ms")
+            "rsvp_id",
+            period.alias("period"),
+            own.alias("row"),
+            every.alias("column"),
+            F.col("answered_ms").alias("accepted_ms"),
         )
         cancelled = first_copies(answers.where(said("no")), ["rsvp_id", "answered_ms"]).select(
             "rsvp_id",
             F.explode(F.array(period - 1, period)).alias("period"),
+            every.alias("row"),
+            own.alias("column"),
             F.col("answered_ms").alias("cancelled_ms"),
         )
-        pairs = accepted.join(cancelled, ["rsvp_id", "period"]).select(
+        pairs = accepted.join(cancelled, ["rsvp_id", "period", "row", "column"]).select(
             "rsvp_id",
             F.timestamp_millis("accepted_ms").alias("accepted_at"),
             F.timestamp_millis("cancelled_ms").alias("cancelled_at"),
@@ -158,8 +194,11 @@ class Newcomers(StreamJob):
 
     def __init__(self, archive: DataFrame, folder: str | None = None):
         super().__init__(archive.sparkSession, folder)
-        self._known = BatchTable(
-            self.spark, f"{self.folder}/known", "group_id string, member_id string"
+        self._known_pairs = MergeTable(
+            self.spark, f"{self.folder}/pairs", "group_id string, member_id string", self._PAIR
+        )
+        self._known_members = MergeTable(
+            self.spark, f"{self.folder}/members", "member_id string", ["member_id"]
         )
         self._arrivals = MergeTable(
             self.spark,
@@ -169,8 +208,9 @@ class Newcomers(StreamJob):
             self._PAIR,
             combine=lambda rows: self._add_up(rows, "kind"),
         )
-        if not self._known.has(0):
-            self._known.append(archive.select(*self._PAIR).dropna(subset="member_id").distinct(), 0)
+        for known in (self._known_pairs, self._known_members):
+            if known.is_new():
+                known.load(archive.select(*known.keys).dropna().distinct())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = flatten_records(stream, [*self._PAIR, "response"], keep=["timestamp"])
@@ -180,13 +220,13 @@ class Newcomers(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._add_up(batch)) as arrivals:
-            members = arrivals.select("member_id").distinct()
-            known = spread_join(self._known.read(), members, ["member_id"], "left_semi")
-            returning = known.withColumn("here", F.lit("returning"))
-            elsewhere = known.select("member_id", F.lit("known_elsewhere").alias("anywhere"))
+            here, anywhere = (
+                known.read(matching=arrivals.select(*known.keys))
+                for known in (self._known_pairs, self._known_members)
+            )
             labelled = spread_join(
-                arrivals.join(returning, list(self._PAIR), "left"),
-                elsewhere.distinct(),
+                arrivals.join(here.withColumn("here", F.lit("returning")), [*self._PAIR], "left"),
+                anywhere.withColumn("anywhere", F.lit("known_elsewhere")),
                 ["member_id"],
                 "left",
                 base=arrivals,

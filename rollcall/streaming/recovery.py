@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.counts import current_totals, highest_batch_id, stamp_batch
 from rollcall.operators.joins import join_null_safe
 from rollcall.schema import COUNT_KEYS, COUNT_LOG
 from rollcall.sources.tables import read_table, stream_in_portions, stream_table
-from rollcall.stores.batch_table import BatchSink, BatchStore, BatchTable
+from rollcall.stores.batch_table import FIRST_LOAD, BatchSink, BatchStore, BatchTable
+from rollcall.stores.merge_table import MergeTable
 from rollcall.streaming.application import FolderOutputs, start_application, start_counts
 from rollcall.streaming.runner import supervise
 
@@ -40,6 +42,7 @@ def stream_restart_recovery(
 
     Both queries go down with a batch stored but not marked as done, and with records still to
     come. After the restart every record must be archived once and no log row may be repeated.
+    The drill raises if the stop does not happen although there are enough records for it.
     """
     stores = FolderOutputs(spark)
     records = stream_in_portions(spark, data_dir, "topic_records", stop_after_batch + 2)
@@ -48,16 +51,23 @@ def stream_restart_recovery(
         return start_application(records, archive, [count_log], stores.checkpoint, every=None)
 
     doomed = [StopAfter(sink, stop_after_batch) for sink in (stores.archive, stores.count_log)]
-    for query in list(start(*doomed)):
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            if PlannedStop.__name__ not in str(failure):
-                raise
+    stopped = [_ends_as_planned(query) for query in list(start(*doomed))]
+    if not all(stopped) and read_table(spark, data_dir, "topic_records").count() > stop_after_batch:
+        raise RuntimeError(f"the drill was not stopped after batch {stop_after_batch} as planned")
     supervise(start(stores.archive, stores.count_log))
     return stores.summary()
 
 
+def _ends_as_planned(query: StreamingQuery) -> bool:
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as failure:
+        if PlannedStop.__name__ not in str(failure):
+            raise
+        return True
+    return False
+
+
 class ContinuedLog:
     """A sink that carries on an existing count log after its query's checkpoint was lost.
 
@@ -68,14 +78,22 @@ class ContinuedLog:
 
     def __init__(self, spark: SparkSession, log: BatchStore, folder: str):
         self.log = log
-        self._starting = BatchTable(spark, folder, COUNT_LOG)
-        if self._starting.is_empty():
-            self._starting.append(current_totals(log.read()), log.next_batch_id() - 1)
-        self.first_batch_id = self._starting.next_batch_id()
+        self._starting = MergeTable(spark, folder, COUNT_LOG.toDDL(), COUNT_KEYS)
+        if self._starting.is_new():
+            self._starting.load(current_totals(log.read()))
+        first = BatchTable(spark, f"{folder}/first_batch", "id bigint")
+        if not first.has(FIRST_LOAD):
+            first.append(spark.range(log.next_batch_id(), log.next_batch_id() + 1), FIRST_LOAD)
+        self.first_batch_id = first.read().first().id
+
+    def next_batch_id(self) -> int:
+        """The number after that of the new query's last logged batch."""
+        return self.log.next_batch_id() - self.first_batch_id
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Log the continued totals of one batch."""
-        starting = self._starting.read().selectExpr(*COUNT_KEYS, "response_count AS start")
+        known = self._starting.read(matching=rows.select(*COUNT_KEYS))
+        starting = known.selectExpr(*COUNT_KEYS, "response_count AS start")
         continued = join_null_safe(rows, starting, COUNT_KEYS, "left").withColumn(
             "response_count", F.col("response_count") + F.zeroifnull("start")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.session import stream_defaults
-from rollcall.stores.batch_table import BatchSink, BatchStore
+from rollcall.stores.batch_table import Numbered
 from rollcall.stores.folders import Folder
 from rollcall.stores.scratch import work_folder
 
@@ -33,14 +33,14 @@ def start_batches(
         return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
 
 
-def require_own_stores(spark: SparkSession, checkpoint: str, sinks: Iterable[BatchSink]) -> None:
+def require_own_stores(spark: SparkSession, checkpoint: str, sinks: Iterable[object]) -> None:
     """Refuse to start a new query on stores that another one filled.
 
     A new query numbers its batches from 0, so such a store would take them for replays.
     """
     if Folder(spark, checkpoint).names("offsets"):
         return
-    if any(isinstance(sink, BatchStore) and not sink.is_empty() for sink in sinks):
+    if any(isinstance(sink, Numbered) and sink.next_batch_id() > 0 for sink in sinks):
         raise ValueError(f"an output already holds batches that {checkpoint} does not know of")
 
 
@@ -59,7 +59,8 @@ class StreamJob(ABC):
     """A streaming query together with the tables that it maintains.
 
     The checkpoint and the tables share one folder, because neither is valid without the other.
-    A job that is given the folder of an earlier run continues where that run stopped.
+    A job that is given the folder of an earlier run continues where that run stopped. If that
+    run's checkpoint is gone while a table among the job's attributes holds batches, it raises.
     """
 
     output_mode = "append"
@@ -83,11 +84,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the query; see ``start_batches`` for ``every``."""
         checkpoint = f"{self.folder}/checkpoint"
+        require_own_stores(self.spark, checkpoint, vars(self).values())
         return start_batches(
             self.transform(stream), self.write_batch, checkpoint, every, self.output_mode
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that is available now and return the result."""
-        supervise([self.start(stream, every=None)])
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Process everything that is available now, stream by stream, and return the result."""
+        for stream in streams:
+            supervise([self.start(stream, every=None)])
         return self.result()

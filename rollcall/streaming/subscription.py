@@ -11,7 +11,7 @@ from rollcall.operators.messages import flatten_records
 from rollcall.schema import TOPIC_RECORD
 from rollcall.sources.replay import replay_in_order
 from rollcall.sources.tables import read_table, stream_table
-from rollcall.stores.batch_table import BatchTable
+from rollcall.stores.batch_table import FIRST_LOAD, BatchTable
 from rollcall.stores.merge_table import MergeTable
 from rollcall.streaming.runner import StreamJob
 
@@ -41,9 +41,9 @@ class LatestSubscriber(StreamJob):
             "yes_count bigint, no_count bigint",
             keys=["partition_id"],
         )
-        if not self._start.has(0):
+        if not self._start.has(FIRST_LOAD):
             latest = F.max("record_offset").alias("skip_through")
-            self._start.append(already_there.groupBy("partition_id").agg(latest), 0)
+            self._start.append(already_there.groupBy("partition_id").agg(latest), FIRST_LOAD)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fresh = stream.join(self._start.read(), "partition_id", "left").where(
@@ -106,4 +106,4 @@ def rate_limited_catchup(
     """
     backlog = read_table(spark, data_dir, "topic_records")
     limit = max(1, math.ceil(backlog.count() / 4)) if max_records is None else max_records
-    return RecordStore(spark).catch_up(replay_in_order(backlog, _POSITION, limit))
+    return RecordStore(spark).catch_up(*replay_in_order(backlog, _POSITION, limit))

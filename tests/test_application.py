@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from rollcall.operators.counts import current_totals
 from rollcall.operators.reports import chart_report, table_report
 from rollcall.schema import COUNT_LOG, DETAIL
+from rollcall.sources import tables
 from rollcall.sources.tables import stream_table
 from rollcall.stores.console import Console
 from rollcall.stores.documents import DOCUMENT_ID
@@ -25,6 +26,7 @@ from rollcall.streaming.application import (
     start_counts,
 )
 from rollcall.streaming.dashboard import Dashboard, report_refresh
+from rollcall.streaming.end_to_end import Deployment, feed_to_dashboard
 from rollcall.streaming.producer import feed_to_topic
 from rollcall.streaming.recovery import ContinuedLog, StopAfter
 from rollcall.streaming.runner import supervise
@@ -207,3 +209,37 @@ def test_reports_follow_a_log_in_a_database(spark):
     finally:
         query.stop()
     assert tuples(dashboard.result().select("group_name")) == [("new",)]
+
+
+def test_the_refresh_time_moves_on_while_the_log_is_quiet(spark, tmp_path):
+    add_file(tmp_path, "count_log", log_rows((0, "a", 1)))
+    dashboard, stamps, deadline = Dashboard(spark), set(), time.monotonic() + 60
+    query = dashboard.start(stream_table(spark, str(tmp_path), "count_log"), every="1 second")
+    try:
+        while len(stamps) < 2 and time.monotonic() < deadline:
+            stamps.update(tuples(dashboard.reports()[0].select("group_name", "refreshed_at")))
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert [name for name, _ in stamps] == ["a", "a"]
+
+
+def test_reports_refuse_to_go_stale_after_a_lost_checkpoint(spark, tmp_path):
+    add_file(tmp_path, "count_log", log_rows((2, "new", 1)))
+    earlier = spark.createDataFrame(log_rows((1, "old", 1)), COUNT_LOG)
+    Dashboard(spark, str(tmp_path / "reports")).publish(earlier, 0)
+    with pytest.raises(ValueError, match="already holds batches"):
+        report_refresh(spark, str(tmp_path), str(tmp_path / "reports"))
+
+
+def test_history_comes_in_capped_batches_and_the_last_slot_in_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TRIGGER_BYTES_PER_CORE", 1)
+    for group in (CHESS, HIKERS):
+        # The line that is not JSON is made up for the test.
+        lines = {0: json.dumps(answer(group, "yes")), 45: json.dumps(answer(group, "yes")), 999: "?"}
+        add_file(tmp_path, "feed_lines", [{"received_at": at(s), "value": lines[s]} for s in lines])
+    reports = feed_to_dashboard(spark, str(tmp_path), str(tmp_path / "live"))
+    assert tuples(reports.select("rank_no", "group_name", "response_count")) == [(1, A, 2), (2, B, 2)]
+    deployment = Deployment(spark, str(tmp_path / "live"))
+    assert [row[0] for row in logged(deployment.stores.count_log.read())] == [0, 1, 2, 2]
+    assert deployment.quarantine.read().count() == 2

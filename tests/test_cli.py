@@ -1,12 +1,14 @@
 """The command line, with folders in place of servers."""
 
 import json
+import os
+import time
 
 import pytest
 
 from rollcall.cli import main
 from rollcall.sources.feed import read_feed, stream_feed
-from rollcall.stores.sql_table import in_process_database
+from rollcall.stores.sql_table import SqlTable, in_process_database
 from rollcall.streaming.dashboard import Dashboard
 from rollcall.streaming.end_to_end import Deployment
 from tests.support import tuples
@@ -64,6 +66,8 @@ def test_a_live_deployment_runs_its_four_queries_on_timers(spark, tmp_path):
     try:
         queries[0].processAllAvailable()
         assert [query.isActive for query in queries] == [True] * 4
+        intervals = [query._jsq.streamingQuery().trigger().intervalMs() for query in queries]
+        assert intervals == [1_000, 20_000, 20_000, 10_000]
     finally:
         for query in queries:
             query.stop()
@@ -77,3 +81,37 @@ def test_jobs_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
     with pytest.raises(SystemExit, match="no job"):
         command("run", "unknown", data=small_data)
+
+
+def test_a_file_dated_a_year_back_is_read_once_after_a_restart(spark, tmp_path):
+    feed, topic = tmp_path / "feed", tmp_path / "topic"
+    stores = {"quarantine": tmp_path / "rejected", "checkpoint": tmp_path / "producer"}
+    land(feed, "new.json", "yes")
+    command("produce", "--once", feed=feed, topic=topic, **stores)
+    land(feed, "old.json", "no", "no")
+    os.utime(feed / "old.json", (time.time() - 365 * 86_400,) * 2)
+    for _ in range(2):
+        command("produce", "--once", feed=feed, topic=topic, **stores)
+        assert spark.read.parquet(str(topic)).count() == 3
+
+
+def test_counting_can_start_at_the_latest_records_and_print_fewer(spark, tmp_path, capsys):
+    def publish_and_count(name, responses, *flags):
+        land(tmp_path / "feed", name, *responses)
+        folders = {name: tmp_path / name for name in ("feed", "topic", "quarantine")}
+        command("produce", "--once", checkpoint=tmp_path / "producer", **folders)
+        folders = {name: tmp_path / name for name in ("topic", "archive", "count_log")}
+        command("count", "--once", *flags, checkpoint=tmp_path / "counter", show_rows=1, **folders)
+
+    publish_and_count("first.json", ["yes", "yes"], "--from-latest")
+    publish_and_count("second.json", ["yes", "no", "waitlist"])
+    log = spark.read.parquet(str(tmp_path / "count_log"))
+    assert tuples(log.select("response_count")) == [(1,), (1,), (1,)]
+    assert "2 more rows are not shown" in capsys.readouterr().out
+
+
+def test_a_job_uses_the_database_of_the_connections_file(spark, awkward_data, tmp_path):
+    database, connections = in_process_database(spark), tmp_path / "connections.toml"
+    connections.write_text(f'[sql]\nurl = "{database.url}"')
+    command("run", "count_log_sql_copy", data=awkward_data, connections=connections)
+    assert not SqlTable(spark, database, "count_log").is_empty()

@@ -5,7 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.messages import expand_messages, flatten_records, parse_payloads
+from rollcall.operators.messages import (
+    expand_messages,
+    flatten_records,
+    parse_payloads,
+    validate_lines,
+)
 from rollcall.plans.archive.loads import message_republish
 from rollcall.plans.feed.stage_views import encoded_messages, parsed_records
 from rollcall.schema import FLAT_COLUMNS, MESSAGE
@@ -31,6 +36,30 @@ PAYLOADS = {
         "response": "no",
     },
     b'{"group":{"group_topics":{"urlkey":"b"},"group_id":7}}': {"group_id": "7"},
+    b'{"group":{"group_name":"a"},"group":"x","response":"no"}': {"response": "no"},
+    b'{"group":{"group_name":"a"},"group":"{}"}': {},
+    b'{"group":"x","group":{"group_name":"a"}}': {"group_name": "a"},
+    b'{"group":{"group_topics":[{"urlkey":"b"}],"group_topics":3,"group_id":7}}': {"group_id": "7"},
+    b'{"response":12345678.50,"venue":{"lon" : -0.0005,"lat":5e-05}}': {
+        "response": "12345678.5",
+        "lon": "-0.0005",
+        "lat": "0.00005",
+    },
+    b'{"response":NaN,"guests":-Infinity,"visibility":1e8}': {
+        "response": "NaN",
+        "guests": "-Infinity",
+        "visibility": "100000000.0",
+    },
+    b'{"response":"5.0E-4","guests":0.000,"visibility":1e300}': {
+        "response": "5.0E-4",
+        "guests": "0.0",
+        "visibility": "1.0E300",
+    },
+    b'{"response":"\\"response\\":0.0005","guests":123456789012}': {
+        "response": '"response":0.0005',
+        "guests": "123456789012",
+    },
+    b'{"response":0.0005.1}': {},
     b'{"Response":"yes"}': {},
     b'[{"response":"yes"}]': {},
     b'{"response":"yes","group":{': {},
@@ -51,6 +80,12 @@ def test_payloads_parse_alike_whichever_leaves_are_wanted(spark, leaves):
         assert row == {leaf: expected.get(leaf) for leaf in leaves}
 
 
+def test_a_line_that_is_not_utf8_is_rejected(spark):
+    lines = spark.createDataFrame([(b'{"response":"\xff"}',), (b'"\xc3\xbf"',)], "value binary")
+    validated = validate_lines(lines.withColumn("value", F.col("value").cast("string")))
+    assert [row.accepted for row in validated.select("accepted").collect()] == [False, True]
+
+
 def test_filters_do_not_multiply_the_parsing(spark, small_data):
     flat = flatten_records(read_table(spark, small_data, "topic_records"), ["response", "group_id"])
     plan = physical_plan(flat.where("response = 'yes' AND group_id IS NOT NULL"))
@@ -83,3 +118,9 @@ def test_published_messages_parse_back_exactly(spark, awkward_data, job):
     for text in texts:
         assert "\n" not in text
         assert set(json.loads(text, object_hook=without_nulls)) <= set(MESSAGE.names)
+
+
+def test_refilling_a_used_topic_is_refused(spark, awkward_data, tmp_path):
+    message_republish(spark, awkward_data, str(tmp_path))
+    with pytest.raises(FileExistsError, match="already holds records"):
+        message_republish(spark, awkward_data, str(tmp_path))

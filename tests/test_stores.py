@@ -1,6 +1,7 @@
 """Stores and connectors."""
 
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.connections import Connections
+from rollcall.operators.reports import table_report
 from rollcall.schema import COUNT_LOG, TOPIC_RECORD
 from rollcall.sources.topic import FolderTopic, as_topic_records, origin_headers
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.dated_table import DatedTable
 from rollcall.stores.merge_table import MergeTable
-from rollcall.stores.scratch import work_folder
+from rollcall.stores.scratch import materialize, release, work_folder
 from rollcall.stores.sql_table import SqlTable, in_process_database
 from rollcall.streaming.subscription import RecordStore
 from tests.support import tuples
@@ -71,6 +73,23 @@ def test_merges_hold_through_compactions_and_replays(spark, tmp_path, pairs):
     assert snapshots == ["batch=3", "batch=5"]
 
 
+def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, tmp_path, pairs):
+    table = MergeTable(spark, str(tmp_path), PAIRS, ["key"], bucket_rows=10)
+    table.load(spark.range(300).selectExpr("string(nullif(id, 0)) AS key", "int(id) AS value"))
+    table.merge(pairs(("7", -7)), 0)
+    found = table.read(matching=pairs(("7", 0), (None, 0), ("absent", 0)).select("key"))
+    assert tuples(found) == [("7", -7), (None, 0)]
+    assert 1 <= sum("snapshots" in name for name in found.inputFiles()) <= 3
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path, pairs):
+    pairs(("a", 1)).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), materialize(pairs(("b", 2)))
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (given, own)]
+    release(given, own)
+    assert [path.exists() for path in files] == [True, False]
+
+
 def test_loading_a_date_again_replaces_no_other(spark, tmp_path):
     schema = StructType.fromDDL("day date, value int")
     first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -96,6 +115,28 @@ def test_rows_of_a_retried_task_do_not_reach_the_database_twice(spark, monkeypat
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_one_batch_is_read_in_parallel_and_a_report_fetches_only_its_candidates(spark):
+    table = SqlTable(spark, in_process_database(spark), "count_log")
+    counts = [*range(100, 108), *[50] * 5, *[1] * 300, None]
+    rows = [{"group_name": f"g{-n}", "response_count": c, "batch_id": 0} for n, c in enumerate(counts)]
+    log = spark.createDataFrame(rows, COUNT_LOG)
+    table.append(log, 0)
+    assert table.read().select(F.spark_partition_id()).distinct().count() == 8
+    assert table.read_leaders(10).count() == 13
+    assert tuples(table_report(table.read_leaders(10))) == tuples(table_report(log))
+    assert table.read_leaders(400).count() == len(rows)
+
+
+def test_a_table_that_was_created_elsewhere_is_used_as_it_is(spark):
+    database = in_process_database(spark)
+    first, second = (spark.createDataFrame([{"batch_id": n}], COUNT_LOG) for n in range(2))
+    first.write.jdbc(database.url, "counts")
+    table = SqlTable(spark, database, "counts")
+    table.append(second, 1)
+    assert tuples(table.read()) == tuples(first.union(second))
+    assert tuples(table.read_leaders(10)) == tuples(second)
+
+
 def test_folder_topic_caps_a_trigger_and_gives_records_unique_positions(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), segment_records=5)
     rows = spark.range(20, numPartitions=2).select(

@@ -1,6 +1,7 @@
 """Stateful jobs across batches, restarts and replays."""
 
 import math
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -8,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollcall.session import DISK_STATE
+from rollcall.sources import tables
+from rollcall.sources.replay import replay_in_order
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.sql_text import statement
+from rollcall.stores.scratch import work_folder
+from rollcall.streaming import recovery
 from rollcall.streaming.alerts import BurstAlerts, FloodAlerts, group_burst_alerts
 from rollcall.streaming.current_state import CurrentRsvps, CurrentTotals, EventHeadcounts
 from rollcall.streaming.lateness import LateRouter
@@ -76,12 +80,22 @@ def test_result_survives_batching_and_a_crash(
     result = run_with_a_crash(lambda: job(basis, str(tmp_path)), stream)
     assert_same_rows(result, run_sql(statement(expected), awkward_data))
 
+    orphaned = job(basis, str(tmp_path))
+    orphaned.folder = str(tmp_path / "without_checkpoint")
+    with pytest.raises(ValueError, match="already holds batches"):
+        orphaned.start(stream)
 
-def test_state_on_disk_gives_the_same_result(spark, awkward_data, tmp_path, configure):
-    configure({**DISK_STATE, "spark.sql.shuffle.partitions": "2"})
-    stream = stream_table(spark, awkward_data, "rsvp_messages", max_files=1)
-    result = run_with_a_crash(lambda: HourlyCounts(spark, str(tmp_path)), stream)
-    assert_same_rows(result, run_sql(statement("hourly_counts_stream"), awkward_data))
+
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_on_disk_unless_the_session_says_otherwise(spark, awkward_data, configure, chosen):
+    provider = chosen and f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    job = HourlyCounts(spark)
+    query = job.start(stream_table(spark, awkward_data, "rsvp_messages"))
+    query.awaitTermination()
+    for state in query.lastProgress.stateOperators:
+        assert any(name.startswith("rocksdb") for name in state.customMetrics) == (chosen is None)
+    assert_same_rows(job.result(), run_sql(statement("hourly_counts_stream"), awkward_data))
 
 
 def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(
@@ -205,6 +219,30 @@ def test_a_single_file_is_streamed_in_portions(spark, small_data):
     assert tuples(handed.select("batch_id").distinct()) == [(0,), (1,), (2,)]
 
 
+def test_portions_obey_the_cap_on_bytes(spark, small_data, monkeypatch):
+    size = (Path(small_data) / "rsvp_messages.parquet").stat().st_size
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "TRIGGER_BYTES_PER_CORE", size // 6 // cores)
+    assert numbered_batches(spark, small_data).select("batch_id").distinct().count() >= 6
+
+
+def test_replay_keeps_its_order_whatever_the_dates_of_its_files(spark, tmp_path):
+    add_records(tmp_path, [{}] * 30)
+    backlog = read_table(spark, str(tmp_path), "topic_records")
+    streams = list(replay_in_order(backlog, ["record_offset"], 10))
+    shared = Path(work_folder(spark, "any").removeprefix("file:")).parent
+    for age, path in enumerate(sorted(shared.glob("replay-*/segment=*/*.parquet"))):
+        os.utime(path, (1e9 - age * 1e6,) * 2)
+    stored = RecordStore(spark).catch_up(*streams, *streams)
+    assert [row[-1] for row in tuples(stored)] == [0] * 10 + [1] * 10 + [2] * 10
+
+
+def test_a_drill_that_is_never_stopped_fails(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(recovery, "StopAfter", lambda sink, last_batch_id: sink)
+    with pytest.raises(RuntimeError, match="not stopped"):
+        recovery.stream_restart_recovery(spark, awkward_data)
+
+
 def test_heavy_groups_stay_within_their_error_with_few_counters(spark, tmp_path):
     batches = [
         ["early"] * 60 + [f"a{n % 40}" for n in range(120)],
