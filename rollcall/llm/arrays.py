@@ -47,6 +47,11 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return Strings(values.view(np.uint8), offsets.astype(np.int64) * values.itemsize).to_arrow()
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The bytes of each ``data[start:end]``. The ranges may overlap."""
+    return map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

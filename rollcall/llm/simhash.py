@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm import golay
-from rollcall.llm.arrays import Forest, offsets_of, runs, scan_ranges, scramble, spans
+from rollcall.llm.arrays import Forest, offsets_of, runs, scan_ranges, scramble, spans, substrings
 from rollcall.llm.buckets import Batches, Layout, Records
 from rollcall.llm.frames import (
     DOCUMENT,
@@ -30,7 +30,6 @@ from rollcall.llm.frames import (
 )
 from rollcall.llm.words import Words, is_space
 from rollcall.operators.joins import spread_join
-from rollcall.operators.ranking import first_per_key
 
 MAX_DISTANCE = 4
 
@@ -87,12 +86,9 @@ def close_fingerprints(
 
     def link(bucket: pa.Table) -> pa.Table:
         records = _POSTING.unpack(bucket)
-        order = np.argsort(records["key"])
-        values = records["fingerprint"][order]
-        distinct, nodes = np.unique(values, return_inverse=True)
-        starts, sizes = runs(records["key"][order])
-        forest, bits = Forest(len(distinct)), values.view(np.uint64)
-        for rows, others in scan_ranges(np.repeat(starts, sizes), np.arange(len(values))):
+        distinct, nodes = np.unique(records["fingerprint"], return_inverse=True)
+        forest, bits = Forest(len(distinct)), records["fingerprint"].view(np.uint64)
+        for rows, others in _candidates(records["key"], bits, max_distance):
             close = np.bitwise_count(bits[rows] ^ bits[others]) <= max_distance
             forest.link(nodes[rows[close]], nodes[others[close]])
         linked = forest.roots != np.arange(len(distinct))
@@ -114,6 +110,22 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[rows, columns], rows
 
 
+def _candidates(
+    keys: np.ndarray, bits: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with one key. Lists grow with the corpus, so they are split once more.
+
+    The bits are dealt into one more comb than there can be errors, so some comb has none.
+    """
+    for first_bit in range(max_distance + 1):
+        comb = sum(1 << bit for bit in range(first_bit, 64, max_distance + 1))
+        narrow = keys + scramble(bits & comb)
+        order = np.argsort(narrow)
+        starts, sizes = runs(narrow[order])
+        for rows, others in scan_ranges(np.repeat(starts, sizes), np.arange(len(keys))):
+            yield order[rows], order[others]
+
+
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return stage(fingerprint(docs.select(*document_key(), "text"), shingle_words).drop("text"))
 
@@ -141,9 +153,9 @@ def _fingerprints(chunk: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]
     after = first + np.repeat(np.minimum(counts, shingle_words), shingles)
 
     lengths = words.ends - words.starts
-    joined = np.insert(words.data[~is_space(words.data)], np.cumsum(lengths), ord(" ")).tobytes()
+    joined = np.insert(words.data[~is_space(words.data)], np.cumsum(lengths), ord(" "))
     places = offsets_of(lengths + 1)
-    texts = map(joined.__getitem__, map(slice, places[first].tolist(), (places[after] - 1).tolist()))
+    texts = substrings(joined, places[first], places[after] - 1)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, texts, itertools.repeat(_HASH_SEED)), "<u8")
 
     cells = np.repeat(np.arange(len(chunk)) * 256, shingles)

@@ -49,6 +49,11 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return with_clashes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3))
 
 
+def stored_texts(spark: SparkSession, data_dir: str) -> dict[int, str]:
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return dict(docs.select("doc_id", "text").collect())
+
+
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
 

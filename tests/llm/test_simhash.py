@@ -8,14 +8,22 @@ import numpy as np
 import xxhash
 
 from rollcall.llm import golay
-from rollcall.llm.jobs import read_corpus_table, simhash_classes
+from rollcall.llm.jobs import simhash_classes
 from rollcall.llm.simhash import (
     close_fingerprints,
     drop_near_duplicates,
     fuzzy_keys,
     near_duplicate_classes,
 )
-from tests.llm.corpus import ODD_ROWS, documents, edited, lowest_within_reach, prose, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    edited,
+    lowest_within_reach,
+    prose,
+    stored_texts,
+    words_of,
+)
 from tests.support import records, tuples
 
 
@@ -97,6 +105,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_job_equals_brute_force(spark, small_data):
-    rows = read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect()
+    rows = stored_texts(spark, small_data).items()
     expected = sorted((i, f"{own:016x}", label) for i, own, label in brute_force(rows))
     assert tuples(simhash_classes(spark, small_data)) == expected
