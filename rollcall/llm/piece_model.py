@@ -5,16 +5,20 @@ ranks, whose sum means nothing, but its segmentation is the only path on which e
 are what BPE makes of their joint text. The same Viterbi pass finds either.
 """
 
+import io
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-_Piece = sentencepiece_model_pb2.ModelProto.SentencePiece
-_Trainer = sentencepiece_model_pb2.TrainerSpec
+# Field numbers and enumerations of the model file, which is a protocol buffer.
+_PIECES, _TRAINER_SPEC = 1, 2
+_PIECE_TYPE = _MODEL_TYPE = 3
+_NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
+_UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
 _PAIRS_REMEMBERED = 1 << 17
@@ -40,26 +44,29 @@ class PieceModel:
     """A unigram or BPE model. Its pieces are held with plain spaces for the space mark."""
 
     def __init__(self, serialized: bytes):
-        self._proto = sentencepiece_model_pb2.ModelProto.FromString(serialized)
-        self._normalizer = SentencePieceProcessor(model_proto=serialized)
-        kind, pieces = self._proto.trainer_spec.model_type, list(enumerate(self._proto.pieces))
-        if kind not in (_Trainer.UNIGRAM, _Trainer.BPE):
+        self._library = library = SentencePieceProcessor(model_proto=serialized)
+        fields = list(_wire_fields(serialized))
+        kind = dict(_wire_fields(dict(fields)[_TRAINER_SPEC])).get(_MODEL_TYPE, _UNIGRAM)
+        pieces = (dict(_wire_fields(piece)) for number, piece in fields if number == _PIECES)
+        types = [piece.get(_PIECE_TYPE, _NORMAL) for piece in pieces]
+        if kind not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for _, piece in pieces):
+        if _USER_DEFINED in types or _UNUSED in types:
             raise ValueError("user-defined and unused pieces are not supported")
 
-        self._ids = {_spaced(p.piece): id_ for id_, p in pieces if p.type == _Piece.NORMAL}
-        self._scores = {text: pieces[id_][1].score for text, id_ in self._ids.items()}
+        texts = list(enumerate(map(library.id_to_piece, range(len(types)))))
+        self._ids = {_spaced(text): id_ for id_, text in texts if types[id_] == _NORMAL}
+        self._byte_ids = {int(text[1:-1], 16): id_ for id_, text in texts if types[id_] == _BYTE}
+        self._scores = {text: library.get_score(id_) for text, id_ in self._ids.items()}
         self._unfinished = {text[:end] for text in self._ids for end in range(1, len(text))}
-        self._byte_ids = {_byte(p.piece): id_ for id_, p in pieces if p.type == _Piece.BYTE}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._step = self._likeliest_step if kind == _Trainer.UNIGRAM else self._stable_step
+        self._step = self._likeliest_step if kind == _UNIGRAM else self._stable_step
         self._stay_apart = lru_cache(_PAIRS_REMEMBERED)(self._merges_into)
-        self.unknown_id = self._normalizer.unk_id()
+        self.unknown_id = library.unk_id()
 
     def normalize(self, text: str) -> str:
         """Apply the model's own normalization rules, which may add a leading space."""
-        return _spaced(self._normalizer.normalize(text))
+        return _spaced(self._library.normalize(text))
 
     def stream_ids(self, characters: Iterable[str]) -> Iterator[int]:
         """Segment normalized text, giving out ids as soon as nothing that follows can change them.
@@ -86,18 +93,14 @@ class PieceModel:
 
     def surfaces(self) -> Surfaces:
         """What the ids stand for. Control pieces stand for nothing."""
-        rules, surfaces = self._proto.normalizer_spec, Surfaces([], [])
-        added = b" " if rules.add_dummy_prefix or rules.remove_extra_whitespaces else b""
-        for piece in self._proto.pieces:
-            if piece.type == _Piece.NORMAL:
-                text = _spaced(piece.piece).encode()
-            elif piece.type == _Piece.UNKNOWN:
-                text = self._proto.trainer_spec.unk_surface.encode()
-            else:
-                text = bytes([_byte(piece.piece)]) if piece.type == _Piece.BYTE else b""
-            surfaces.usual.append(text)
-            surfaces.leading.append(text.removeprefix(added) if piece.type == _Piece.NORMAL else text)
-        return surfaces
+        size = self._library.get_piece_size()
+        leading = [self._library.decode([id_]).encode() for id_ in range(size)]
+        for byte, id_ in self._byte_ids.items():
+            leading[id_] = bytes([byte])
+        usual = leading.copy()
+        for text, id_ in self._ids.items():
+            usual[id_] = text.encode()
+        return Surfaces(usual, leading)
 
     def _likeliest_step(self, grown: list[tuple[str, _Boundary]], position: int) -> _Boundary:
         best = None
@@ -156,5 +159,17 @@ def _spaced(text: str) -> str:
     return text.replace(SPACE_MARK, " ")
 
 
-def _byte(piece: str) -> int:
-    return int(piece.strip("<>"), 16)
+def _wire_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and the value of each field of a protocol buffer message."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte - 0x80 + (varint() << 7)
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        if wire_type == 0:
+            yield number, varint()
+        else:
+            yield number, stream.read({1: 8, 5: 4}.get(wire_type) or varint())

@@ -71,7 +71,8 @@ class _Codec:
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id)
         offsets = offsets_of(lists.value_lengths().to_numpy())
 
-        visible = np.append(np.flatnonzero(np.diff(Strings.of(self._surfaces).offsets)[ids]), len(ids))
+        is_visible = np.diff(Strings.of(self._surfaces).offsets) > 0
+        visible = np.append(np.flatnonzero(is_visible[ids]), len(ids))
         leading = visible[np.searchsorted(visible, offsets[:-1])]
         ids[leading[leading < offsets[1:]]] += size
 

@@ -2,35 +2,41 @@
 
 import itertools
 import random
+import struct
 from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor
 
 from rollcall.llm.fragments import read_tokenizer
-from rollcall.llm.jobs import PIECE_MODEL, read_corpus_table, sentence_piece_ids
+from rollcall.llm.jobs import PIECE_MODEL, sentence_piece_ids
 from rollcall.llm.piece_model import PieceModel
 from rollcall.llm.sentence_pieces import decode, encode
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_texts
 from tests.support import physical_plan, records
 
 PARTS = [*" \n\t▁.-é梦\U0001f600\U000f0000aeinst1", "    ", "the", "tion", "<s>", "<0x41>", "--"]
 
 
+def message(number, content):
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
 @cache
 def serialized(kind):
-    """The stored BPE model, or its pieces and scores relabelled as a unigram model."""
-    proto = sentencepiece_model_pb2.ModelProto.FromString(read_tokenizer(PIECE_MODEL))
-    if kind != "bpe":
-        proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
-        for piece in proto.pieces:
-            piece.score = max(piece.score, -40_000)
-    if kind == "unigram without bytes":
-        proto.trainer_spec.byte_fallback = False
-        del proto.pieces[3:259]
-    return proto.SerializeToString()
+    """The stored BPE model, or its pieces and scores written out again as a unigram model."""
+    if kind == "bpe":
+        return read_tokenizer(PIECE_MODEL)
+    stored, with_bytes, pieces = models("bpe")[1], kind == "unigram", []
+    for id_ in range(stored.get_piece_size()):
+        role = 1 + stored.is_unknown(id_) + 2 * stored.is_control(id_) + 5 * stored.is_byte(id_)
+        rest = struct.pack("<BfBB", 0x15, max(stored.get_score(id_), -40_000), 0x18, role)
+        if with_bytes or not stored.is_byte(id_):
+            pieces.append(message(1, message(1, stored.id_to_piece(id_).encode()) + rest))
+    unigram, identity = b"\x18\x01\x98\x02" + bytes([with_bytes]), b"\x18\x01\x20\x00"
+    return b"".join([*pieces, message(2, unigram), message(3, identity)])
 
 
 @cache
@@ -86,7 +92,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_job_equals_the_library_and_round_trips(spark, small_data):
-    texts = dict(read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect())
+    texts = stored_texts(spark, small_data)
     found = records(sentence_piece_ids(spark, small_data))
     assert len(found) == len(texts) and all(row["round_trip"] for row in found)
     assert all(row["ids"] == models("bpe")[1].encode(texts[row["doc_id"]]) for row in found)
