@@ -41,7 +41,9 @@ def build_session(
 ) -> SparkSession:
     """Return a session with ``DEFAULTS`` and then ``settings`` applied."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    share_package(spark)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
