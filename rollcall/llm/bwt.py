@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollcall.llm.arrays import Strings, changes, offsets_of
+from rollcall.llm.arrays import Strings, changes, offsets_of, spans
 
 SYMBOL = np.uint16
 
@@ -122,4 +122,4 @@ def _step_back(shards: Sequence[np.ndarray]) -> np.ndarray:
 def _end_rows(shards: Sequence[np.ndarray]) -> np.ndarray:
     """The rows of the empty suffixes, which come first in each shard."""
     offsets = offsets_of([len(shard) for shard in shards])
-    return np.concatenate([at + np.arange((shard == 0).sum()) for shard, at in zip(shards, offsets)])
+    return spans(offsets[:-1], np.array([np.count_nonzero(shard == 0) for shard in shards]))

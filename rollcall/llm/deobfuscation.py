@@ -8,7 +8,7 @@ is counted on the whole corpus. Text that shows no sign of a disguise has only o
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property, lru_cache
 
 import numpy as np
@@ -52,7 +52,7 @@ _SUBSTITUTION, _SPACING, _FIRST_REPEAT, _FURTHER_REPEAT = 2.0, 0.3, 2.5, 0.1
 _BEAM = 14.0
 
 _PRIOR_COUNT = 20
-_SPANS_REMEMBERED = 1 << 16
+_SPANS_REMEMBERED, _LONGEST_REMEMBERED = 1 << 16, 100
 
 
 @cache
@@ -147,7 +147,8 @@ class Deobfuscator:
             parts = []
             while spans and spans[-1][0] < after:
                 start, end = spans.pop()
-                parts += [text[done:start], self._remembered(text[start:end])]
+                decode = self._remembered if end - start <= _LONGEST_REMEMBERED else self.decode
+                parts += [text[done:start], decode(text[start:end])]
                 done = end
             restored.append("".join([*parts, text[done : after - 1]]))
         return pa.array(restored, pa.string())
@@ -174,7 +175,7 @@ class Deobfuscator:
         return "".join(reversed(reading))
 
     @cached_property
-    def _remembered(self):
+    def _remembered(self) -> Callable[[str], str]:
         return lru_cache(_SPANS_REMEMBERED)(self.decode)
 
     def __getstate__(self) -> dict:
@@ -186,7 +187,8 @@ def _lattice(span: str) -> Iterator[list[tuple[str, int, float]]]:
     symbols, repeats = memoryview(_symbol_table()), 0
     for place, character in enumerate(span):
         arcs = [(character, symbols[ord(character)], 0.0)]
-        arcs += [(like, symbols[ord(like)], _SUBSTITUTION) for like in LOOKALIKES.get(character, "")]
+        for letter in LOOKALIKES.get(character, ""):
+            arcs.append((letter, symbols[ord(letter)], _SUBSTITUTION))
         repeats = repeats + 1 if place and span[place - 1] == character else 0
         if repeats:
             arcs.append(("", GAP, _FIRST_REPEAT if repeats == 1 else _FURTHER_REPEAT))

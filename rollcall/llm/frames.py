@@ -98,7 +98,7 @@ def with_computed(
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = map(pa.RecordBatch.from_struct_array, batches)
         for chunk in in_chunks(tables, sized_by, chunk_bytes):
-            arrays = [_as_array(values, field.type) for values, field in zip(compute(chunk), fields)]
+            arrays = list(map(_as_array, compute(chunk), (field.type for field in fields)))
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Declared non-deterministic so that a filter on one output does not compute them all twice.

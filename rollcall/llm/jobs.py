@@ -44,7 +44,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Fit the toxicity model on the folder's labels, leaving a quarter of them for testing."""
-    return ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~in_fold(2, 4)))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return ToxicityModel.fit(docs, labels.where(~in_fold(2, 4)))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

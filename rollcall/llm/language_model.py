@@ -100,8 +100,8 @@ def score_documents(
 
     weights: list[np.ndarray] = []
     is_deleted = F.col("role") == _DELETED
+    evidence = _with_answers(blocks.where(is_deleted), answers.where(is_deleted), "retained_counts")
     while len(weights) < order:
-        evidence = _with_answers(blocks.where(is_deleted), answers.where(is_deleted), "retained_counts")
         weights.append(_learn_weights(evidence, retained, weights))
     scores = _with_answers(blocks, answers, "counts").applyInArrow(
         partial(_score, everything, weights),
@@ -162,7 +162,8 @@ class _Block:
         for level, keys in enumerate(self.ngrams(order)):
             answer = answers.filter(pc.field("level") == level).sort_by("bucket")["counts"]
             by_key, counts = np.argsort(keys), np.empty(len(keys), np.int64)
-            counts[by_key] = np.repeat(Strings.of(answer).data.view(np.int64), runs(keys[by_key])[1])
+            _, occurrences = runs(keys[by_key])
+            counts[by_key] = np.repeat(Strings.of(answer).data.view(np.int64), occurrences)
             yield counts, contexts
             contexts = self._previous(counts, totals.documents)
 
@@ -207,7 +208,10 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, counts: str) -> PandasC
     return blocks.groupBy(*_BLOCK).cogroup(chosen.groupBy(*_BLOCK))
 
 
-def _mix(lower: np.ndarray, counts: np.ndarray, contexts: np.ndarray, weights: np.ndarray):
+def _mix(
+    lower: np.ndarray | float, counts: np.ndarray, contexts: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """One order's maximum-likelihood estimates, interpolated with those of the ``lower`` orders."""
     mixed = counts / np.maximum(contexts, 1)
     mixed -= lower
     mixed *= weights[context_bucket(contexts)]

@@ -65,7 +65,7 @@ _FIRST_QUOTA, _QUOTA_GROWTH = 2, 32
 def remove_similar_lines(
     docs: DataFrame, min_jaccard: float = 0.8, block_records: int = 20_000
 ) -> DataFrame:
-    """Remove each line whose words have a Jaccard similarity of ``min_jaccard`` with an earlier one.
+    """Remove each line whose set of words is at least ``min_jaccard`` similar to an earlier line's.
 
     Earlier means in a document with a lower id, or further up in the same document, whether or not
     that line stays. Lines end at a line feed, and those without words always stay.
@@ -82,11 +82,11 @@ def remove_similar_lines(
     suspects = stage(_suspect_postings(lines, threshold, block_records))
     matched = _matched_lines(texts, suspects, threshold)
 
-    verdicts = lines.select(*_LINE, F.lit(True).alias("first")).union(
-        matched.select(*_LINE, F.lit(False))
+    verdicts = lines.select(*DOCUMENT, F.col("line").alias("first")).unionByName(
+        matched.withColumnRenamed("line", "similar"), allowMissingColumns=True
     )
-    first, similar = (F.collect_list(F.expr(f"if({kind}, line, NULL)")) for kind in ("first", "!first"))
-    notes = stage(verdicts.groupBy(*DOCUMENT).agg(F.array_except(first, similar).alias("note")))
+    kept = F.array_except(F.collect_list("first"), F.collect_list("similar"))
+    notes = stage(verdicts.groupBy(*DOCUMENT).agg(kept.alias("note")))
     release(lines, suspects)
 
     name = unused_name()
@@ -132,7 +132,10 @@ def _first_of_equal_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return first_per_key(lines, lines.columns[: -len(_LINE)], _LINE).drop("digest")
 
 
-def _describe_lines(chunk: pa.RecordBatch, rarity: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
+def _describe_lines(
+    chunk: pa.RecordBatch, rarity: np.ndarray, threshold: Fraction
+) -> pa.RecordBatch:
+    """One sort, on line, rarity and hash packed into a number, orders the words of all lines."""
     lines, places = _split_lines(chunk)
     words = Words.of(lines)
     hashes, owners = words.hashes(), words.owners()
@@ -211,7 +214,8 @@ def _suspect_postings(lines: DataFrame, threshold: Fraction, block_records: int)
 
     return _POSTING.deal_lists(lines, _postings, block_records).groupBy("bucket").applyInArrow(
         sift,
-        f"bucket int, key long, {_LINE_TYPES}, size int, left int, sketch_low long, sketch_high long",
+        f"bucket int, key long, {_LINE_TYPES}, size int, left int, "
+        "sketch_low long, sketch_high long",
     )
 
 

@@ -7,6 +7,7 @@ rank among the pieces of its length.
 """
 
 import bisect
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -72,7 +73,10 @@ def token_pieces(
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
-    """Best-fit decreasing, for the number of pieces that ``histogram`` gives for each length."""
+    """Best-fit decreasing, for the number of pieces that ``histogram`` gives for each length.
+
+    A group is a run of sequences with the same room left, and groups are kept tightest first.
+    """
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"every length must be between 1 and {capacity}")
     groups: list[tuple[int, int, int]] = []
@@ -84,8 +88,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
             if tightest < len(groups):
                 room, first, sequences = groups.pop(tightest)
             else:
-                room, first, sequences = capacity, opened, -((rank - count) // (capacity // length))
-                opened += sequences
+                sequences = math.ceil((count - rank) / (capacity // length))
+                room, first, opened = capacity, opened, opened + sequences
             each = min(room // length, count - rank)
             filled = min(sequences, (count - rank) // each)
             plan.append(Slots(length, rank, rank + filled * each, first, each, capacity - room))
@@ -136,7 +140,8 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     each shuffle partition, which bounds the table of each group's first rank.
     """
     per_group = max(1, sum(histogram.values()) // (16 * shuffle_partitions(rows)))
-    counts = [-(-histogram.get(length, 1) // per_group) for length in range(max([0, *histogram]) + 1)]
+    lengths = range(max(histogram, default=0) + 1)
+    counts = [math.ceil(histogram.get(length, 1) / per_group) for length in lengths]
     groups = F.expr(f"array({', '.join(map(str, counts))})[int(length)]")
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("number"), groups))
 

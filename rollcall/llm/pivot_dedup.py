@@ -30,7 +30,7 @@ class PivotIndex:
 
     A vector is described by ``depth`` pivots and posted under the first ``posted``. Candidates
     share at least ``min_shared``. Pivots come from a hash sample of eight times the square root of
-    the distinct vectors, but at most ``max_pivots``. Lists are compared in blocks of ``block_rows``.
+    the distinct vectors, but at most ``max_pivots``. Long lists are cut at ``block_rows``.
     """
 
     depth: int = 16

@@ -56,7 +56,8 @@ def write_archives(
         payloads.agg(F.max(page).alias("original"), F.count("*").alias("rows")).where("rows > 1")
     )
     if repeated.isEmpty():
-        captures = rows.withColumns({"original": F.when(F.lit(False), page), "revisit": F.lit(False)})
+        no_original = F.lit(None).cast(repeated.schema["original"].dataType)
+        captures = rows.withColumns({"original": no_original, "revisit": F.lit(False)})
     else:
         # Only rows that equal the original in every field have to be told apart by a window.
         known = spread_join(rows, repeated, ["digest"], "left")
@@ -106,7 +107,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``capture_id``, ``response``, and lists of ``requests`` and ``metadata``.
+    """One row per capture: ``capture_id``, ``response``, and lists ``requests`` and ``metadata``.
 
     Each of these holds whole rows of ``records``, which should be a stored table. ``response`` may
     be a revisit or a resource. A link counts in either direction, and metadata may link to the
@@ -149,7 +150,8 @@ def _owners(mains: DataFrame, sides: DataFrame) -> DataFrame:
         "record_id", "target", F.nvl("indirect", F.lit(True)).alias("indirect")
     )
     best = F.min(F.struct("indirect", "target")).alias("best")
-    proposals = stage(links.union(inward).groupBy("record_id").agg(best).select("record_id", "best.*"))
+    chosen = links.union(inward).groupBy("record_id").agg(best)
+    proposals = stage(chosen.select("record_id", "best.*"))
     onward = proposals.selectExpr("record_id AS target", "target AS final")
     followed = proposals.where("indirect").join(onward, "target", "left")
     return proposals.where("NOT indirect").selectExpr("record_id", "target AS capture_id").union(

@@ -1,9 +1,6 @@
 import pytest
 
-from rollcall.session import share_package
-
 
 @pytest.fixture(autouse=True)
-def few_partitions(spark, configure) -> None:
-    share_package(spark)
+def few_partitions(configure) -> None:
     configure({"spark.sql.shuffle.partitions": "3"})

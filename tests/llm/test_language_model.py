@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm.jobs import language_model_scores, read_corpus_table
+from rollcall.llm.jobs import language_model_scores
 from rollcall.llm.language_model import context_bucket, fit_weights, score_documents
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_texts, words_of
 from tests.support import records
 
 
@@ -89,7 +89,7 @@ def test_without_training_rows_or_any_rows(spark):
 
 
 def test_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, small_data):
-    texts = dict(read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect())
+    texts = stored_texts(spark, small_data)
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     model = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out], 1)
     found = records(language_model_scores(spark, small_data))

@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 from rollcall.llm import fragments
 from rollcall.llm.byte_bpe import TextEncoder
 from rollcall.llm.fragments import read_tokenizer
-from rollcall.llm.jobs import BYTE_TOKENIZER, packed_pieces, read_corpus_table
+from rollcall.llm.jobs import BYTE_TOKENIZER, packed_pieces
 from rollcall.llm.packing import pack, plan_slots, sequences, token_pieces
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_texts
 from tests.support import records
 
 PARTS = [*" \n\t\r 　'.,<|>é梦\U0001f600a1", "'s", "'ll", "the", "  ", "<|endoftext|>"]
@@ -90,8 +90,8 @@ def test_the_plan_is_best_fit_decreasing(histogram):
 
 def test_equal_rows_get_slots_of_their_own(spark):
     lengths = [7] * 500 + [1, 2, 3, 10, 16] * 30
-    pieces = spark.createDataFrame([(n, "x", "y") for n in lengths], "length int, rank string, offset string")
-    found = records(pack(pieces, 16))
+    pieces = spark.createDataFrame(zip(lengths), "length int")
+    found = records(pack(pieces.selectExpr("length", "'x' AS rank", "'y' AS offset"), 16))
     placed = [(row["sequence_id"], row["offset"], row["length"]) for row in found]
     assert loads_of(placed) == best_fit_decreasing(lengths, 16)
     assert {row["rank"] for row in found} == {"x"}
@@ -113,8 +113,8 @@ def test_sequences_hold_every_document_whole(spark):
         ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
         expected.update((doc_id, n, *ids[max(end - 64, 0) : end]) for n, end in enumerate(ends))
 
-    found = Counter()
-    for row in records(sequences(pack(token_pieces(documents(spark, rows), BYTE_TOKENIZER, 64), 64))):
+    found, pieces = Counter(), token_pieces(documents(spark, rows), BYTE_TOKENIZER, 64)
+    for row in records(sequences(pack(pieces, 64))):
         ids = np.frombuffer(row["token_ids"], "<u4").tolist()
         assert len(ids) <= 64
         for offset, length, doc_id, number in (piece.values() for piece in row["pieces"]):
@@ -127,7 +127,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_job_equals_the_tokenizer_and_best_fit(spark, small_data):
-    docs = read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect()
+    docs = stored_texts(spark, small_data).items()
     ids = {doc_id: np.array([*library_ids(text), 0], "<u4") for doc_id, text in docs}
     found = records(packed_pieces(spark, small_data))
     for row in found:

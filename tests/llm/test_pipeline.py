@@ -13,7 +13,8 @@ SCHEMA = "doc_id long, text string, lang string, n_chars long"
 def write_folder(spark, folder, rows, labels):
     rows = [(doc_id, text, None, text and len(text) or 0) for doc_id, text in rows]
     with_clashes(spark.createDataFrame(rows, SCHEMA)).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):

@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 from rollcall.llm import bwt
 from rollcall.llm.anchors import cut_segments
 from rollcall.llm.arrays import Strings
-from rollcall.llm.jobs import read_corpus_table, repeated_passages
+from rollcall.llm.jobs import repeated_passages
 from rollcall.llm.repeats import remove_repeats
-from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, stored_texts
 from tests.support import records
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 97, 255]), max_size=40).map(bytes), min_size=1)
@@ -28,7 +28,8 @@ def test_merging_orders_suffixes_and_finds_their_common_prefixes(shards, depth):
     transforms = [bwt.transform(Strings.of(pa.array(shard))) for shard in shards]
     rows, common = bwt.merge(transforms, depth)
     strings, (owners, lengths) = sum(shards, []), bwt.locate(transforms)
-    suffixes = [strings[n][len(strings[n]) - size :] for n, size in zip(owners[rows], lengths[rows])]
+    located = zip(owners[rows], lengths[rows])
+    suffixes = [strings[owner][len(strings[owner]) - size :] for owner, size in located]
 
     expected = sorted(text[at : at + depth] for text in strings for at in range(len(text) + 1))
     assert [suffix[:depth] for suffix in suffixes] == expected
@@ -47,8 +48,8 @@ def test_equal_windows_get_equal_anchors_wherever_they_stand():
     draw = random.Random(0)
     long = prose(draw, 30_000).encode()
     texts = [b"short", long, b"", long[777:], b"ab" * 3_000, long[:100]]
-    anchors, covered = {}, []
-    for owner, start, windows, anchor, _ in zip(*cut_segments(Strings.of(pa.array(texts)), 100, 50)):
+    anchors, covered, segments = {}, [], cut_segments(Strings.of(pa.array(texts)), 100, 50)
+    for owner, start, windows, anchor, _ in zip(*segments):
         for at in range(start, start + windows):
             covered.append((owner, at))
             assert anchors.setdefault(texts[owner][at : at + 100], anchor) == anchor
@@ -72,9 +73,9 @@ def brute_force(rows, window):
 
 def summary(found):
     return sorted(
-        (row["doc_id"], row["n_bytes"], row["n_removed"], len(row["removed_spans"]), row["kept_sha256"])
-        for row in found
-        if row["doc_id"] is not None
+        (r["doc_id"], r["n_bytes"], r["n_removed"], len(r["removed_spans"]), r["kept_sha256"])
+        for r in found
+        if r["doc_id"] is not None
     )
 
 
@@ -94,7 +95,8 @@ def test_removal_equals_brute_force(spark, window, anchor_bytes):
 def test_cleaned_texts_stay_valid_and_rows_without_an_id_come_last(spark):
     rows = [(None, "éabcd!"), (1, "xéabcd"), (2, "y©abcdz"), (3, None)]
     found = records(remove_repeats(documents(spark, rows), 5))
-    assert {row["doc_id"]: row["text"] for row in found} == {1: "xéabcd", 2: "yz", 3: None, None: "!"}
+    texts = {row["doc_id"]: row["text"] for row in found}
+    assert texts == {1: "xéabcd", 2: "yz", 3: None, None: "!"}
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -102,7 +104,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_job_equals_brute_force(spark, small_data):
-    docs = read_corpus_table(spark, small_data, "documents").select("doc_id", "text")
     found = records(repeated_passages(spark, small_data))
-    assert summary(found) == brute_force(list(map(tuple, docs.collect())), 100)
+    assert summary(found) == brute_force(stored_texts(spark, small_data).items(), 100)
     assert all(row["n_spans"] == len(row["removed_spans"]) for row in found)

@@ -1,14 +1,14 @@
 """Restoring disguised words, and toxicity on held-out documents."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from rollcall.llm.jobs import read_corpus_table, toxicity_scores
 from rollcall.llm.toxicity import ToxicityModel
-from rollcall.session import share_package
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import records
+from tests.support import records, tuples
 
 # Made up for the tests: mild insults, and harmless words to build sentences from.
 INSULTS = ["idiot", "stupid", "loser", "fool", "dummkopf", "débile"]
@@ -17,7 +17,6 @@ HARMLESS = "you are a the good book is in room 101 and costs 5 well known e-mail
 
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
-    share_package(spark)
     draw, rows, labels = random.Random(9), [], [(None, 1), (1, None), (0, 0), (77_777, 1)]
     for doc_id in range(1_200):
         words = draw.choices(HARMLESS, k=20)
@@ -72,6 +71,5 @@ def test_without_toxic_examples_everything_scores_zero(spark, rows):
 def test_job_is_accurate_on_held_out_documents(spark, large_data):
     labels = read_corpus_table(spark, large_data, "labels")
     tested = toxicity_scores(spark, large_data).where("held_out").join(labels, "doc_id")
-    outcomes = {tuple(row[:2]): row[2] for row in tested.groupBy("toxic", "predicted").count().collect()}
-    assert outcomes[1, 1] >= 19 * outcomes.get((1, 0), 0)
-    assert outcomes[1, 1] >= 19 * outcomes.get((0, 1), 0)
+    outcomes = Counter(tuples(tested.select("toxic", "predicted")))
+    assert outcomes[1, 1] >= 19 * max(outcomes[1, 0], outcomes[0, 1], 1)

@@ -36,12 +36,13 @@ def test_recall_is_high_at_the_threshold_and_inside_a_dominant_cluster(spark):
     cluster = turned(draw, np.tile(spread[0], (1_000, 1)), draw.uniform(0.985, 0.996, 1_000))
     units = np.vstack([spread, partners, cluster, spread[:50]])
     labels = (np.arange(len(units)) // 100 == 19).astype(int)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
 
     scaled = units * 2.0 ** draw.integers(-600, 600, (len(units), 1))
     scaled[-50:] = scaled[:50]
-    rows = list(zip(range(len(units)), scaled.tolist(), labels.tolist()))
-    found = np.array(tuples(near_duplicate_vectors(vectors(spark, rows), 0.98, PivotIndex(block_rows=200))))
+    table = vectors(spark, list(zip(range(len(units)), scaled.tolist(), labels.tolist())))
+    found = np.array(tuples(near_duplicate_vectors(table, 0.98, PivotIndex(block_rows=200))))
     links, expected = found[:, 1], linked.sum(axis=1)
     assert (links <= expected).all()
     assert links[1:1_000].sum() >= 0.99 * expected[1:1_000].sum()

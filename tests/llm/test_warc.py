@@ -47,11 +47,13 @@ def test_written_files_are_plain_gzip_and_give_the_payloads_back(spark, tmp_path
 
     found = Counter()
     for capture in records(warc.assemble_captures(warc.read_records(spark, folder))):
-        (request,), (notes,), response = capture["requests"], capture["metadata"], capture["response"]
+        _, response, (request,), (notes,) = capture.values()
         assert request["start_line"].startswith("GET /") and response["date"] == DATE
         assert request["target_uri"] == response["target_uri"]
-        found[dict(notes["fields"]).get("page-id"), response["record_type"], response["payload"]] += 1
-    responses = [(str(i), "response", (html or "").encode()) for i, _, html in [PAGES[1], *PAGES[4:]]]
+        page_id = dict(notes["fields"]).get("page-id")
+        found[page_id, response["record_type"], response["payload"]] += 1
+    originals = [PAGES[1], *PAGES[4:]]
+    responses = [(str(i), "response", (html or "").encode()) for i, _, html in originals]
     assert found == Counter([*responses, *((i, "revisit", b"") for i in ("1", "7", None))])
 
 
@@ -70,9 +72,9 @@ def plain_record(kind, record_id, *concurrent_to):
 
 
 def test_links_count_in_both_directions_across_files_and_through_requests(spark, tmp_path):
-    first = [("warcinfo", "i"), ("response", "r1", "q1"), ("metadata", "m2", "q2"), ("resource", "r3")]
+    first = [("warcinfo", "i"), ("response", "r1", "q1"), ("metadata", "m2", "q2")]
     second = [("request", "q1"), ("metadata", "m1", "q1"), ("metadata", "m1b", "a", "r1")]
-    second += [("revisit", "r2"), ("request", "q2", "r2"), ("request", "q2", "r2"), ("revisit", "r2")]
+    second += [("resource", "r3"), *[("revisit", "r2"), ("request", "q2", "r2")] * 2]
     second += [("request", "q4", "lost"), ("metadata", "m4", "lost"), ("request", "q5")]
     (tmp_path / "a.warc").write_bytes(b"".join(plain_record(*record) for record in first))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(plain_record(*r) for r in second)))
