@@ -179,8 +179,8 @@ def _search_shard(
 def _admit(
     scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, found: np.ndarray, found_ids: np.ndarray
 ) -> np.ndarray:
-    """Merge hits, whose query ``rows`` ascend, into the best so far. Returns the rows touched."""
-    k, touched = scores.shape[1], rows[runs(rows)[0]]
+    """Merge the hits of the queries in ``rows`` into their best so far. Returns those queries."""
+    k, touched = scores.shape[1], np.flatnonzero(np.bincount(rows))
     rows = np.concatenate([np.repeat(touched, k), rows])
     found = np.concatenate([scores[touched].ravel(), found])
     found_ids = np.concatenate([ids[touched].ravel(), found_ids])
