@@ -19,7 +19,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.file_system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def locate(self, name: str):
@@ -35,7 +36,10 @@ class Folder:
         if not self.has(subfolder):
             return []
         statuses = self.file_system.listStatus(self.locate(subfolder))
-        return [status.getPath().getName() for status in statuses]
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined inside the JVM, because a call for each entry makes long listings slow.
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def rename(self, source: str, target: str) -> None:
         """Give an entry a new name."""

@@ -85,7 +85,8 @@ class Dashboard(StreamJob):
         return table.drop("refreshed_at").join(chart.drop("group_name"), "rank_no")
 
     def _ticks(self) -> DataFrame:
-        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        reader = self.spark.readStream.format("rate-micro-batch")
+        return reader.load(rowsPerBatch=1, numPartitions=1)
 
 
 def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

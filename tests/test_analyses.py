@@ -23,7 +23,8 @@ def test_every_yes_is_standing_withdrawn_repeated_or_unattributed(spark, tmp_pat
 
 
 def test_state_keeps_the_keys_that_went_quiet(spark, tmp_path):
-    seen = [(4, "ab", "yes"), (10, "ab", "yes"), (10, "ab", "no"), (11, "ab", "no"), (25, "c", None)]
+    seen = [(4, "ab", "yes"), (10, "ab", "yes"), (10, "ab", "no")]
+    seen += [(11, "ab", "no"), (25, "c", None)]
     rows = [
         {"archived_at": at(day * DAY), "group_name": name, "response": response}
         for day, name, response in seen
@@ -37,7 +38,7 @@ def test_state_keeps_the_keys_that_went_quiet(spark, tmp_path):
 
 
 def test_a_yes_for_the_old_start_is_unconfirmed(spark, tmp_path):
-    answers = [("moved", "ann", "yes", 100), ("moved", "bob", "yes", 100), ("moved", "cy", "yes", 100)]
+    answers = [("moved", member, "yes", 100) for member in ("ann", "bob", "cy")]
     answers += [("moved", "bob", "yes", 200), ("moved", "cy", "no", 200)]
     answers += [("back", "ann", "yes", start) for start in (100, 200, 100)]
     rows = [

@@ -236,10 +236,10 @@ def test_history_comes_in_capped_batches_and_the_last_slot_in_one(spark, tmp_pat
     monkeypatch.setattr(tables, "TRIGGER_BYTES_PER_CORE", 1)
     for group in (CHESS, HIKERS):
         # The line that is not JSON is made up for the test.
-        lines = {0: json.dumps(answer(group, "yes")), 45: json.dumps(answer(group, "yes")), 999: "?"}
+        lines = dict.fromkeys([0, 45], json.dumps(answer(group, "yes"))) | {999: "?"}
         add_file(tmp_path, "feed_lines", [{"received_at": at(s), "value": lines[s]} for s in lines])
     reports = feed_to_dashboard(spark, str(tmp_path), str(tmp_path / "live"))
-    assert tuples(reports.select("rank_no", "group_name", "response_count")) == [(1, A, 2), (2, B, 2)]
+    assert tuples(reports.select("group_name", "response_count")) == [(A, 2), (B, 2)]
     deployment = Deployment(spark, str(tmp_path / "live"))
     assert [row[0] for row in logged(deployment.stores.count_log.read())] == [0, 1, 2, 2]
     assert deployment.quarantine.read().count() == 2

@@ -118,8 +118,8 @@ def test_rows_of_a_retried_task_do_not_reach_the_database_twice(spark, monkeypat
 def test_one_batch_is_read_in_parallel_and_a_report_fetches_only_its_candidates(spark):
     table = SqlTable(spark, in_process_database(spark), "count_log")
     counts = [*range(100, 108), *[50] * 5, *[1] * 300, None]
-    rows = [{"group_name": f"g{-n}", "response_count": c, "batch_id": 0} for n, c in enumerate(counts)]
-    log = spark.createDataFrame(rows, COUNT_LOG)
+    rows = [{"group_name": f"g{-n}", "response_count": count} for n, count in enumerate(counts)]
+    log = spark.createDataFrame(rows, COUNT_LOG).fillna(0, "batch_id")
     table.append(log, 0)
     assert table.read().select(F.spark_partition_id()).distinct().count() == 8
     assert table.read_leaders(10).count() == 13

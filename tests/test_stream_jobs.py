@@ -26,7 +26,7 @@ from rollcall.streaming.member_activity import (
 )
 from rollcall.streaming.recovery import PlannedStop
 from rollcall.streaming.stage_runs import numbered_batches, throttled_feed
-from rollcall.streaming.subscription import LatestSubscriber, rate_limited_catchup
+from rollcall.streaming.subscription import LatestSubscriber, RecordStore, rate_limited_catchup
 from rollcall.streaming.tallies import (
     DistinctCounts,
     HeavyGroups,
