@@ -6,6 +6,7 @@ decoding finds the reading that is likeliest under the channel and a character l
 is counted on the whole corpus. Text that shows no sign of a disguise has only one reading.
 """
 
+import io
 import math
 import sys
 from collections.abc import Callable, Iterator
@@ -155,24 +156,24 @@ class Deobfuscator:
 
     def decode(self, span: str) -> str:
         """The likeliest reading of a span. A state is the last three symbols that were read."""
-        costs, paths = memoryview(self.costs), {GAP: (0.0, None)}
+        costs, paths, settled = memoryview(self.costs), {GAP: (0.0, None)}, io.StringIO()
         for arcs in _lattice(span):
+            if len(paths) == 1:
+                ((context, (_, trail)),) = paths.items()
+                settled.write(_spell(trail))
+                paths[context] = (0.0, None)
             reached, bound = {}, min(cost for cost, _ in paths.values()) + _BEAM
             for context, (cost, trail) in paths.items():
                 for character, symbol, channel_cost in arcs if cost < bound else ():
-                    state, total = context, cost + channel_cost
+                    state, total, longer = context, cost + channel_cost, trail
                     if character:
-                        ngram = context << _SYMBOL_BITS | symbol
+                        ngram, longer = context << _SYMBOL_BITS | symbol, (character, trail)
                         state, total = ngram & _CONTEXT_MASK, total + costs[ngram]
                     if total < reached.get(state, (math.inf,))[0]:
-                        reached[state] = total, (character, trail)
+                        reached[state] = total, longer
             paths = reached
         best = min(paths, key=lambda state: paths[state][0] + costs[state << _SYMBOL_BITS | GAP])
-        reading, trail = [], paths[best][1]
-        while trail:
-            character, trail = trail
-            reading.append(character)
-        return "".join(reversed(reading))
+        return settled.getvalue() + _spell(paths[best][1])
 
     @cached_property
     def _remembered(self) -> Callable[[str], str]:
@@ -182,6 +183,15 @@ class Deobfuscator:
         return {"costs": self.costs}
 
 
+def _spell(trail: tuple | None) -> str:
+    """The text of a chain of backpointers, each a character and the chain before it."""
+    characters = []
+    while trail:
+        character, trail = trail
+        characters.append(character)
+    return "".join(reversed(characters))
+
+
 def _lattice(span: str) -> Iterator[list[tuple[str, int, float]]]:
     """For each character, what it can stand for, as a text, a symbol and the channel's cost."""
     symbols, repeats = memoryview(_symbol_table()), 0

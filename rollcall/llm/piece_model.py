@@ -22,6 +22,7 @@ _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
 _PAIRS_REMEMBERED = 1 << 17
+_PATIENCE = 16
 
 
 class _Boundary:
@@ -73,18 +74,20 @@ class PieceModel:
 
         The window holds the boundaries at which a piece may still be under way, so it is never
         longer than the longest piece. Whenever the best paths to all of them pass through one
-        boundary, the ids up to there are committed and forgotten.
+        boundary, the ids up to there are committed and forgotten. Paths that have been apart for
+        long, as in periodic text, are traced back less often, which keeps the time linear.
         """
         committed = newest = _Boundary(0, "", None, 0.0)
-        window, unfinished, step = [("", newest)], self._unfinished, self._step
-        for character in characters:
+        window, unfinished, step, next_look = [("", newest)], self._unfinished, self._step, 0
+        for position, character in enumerate(characters, 1):
             grown = [(text + character, start) for text, start in window]
-            newest = step(grown, newest.position + 1)
+            newest = step(grown, position)
             window = [entry for entry in grown if entry[0] in unfinished]
             window.append(("", newest))
-            if len(window) <= len(grown) and (meeting := _meeting_point(window)) is not committed:
-                yield from self._commit(meeting)
-                committed = meeting
+            if len(window) <= len(grown) and position >= next_look:
+                if (meeting := _meeting_point(window)) is not committed:
+                    yield from self._commit(committed := meeting)
+                next_look = position + (position - committed.position) // _PATIENCE
         yield from self._commit(newest)
 
     def spanned_byte_pairs(self) -> set[tuple[int, int]]:
