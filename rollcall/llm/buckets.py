@@ -53,7 +53,7 @@ class Layout:
         """Pack the records that ``produce`` makes of each partition, in buckets by ``key``."""
 
         def pack_all(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for records in _in_bulk(produce(batches)):
+            for records in in_bulk(produce(batches)):
                 yield pa.record_batch(self.pack(scramble(records["key"]) % buckets, records))
 
         return rows.mapInArrow(pack_all, self.schema)
@@ -122,7 +122,8 @@ def count_cells(rows: DataFrame, cells_of: Callable[[Batches], Iterable[np.ndarr
     return table.ravel()
 
 
-def _in_bulk(parts: Iterable[Records]) -> Iterator[Records]:
+def in_bulk(parts: Iterable[Records]) -> Iterator[Records]:
+    """Join small sets of records into ones of a few hundred thousand."""
     waiting, size = [], 0
     for records in parts:
         waiting.append(records)

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import bwt
 from rollcall.llm.anchors import MAX_WINDOW, cut_segments
-from rollcall.llm.arrays import Strings, changes, in_chunks, runs
-from rollcall.llm.buckets import BUCKET_RECORDS, Batches, Layout, Records, select
+from rollcall.llm.arrays import Strings, changes, in_chunks, runs, substrings
+from rollcall.llm.buckets import BUCKET_RECORDS, Batches, Layout, Records, in_bulk, select
 from rollcall.llm.frames import (
     DOCUMENT,
     bucket_count,
@@ -45,13 +45,14 @@ _PLACE = [*DOCUMENT, "start"]
 _PLACE_TYPES = "doc_id long, checksum int, start int"
 
 _SEGMENT = Layout(
-    key=np.uint64,
+    anchor=np.int64,
     doc_id=np.int64,
     checksum=np.int32,
     start=np.int32,
     offset=np.int32,
     windows=np.uint16,
     periodic=np.bool_,
+    surely_shared=np.bool_,
 )
 
 # A merge passes over its bucket once per byte of the window, so buckets are sized for the cache.
@@ -95,8 +96,9 @@ def _repeated_spans(docs: DataFrame, window: int, anchor_bytes: int) -> DataFram
     marks, tables = [], []
     for level, gram in enumerate([(window + 1) // 2, window]):
         shared = stage(_shared_segments(pieces, size, window, gram))
-        segments = _segment_bytes(pieces, shared, window)
+        segments = stage(_segment_bytes(pieces, shared, window))
         distinct = stage(first_per_key(segments, ["anchor", "periodic", "text"], _PLACE))
+        release(segments)
         loads = stage(_contested_anchors(distinct))
         crowded = (F.col("load") > anchor_bytes) & F.lit(gram < window)
         sizes = dict(loads.groupBy(crowded).sum("load").collect())
@@ -115,7 +117,8 @@ def _repeated_spans(docs: DataFrame, window: int, anchor_bytes: int) -> DataFram
             break
         tables.append(pieces := stage(pieces))
 
-    marked = reduce(DataFrame.union, marks).groupBy(*DOCUMENT).agg(F.collect_set("mark").alias("note"))
+    by_document = reduce(DataFrame.union, marks).groupBy(*DOCUMENT)
+    marked = by_document.agg(F.collect_set("mark").alias("note"))
     unite = partial(_unite_marks, window=window)
     notes = stage(with_computed(marked, {"marks": F.col("note")}, unite, f"note {_SPANS}", 1 << 16))
     release(*tables)
@@ -128,7 +131,11 @@ def _as_marks(runs_of_windows: DataFrame, step: int) -> DataFrame:
 
 
 def _shared_segments(pieces: DataFrame, size: int | None, window: int, gram: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, as an ``offset`` in their piece."""
+    """The segments whose anchor occurs more than once, as an ``offset`` in their piece.
+
+    If a task itself meets an anchor repeatedly, it sends only one witness to the anchor's bucket
+    and scatters the others, so a passage that is everywhere fills no bucket.
+    """
 
     def cut(batches: Batches) -> Iterator[Records]:
         for chunk in in_chunks(batches):
@@ -140,15 +147,26 @@ def _shared_segments(pieces: DataFrame, size: int | None, window: int, gram: int
                 "periodic": found.periodic,
             }
 
+    def cut_and_scatter(batches: Batches) -> Iterator[Records]:
+        for records in in_bulk(cut(batches)):
+            records = select(records, np.argsort(records["key"], stable=True))
+            anchors, witnesses = records["key"], changes(records["key"])
+            elsewhere = anchors + records["doc_id"].view(np.uint64)
+            yield records | {
+                "key": np.where(witnesses, anchors, elsewhere),
+                "anchor": anchors,
+                "surely_shared": records["periodic"] | ~(witnesses & np.roll(witnesses, -1)),
+            }
+
     def keep_shared(bucket: pa.Table) -> pa.Table:
         records = _SEGMENT.unpack(bucket)
-        _, groups, sizes = np.unique(records["key"], return_inverse=True, return_counts=True)
-        shared = select(records, (sizes[groups] > 1) | records["periodic"])
-        shared["windows"] = shared["windows"].astype(np.int32)
-        return pa.table({"anchor": shared.pop("key").view(np.int64), **shared})
+        _, groups, sizes = np.unique(records["anchor"], return_inverse=True, return_counts=True)
+        shared = select(records, records.pop("surely_shared") | (sizes[groups] > 1))
+        return pa.table(shared | {"windows": shared["windows"].astype(np.int32)})
 
-    segments = 2 * (size or 0) // (window - gram + 2)
-    packed = _SEGMENT.deal(pieces, cut, bucket_count(pieces, segments, BUCKET_RECORDS))
+    buckets = bucket_count(pieces, 2 * (size or 0) // (window - gram + 2), BUCKET_RECORDS)
+    # In a fixed order, so that a task that runs again chooses the same witnesses.
+    packed = _SEGMENT.deal(pieces.sortWithinPartitions(_PLACE), cut_and_scatter, buckets)
     return packed.groupBy("bucket").applyInArrow(
         keep_shared, f"anchor long, {_PLACE_TYPES}, offset int, windows int, periodic boolean"
     )
@@ -165,7 +183,7 @@ def _segment_bytes(pieces: DataFrame, shared: DataFrame, window: int) -> DataFra
             places["start"] += cuts.field("offset").to_numpy()
             starts = offsets[owners] + cuts.field("offset").to_numpy()
             ends = starts + cuts.field("windows").to_numpy() + window - 1
-            texts = list(map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist())))
+            texts = list(substrings(data, starts, ends))
             kinds = {name: cuts.field(name) for name in ("anchor", "periodic")}
             yield pa.record_batch({**kinds, **places, "text": texts})
 
@@ -227,10 +245,8 @@ def _merge_shards(bucket: pa.Table, window: int) -> pa.Table:
 
     heads, windows = runs(doc_ids[later], checksums[later], starts[later] - np.arange(len(later)))
     first = later[heads]
-    return pa.table(
-        [doc_ids[first], checksums[first], starts[first].astype(np.int32), windows.astype(np.int32)],
-        names=[*_PLACE, "windows"],
-    )
+    found = [doc_ids[first], checksums[first], *np.array([starts[first], windows], np.int32)]
+    return pa.table(found, names=[*_PLACE, "windows"])
 
 
 def _unite_marks(chunk: pa.RecordBatch, window: int) -> list[pa.Array]:
