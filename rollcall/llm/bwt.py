@@ -1,7 +1,7 @@
 """Burrows-Wheeler transforms of string collections, and merging them by interleave refinement.
 
 The merge follows Holt and McMillan ("Merging of multi-string BWTs with applications", 2014). Common
-prefixes, and passing over rows that are settled, follow Egidi and Manzini ("Lightweight BWT and
+prefixes, and passing over blocks that cannot change, follow Egidi and Manzini ("Lightweight BWT and
 LCP merging via the Gap algorithm", 2017).
 
 A symbol is a byte plus one, and 0 ends a string. Ends compare in the order of their strings, so no
@@ -13,13 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rollcall.llm.arrays import Strings, changes, offsets_of, spans
+from rollcall.llm.arrays import Strings, changes, offsets_of, runs, spans
 
 SYMBOL = np.uint16
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 63 // _SYMBOL_BITS
-_PASSES_PER_WEEDING = 8
 
 
 class Merged(NamedTuple):
@@ -41,7 +40,7 @@ def transform(strings: Strings) -> np.ndarray:
     heads = changes(keys[order]) | ended[order]
     slots, rank, depth = np.arange(len(text)), np.empty(len(text), np.int64), _SYMBOLS_PER_KEY
     while len(slots):
-        rank[order[slots]] = np.maximum.accumulate(np.where(heads, slots, 0))
+        rank[order[slots]] = _latest(slots, heads)
         slots = slots[~(heads & np.append(heads[1:], True))]
         tied = order[slots]
         keys = rank[tied] * len(text) + rank[tied + depth]
@@ -53,29 +52,32 @@ def transform(strings: Strings) -> np.ndarray:
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     """Interleave transforms so that their suffixes are ordered by the first ``depth`` symbols.
 
-    Each pass takes the interleave that is right for ``h`` symbols and steps every row back by its
-    symbol in the transform, which gives the one for ``h + 1``. No two suffixes are ever compared.
-    The pass in which a border first appears between two rows tells their common prefix. A row
-    between two borders is settled, and settled rows are weeded out every few passes.
+    Rows that agree in ``h`` symbols form a block. A pass steps rows back by their symbol in the
+    transform, keeping their order, which gives the interleave and the blocks for ``h + 1``. No two
+    suffixes are ever compared. The pass in which a border appears between two rows tells their
+    common prefix. Only a block that has just been split can split another, so all others rest.
     """
-    symbols, step_back = _narrowed(np.concatenate(shards)), _step_back(shards)
-    ends, rows = _end_rows(shards), np.arange(len(symbols))
-    common = np.full(len(symbols), depth, np.min_scalar_type(depth))
-    sources = targets = np.arange(len(symbols))
-    for done in range(depth):
-        heads, moving = common.take(sources) < depth, rows.take(sources)
-        preceding = symbols.take(moving)
-        order = np.argsort(preceding, stable=True)
-        rows[targets] = step_back.take(moving.take(order))
-        blocks = np.cumsum(heads, dtype=np.int32).take(order)
-        borders = changes(blocks, preceding.take(order)) & (common.take(targets) == depth)
-        common[targets.compress(borders)] = done
-        rows[: len(ends)], common[: len(ends)] = ends, 0
-        if done % _PASSES_PER_WEEDING == _PASSES_PER_WEEDING - 1:
-            unsettled = ~(heads & np.append(heads[1:], True))
-            sources, targets = sources.compress(unsettled), targets.compress(unsettled.take(order))
-            if not len(sources):
-                break
+    symbols, step_back, ends = np.concatenate(shards), _step_back(shards), _end_rows(shards)
+    order = np.argsort(symbols, stable=True)
+    rows, heads = step_back[order], changes(symbols[order])
+    rows[: len(ends)], heads[: len(ends)] = ends, True
+    common, block_of = np.where(heads, 0, depth), np.empty(len(rows), np.int64)
+    block_of[rows] = _latest(np.arange(len(rows)), heads)
+
+    moving = rows
+    for done in range(1, depth):
+        preceding = symbols[moving]
+        moving = moving[np.argsort(preceding, stable=True)[np.count_nonzero(preceding == 0) :]]
+        if not len(moving):
+            break
+        moved = step_back[moving]
+        starts, sizes = runs(block_of[moved])
+        slots, heads = spans(block_of[moved[starts]], sizes), changes(block_of[moving])
+        heads[starts] = False
+        common[slots[heads]], was_split = done, np.logical_or.reduceat(heads, starts)
+        heads[starts] = True
+        rows[slots], block_of[moved] = moved, _latest(slots, heads)
+        moving = moved[np.repeat(was_split, sizes)]
     return Merged(rows, common)
 
 
@@ -104,10 +106,9 @@ def _leading_symbols(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, ~going
 
 
-def _narrowed(symbols: np.ndarray) -> np.ndarray:
-    """The symbols by their rank, which nearly always fits one byte and so sorts in one sweep."""
-    ranks = np.cumsum(np.bincount(symbols) > 0) - 1
-    return ranks.astype(np.min_scalar_type(ranks[-1]))[symbols]
+def _latest(slots: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each of the ascending ``slots``, the last one up to it that is a head."""
+    return np.maximum.accumulate(slots * heads)
 
 
 def _step_back(shards: Sequence[np.ndarray]) -> np.ndarray:

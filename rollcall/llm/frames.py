@@ -28,7 +28,11 @@ DOCUMENT = ["doc_id", "checksum"]
 _STAND_INS = range(2**63 - 2**41, 2**63 - 2**40)
 
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:

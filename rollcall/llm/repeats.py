@@ -55,9 +55,9 @@ _SEGMENT = Layout(
     surely_shared=np.bool_,
 )
 
-# A merge passes over its bucket once per byte of the window, so buckets are sized for the cache.
-_BUCKET_BYTES = 1 << 16
-_SHARDS_PER_BUCKET = 2
+# A merge jumps about in its bucket, so buckets are sized for the processor's cache.
+_BUCKET_BYTES = 1 << 17
+_SHARDS_PER_BUCKET = 4
 
 # Of the marks on a window, that with the highest step counts. Even steps mean that it is a repeat.
 _SHARED, _FIRST_COPY, _LATER_SUFFIX, _STEPS_PER_LEVEL = 0, 1, 2, 4
