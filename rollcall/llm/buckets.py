@@ -5,6 +5,7 @@ records into buckets and emits one row per bucket, with each field as a binary a
 buckets follows the number of records, which bounds what one task must hold.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -18,9 +19,11 @@ from rollcall.llm.frames import bucket_count
 
 Records = dict[str, np.ndarray]
 Batches = Iterable[pa.RecordBatch]
+Producer = Callable[[Batches], Iterable[Records]]
 
 CELLS = 1 << 20
 BUCKET_RECORDS = 200_000
+MAX_FAN_OUT = 30_000
 
 _RECORDS_AT_ONCE = 300_000
 _SLICES = 128
@@ -43,31 +46,35 @@ class Layout:
             columns[name] = binary_rows(values[order], offsets_of(lengths))
         return columns
 
-    def unpack(self, rows: pa.Table) -> Records:
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> Records:
         """All records of these rows, one array per field."""
         return {name: Strings.of(rows[name]).data.view(kind) for name, kind in self.types.items()}
 
-    def deal(
-        self, rows: DataFrame, produce: Callable[[Batches], Iterable[Records]], buckets: int
-    ) -> DataFrame:
-        """Pack the records that ``produce`` makes of each partition, in buckets by ``key``."""
+    def deal(self, rows: DataFrame, produce: Producer, buckets: int) -> DataFrame:
+        """Pack the records that ``produce`` makes of each partition, in buckets by ``key``.
 
-        def pack_all(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for records in in_bulk(produce(batches)):
-                yield pa.record_batch(self.pack(scramble(records["key"]) % buckets, records))
+        With very many buckets a row would hold a single record. Records then travel in two hops,
+        each of which fans out to the square root of that number.
+        """
 
-        return rows.mapInArrow(pack_all, self.schema)
+        def addressed(batches: Batches) -> Iterator[Records]:
+            return (r | {"address": scramble(r["key"]) % buckets} for r in produce(batches))
+
+        if buckets <= MAX_FAN_OUT:
+            return self._send(rows, addressed, buckets)
+        hubs, relay = math.isqrt(buckets), Layout(**self.types, address=np.uint32)
+        halfway = relay._send(rows, addressed, hubs).repartitionById(hubs, "bucket")
+        return self._send(halfway, lambda batches: map(relay.unpack, batches), buckets)
 
-    def deal_lists(
-        self, rows: DataFrame, produce: Callable[[Batches], Iterable[Records]], block_records: int
-    ) -> DataFrame:
+    def deal_lists(self, rows: DataFrame, produce: Producer, block_records: int) -> DataFrame:
         """Like ``deal``, for inverted lists whose records are to be compared with one another.
 
         A first pass measures the lists. One of more than ``block_records`` is cut into blocks, and
         each pair of blocks becomes a list with a key of its own. Any two records still meet.
         """
         load = count_cells(rows, lambda batches: (cell_of(r["key"]) for r in produce(batches)))
-        excess = np.maximum(load - np.median(load), 1)
+        # In a large corpus a cell holds many ordinary lists, which must not pass for a long one.
+        excess = np.maximum(load - 2 * np.median(load), 1)
         blocks = rows.sparkSession.sparkContext.broadcast(
             np.ceil(excess / block_records).astype(np.uint32)
         )
@@ -78,6 +85,13 @@ class Layout:
 
         return self.deal(rows, produce_tiles, bucket_count(rows, load.sum(), BUCKET_RECORDS))
 
+    def _send(self, rows: DataFrame, addressed: Producer, buckets: int) -> DataFrame:
+        def pack_all(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for records in in_bulk(addressed(batches)):
+                yield pa.record_batch(self.pack(records["address"] % buckets, records))
+
+        return rows.mapInArrow(pack_all, self.schema)
+
 
 def select(records: Records, rows: np.ndarray) -> Records:
     """The given rows of every field."""
@@ -154,5 +168,5 @@ def _tiles(records: Records, blocks: np.ndarray) -> Iterator[Records]:
         other = spans(np.zeros_like(others), others)
         other += other >= own
         tiles = select(records, np.repeat(rows, others))
-        tiles["key"] ^= scramble(np.minimum(own, other) << 32 | np.maximum(own, other))
-        yield tiles
+        names = scramble(np.minimum(own, other) << 32 | np.maximum(own, other))
+        yield tiles | {"key": scramble(tiles["key"] ^ names)}
