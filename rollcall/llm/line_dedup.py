@@ -82,11 +82,11 @@ def remove_similar_lines(
     suspects = stage(_suspect_postings(lines, threshold, block_records))
     matched = _matched_lines(texts, suspects, threshold)
 
-    verdicts = lines.select(*DOCUMENT, F.col("line").alias("first")).unionByName(
+    outcomes = lines.select(*DOCUMENT, F.col("line").alias("first")).unionByName(
         matched.withColumnRenamed("line", "similar"), allowMissingColumns=True
     )
     kept = F.array_except(F.collect_list("first"), F.collect_list("similar"))
-    notes = stage(verdicts.groupBy(*DOCUMENT).agg(kept.alias("note")))
+    notes = stage(outcomes.groupBy(*DOCUMENT).agg(kept.alias("note")))
     release(lines, suspects)
 
     name = unused_name()
@@ -235,13 +235,13 @@ def _matched_lines(texts: DataFrame, suspects: DataFrame, threshold: Fraction) -
     while True:
         pairs = stage(_offered_pairs(postings, threshold, quota))
         compared = spread_join(pairs, earlier_words, _EARLIER).join(words, _LINE).groupBy(*_LINE)
-        verdicts = stage(
+        outcomes = stage(
             compared.agg(F.bool_or(similar).alias("matched"), F.bool_or("more").alias("open"))
         )
         release(pairs)
-        found = verdicts.where("matched").select(*_LINE)
+        found = outcomes.where("matched").select(*_LINE)
         matched = found if matched is None else matched.union(found)
-        undecided = verdicts.where("open AND NOT matched").drop("matched")
+        undecided = outcomes.where("open AND NOT matched").drop("matched")
         if undecided.isEmpty():
             release(words)
             return matched
