@@ -104,6 +104,8 @@ def in_chunks(
         lengths = measure(batch[column]).fill_null(0).to_numpy()
         for start, rows in zip(*runs(offsets_of(lengths)[:-1] // max_bytes)):
             yield batch.slice(start, rows)
+        # Python workers live on between tasks, and would otherwise keep their peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def scan_ranges(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

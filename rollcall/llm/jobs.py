@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import kd_search, packing, sentence_pieces, warc
-from rollcall.llm.frames import stage, text_bytes
+from rollcall.llm.frames import stage
 from rollcall.llm.language_model import score_documents
 from rollcall.llm.line_dedup import remove_similar_lines
 from rollcall.llm.pivot_dedup import near_duplicate_vectors
@@ -117,11 +117,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as piece ids, decode those, and tell whether the text came back."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    hashed = docs.select("doc_id", "text", F.xxhash64(text_bytes()).alias("text_hash"))
-    encoded = sentence_pieces.encode(hashed, PIECE_MODEL)
-    return sentence_pieces.decode(encoded, PIECE_MODEL).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_ids", "ids", "xxhash64(text) = text_hash AS round_trip"
-    )
+    encoded = sentence_pieces.round_trip(docs, PIECE_MODEL)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_ids", "ids", "round_trip")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

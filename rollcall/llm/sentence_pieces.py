@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,21 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", output: str = "text")
     )
 
 
+def round_trip(rows: DataFrame, model: str) -> DataFrame:
+    """Add the ``ids`` of ``encode``, and as ``round_trip`` whether they decode to the ``text``.
+
+    Both steps share one Python worker. A null text counts as empty.
+    """
+    codec = _share(rows, model)
+
+    def there_and_back(chunk: pa.RecordBatch) -> list[pa.Array]:
+        ids = codec.value.encode(chunk["text"])
+        return [ids, pc.equal(pa.array(codec.value.decode(ids)), chunk["text"])]
+
+    inputs, outputs = {"text": valid_text()}, "ids array<int>, round_trip boolean"
+    return with_computed(rows, inputs, there_and_back, outputs, FRAGMENT_CHUNK_BYTES)
+
+
 def _share(rows: DataFrame, model: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(_Codec(read_tokenizer(model)))
 

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from rollcall.llm.fragments import read_tokenizer
 from rollcall.llm.jobs import PIECE_MODEL, sentence_piece_ids
 from rollcall.llm.piece_model import PieceModel
-from rollcall.llm.sentence_pieces import decode, encode
+from rollcall.llm.sentence_pieces import decode, encode, round_trip
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_texts
 from tests.support import physical_plan, records
 
@@ -87,6 +87,11 @@ def test_odd_ids_decode_to_defined_texts(spark):
     assert [row["text"] for row in found] == [library.decode(ids) for ids in known]
 
 
+def test_only_a_text_with_the_space_mark_fails_to_come_back(spark):
+    found = records(round_trip(documents(spark, [(1, "a▁b"), *ODD_ROWS]), PIECE_MODEL))
+    assert [row["text"] for row in found if not row["round_trip"]] == ["a▁b"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert decode(encode(documents(spark, []), PIECE_MODEL), PIECE_MODEL).count() == 0
 
