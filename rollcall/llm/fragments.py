@@ -16,8 +16,6 @@ from rollcall.llm.arrays import Strings
 
 FRAGMENT_CHUNK_BYTES = 4 << 20
 
-_MAX_MEMO_BYTES = 16 << 20
-
 
 def read_tokenizer(path: str) -> bytes:
     """Read a tokenizer's file. A relative path starts at the folder named by ``TOKENIZER_DIR``."""
@@ -25,13 +23,18 @@ def read_tokenizer(path: str) -> bytes:
 
 
 class FragmentEncoder:
-    """Encodes texts by way of their fragments, and remembers a bounded number of those.
+    """Encodes texts by way of their fragments, and remembers up to ``memo_bytes`` of those.
 
     ``cuts[a, b]`` tells whether a text may be cut between the bytes ``a`` and ``b``.
     """
 
-    def __init__(self, cuts: np.ndarray, encode: Callable[[list[str]], pa.ListArray]):
-        self._cuts, self._encode = cuts.ravel(), encode
+    def __init__(
+        self,
+        cuts: np.ndarray,
+        encode: Callable[[list[str]], pa.ListArray],
+        memo_bytes: int = 16 << 20,
+    ):
+        self._cuts, self._encode, self.memo_bytes = cuts.ravel(), encode, memo_bytes
         self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +58,7 @@ class FragmentEncoder:
         self._known = pa.concat_arrays([self._known, unknown])
         self._ids = pa.concat_arrays([self._ids, self._encode(unknown.cast("string").to_pylist())])
         found = self._ids.take(rows[:-1])
-        if self._known.nbytes + self._ids.nbytes > _MAX_MEMO_BYTES:
+        if self._known.nbytes + self._ids.nbytes > self.memo_bytes:
             # Common fragments are met early, so the later half is the one to forget.
             self._known, self._ids = (memo[: len(memo) // 2] for memo in (self._known, self._ids))
         return found

@@ -21,7 +21,7 @@ _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_PENALTY = 10.0
-_PAIRS_REMEMBERED = 1 << 17
+_PAIRS_REMEMBERED = 1 << 18
 _PATIENCE = 16
 
 

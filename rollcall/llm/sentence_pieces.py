@@ -14,6 +14,7 @@ from rollcall.llm.fragments import FRAGMENT_CHUNK_BYTES, FragmentEncoder, read_t
 from rollcall.llm.frames import valid_text, with_computed
 from rollcall.llm.piece_model import PieceModel
 
+_MEMO_BYTES = 48 << 20
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -114,7 +115,7 @@ class _Codec:
         def segment(fragments: list[str]) -> pa.ListArray:
             return pa.array(map(list, map(self._model.stream_ids, fragments)), pa.list_(pa.int32()))
 
-        return FragmentEncoder(cuts, segment)
+        return FragmentEncoder(cuts, segment, _MEMO_BYTES)
 
 
 def _as_text(data: bytes) -> str:

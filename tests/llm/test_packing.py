@@ -13,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollcall.llm import fragments
 from rollcall.llm.byte_bpe import TextEncoder
 from rollcall.llm.fragments import read_tokenizer
 from rollcall.llm.jobs import BYTE_TOKENIZER, packed_pieces
@@ -50,7 +49,7 @@ def test_other_kinds_of_tokenizers_get_whole_texts():
 
 
 def test_a_full_memo_forgets_without_changing_ids(monkeypatch):
-    monkeypatch.setattr(fragments, "_MAX_MEMO_BYTES", 500)
+    monkeypatch.setattr(encoders(BYTE_TOKENIZER)[0].encode, "memo_bytes", 500)
     draw = random.Random(5)
     for text in (prose(draw, 200) for _ in range(20)):
         assert own_ids([text]) == [library_ids(text)]
