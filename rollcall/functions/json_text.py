@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false"}
 
@@ -76,11 +77,21 @@ def json_shape(text: Column) -> Column:
     return F.regexp_replace(no_strings, all_but_numbers + _SOUND_NUMBER, "${kept}0")
 
 
-def with_plain_numbers(text: str, names: Iterable[str]) -> Column:
-    """The named column's JSON, with the unusual numbers of the named fields turned into strings.
+def shows_unusual_number(value: str, kind: DataType) -> str:
+    """SQL for whether any text in a parsed value may be a number that Spark rewrote."""
+    if isinstance(kind, StructType):
+        return " OR ".join(shows_unusual_number(f"{value}.{f.name}", f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, item -> {shows_unusual_number('item', kind.elementType)})"
+    # Digits, the minus sign and the quotation mark all sort before the colon.
+    return f"""{value} < ':' AND (contains({value}, 'E') OR endswith({value}, '"'))"""
+
+
+def with_plain_numbers(text: str, names: Iterable[str]) -> str:
+    """SQL for a JSON text with the unusual numbers of the named fields turned into strings.
 
     Read as text, ``0.0005`` and ``NaN`` would otherwise become ``5.0E-4`` and ``"NaN"`` in quotes.
-    Exponents beyond 20 stay. Text without such a number is only searched, not rewritten.
+    Exponents beyond 20 stay. This is slow, so use it only where ``shows_unusual_number``.
     """
     name = rf'"(?:{"|".join(names)})"{_WHITE_SPACE}*+:{_WHITE_SPACE}*+'
     field = rf"({name})(?={_UNUSUAL_NUMBER})({_SOUND_NUMBER}|NaN|-?Infinity)"
@@ -88,8 +99,7 @@ def with_plain_numbers(text: str, names: Iterable[str]) -> Column:
     quoted = f"""concat(regexp_extract(token, r'{field}', 1), '"', {plain}, '"')"""
     tokens = f"""regexp_extract_all({text}, r'(?s){field}|{_ANY_STRING}|[^"]++|"', 0)"""
     mended = f"transform({tokens}, token -> if(token RLIKE r'^{field}', {quoted}, token))"
-    is_affected = f"{text} RLIKE r':{_WHITE_SPACE}*+{_UNUSUAL_NUMBER}'"
-    return F.expr(f"if({is_affected}, concat_ws('', {mended}), {text})")
+    return f"concat_ws('', {mended})"
 
 
 def field_texts(text: Column, *names: str) -> Column:

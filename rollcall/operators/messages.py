@@ -13,6 +13,7 @@ from rollcall.functions.json_text import (
     is_json_value,
     json_bytes,
     json_shape,
+    shows_unusual_number,
     utf8_text,
     with_plain_numbers,
 )
@@ -43,9 +44,7 @@ def parse_payloads(payloads: DataFrame, schema: StructType = MESSAGE) -> DataFra
     counts. A payload that is broken or not an object gives a null message.
     """
     others = [name for name in payloads.columns if name != "value"]
-    text = with_plain_numbers("value", _leaf_names(schema))
-    attempt = F.from_json(text, StructType([*schema, _SUSPECT]), _PARSE_OPTIONS)
-    parsed = payloads.select(evaluated_once(attempt).alias("parsed"), *others)
+    parsed = payloads.select(evaluated_once(_parse_value(schema)).alias("parsed"), *others)
     suspect = F.col("parsed")[_SUSPECT.name]
     fields = F.col("parsed").dropFields(_SUSPECT.name)
     fields = F.when(suspect.isNull(), fields).otherwise(_mend_misshapen(suspect, schema))
@@ -55,6 +54,17 @@ def parse_payloads(payloads: DataFrame, schema: StructType = MESSAGE) -> DataFra
     return parsed.select(F.when(recheck[_SUSPECT.name].isNull(), fields).alias("message"), *others)
 
 
+def _parse_value(schema: StructType) -> Column:
+    """Parse ``value``, and once more from mended text if Spark rewrote one of its numbers."""
+    options = ", ".join(f"'{name}', '{setting}'" for name, setting in _PARSE_OPTIONS.items())
+    columns = StructType([*schema, _SUSPECT]).simpleString()
+    text = f"if(second, {with_plain_numbers('value', _leaf_names(schema))}, value)"
+    is_needed = f"NOT second OR {shows_unusual_number('found', schema)}"
+    step = f"if({is_needed}, from_json({text}, '{columns}', map({options})), found)"
+    nothing = f"cast(NULL AS {columns})"
+    return F.expr(f"aggregate(array(false, true), {nothing}, (found, second) -> {step})")
+
+
 def _leaf_names(kind: DataType) -> list[str]:
     if isinstance(kind, ArrayType):
         return _leaf_names(kind.elementType)
