@@ -1,6 +1,7 @@
 """Places that lie close together and have nearly the same name."""
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +12,12 @@ from rollcall.stores.scratch import materialize
 
 MAX_EDITS = 2
 
-_SEGMENTS = 8
+# More segments tell names apart better but take more signatures. A cube gets one more segment
+# each time that its crowd grows by this factor.
+_SEGMENTS = range(3, 9)
+_CROWD_FACTOR = 4
 
-# What two edits can do to a name that they do not shorten: how much longer it gets in all, and
-# how far the text between the two edits moves.
-_GROWTH_AND_SHIFT = [
-    (growth, shift)
-    for growth in range(MAX_EDITS + 1)
-    for shift in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(shift) + abs(growth - shift) <= MAX_EDITS
-]
+_SIGNATURES_PER_TASK = 100_000
 
 
 def lookalike_pairs(places: DataFrame, radius_m: float, crowded_from: int = 256) -> DataFrame:
@@ -34,21 +31,13 @@ def lookalike_pairs(places: DataFrame, radius_m: float, crowded_from: int = 256)
     """
     side_m = 4 * radius_m
     places = materialize(places.withColumns(space_coordinates()).withColumn("cube", cube(side_m)))
-    cubes = places.groupBy("cube").agg((F.count("*") >= crowded_from).alias("crowded"))
-
-    def keyed(rows: DataFrame, changes: list[tuple[int, int]], suffix: str) -> DataFrame:
-        any_name = F.array(F.lit(0))
-        signatures = F.when(F.col("crowded"), _name_signatures(changes)).otherwise(any_name)
-        return spread_join(rows, cubes, ["cube"]).select(
-            "cube",
-            F.explode(signatures).alias("signature"),
-            *(F.col(name).alias(name + suffix) for name in ("id", "name", "lat", "lon")),
-        )
+    crowds = _crowded_cubes(places, crowded_from)
 
+    # A pair meets in the cube of its longer name, whose many signatures are so made only once.
     visiting = places.withColumn("cube", F.explode(cubes_within(radius_m, side_m)))
-    visitors = keyed(visiting, _GROWTH_AND_SHIFT, "_a")
-    residents = materialize(keyed(places, [(0, 0)], "_b"))
-    met = pair_join(visitors, residents, ["cube", "signature"]).where(
+    residents = materialize(_signed(places, crowds, "_a", as_longer=True))
+    visitors = _signed(visiting, crowds, "_b", as_longer=False)
+    met = pair_join(visitors, residents, ["signature"]).where(
         "length(name_a) > length(name_b) OR (length(name_a) = length(name_b) AND id_a < id_b)"
     )
     compared = met.select(
@@ -60,29 +49,65 @@ def lookalike_pairs(places: DataFrame, radius_m: float, crowded_from: int = 256)
     return compared.where((F.col("distance_m") <= radius_m) & (F.col("name_edits") >= 0)).distinct()
 
 
-def _name_signatures(changes: list[tuple[int, int]]) -> Column:
-    """Hash what is left of ``name`` without each two of its segments.
+def _crowded_cubes(places: DataFrame, crowded_from: int) -> DataFrame:
+    """Each crowded ``cube`` and the number of ``segments`` into which names are cut there."""
+    crowds = places.groupBy("cube").count().where(F.col("count") >= crowded_from)
+    steps = F.floor(F.log(float(_CROWD_FACTOR), F.col("count") / max(crowded_from, 1)))
+    segments = F.least(_SEGMENTS[0] + steps, F.lit(_SEGMENTS[-1])).cast("int")
+    return materialize(crowds.select("cube", segments.alias("segments")))
+
+
+def _signed(places: DataFrame, crowds: DataFrame, suffix: str, as_longer: bool) -> DataFrame:
+    """One row per place and ``signature``. Outside ``crowds`` that is a hash of the cube alone."""
+    listed = F.expr(_array_sql([_variants(segments, as_longer) for segments in _SEGMENTS]))
+    variants = F.get(listed, F.col("segments") - _SEGMENTS[0])
+    by_name = F.array_distinct(F.transform(variants, _name_signature))
+    signatures = F.coalesce(by_name, F.array(F.xxhash64("cube")))
+
+    # Spark sizes tasks by the few bytes that they read, not by the rows that they make of them.
+    placed = spread_join(places, crowds, ["cube"], "left")
+    rows = placed.agg(F.sum(F.coalesce(F.array_size(variants), F.lit(1)))).first()[0] or 1
+    return placed.repartition(math.ceil(rows / _SIGNATURES_PER_TASK), "id").select(
+        F.explode_outer(signatures).alias("signature"),
+        *(F.col(name).alias(name + suffix) for name in ("id", "name", "lat", "lon")),
+    )
+
+
+def _variants(segments: int, as_longer: bool) -> list[list[int]]:
+    """Each two segments, with what edits in them can do to a name that they do not shorten.
+
+    That is how much longer it gets in all, and how far the text between the two moves. Segments
+    that lie apart take one edit each. Two edits in one segment fall to a pair of neighbours.
+    """
+    changes = (-1, 0, 1) if as_longer else (0,)
+    variants = {
+        (first, second, in_first + in_second, in_first if second > first + 1 else 0)
+        for first, second in itertools.combinations(range(segments), 2)
+        for in_first, in_second in itertools.product(changes, repeat=2)
+        if in_first + in_second >= 0
+    }
+    return sorted(map(list, variants))
+
+
+def _name_signature(variant: Column) -> Column:
+    """Hash the ``cube`` and what is left of ``name`` without two of its ``segments``.
 
     Two edits spoil at most two segments of the shorter name. The longer name reproduces that
-    signature if it is cut where the shorter one is, allowing for the growth and shift in
-    ``changes``.
+    signature if it is cut where the shorter one is, allowing for the variant's growth and shift.
     """
-    variants = ", ".join(
-        f"array({first}, {second}, {growth}, {shift})"
-        for first, second in itertools.combinations(range(_SEGMENTS), 2)
-        for growth, shift in changes
-    )
+    first, second, growth, shift = (variant[index] for index in range(4))
+    length, count = F.length("name") - growth, F.col("segments")
 
-    def signature(variant: Column) -> Column:
-        first, second, growth, shift = (variant[index] for index in range(4))
-        length = F.length("name") - growth
+    def segments(start: Column | int, end: Column, moved: Column | int) -> Column:
+        begins, ends = (F.floor(length * cut / count).cast("int") for cut in (start, end))
+        return F.substr("name", begins + moved + 1, ends - begins)
 
-        def segments(start: Column | int, end: Column | int, moved: Column | int) -> Column:
-            begins, ends = (F.floor(length * cut / _SEGMENTS).cast("int") for cut in (start, end))
-            return F.substr("name", begins + moved + 1, ends - begins)
+    head, middle = segments(0, first, 0), segments(first + 1, second, shift)
+    tail = segments(second + 1, count, growth)
+    return F.xxhash64("cube", length, first, second, head, middle, tail)
 
-        head, middle = segments(0, first, 0), segments(first + 1, second, shift)
-        tail = segments(second + 1, _SEGMENTS, growth)
-        return F.xxhash64(length, first, second, head, middle, tail)
 
-    return F.array_distinct(F.transform(F.expr(f"array({variants})"), signature))
+def _array_sql(values: list | int) -> str:
+    if isinstance(values, int):
+        return str(values)
+    return f"array({', '.join(map(_array_sql, values))})"

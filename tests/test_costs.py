@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.operators.bipartite import core_links
 from rollcall.operators.coarsening import coarsen
+from rollcall.operators.lookalikes import lookalike_pairs
 from rollcall.stores.scratch import materialize
 from rollcall.streaming.current_state import event_headcount_stream
 from rollcall.streaming.member_activity import (
@@ -30,6 +31,7 @@ class Stage(NamedTuple):
     shuffled: int
     written: int
     read_by_task: list[int]
+    most_made_by_a_task: int
 
 
 @contextmanager
@@ -63,7 +65,7 @@ def recorded_stages(spark, folder: Path) -> Iterator[list[Stage]]:
                 )
             )
     for shuffled, written, read in (zip(*own) for own in tasks.values()):
-        stages.append(Stage(sum(shuffled), sum(written), list(read)))
+        stages.append(Stage(sum(shuffled), sum(written), list(read), max(shuffled + written)))
 
 
 def assert_spread(stages, rows):
@@ -71,6 +73,18 @@ def assert_spread(stages, rows):
     assert large and all(max(read) < sum(read) / 2 for read in large)
 
 
+def test_a_crowd_of_places_takes_few_signatures_and_shares_them_out(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    places = spark.range(6_000, numPartitions=1).selectExpr(
+        "id", "left(md5(string(id DIV 2)), 16) AS name", "48D AS lat", "11D AS lon"
+    )
+    with recorded_stages(spark, tmp_path) as stages:
+        pairs = tuples(lookalike_pairs(places, 100))
+    assert pairs == [(n, n + 1, 0.0, 0) for n in range(0, 6_000, 2)]
+    assert max(stage.most_made_by_a_task for stage in stages) < 120_000
+    assert max(stage.shuffled for stage in stages) < 100 * 6_000
+
+
 def test_no_task_gets_most_of_a_star(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "8"})
     edges = materialize(spark.range(1, 100_001).selectExpr("id AS a", "0L AS b"))

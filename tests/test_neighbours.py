@@ -90,6 +90,32 @@ def test_name_signatures_lose_no_lookalike(spark, crowded_from):
     assert tuples(lookalike_pairs(places, 100, crowded_from)) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_crowds_of_every_size_lose_no_lookalike(spark):
+    """The names and their typos are made up for the test."""
+    draw = random.Random(5)
+
+    def misspell(name):
+        for _ in range(draw.randrange(3)):
+            spot = draw.randrange(len(name) + 1)
+            name = name[:spot] + draw.choice(["", "x", "é"]) + name[spot + draw.randrange(2) :]
+        return name
+
+    rows = []
+    for crowd, size in enumerate([3] * 400 + [12] * 60 + [50] * 12 + [200] * 3 + [600, 1_100]):
+        names = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 24))) for _ in range(size)]
+        for n in range(size):
+            rows.append((len(rows), misspell(names[n // 20]), 10.0, crowd / 10))
+    places = spark.createDataFrame(rows, "id int, name string, lat double, lon double")
+    expected = spark.sql(
+        """SELECT a.id AS id_a, b.id AS id_b, 0D, levenshtein(a.name, b.name)
+        FROM {places} a JOIN {places} b ON a.lon = b.lon AND a.id < b.id
+        WHERE levenshtein(a.name, b.name) <= 2""",
+        places=places,
+    )
+    assert tuples(lookalike_pairs(places, 100, crowded_from=1)) == tuples(expected)
+
+
 def test_very_long_baskets_are_not_expanded(spark):
     """The two long baskets hold 20 billion triples each, of which only one is frequent."""
     baskets = [(0, list(range(5_000))), (1, list(range(5_000))), (2, [7, 8, 4_999]), (3, [1, 2])]
