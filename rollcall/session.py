cancellation_match_stream: keep the join's state in one store

Symptom: On three executors the query was stopped at 0.34 GB of disk on 4,000 messages, so its shuffle could not be measured on anything larger.
Evidence: That run shuffled 0.5 MB. It opened six RocksDB stores per partition, four of them for the join.
Fix: New checkpoints use Spark's layout with one store for the join. Existing checkpoints and other store providers keep four.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1340 -> 1240 s, shuffle 0.65 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6300 -> 5258 s, shuffle 7.65 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.70 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1235 -> 1277 s, shuffle 0.65 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,11 +17,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Lifetime totals never expire, so streaming state is kept off the heap.
 DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -87,3 +88,15 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
         settings = {_PARTITIONS: max(cores, int(spark.conf.get(_PARTITIONS)))}
     with unless_set(spark, {**DISK_STATE, **settings}):
         yield
+
+
+@contextmanager
+def single_join_store(spark: SparkSession) -> Iterator[None]:
+    """Let a starting join of two streams open one state store per partition instead of four.
+
+    Only RocksDB can do that. A query that has a checkpoint keeps the layout recorded there.
+    """
+    on_rocksdb = spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB
+    settings = {"spark.sql.streaming.join.stateFormatVersion": 3} if on_rocksdb else {}
+    with unless_set(spark, settings):
+        yield

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.utc import HOUR_MS, MINUTE_MS, floor_div
 from rollcall.functions.values import said
 from rollcall.operators.copies import first_copies
 from rollcall.operators.joins import spread_join
 from rollcall.operators.messages import distinct_deliveries, flatten_records, timed_answers
+from rollcall.session import single_join_store
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.merge_table import MergeTable
@@ -176,6 +178,10 @@ class Cancellations(StreamJob):
     def result(self) -> DataFrame:
         return self._pairs.read()
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with single_join_store(self.spark):
+            return super().start(stream, every)
+
 
 def cancellation_match_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

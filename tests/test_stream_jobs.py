@@ -22,6 +22,7 @@ from rollcall.streaming.member_activity import (
     Cancellations,
     MemberSessions,
     Newcomers,
+    cancellation_match_stream,
     member_sessions_stream,
 )
 from rollcall.streaming.recovery import PlannedStop
@@ -98,6 +99,33 @@ def test_state_is_on_disk_unless_the_session_says_otherwise(spark, awkward_data,
     assert_same_rows(job.result(), run_sql(statement("hourly_counts_stream"), awkward_data))
 
 
+@pytest.mark.parametrize(("chosen", "stores"), [(None, 1), ("HDFSBackedStateStoreProvider", 4)])
+def test_cancellations_open_as_few_stores_as_their_provider_allows(
+    spark, awkward_data, configure, chosen, stores
+):
+    provider = chosen and f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+    configure({"spark.sql.streaming.stateStore.providerClass": provider})
+    job = Cancellations(spark)
+    query = job.start(stream_table(spark, awkward_data, "rsvp_messages"))
+    query.awaitTermination()
+    states = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    join = states["symmetricHashJoin"]
+    assert join.numStateStoreInstances == stores * join.numShufflePartitions
+    assert_same_rows(job.result(), run_sql(statement("cancellation_match_stream"), awkward_data))
+
+
+def test_cancellations_continue_a_checkpoint_with_four_stores(spark, configure, tmp_path):
+    def pairs_after(response, mtime):
+        answer = {"rsvp_id": "r", "response": response, "mtime": mtime}
+        add_file(tmp_path, "rsvp_messages", [answer])
+        return tuples(cancellation_match_stream(spark, str(tmp_path), str(tmp_path / "job")))
+
+    configure({"spark.sql.streaming.join.stateFormatVersion": "2"})
+    assert pairs_after("no", "5000") == []
+    configure({"spark.sql.streaming.join.stateFormatVersion": None})
+    assert pairs_after("yes", "2000") == [("r", at(2), at(5), 3_000)]
+
+
 def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(
     spark, awkward_data, configure
 ):
