cancellation_match_stream: shuffle three columns per copy, not five

Symptom: The query shuffled 53 MB for a table of 34 MB.
Evidence: 46 MB were the 1.9 million copies that share a flooding RSVP out between tasks. Each carried a period, a row and a column that follow from its time and its number.
Fix: A copy carries only its number, and the join works out the rest. Cells and task sizes stay as they were. The state has fewer columns too, so Spark refuses earlier checkpoints of this job; start it in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1340 -> 1240 s, shuffle 0.65 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6300 -> 5258 s, shuffle 7.65 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.70 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1235 -> 1277 s, shuffle 0.65 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,6 @@
 """What members do, as it happens: their sittings, their cancellations and their first visits."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,7 +126,8 @@ class Cancellations(StreamJob):
     whichever comes first. The join key includes a period of the same length as the limit, so an
     answer meets only those that are close in time. It also includes a cell of a square grid of
     side ``spread``, in which a yes fills a row and a no a column, so that the pairs of one flooding
-    RSVP are shared out between tasks.
+    RSVP are shared out between tasks. An answer is thus shuffled and kept several times, so each
+    copy carries only its number, from which and from its time the join works out period and cell.
     """
 
     def __init__(
@@ -147,25 +148,19 @@ class Cancellations(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         answers = timed_answers(stream, ["rsvp_id", "response"], keep=()).dropna()
-        period = floor_div(F.col("answered_ms"), self.within_ms)
-        own = F.pmod(F.xxhash64("answered_ms"), F.lit(self.spread)).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1)))
-        accepted = first_copies(answers.where(said("yes")), ["rsvp_id", "answered_ms"]).select(
-            "rsvp_id",
-            period.alias("period"),
-            own.alias("row"),
-            every.alias("column"),
-            F.col("answered_ms").alias("accepted_ms"),
-        )
-        cancelled = first_copies(answers.where(said("no")), ["rsvp_id", "answered_ms"]).select(
-            "rsvp_id",
-            F.explode(F.array(period - 1, period)).alias("period"),
-            every.alias("row"),
-            own.alias("column"),
-            F.col("answered_ms").alias("cancelled_ms"),
-        )
-        pairs = accepted.join(cancelled, ["rsvp_id", "period", "row", "column"]).select(
-            "rsvp_id",
+        accepted = self._copies(answers.where(said("yes")), self.spread, "accepted_ms")
+        # A no fills its column twice: in its own period and then in the one before.
+        cancelled = self._copies(answers.where(said("no")), 2 * self.spread, "cancelled_ms")
+        periods_back = floor_div(F.col("no.copy"), self.spread)
+        same_cell = [
+            F.col("yes.rsvp_id") == F.col("no.rsvp_id"),
+            self._period("accepted_ms") == self._period("cancelled_ms") - periods_back,
+            self._grid_line("accepted_ms") == F.col("no.copy") % self.spread,
+            F.col("yes.copy") == self._grid_line("cancelled_ms"),
+        ]
+        matched = accepted.alias("yes").join(cancelled.alias("no"), same_cell)
+        pairs = matched.select(
+            "yes.rsvp_id",
             F.timestamp_millis("accepted_ms").alias("accepted_at"),
             F.timestamp_millis("cancelled_ms").alias("cancelled_at"),
             (F.col("cancelled_ms") - F.col("accepted_ms")).alias("held_ms"),
@@ -182,6 +177,21 @@ class Cancellations(StreamJob):
         with single_join_store(self.spark):
             return super().start(stream, every)
 
+    @staticmethod
+    def _copies(answers: DataFrame, count: int, time_name: str) -> DataFrame:
+        """Each distinct answer ``count`` times, numbered from 0 in ``copy``."""
+        copy = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        return first_copies(answers, ["rsvp_id", "answered_ms"]).select(
+            "rsvp_id", copy.alias("copy"), F.col("answered_ms").alias(time_name)
+        )
+
+    def _period(self, time_name: str) -> Column:
+        return floor_div(F.col(time_name), self.within_ms)
+
+    def _grid_line(self, time_name: str) -> Column:
+        """The row that a yes fills, or the column that a no fills."""
+        return F.pmod(F.xxhash64(time_name), F.lit(self.spread)).cast("int")
+
 
 def cancellation_match_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

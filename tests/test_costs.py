@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from rollcall.operators.bipartite import core_links
 from rollcall.operators.coarsening import coarsen
 from rollcall.operators.lookalikes import lookalike_pairs
+from rollcall.sources.tables import stream_table
 from rollcall.stores.scratch import materialize
 from rollcall.streaming.current_state import event_headcount_stream
 from rollcall.streaming.member_activity import (
+    Cancellations,
     cancellation_match_stream,
     member_sessions_stream,
     newcomer_stream,
@@ -104,6 +106,24 @@ def test_no_task_gets_most_of_a_flooding_rsvp(spark, configure, tmp_path):
     assert_spread(stages, 20_000)
 
 
+def test_no_task_writes_most_pairs_of_an_rsvp_that_keeps_changing(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    responses = ["yes"] * 200 + ["no"] * 200
+    rows = [{"rsvp_id": "r", "mtime": str(n), "response": said} for n, said in enumerate(responses)]
+    add_file(tmp_path, "rsvp_messages", rows)
+    with recorded_stages(spark, tmp_path) as stages:
+        assert cancellation_match_stream(spark, str(tmp_path)).count() == 40_000
+    assert max(stage.most_made_by_a_task for stage in stages) < 20_000
+
+
+def test_copies_of_an_answer_reach_the_join_with_three_columns(spark, empty_data):
+    pairs = Cancellations(spark).transform(stream_table(spark, empty_data, "rsvp_messages"))
+    node = pairs._jdf.queryExecution().analyzed()
+    while node.nodeName() != "Join":
+        node = node.child()
+    assert [side.output().size() for side in (node.left(), node.right())] == [3, 3]
+
+
 def test_a_long_cascade_does_not_rewrite_the_core_beside_it(spark, tmp_path):
     core = list(itertools.product(range(1_000, 1_150), repeat=2))
     band = [(member, member + step) for member in range(14) for step in range(3)]

@@ -126,6 +126,23 @@ def test_cancellations_continue_a_checkpoint_with_four_stores(spark, configure,
     assert pairs_after("yes", "2000") == [("r", at(2), at(5), 3_000)]
 
 
+def test_cancellations_cross_midnight_and_pass_over_nulls_and_repeats(spark, tmp_path):
+    day = 86_400_000
+    answers = [
+        *[("a", "no", str(ms)) for ms in (day - 1_000, day, day, 2 * day - 1_000, 2 * day - 999)],
+        *[("a", "yes", str(day - 1_000)), ("a", "yes", f"0{day - 1_000}")],
+        *[("a", None, "0"), ("a", "Yes", "0"), ("a", "yes", None), ("a", "yes", "")],
+        *[(None, "yes", "0"), (None, "no", "1000"), ("", "yes", "0"), ("", "no", "1000")],
+    ]
+    rows = [dict(zip(["rsvp_id", "response", "mtime"], answer)) for answer in answers]
+    add_file(tmp_path, "rsvp_messages", [*rows, {}])
+    assert tuples(cancellation_match_stream(spark, str(tmp_path))) == [
+        ("", at(0), at(1), 1_000),
+        ("a", at(86_399), at(86_400), 1_000),
+        ("a", at(86_399), at(172_799), day),
+    ]
+
+
 def test_state_is_partitioned_by_core_unless_the_session_says_otherwise(
     spark, awkward_data, configure
 ):
