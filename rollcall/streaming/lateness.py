@@ -13,6 +13,7 @@ from rollcall.sources.replay import replay_in_portions
 from rollcall.sources.tables import read_table
 from rollcall.stores.batch_table import BatchTable
 from rollcall.stores.scratch import cached
+from rollcall.stores.split_tables import DESTINATION, SplitTables
 from rollcall.streaming.runner import StreamJob
 
 
@@ -28,8 +29,8 @@ class LateRouter(StreamJob):
         super().__init__(spark, folder)
         self.allowed_minutes = allowed_minutes
         routed = f"{STORED_MESSAGE.toDDL()}, event_time timestamp, horizon timestamp, route string"
-        self.main = BatchTable(spark, f"{self.folder}/on_time", routed)
-        self.side = BatchTable(spark, f"{self.folder}/set_aside", routed)
+        self._outputs = SplitTables(spark, self.folder, routed, ["on_time", "set_aside"])
+        self.main, self.side = self._outputs.tables.values()
         self._progress = BatchTable(
             spark, f"{self.folder}/progress", "slot bigint, latest timestamp, progress timestamp"
         )
@@ -49,12 +50,12 @@ class LateRouter(StreamJob):
             .when(F.col("event_time") < F.col("horizon"), "late")
             .otherwise("on_time")
         )
+        destination = F.when(F.col("route") == "on_time", "on_time").otherwise("set_aside")
         with cached(batch):
             self._progress.append(self._advance(batch, batch_id), batch_id)
             horizons = self._progress.read([batch_id]).select("slot", horizon.alias("horizon"))
             routed = spread_join(batch, horizons, ["slot"]).withColumn("route", route)
-            self.main.append(routed.where("route = 'on_time'"), batch_id)
-            self.side.append(routed.where("route != 'on_time'"), batch_id)
+            self._outputs.append(routed.withColumn(DESTINATION, destination), batch_id)
         self._progress.discard_own_batches(before=batch_id - 1)
 
     def result(self) -> DataFrame:

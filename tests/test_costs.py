@@ -17,6 +17,7 @@ from rollcall.operators.lookalikes import lookalike_pairs
 from rollcall.sources.tables import stream_table
 from rollcall.stores.scratch import materialize
 from rollcall.streaming.current_state import event_headcount_stream
+from rollcall.streaming.lateness import LateRouter
 from rollcall.streaming.member_activity import (
     Cancellations,
     cancellation_match_stream,
@@ -124,6 +125,20 @@ def test_copies_of_an_answer_reach_the_join_with_three_columns(spark, empty_data
     assert [side.output().size() for side in (node.left(), node.right())] == [3, 3]
 
 
+def test_routing_joins_and_writes_each_message_once(spark, tmp_path):
+    messages = [
+        {"message_id": n, "timestamp": at(n), "mtime": str(n * 1_000) if n % 7 else None}
+        for n in range(3_000)
+    ]
+    add_file(tmp_path, "rsvp_messages", messages)
+    with recorded_stages(spark, tmp_path) as stages:
+        LateRouter(spark).catch_up(stream_table(spark, str(tmp_path), "rsvp_messages"))
+    # One shuffle drops copies, and one brings the messages to their horizons.
+    assert [stage.shuffled for stage in stages].count(3_000) == 2
+    assert [stage.written for stage in stages if stage.written] == [3_000 // 20, 3_000]
+    assert "Sort [destination" not in (tmp_path / "events").read_text()
+
+
 def test_a_long_cascade_does_not_rewrite_the_core_beside_it(spark, tmp_path):
     core = list(itertools.product(range(1_000, 1_150), repeat=2))
     band = [(member, member + step) for member in range(14) for step in range(3)]

@@ -13,6 +13,7 @@ from rollcall.sources import tables
 from rollcall.sources.replay import replay_in_order
 from rollcall.sources.tables import read_table, stream_table
 from rollcall.sql_text import statement
+from rollcall.stores.folders import Folder
 from rollcall.stores.scratch import work_folder
 from rollcall.streaming import recovery
 from rollcall.streaming.alerts import BurstAlerts, FloodAlerts, group_burst_alerts
@@ -169,6 +170,47 @@ def test_horizon_survives_a_crash_and_slots_split_between_batches(spark, awkward
     assert tuples(new_router().side.read().select("route").distinct()) == [("late",), ("no_time",)]
 
 
+def add_arrivals(data_dir, *arrivals):
+    rows = [dict(zip(["message_id", "timestamp", "mtime"], arrival)) for arrival in arrivals]
+    add_file(data_dir, "rsvp_messages", rows)
+
+
+def test_routing_copes_with_nulls_copies_and_empty_batches(spark, tmp_path):
+    add_arrivals(tmp_path, *[(1, at(1_000), "1000000")] * 2, (2, None, None))
+    add_arrivals(tmp_path)
+    add_arrivals(tmp_path, (1, at(2_000), "399000"), (3, at(2_000), ""), (None, at(2_000), None))
+    router = LateRouter(spark)
+    result = router.catch_up(stream_table(spark, str(tmp_path), "rsvp_messages", max_files=1))
+    assert tuples(result) == [
+        (1, at(399), at(400), "late"),
+        (1, at(1_000), None, "on_time"),
+        (3, None, at(400), "no_time"),
+        (None, None, at(400), "no_time"),
+    ]
+    assert router.main.batch_ids() == router.side.batch_ids() == [0, 1, 2]
+    assert (router.main.read().count(), router.side.read().count()) == (1, 3)
+
+
+def test_routing_survives_a_crash_between_its_two_outputs(spark, tmp_path, monkeypatch):
+    rename = Folder.rename
+
+    def fail_at_side_output(folder, source, target):
+        if "/set_aside/" in f"{folder.path}/{target}":
+            raise PlannedStop
+        rename(folder, source, target)
+
+    add_arrivals(tmp_path, (1, at(1), "1000"), (2, at(2), None))
+    stream = stream_table(spark, str(tmp_path), "rsvp_messages")
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "rename", fail_at_side_output)
+        with pytest.raises(StreamingQueryException, match="PlannedStop"):
+            LateRouter(spark, str(tmp_path / "job")).catch_up(stream)
+    restarted = LateRouter(spark, str(tmp_path / "job"))
+    on_time = (1, at(1), None, "on_time")
+    assert tuples(restarted.result()) == [on_time]
+    assert tuples(restarted.catch_up(stream)) == [on_time, (2, None, None, "no_time")]
+
+
 def add_answers(data_dir, first_id, minutes):
     who = {"member": {"member_id": "m"}, "rsvp_group": {"group_id": "g"}, "timestamp": at(0)}
     numbered = enumerate(minutes, first_id)
