@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from rollcall.operators.bipartite import core_links
@@ -16,6 +17,7 @@ from rollcall.operators.coarsening import coarsen
 from rollcall.operators.lookalikes import lookalike_pairs
 from rollcall.sources.tables import stream_table
 from rollcall.stores.scratch import materialize
+from rollcall.streaming.application import FolderOutputs, start_archive
 from rollcall.streaming.current_state import event_headcount_stream
 from rollcall.streaming.lateness import LateRouter
 from rollcall.streaming.member_activity import (
@@ -24,7 +26,8 @@ from rollcall.streaming.member_activity import (
     member_sessions_stream,
     newcomer_stream,
 )
-from rollcall.streaming.recovery import counts_resume_from_log
+from rollcall.streaming.recovery import StopAfter, counts_resume_from_log
+from rollcall.streaming.runner import supervise
 from tests.support import add_file, add_records, at, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -139,6 +142,26 @@ def test_routing_joins_and_writes_each_message_once(spark, tmp_path):
     assert "Sort [destination" not in (tmp_path / "events").read_text()
 
 
+def test_an_archived_batch_is_not_parsed_again_when_it_is_replayed(spark, tmp_path):
+    def archive_into(sink):
+        stream = stream_table(spark, str(tmp_path), "topic_records")
+        distinct = stream.dropDuplicates(["record_offset"])
+        supervise([start_archive(distinct, sink, stores.checkpoint, every=None)])
+
+    stores = FolderOutputs(spark)
+    add_records(tmp_path, [{"response": "yes"}])
+    with pytest.raises(StreamingQueryException, match="PlannedStop"):
+        archive_into(StopAfter(stores.archive, last_batch_id=0))
+    with recorded_stages(spark, tmp_path) as stages:
+        archive_into(stores.archive)
+    assert stages and (tmp_path / "events").read_text().count("from_json") == 0
+
+    # The replay has kept the state of the caller's stream, which still knows the first offset.
+    add_records(tmp_path, [{"response": "yes"}, {"response": "no"}])
+    archive_into(stores.archive)
+    assert tuples(stores.archive.read().select("batch_id", "response")) == [(0, "yes"), (1, "no")]
+
+
 def test_a_long_cascade_does_not_rewrite_the_core_beside_it(spark, tmp_path):
     core = list(itertools.product(range(1_000, 1_150), repeat=2))
     band = [(member, member + step) for member in range(14) for step in range(3)]

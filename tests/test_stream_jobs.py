@@ -324,6 +324,16 @@ def test_replay_keeps_its_order_whatever_the_dates_of_its_files(spark, tmp_path)
     assert [row[-1] for row in tuples(stored)] == [0] * 10 + [1] * 10 + [2] * 10
 
 
+def test_a_drill_keeps_null_broken_and_repeated_records(spark, tmp_path):
+    # The cut-off payload is made up for the test.
+    payloads = [b'{"response":"yes"}', b'{"response":"yes"}', b'{"response":', b"", None]
+    for _ in range(3):
+        rows = [{"partition_id": 0, "record_offset": 0, "value": value} for value in payloads]
+        add_file(tmp_path, "topic_records", rows)
+    summary = recovery.stream_restart_recovery(spark, str(tmp_path))
+    assert [row[-4:] for row in tuples(summary)] == [("yes", 6, 6, 0), (None, 0, 9, 0)]
+
+
 def test_a_drill_that_is_never_stopped_fails(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(recovery, "StopAfter", lambda sink, last_batch_id: sink)
     with pytest.raises(RuntimeError, match="not stopped"):
